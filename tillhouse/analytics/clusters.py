@@ -41,7 +41,8 @@ def fit(habits: DataFrame, clusters: int = 5, seed: int = 1) -> PipelineModel:
     stages = [
         VectorAssembler(inputCols=list(_COORDINATES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, tol=0.01, maxIter=40, predictionCol="cluster_id"),
+        # The default solver fails when there are fewer distinct points than clusters.
+        KMeans(k=clusters, seed=seed, tol=0.01, maxIter=40, solver="row", predictionCol="cluster_id"),
     ]
     return Pipeline(stages=stages).fit(_with_coordinates(habits))
 

@@ -51,7 +51,10 @@ def _on_line() -> Column:
 
 
 def _seasons(past: DataFrame) -> DataFrame:
-    """For each month of the year, how far the sales of all markets usually lie above or below their trend."""
+    """For each month of the year, how far the sales of all markets usually lie above or below their trend.
+
+    A month that was seen in only one year has no season: that could as well have been a one-off.
+    """
     months = past.groupBy("period").agg(F.sum("sales").cast("double").alias("sales"))
     all_months = Window.partitionBy()
     fitted = months.withColumns(
@@ -62,7 +65,8 @@ def _seasons(past: DataFrame) -> DataFrame:
         }
     )
     season = F.greatest(F.sum("sales") / F.sum(_on_line()), F.lit(_WEAKEST_SEASON)).alias("season")
-    return fitted.where(_on_line() > 0).groupBy((F.col("period") % 12).alias("month_of_year")).agg(season)
+    same_month = fitted.where(_on_line() > 0).groupBy((F.col("period") % 12).alias("month_of_year"))
+    return same_month.agg(season, F.count("*").alias("years")).where(F.col("years") > 1).drop("years")
 
 
 def _with_season(months: DataFrame, seasons: DataFrame) -> DataFrame:
