@@ -11,7 +11,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -20,6 +20,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def without_broadcasts(spark):
+    """A session that treats every table as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic tables, with about ten thousand order lines."""

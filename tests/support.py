@@ -117,7 +117,7 @@ def _close(left, right):
 
 def assert_matches_sql(frame, data_dir, statement, ordered=False):
     """The frame has the columns and rows of the statement's answer. Only floats may differ, and barely."""
-    answer = duck(data_dir).sql(statement)
+    answer = duck(data_dir).cursor().sql(statement)
     assert frame.columns == answer.columns
     found, expected = rows(frame), answer.fetchall()
     if not ordered:

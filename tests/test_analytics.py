@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, duck, line, rows, table, warehouse_of
 from tillhouse.analytics import clusters, forecast, identity, loss_model, queries, sketches
-from tillhouse.plans.star import lines_with
 from tillhouse.reports.duckdb_sql import CUSTOMER_LINES, DATED_LINES, STAR_LINES
 from tillhouse.schemas import DIM_CUSTOMER
 from tillhouse.sources.datasets import stored_warehouse
@@ -132,7 +131,7 @@ def test_the_loss_model_never_sees_the_latest_profits(spark, odd_dir, tmp_path):
     assert all(0 <= probability <= 1 for probability in scores[0].values())
     assert scores[0] == pytest.approx(scores[1])
 
-    inputs = loss_model.model_inputs(lines_with(warehouse, date=True, customer=True, product=True))
+    inputs = loss_model.model_inputs(warehouse)
     again = loss_model.score(PipelineModel.load(str(tmp_path / "model")), inputs.where("year = 2023"))
     assert dict(rows(again, "fact_key", "loss_probability")) == pytest.approx(scores[0])
 

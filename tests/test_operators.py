@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from tests.support import bag, many_partitions, rows, table
 from tillhouse.functions.ordering import ascending
+from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_itemsets, frequent_pairs
 from tillhouse.operators.history import build_history
-from tillhouse.operators.joins import asof_join, null_safe_join
+from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.keys import highest_key, number_rows, with_running_total
 from tillhouse.operators.layout import conform
 from tillhouse.operators.members import date_spine

@@ -14,7 +14,7 @@ from tillhouse.warehouse import Warehouse
 
 
 def _order_contents(warehouse: Warehouse, item: str) -> DataFrame:
-    return lines_with(warehouse, product=True).select("order_id", item).toDF("basket", "item")
+    return lines_with(warehouse, item).select("order_id", item).toDF("basket", "item")
 
 
 def _order_count(members: DataFrame) -> int:

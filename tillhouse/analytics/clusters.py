@@ -6,7 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_total, or_zero, order_count
+from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.plans.star import lines_with
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
@@ -18,11 +18,11 @@ _COORDINATES = tuple(f"log_{name}" for name in _HABITS)
 def buying_habits(warehouse: Warehouse) -> DataFrame:
     """Each customer's days since their last order, counted from the last order of all, orders and sales."""
     customers = materialize(
-        lines_with(warehouse, date=True)
+        lines_with(warehouse, "full_date")
         .groupBy("customer_key")
         .agg(
             F.max("full_date").alias("last_order"),
-            order_count().alias("orders"),
+            F.count_distinct("order_id").alias("orders"),
             or_zero(money_total("sales")).alias("sales"),
         )
     )

@@ -20,7 +20,7 @@ def monthly_sales_forecast(warehouse: Warehouse, held_out_months: int = 6, horiz
     """
     # Months are numbered through, so that `period % 12` is the month of the year.
     period = (F.year("full_date") * 12 + F.month("full_date") - 1).alias("period")
-    lines = lines_with(warehouse, date=True, customer=True)
+    lines = lines_with(warehouse, "full_date", "market")
     totals = materialize(lines.groupBy("market", period).agg(*money_totals("sales")))
     cutoff = (totals.agg(F.max("period")).first()[0] or 0) - held_out_months
     past = totals.where((F.col("period") <= cutoff) & F.isnotnull("sales"))

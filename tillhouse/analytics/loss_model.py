@@ -17,41 +17,49 @@ from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NUMBERS = ("discount", "log_sales", "log_quantity")
-_FLAGS = ("discount_unknown", "sales_sign")
-_LABELS = ("ship_mode", "order_priority", "segment", "market", "category", "sub_category")
+# Each has few values, so the number of their combinations does not grow with the number of lines.
+_FEATURES = ("discount", "discount_unknown", "sales_band", "sub_category", "segment")
 
 _SCORE_STEPS = 10_000
 
 
-def model_inputs(lines: DataFrame) -> DataFrame:
-    """What the model sees of lines joined to their dimensions, with `fact_key`, `year` and `is_loss`."""
-    return lines.select(
+def model_inputs(warehouse: Warehouse) -> DataFrame:
+    """What the model sees of each order line, with its `fact_key`, `year` and `is_loss`."""
+    sales = F.col("sales").cast("double")
+    return lines_with(warehouse, "year", "sub_category", "segment").select(
         "fact_key",
         "year",
         (F.col("profit") < 0).alias("is_loss"),
-        F.col("discount").cast("double"),
-        F.log1p(F.abs(F.col("sales").cast("double"))).alias("log_sales"),
-        F.log1p(F.abs(F.col("quantity").cast("double"))).alias("log_quantity"),
+        F.round("discount", 2).cast("double").alias("discount"),
         F.isnull("discount").alias("discount_unknown"),
-        F.signum("sales").cast("string").alias("sales_sign"),
-        *_LABELS,
+        # Bands double in width. Free goods and returns fall into bands of their own.
+        (F.signum(sales) * F.ceil(F.log2(1 + F.abs(sales)))).cast("int").alias("sales_band"),
+        "sub_category",
+        "segment",
     )
 
 
-def train(inputs: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to the `model_inputs` whose outcome is known.
+def count_outcomes(inputs: DataFrame) -> DataFrame:
+    """The `losses` and `gains` among the `model_inputs` of each year and combination of features."""
+    is_loss = F.col("is_loss")
+    alike = inputs.groupBy("year", *_FEATURES)
+    return alike.agg(F.count_if(is_loss).alias("losses"), F.count_if(~is_loss).alias("gains"))
 
-    Hashing the inputs gives the model a fixed size, and lets it score null and unseen values.
+
+def train(outcomes: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to `count_outcomes`, which gives the same model as all lines in far less time.
+
+    Hashing the features gives the model a fixed size, and lets it score null and unseen values.
     """
     # One featureless loss and one featureless gain act as a prior, so a model exists for any history.
-    prior = inputs.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("is_loss"))
-    examples = union_all([inputs.where(F.isnotnull("is_loss")), prior])
+    prior = outcomes.sparkSession.range(1, numPartitions=1).select(F.lit(1).alias("losses"), F.lit(1).alias("gains"))
+    counts = union_all([outcomes, prior]).groupBy(*_FEATURES).agg(F.array(F.sum("gains"), F.sum("losses")).alias("n"))
+    examples = counts.select(*_FEATURES, F.posexplode("n").alias("label", "lines")).where(F.col("lines") > 0)
     stages = [
-        FeatureHasher(inputCols=[*_NUMBERS, *_FLAGS, *_LABELS], outputCol="features", numFeatures=4_096),
-        LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4),
+        FeatureHasher(inputCols=_FEATURES, categoricalCols=["sales_band"], outputCol="features", numFeatures=4_096),
+        LogisticRegression(weightCol="lines", maxIter=20, regParam=1e-4, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("is_loss").cast("double")))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
@@ -82,9 +90,10 @@ def quality(scores: DataFrame) -> DataFrame:
 
 def score_latest_year(warehouse: Warehouse, output: str) -> DataFrame:
     """Train on all years but the latest and score that one, saving `model`, `scores` and `quality`."""
-    inputs = materialize(model_inputs(lines_with(warehouse, date=True, customer=True, product=True)))
-    latest = F.lit(inputs.agg(F.max("year")).first()[0])
-    model = train(inputs.where(F.col("year") < latest))
+    inputs = model_inputs(warehouse)
+    outcomes = materialize(count_outcomes(inputs))
+    latest = F.lit(outcomes.agg(F.max("year")).first()[0])
+    model = train(outcomes.where(F.col("year") < latest))
     model.write().overwrite().save(f"{output}/model")
     scores = export_table(score(model, inputs.where(F.col("year") == latest)), output, "scores")
     log.info("Loss model on the latest year: %s", export_table(quality(scores), output, "quality").first().asDict())

@@ -1,10 +1,13 @@
 """Analyses that follow a product across all its versions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, money_totals, or_zero, percentage
 from tillhouse.functions.ordering import highest_first
+from tillhouse.operators.joins import measured
 from tillhouse.operators.keys import number_rows, with_running_total
 from tillhouse.operators.layout import union_all
 from tillhouse.plans.star import lines_with, totals_by
@@ -53,7 +56,7 @@ def lifetime_ranking(warehouse: Warehouse) -> DataFrame:
 def top_products_per_market(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The `n` best-selling products of each order year and market."""
     sold = (
-        lines_with(warehouse, date=True, customer=True, product=True)
+        lines_with(warehouse, "year", "market", "product_id")
         .groupBy("year", "market", "product_id")
         .agg(*money_totals("sales", "profit"))
         .where(F.isnotnull("sales"))
@@ -72,13 +75,9 @@ def version_change_impact(warehouse: Warehouse, days: int = 30) -> DataFrame:
     """
     if days < 1:
         raise ValueError(f"A period has at least one day, not {days}.")
-    versions = changed_versions(warehouse.dim_product_scd2).select("product_key", "product_id", "start_date")
-    sales = (
-        totals_by(warehouse.fact_orders, "product_key", "date_key")
-        .join(warehouse.dim_date, "date_key")
-        .join(versions, "product_key")
-        .select("product_id", F.col("full_date").alias("start_date"), "lines", "sales")
-    )
+    versions = measured(changed_versions(warehouse.dim_product_scd2).select("product_key", "product_id", "start_date"))
+    lines = lines_with(replace(warehouse, dim_product_scd2=versions), "full_date", "product_id")
+    sales = lines.select("product_id", F.col("full_date").alias("start_date"), F.lit(1).alias("lines"), "sales")
     timeline = (
         union_all([versions, sales])
         .groupBy("product_id", "start_date")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals, or_zero, percentage
+from tillhouse.operators.layout import side_by_side
 from tillhouse.plans.star import lines_with, totals_by, with_ship_date
 from tillhouse.schemas import MONEY_TOTAL, ORDER_LABELS
 from tillhouse.warehouse import Warehouse
@@ -19,29 +20,30 @@ _LEAD_TIME_QUANTILES = {"p50_days": "0.5", "p90_days": "0.9", "p99_days": "0.99"
 def sales_cube(warehouse: Warehouse) -> DataFrame:
     """Lines, sales, profit and exact orders for every subtotal of year, market, segment and category.
 
-    A plain cube with a distinct count would shuffle sixteen copies of every order. Here an order's cells
-    are brought together once, so that its copies are made and counted without leaving their task.
+    A plain cube with a distinct count would shuffle sixteen copies of every order. Here the sums are rolled up
+    from the finest totals, and an order's cells are brought together once, so that its copies are made and
+    counted without leaving their task.
     """
-    lines = lines_with(warehouse, date=True, customer=True, product=True)
-    cells = totals_by(lines, "order_id", *CUBE_DIMENSIONS).repartition("order_id")
-    level = F.col("rolled_up")
-    copies = cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
-    subtotals = copies.withColumns(
-        {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()}
+    subtotal = ["rolled_up", *CUBE_DIMENSIONS]
+    lines = lines_with(warehouse, *CUBE_DIMENSIONS)
+    totals = totals_by(_in_every_subtotal(totals_by(lines, *CUBE_DIMENSIONS)), *subtotal)
+    cells = lines.select("order_id", *CUBE_DIMENSIONS).distinct().repartition("order_id")
+    orders = _in_every_subtotal(cells).distinct().groupBy(*subtotal).agg(F.count("*").alias("orders"))
+    return side_by_side([totals.select(*subtotal, "lines", "sales", "profit"), orders], subtotal)
+
+
+def _in_every_subtotal(cells: DataFrame) -> DataFrame:
+    """A copy of each row for every value of `rolled_up`, with null in the dimensions that it totals over."""
+    levels = F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))
+    return cells.withColumn("rolled_up", F.explode(levels)).withColumns(
+        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()}
     )
-    sums = [F.sum("lines").alias("lines"), *money_totals("sales", "profit")]
-    orders = subtotals.groupBy("order_id", level, *CUBE_DIMENSIONS).agg(*sums)
-    return orders.groupBy(level, *CUBE_DIMENSIONS).agg(*sums, F.count("*").alias("orders"))
 
 
 def year_over_year_growth(warehouse: Warehouse) -> DataFrame:
     """Each category's monthly sales against the same month a year earlier, and its sales in the year so far."""
-    months = (
-        totals_by(lines_with(warehouse, date=True), "product_key", "year", "month")
-        .join(warehouse.dim_product_scd2, "product_key")
-        .groupBy("category", "year", "month")
-        .agg(*money_totals("sales"))
-    )
+    by = ["category", "year", "month"]
+    months = lines_with(warehouse, *by).groupBy(*by).agg(*money_totals("sales"))
     prior = F.max("sales").over(Window.partitionBy("category", "month").orderBy("year").rangeBetween(-1, -1))
     year_to_date = F.sum("sales").over(Window.partitionBy("category", "year").orderBy("month"))
     return months.repartition("category").withColumns(
@@ -56,7 +58,7 @@ def year_over_year_growth(warehouse: Warehouse) -> DataFrame:
 def order_totals(warehouse: Warehouse) -> DataFrame:
     """One row per order id with its totals. `id_reused` marks an id seen with several customers or days."""
     orders = (
-        lines_with(warehouse, date=True)
+        lines_with(warehouse, "full_date")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),
@@ -77,7 +79,7 @@ def shipping_lead_times(warehouse: Warehouse) -> DataFrame:
     Lines without a ship date, or shipped before they were ordered, are counted apart. The quantiles are read
     from a histogram of whole days, so the lines themselves are never sorted.
     """
-    shipments = with_ship_date(lines_with(warehouse, date=True), warehouse.dim_date)
+    shipments = with_ship_date(lines_with(warehouse, "full_date"), warehouse)
     histogram = shipments.groupBy(*ORDER_LABELS, F.datediff("ship_date", "full_date").alias("days")).count()
     days, lines = F.col("days"), F.col("count")
     timed = F.sum(F.when(days >= 0, lines))
@@ -97,7 +99,7 @@ def shipping_lead_times(warehouse: Warehouse) -> DataFrame:
 def cohort_retention(warehouse: Warehouse) -> DataFrame:
     """For the customers of each first-order month: how many are active in each later month, and their sales."""
     month = F.trunc("full_date", "month").alias("active_month")
-    activity = lines_with(warehouse, date=True).groupBy("customer_key", month).agg(*money_totals("sales"))
+    activity = lines_with(warehouse, "full_date").groupBy("customer_key", month).agg(*money_totals("sales"))
     months_since = F.months_between("active_month", "cohort_month").cast("int").alias("months_since")
     cohorts = (
         activity.withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_key")))
@@ -114,7 +116,8 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
 
 def discount_margin_fit(warehouse: Warehouse) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount, and the discount at which it reaches 0."""
-    lines = lines_with(warehouse, product=True).where(F.col("sales") > 0).dropna(subset=["profit", "discount"])
+    sold = lines_with(warehouse, "category", "sub_category")
+    lines = sold.where(F.col("sales") > 0).dropna(subset=["profit", "discount"])
     margin = F.col("profit").cast("double") / F.col("sales").cast("double")
     discount = F.col("discount").cast("double")
     # Told from the exact values, since a variance of equal numbers need not come out as exactly 0.

@@ -22,7 +22,7 @@ _ROLLUP_LEVELS = {"month_market": ("year", "month", "market"), "year": ("year",)
 
 def distinct_sketches(warehouse: Warehouse) -> DataFrame:
     """Per month and market: the number of lines, and HyperLogLog sketches of the orders and the customers."""
-    months = lines_with(warehouse, date=True, customer=True).groupBy("year", "month", "market")
+    months = lines_with(warehouse, "year", "month", "market").groupBy("year", "month", "market")
     return months.agg(
         F.count("*").alias("lines"),
         # The sketch ignores empty text, which is an order id like any other once it is hashed.
@@ -46,7 +46,7 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(warehouse: Warehouse) -> DataFrame:
     """Each segment's number of orders with a sales figure, and their approximate median and tail values."""
-    lines = lines_with(warehouse, customer=True).where(F.isnotnull("sales"))
+    lines = lines_with(warehouse, "segment").where(F.isnotnull("sales"))
     orders = lines.groupBy("segment", "order_id").agg(*money_totals("sales"))
     quantiles = F.percentile_approx("sales", list(_ORDER_VALUE_QUANTILES.values()), _QUANTILE_ACCURACY)
     return orders.groupBy("segment").agg(

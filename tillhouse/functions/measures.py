@@ -1,4 +1,4 @@
-"""The aggregates and ratios that reports share, so that each is defined once."""
+"""The sums and ratios that reports share, so that each is defined once."""
 
 from decimal import Decimal
 
@@ -24,19 +24,9 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def order_count() -> Column:
-    """The exact number of distinct orders."""
-    return F.count_distinct("order_id")
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """An unrounded quotient, null when the denominator is zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def percentage(part: Column, whole: Column) -> Column:
-    """`part` as an unrounded percentage of `whole`."""
-    return ratio(part * 100, whole)
+    """`part` as an unrounded percentage of `whole`; null when that is zero."""
+    return F.try_divide((part * 100).cast("double"), whole.cast("double"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
@@ -50,21 +40,6 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     return F.round(truncated * F.lit(Decimal(1).scaleb(-digits)), places).cast(DecimalType(18, places))
 
 
-def rounded_mean(value: Column | str, places: int = 2) -> Column:
-    """The mean of the non-null values, rounded as `rounded_ratio` does."""
-    return rounded_ratio(F.sum(value), F.count(value), places)
-
-
 def margin_pct() -> Column:
-    """Total profit as an unrounded percentage of total sales."""
-    return percentage(money_total("profit"), money_total("sales"))
-
-
-def rounded_pct_of_sales(amount: str) -> Column:
-    """The total of `amount` as a percentage of total sales, to two places."""
-    return rounded_ratio(money_total(amount) * 100, money_total("sales"))
-
-
-def mean_discount_pct() -> Column:
-    """The unweighted mean line discount as a percentage, to two places."""
-    return rounded_ratio(F.sum("discount") * 100, F.count("discount"))
+    """In a row of totals, the profit as an unrounded percentage of the sales."""
+    return percentage(F.col("profit"), F.col("sales")).alias("margin_pct")

@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# The two date formats of the feed: month first with slashes, day first with dashes.
-_MONTH_FIRST = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
-_DAY_FIRST = r"\A(\d{1,2})-(\d{1,2})-(?!0000)(\d{4})\z"
+# The two date formats of the feed: month first with slashes, day first with dashes. Any other text matches
+# the last branch, which leaves every group empty.
+_DATE = r"(?s)\A(?:(\d\d?)/(\d\d?)/|(\d\d?)-(\d\d?)-)(?!0000)(\d{4})\z|.+"
+_YEAR_MONTH_DAY = "$5-$1$4-$2$3"
 
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _PLAIN_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)\s*\z"
@@ -20,10 +21,7 @@ def parse_date(text: Column) -> Column:
     The text is rearranged into ISO form rather than handed to a date pattern, so that the result depends
     neither on the session's time zone nor on its parser policy.
     """
-    month_first = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
-    day_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    iso = F.when(text.rlike(_MONTH_FIRST), month_first).when(text.rlike(_DAY_FIRST), day_first)
-    return iso.try_cast("date")
+    return F.regexp_replace(text, _DATE, _YEAR_MONTH_DAY).try_cast("date")
 
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import BUSINESS_COLUMNS, FACT_ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import open_store
@@ -24,7 +24,8 @@ def remove_duplicates(spark: SparkSession, location: str) -> DataFrame:
     fact = release.table("fact_orders")
     kept = materialize(distinct_lines(fact))
     repeated = kept.where(F.col("copies") > 1).select(*BUSINESS_COLUMNS, F.col("fact_key").alias("kept_fact_key"))
-    removed = null_safe_join(fact, repeated, BUSINESS_COLUMNS).where(F.col("fact_key") != F.col("kept_fact_key"))
+    copies = lookup_join(fact, measured(repeated), BUSINESS_COLUMNS, null_safe=True)
+    removed = copies.where(F.col("fact_key") != F.col("kept_fact_key"))
     release = release.define({"removed_lines": removed.schema})
     release.publish(replace={"fact_orders": kept}, append={"removed_lines": removed})
     return kept

@@ -24,7 +24,7 @@ def _figures(lines: Column) -> list[Column]:
 def create_summary(warehouse: Warehouse, location: str) -> None:
     """Store the `monthly_summary` of the warehouse's fact, as the base that arrivals are added to."""
     spark = warehouse.fact_orders.sparkSession
-    summary = lines_with(warehouse, date=True, customer=True).groupBy(*_GROUP).agg(*_figures(F.count("*")))
+    summary = lines_with(warehouse, *_GROUP).groupBy(*_GROUP).agg(*_figures(F.count("*")))
     counted = empty_table(spark, layout(arrival_id=LongType()))
     open_store(spark, location).publish(replace={"monthly_summary": summary, "summarised_arrivals": counted})
 

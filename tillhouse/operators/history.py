@@ -18,22 +18,27 @@ def settled_attributes(attributes: Sequence[str]) -> list[Column]:
     The rows are ordered by the attributes, nulls last, and each attribute takes its first non-null value.
     The result may match no single row: (A, null, S1) and (B, C, S2) give (A, C, S1).
     """
-    return [
-        F.min(F.when(F.isnotnull(name), nulls_last_key(attributes[: index + 1])))[name].alias(name)
-        for index, name in enumerate(attributes)
-    ]
+    later = (
+        F.min(F.when(F.isnotnull(name), nulls_last_key(attributes[:count])))[name].alias(name)
+        for count, name in enumerate(attributes[1:], start=2)
+    )
+    return [F.min(attributes[0]).alias(attributes[0]), *later]
 
 
 def settle_days(observations: DataFrame, key: str, day: str, attributes: Sequence[str]) -> DataFrame:
     """One set of attributes per key and day. Observations without a key or day are left out."""
-    return observations.dropna(subset=[key, day]).groupBy(key, day).agg(*settled_attributes(attributes))
+    # This aggregate sorts its input, which is cheapest by day: observations tend to come in date order.
+    days = observations.dropna(subset=[key, day]).groupBy(day, key).agg(*settled_attributes(attributes))
+    return days.select(key, day, *attributes)
 
 
-def detect_changes(days: DataFrame, key: str, day: str, attributes: Sequence[str]) -> DataFrame:
-    """Of one row per key and day, keep each key's first and those that differ from the one before."""
+def detect_changes(
+    days: DataFrame, key: str, day: str, attributes: Sequence[str], keep: Column | bool = False
+) -> DataFrame:
+    """Of one row per key and day: each key's first, those that differ from the one before, and any to `keep`."""
     state = F.struct(*attributes)
     previous = F.lag(state).over(Window.partitionBy(key).orderBy(day))
-    return days.withColumn("_changed", differs(state, previous)).where("_changed").drop("_changed")
+    return days.withColumn("_changed", differs(state, previous)).where(F.col("_changed") | keep).drop("_changed")
 
 
 def close_versions(changes: DataFrame, key: str, day: str) -> DataFrame:

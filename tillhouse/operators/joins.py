@@ -1,61 +1,79 @@
-"""Joins that Spark's `join(other, columns)` does not cover."""
+"""Joining a large table to a lookup table, in a way that stays balanced when one key has a third of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null matches null. The columns `on` appear once, from `left`."""
-    renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+# A key that is not among the 100 most frequent has less than 1% of the rows.
+_BUSY_KEYS = 100
+_SAMPLED_SHARE = 0.01
 
 
-def versions_in_force(
-    rows: DataFrame,
-    versions: DataFrame,
-    by: str,
-    on: str,
-    start: str = "start_date",
-    prefer: Sequence[Column] = (),
-) -> DataFrame:
-    """For each distinct key `by` and day `on` in `rows`, the version that started last on or before it.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
-    Returns `by`, `on` and the other columns of that version. Days without a version, null keys and null
-    days are left out. Among versions that start together, the one with the greatest `prefer` values wins.
 
-    Both sides are first reduced to one row per key and day, and then merged on one timeline per key. So no
-    row is compared with all versions of its key, and the calendar bounds the work for the busiest key.
+def measured(table: DataFrame) -> DataFrame:
+    """A lookup table that may be far smaller than its sources, in a form whose size `fits_broadcast` can tell.
+
+    Spark estimates a filtered or aggregated table to be as large as its input. Storing it gives the true size.
     """
-    details = [name for name in versions.columns if name != by]
-    version = F.struct(*details)
-    starts = (
-        versions.dropna(subset=[by, start])
-        .groupBy(by, F.col(start).alias("_day"))
-        .agg(F.max_by(version, F.struct(*prefer, version)).alias("_version"))
-    )
-    asked = rows.select(by, F.col(on).alias("_day")).dropna().distinct()
-    timeline = starts.unionByName(asked, allowMissingColumns=True).withColumn("_asked", F.isnull("_version"))
-    so_far = Window.partitionBy(by).orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_asked") & F.isnotnull("_version"))
-        .select(by, F.col("_day").alias(on), "_version.*")
-    )
-
-
-def asof_join(
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi equi-join in which null matches null. The columns `on` appear once, from `left`."""
+    return _join(left, right, on, how, null_safe=True)
+
+
+def lookup_join(
     rows: DataFrame,
-    versions: DataFrame,
-    by: str,
-    on: str,
-    start: str = "start_date",
-    prefer: Sequence[Column] = (),
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    condition: Column | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Every row once, with the columns of the version that `versions_in_force` finds for it, or nulls.
+    """Join `rows`, in which a key may be very frequent, to a `table` that has few rows for any key.
+
+    A table that `fits_broadcast` is broadcast. A larger one is joined in a shuffle in which the most frequent
+    keys are salted: their rows are dealt out over all partitions, each of which gets a copy of their matches.
 
-    The rows themselves only take part in an equi-join on key and day, which spreads a busy key over its days.
+    `how` is an inner, left, semi or anti join, and `condition` is what a match must meet beyond equal keys.
+    If `rows` is itself costly to compute, `sample_from` names the table that its keys come from.
     """
-    return rows.join(versions_in_force(rows, versions, by, on, start, prefer), [by, on], "left")
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), on, how, null_safe, condition)
+    salts = _salt_count(rows if sample_from is None else sample_from, on)
+    # Unlike a random salt, the partition number sends a row the same way when its task is retried.
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(dealt, copied, [*on, "_salt"], how, null_safe, condition).drop("_salt")
+
+
+def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
+    """How many parts the key in the columns `on` is split into: one, unless it is among the most frequent."""
+    # Equal keys must hash alike on both sides, even if one side holds them in a wider type.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    frequencies = rows.select(*on).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    busy = [found for found, _ in frequencies.orderBy(F.desc("count")).take(_BUSY_KEYS)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key.isin(busy), partitions).otherwise(1)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, condition: Column | None = None
+) -> DataFrame:
+    renamed = {name: f"_right_{name}" for name in on}
+    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
+    matches = [one.eqNullSafe(other) if null_safe else one == other for one, other in pairs]
+    if condition is not None:
+        matches.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -23,6 +23,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], key: str, after: in
     """
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
+        # Sampling runs the stage before it a second time. This makes that stage a plain read of shuffle blocks.
+        .hint("rebalance", "_origin")
         .repartitionByRange(*order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_at"))

@@ -1,6 +1,6 @@
 """Fitting tables to a declared layout and to each other."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,3 +28,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """`union_all` of named tables, with a first column that tells which one each row is from."""
     return union_all(rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items())
+
+
+def side_by_side(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Tables of different figures for the same groups `on`, as one row per group. Null is a group like any other."""
+    rows = union_all(tables)
+    return rows.groupBy(*on).agg(*(F.max(name).alias(name) for name in rows.columns if name not in on))

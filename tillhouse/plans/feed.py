@@ -1,17 +1,22 @@
 """Typing the raw order feed, and telling the lines that can be loaded from those that cannot."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillhouse.functions.evaluation import once_per_row
 from tillhouse.functions.parsing import parse_date, parse_decimal, parse_whole_number
 from tillhouse.schemas import DATE_COLUMNS, MEASURE_TYPES
 
 TYPED_COLUMNS = (*DATE_COLUMNS, *MEASURE_TYPES)
 
+# The warehouse cannot hold a line without these. A bad ship date or measure is allowed.
+REQUIRED_COLUMNS = ("order_id", "order_date", "customer_name", "product_id")
+
 
 def typed_value(name: str) -> Column:
     """The raw date or measure column `name` in its warehouse type; null if it cannot be read."""
@@ -22,14 +27,20 @@ def typed_value(name: str) -> Column:
     return parse_decimal(text, data_type) if isinstance(data_type, DecimalType) else parse_whole_number(text)
 
 
+def _typed(raw: DataFrame, names: Iterable[str]) -> DataFrame:
+    return raw.withColumns({name: typed_value(name) for name in names})
+
+
 def normalize_dates(raw: DataFrame) -> DataFrame:
     """Replace the text of the order and ship dates with dates."""
-    return raw.withColumns({name: typed_value(name) for name in DATE_COLUMNS})
+    # This also splits the generated code, which as one method would be too long for the JVM to compile.
+    dated = raw.withColumn("order_date", once_per_row(typed_value("order_date")))
+    return _typed(dated, ["ship_date"])
 
 
 def coerce_measures(raw: DataFrame) -> DataFrame:
     """Replace the text of the five measures with exact numbers."""
-    return raw.withColumns({name: typed_value(name) for name in MEASURE_TYPES})
+    return _typed(raw, MEASURE_TYPES)
 
 
 def type_lines(raw: DataFrame) -> DataFrame:
@@ -37,28 +48,23 @@ def type_lines(raw: DataFrame) -> DataFrame:
     return coerce_measures(normalize_dates(raw))
 
 
-def _faults() -> dict[str, Column]:
-    order_date = F.col("order_date")
-    return {
-        "missing_order_id": F.isnull("order_id"),
-        "missing_order_date": order_date.isNull(),
-        "bad_order_date": order_date.isNotNull() & parse_date(order_date).isNull(),
-        "missing_customer_name": F.isnull("customer_name"),
-        "missing_product_id": F.isnull("product_id"),
-    }
-
-
-def is_unloadable() -> Column:
-    """Whether a raw line lacks a value that the warehouse requires. A bad ship date or measure is allowed."""
-    return reduce(operator.or_, _faults().values())
+def is_loadable() -> Column:
+    """Whether a line with typed dates has every value that the warehouse requires."""
+    return reduce(operator.and_, map(F.isnotnull, REQUIRED_COLUMNS))
 
 
 def loadable_lines(raw: DataFrame) -> DataFrame:
     """The lines that the warehouse can hold, typed. Together with `rejected_lines` they are all of `raw`."""
-    return type_lines(raw.where(~is_unloadable()))
+    return type_lines(raw).where(is_loadable())
+
+
+def rejection_reasons() -> Column:
+    """All reasons why a raw line cannot be loaded, separated by commas; empty text if it can."""
+    faults = {name: F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED_COLUMNS}
+    faults["order_date"] = faults["order_date"].when(typed_value("order_date").isNull(), "bad_order_date")
+    return F.concat_ws(",", *faults.values())
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, still raw, each with all its comma-separated `reasons`."""
-    reasons = F.concat_ws(",", *(F.when(fault, reason) for reason, fault in _faults().items()))
-    return raw.where(is_unloadable()).withColumn("reasons", reasons)
+    """The lines that cannot be loaded, still raw, each with its `reasons`."""
+    return raw.withColumn("reasons", rejection_reasons()).where(F.col("reasons") != "")

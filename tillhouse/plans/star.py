@@ -1,34 +1,48 @@
-"""Joining the fact table to its dimensions. A line without a match in a joined dimension drops out.
+"""Reading the fact table through its dimensions. A line without a match in a joined dimension drops out.
 
-Reports that only add lines up start from the `totals_by_*` functions: these aggregate the fact on its
-foreign key first, so a best-selling product reaches the join as one row. Reports that count distinct orders
-need the lines themselves. No join carries a broadcast hint, because customers and products grow with the
-data: Spark broadcasts a dimension while it is small, and beyond that splits the partitions of busy keys.
+Sums and order counts take different routes. Sums are taken per foreign key before any join, so a best-selling
+product reaches its dimension as one row. Distinct orders cannot be added up, so they are counted from the
+lines, in a shuffle that carries only the order id and its group.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals
+from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.layout import side_by_side
 from tillhouse.schemas import CUSTOMER_COLUMNS, MEASURE_TYPES, ORDER_LABELS, PRODUCT_ATTRIBUTES
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
+_AMOUNTS = ("sales", "profit", "discount", "shipping_cost")
+
+# Each count in a table of totals, with the column whose non-null values it counts.
+_COUNTS = {"lines": "*", "discount_lines": "discount", "shipping_cost_lines": "shipping_cost"}
+
 
 def current_products(products: DataFrame) -> DataFrame:
     """The current catalogue: the versions flagged as current, whatever their dates say."""
     return products.where("is_current")
 
 
-def totals_by(fact: DataFrame, *keys: str) -> DataFrame:
-    """The number of `lines` and the sums of `sales`, `profit` and `quantity` per combination of keys."""
-    return fact.groupBy(*keys).agg(
-        F.count("*").alias("lines"), *money_totals("sales", "profit"), F.sum("quantity").alias("quantity")
-    )
+def totals_by(rows: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
+    """Add up order lines, or finer totals of them, per combination of `by`, with any `more` aggregates.
 
+    Totals hold the sum of each measure under its own name, the number of `lines`, and as `discount_lines` and
+    `shipping_cost_lines` the number that have those measures. Spark computes only the ones that are used.
+    """
+    are_totals = "lines" in rows.columns
+    counts = ((F.sum(name) if are_totals else F.count(counted)).alias(name) for name, counted in _COUNTS.items())
+    others = (aggregate.alias(name) for name, aggregate in {"quantity": F.sum("quantity"), **more}.items())
+    return rows.groupBy(*by).agg(*counts, *money_totals(*_AMOUNTS), *others)
 
-def totals_by_day(warehouse: Warehouse) -> DataFrame:
-    """Each order day's totals, with its calendar attributes."""
-    return totals_by(warehouse.fact_orders, "date_key").join(warehouse.dim_date, "date_key")
+
+def totals_by_period(warehouse: Warehouse, *by: str) -> DataFrame:
+    """The totals per combination of calendar attributes, and of any columns of the fact among `by`."""
+    return totals_by(lines_with(warehouse, *by), *by)
 
 
 def totals_by_customer(warehouse: Warehouse) -> DataFrame:
@@ -46,46 +60,47 @@ def totals_by_current_version(warehouse: Warehouse) -> DataFrame:
     return current_products(totals_by_version(warehouse))
 
 
-def lines_with(
-    warehouse: Warehouse, *, date: bool = False, customer: bool = False, product: bool = False
-) -> DataFrame:
-    """The order lines with the attributes of their order day, customer or product version, as asked."""
-    lines = warehouse.fact_orders
-    if date:
-        lines = lines.join(warehouse.dim_date, "date_key")
-    if customer:
-        lines = lines.join(warehouse.dim_customer, "customer_key")
-    if product:
-        lines = lines.join(warehouse.dim_product_scd2, "product_key")
+def lines_with(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """The order lines with the named attributes of their order day, customer or product version."""
+    fact = lines = warehouse.fact_orders
+    for key, dimension in warehouse.dimensions().items():
+        wanted = [name for name in attributes if name in dimension.columns and name != key]
+        if wanted:
+            lines = lookup_join(lines, dimension.select(key, *wanted), [key], sample_from=fact)
     return lines
 
 
-def with_ship_date(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add `ship_date`. A line whose ship day is null or unknown stays, with a null date."""
-    ship_days = calendar.select(F.col("date_key").alias("ship_date_key"), F.col("full_date").alias("ship_date"))
-    return lines.join(ship_days, "ship_date_key", "left")
+def with_ship_date(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add `ship_date` to lines of the warehouse. A line whose ship day is null or unknown stays, with a null."""
+    ship_days = warehouse.dim_date.select("date_key", "full_date").toDF("ship_date_key", "ship_date")
+    return lookup_join(lines, ship_days, ["ship_date_key"], "left", sample_from=warehouse.fact_orders)
+
+
+def with_orders(totals: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
+    """Add `orders`, the exact number of distinct orders in `lines`, to the totals of the same groups."""
+    return side_by_side([totals, lines.groupBy(*by).agg(F.count_distinct("order_id").alias("orders"))], by)
+
+
+def with_orders_of_few(totals: DataFrame, by: Sequence[str], fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """`with_orders` for some of the groups of one dimension, such as the best ten.
+
+    Choosing the groups takes only sums. Counting afterwards spares a distinct count of everyone else's orders.
+    """
+    key = dimension.columns[0]
+    chosen = materialize(totals)
+    members = lookup_join(dimension.select(key, *by), chosen.select(*by), by, "left_semi", null_safe=True)
+    return with_orders(chosen, lookup_join(fact, measured(members), [key]), *by)
 
 
 def orders_as_sold(warehouse: Warehouse) -> DataFrame:
     """The order lines with the product name and category that they had at the time of sale."""
-    return lines_with(warehouse, product=True).select("order_id", "product_name", "category", "sales")
+    columns = ["order_id", "product_name", "category", "sales"]
+    return lines_with(warehouse, *columns).select(*columns)
 
 
 def star_join(warehouse: Warehouse) -> DataFrame:
     """The star schema flattened into one wide table of order lines."""
-    lines = lines_with(warehouse, date=True, customer=True, product=True)
-    return with_ship_date(lines, warehouse.dim_date).select(
-        "fact_key",
-        "order_id",
-        F.col("full_date").alias("order_date"),
-        "ship_date",
-        "year",
-        "quarter",
-        "month",
-        *CUSTOMER_COLUMNS,
-        "product_id",
-        *PRODUCT_ATTRIBUTES,
-        "is_current",
-        *MEASURE_TYPES,
-        *ORDER_LABELS,
-    )
+    attributes = ["year", "quarter", "month", *CUSTOMER_COLUMNS, "product_id", *PRODUCT_ATTRIBUTES, "is_current"]
+    lines = with_ship_date(lines_with(warehouse, "full_date", *attributes), warehouse)
+    order_date = F.col("full_date").alias("order_date")
+    return lines.select("fact_key", "order_id", order_date, "ship_date", *attributes, *MEASURE_TYPES, *ORDER_LABELS)

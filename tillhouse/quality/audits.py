@@ -5,22 +5,19 @@ any join or window, so they neither multiply fact rows nor pile up in one task.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.functions.ordering import differs, nulls_last_key
-from tillhouse.operators.joins import asof_join, null_safe_join
+from tillhouse.operators.asof import asof_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.layout import stack, union_all
 from tillhouse.plans.facts import with_product_version
 from tillhouse.plans.feed import TYPED_COLUMNS, typed_value
-from tillhouse.plans.star import totals_by
-from tillhouse.quality.checks import required_dimensions, unknown_keys
+from tillhouse.quality.checks import REQUIRED_KEYS, unknown_keys
 from tillhouse.schemas import BUSINESS_COLUMNS, DIM_PRODUCT
-from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 
@@ -47,43 +44,35 @@ def unparsed_values(raw: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> D
 
 def asof_matches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Count the incoming `lines`, those whose product version has `expired`, and the `unmatched` ones."""
-    days = lines.groupBy("product_id", "order_date").agg(F.count("*").alias("lines"))
-    return _match_counts(with_product_version(days, products))
+    return _match_counts(with_product_version(lines, products))
 
 
 def stored_matches(warehouse: Warehouse) -> DataFrame:
     """The counts of `asof_matches`, for the versions that the rows of a loaded fact table point at."""
+    fact = warehouse.fact_orders
     order_dates = warehouse.dim_date.select("date_key", F.col("full_date").alias("order_date"))
-    days = totals_by(warehouse.fact_orders, "product_key", "date_key").join(order_dates, "date_key", "left")
-    return _match_counts(days.join(warehouse.dim_product_scd2, "product_key", "left"))
+    versions = warehouse.dim_product_scd2.select("product_key", "start_date", "end_date")
+    lines = lookup_join(fact, order_dates, ["date_key"], "left")
+    return _match_counts(lookup_join(lines, versions, ["product_key"], "left", sample_from=fact))
 
 
-def _match_counts(matched_days: DataFrame) -> DataFrame:
-    conditions = {
-        "lines": F.lit(True),
-        "expired": F.col("end_date") < F.col("order_date"),
-        "unmatched": F.isnull("start_date"),
-    }
-    counts = (or_zero(F.sum(F.when(holds, F.col("lines")))).alias(name) for name, holds in conditions.items())
-    return matched_days.agg(*counts)
+def _match_counts(matched: DataFrame) -> DataFrame:
+    return matched.agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("end_date") < F.col("order_date")).alias("expired"),
+        F.count_if(F.isnull("start_date")).alias("unmatched"),
+    )
 
 
 def orphan_rows(warehouse: Warehouse) -> DataFrame:
     """One row for each fact row and required key of it that points at nothing.
 
-    The unknown keys are found first and kept in tables of their own. While they are few, the rows that carry
-    them are picked out without shuffling the fact.
+    The unknown keys are found first. While they are few, their rows are picked out without shuffling the fact.
     """
-    fact = warehouse.fact_orders
-    dimensions = required_dimensions(warehouse)
-    searches = (partial(materialize, unknown_keys(fact, table, key)) for key, table in dimensions.items())
-    orphans = {
-        key: null_safe_join(fact, unknown, [key]).select(
-            F.col(key).alias("key_value"), "fact_key", "order_id", "sales"
-        )
-        for key, unknown in zip(dimensions, in_parallel(fact.sparkSession, *searches))
-    }
-    return stack(orphans, "key_name")
+    reference, details = ["key_name", "key_value"], ["fact_key", "order_id", "sales"]
+    unknown = measured(unknown_keys(warehouse, *REQUIRED_KEYS).select(*reference))
+    references = warehouse.fact_orders.unpivot(details, list(REQUIRED_KEYS), *reference)
+    return lookup_join(references, unknown, reference, null_safe=True).select(*reference, *details)
 
 
 def repeated_order_products(fact: DataFrame) -> DataFrame:
@@ -151,16 +140,12 @@ def misdated_fact_rows(warehouse: Warehouse) -> DataFrame:
         .agg(F.max(nulls_last_key(["end_date"])).alias("end"))
         .select("product_key", "start_date", F.max("end").over(started)["end_date"].alias("covered_until"))
     )
-    sold = warehouse.fact_orders.select("product_key", "date_key").distinct().join(order_dates, "date_key")
-    uncovered = materialize(
-        asof_join(sold, coverage, by="product_key", on="order_date")
-        .where(F.isnull("start_date") | (F.col("covered_until") < F.col("order_date")))
-        .join(products.select("product_key").distinct(), "product_key", "left_semi")
-        .select("product_key", "date_key", "order_date")
-    )
-    return warehouse.fact_orders.join(uncovered, ["product_key", "date_key"]).select(
-        "fact_key", "order_id", "product_key", "order_date", "sales"
-    )
+    fact = warehouse.fact_orders
+    lines = lookup_join(fact, order_dates, ["date_key"])
+    lines = asof_join(lines, coverage, by="product_key", on="order_date")
+    uncovered = lines.where(F.isnull("start_date") | (F.col("covered_until") < F.col("order_date")))
+    known = lookup_join(uncovered, products.select("product_key").distinct(), ["product_key"], sample_from=fact)
+    return known.select("fact_key", "order_id", "product_key", "order_date", "sales")
 
 
 def product_dimension_diff(stored: DataFrame, staged: DataFrame) -> DataFrame:

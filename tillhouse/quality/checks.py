@@ -5,23 +5,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.layout import stack
-from tillhouse.schemas import BUSINESS_COLUMNS
+from tillhouse.schemas import BUSINESS_COLUMNS, FOREIGN_KEYS
 from tillhouse.warehouse import Warehouse
 
+# The keys that every fact row must have, in the order of their checks.
+REQUIRED_KEYS = ("customer_key", "product_key", "date_key")
 
-def required_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The dimension that each required key of the fact points at."""
-    return {
-        "customer_key": warehouse.dim_customer,
-        "product_key": warehouse.dim_product_scd2,
-        "date_key": warehouse.dim_date,
+# The names under which the checks are reported.
+_DUPLICATES_CHECK = "No duplicate order line items"
+_VALIDITY_CHECK = "SCD2 date validity (start/end/is_current coherence)"
+_ORPHANS_CHECK = "No orphaned %s in fact_orders"
+
+
+def unknown_keys(warehouse: Warehouse, *keys: str) -> DataFrame:
+    """The values of the fact's foreign keys that point at nothing, null among them.
+
+    Each has its `key_name`, `key_value` and number of `lines`. The fact is read once for all the keys, and
+    both sides are reduced to distinct values before they meet.
+    """
+    references = warehouse.fact_orders.unpivot([], list(keys), "key_name", "key_value")
+    used = references.groupBy("key_name", "key_value").agg(F.count("*").alias("lines"))
+    tables = warehouse.tables()
+    targets = {
+        key: tables[table].select(F.col(column).alias("key_value"))
+        for key, (table, column) in FOREIGN_KEYS.items()
+        if key in keys
     }
+    return used.join(stack(targets, "key_name").distinct(), ["key_name", "key_value"], "left_anti")
 
 
-def unknown_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The fact's values of `key` that the dimension lacks, null among them, with their number of `lines`."""
-    used = fact.groupBy(key).agg(F.count("*").alias("lines"))
-    return used.join(dimension.select(key).distinct(), key, "left_anti")
+def lines_per_key(unknown: DataFrame, *keys: str) -> DataFrame:
+    """For each `key_name` among `keys`, the lines of its `unknown_keys` as `violations`, 0 if there are none."""
+    counts = (or_zero(F.sum(F.when(F.col("key_name") == key, F.col("lines")))).alias(key) for key in keys)
+    return unknown.agg(*counts).unpivot([], list(keys), "key_name", "violations")
 
 
 def duplicate_lines(fact: DataFrame) -> DataFrame:
@@ -39,26 +55,23 @@ def invalid_versions(products: DataFrame) -> DataFrame:
 
 def orphaned_lines(warehouse: Warehouse, key: str) -> DataFrame:
     """Count the fact rows whose required `key` is null or absent from its dimension."""
-    unknown = unknown_keys(warehouse.fact_orders, required_dimensions(warehouse)[key], key)
-    return unknown.agg(or_zero(F.sum("lines")).alias("violations"))
+    return lines_per_key(unknown_keys(warehouse, key), key).select("violations")
 
 
 def quality_report(warehouse: Warehouse) -> DataFrame:
     """All five checks, each with its `status`, and on every row the verdict `all_passed`."""
     checks = {
-        "No duplicate order line items": duplicate_lines(warehouse.fact_orders),
-        "SCD2 date validity (start/end/is_current coherence)": invalid_versions(warehouse.dim_product_scd2),
-        "No orphaned customer_key in fact_orders": orphaned_lines(warehouse, "customer_key"),
-        "No orphaned product_key in fact_orders": orphaned_lines(warehouse, "product_key"),
-        "No orphaned date_key in fact_orders": orphaned_lines(warehouse, "date_key"),
+        _DUPLICATES_CHECK: duplicate_lines(warehouse.fact_orders),
+        _VALIDITY_CHECK: invalid_versions(warehouse.dim_product_scd2),
     }
+    orphans = lines_per_key(unknown_keys(warehouse, *REQUIRED_KEYS), *REQUIRED_KEYS)
+    orphans = orphans.select(F.format_string(_ORPHANS_CHECK, "key_name").alias("check_name"), "violations")
     passed = F.col("violations") == 0
-    return stack(checks, "check_name").withColumns(
-        {
-            "status": F.when(passed, "PASS").otherwise("FAIL"),
-            "all_passed": F.bool_and(passed).over(Window.partitionBy()),
-        }
-    )
+    verdicts = {
+        "status": F.when(passed, "PASS").otherwise("FAIL"),
+        "all_passed": F.bool_and(passed).over(Window.partitionBy()),
+    }
+    return stack(checks, "check_name").unionByName(orphans).withColumns(verdicts)
 
 
 def passes(report: DataFrame) -> bool:

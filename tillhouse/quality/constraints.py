@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
 from tillhouse.operators.layout import union_all
-from tillhouse.quality.checks import unknown_keys
-from tillhouse.schemas import CUSTOMER_COLUMNS
+from tillhouse.quality.checks import lines_per_key, unknown_keys
+from tillhouse.schemas import CUSTOMER_COLUMNS, FOREIGN_KEYS
 from tillhouse.warehouse import Warehouse
 
 NOT_NULL = {
@@ -28,14 +27,6 @@ UNIQUE = (
     ("fact_orders", ("fact_key",)),
 )
 
-# Each foreign key of the fact, with the table and column that it points at.
-FOREIGN_KEYS = {
-    "date_key": ("dim_date", "date_key"),
-    "ship_date_key": ("dim_date", "date_key"),
-    "customer_key": ("dim_customer", "customer_key"),
-    "product_key": ("dim_product_scd2", "product_key"),
-}
-
 
 def constraint_report(warehouse: Warehouse) -> DataFrame:
     """One row per declared rule: `table_name`, `rule`, `column_names` and its number of `violations`.
@@ -45,10 +36,7 @@ def constraint_report(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.tables()
     results = [(table, "not_null", _null_rows(tables[table], columns)) for table, columns in NOT_NULL.items()]
     results += [(table, "unique", _repeated_values(tables[table], columns)) for table, columns in UNIQUE]
-    results += [
-        ("fact_orders", "foreign_key", _dangling_rows(warehouse.fact_orders, key, tables[target], target_key))
-        for key, (target, target_key) in FOREIGN_KEYS.items()
-    ]
+    results.append(("fact_orders", "foreign_key", _dangling_rows(warehouse)))
     return union_all(
         counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "*")
         for table, rule, counts in results
@@ -67,6 +55,6 @@ def _repeated_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _dangling_rows(fact: DataFrame, key: str, target: DataFrame, target_key: str) -> DataFrame:
-    unknown = unknown_keys(fact.where(F.isnotnull(key)), target.select(F.col(target_key).alias(key)), key)
-    return unknown.agg(F.lit(key).alias("column_names"), or_zero(F.sum("lines")).alias("violations"))
+def _dangling_rows(warehouse: Warehouse) -> DataFrame:
+    unknown = unknown_keys(warehouse, *FOREIGN_KEYS).where(F.isnotnull("key_value"))
+    return lines_per_key(unknown, *FOREIGN_KEYS).withColumnRenamed("key_name", "column_names")

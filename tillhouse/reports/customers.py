@@ -5,71 +5,85 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import margin_pct, money_total, money_totals, or_zero, order_count
+from tillhouse.functions.measures import margin_pct, money_total, money_totals, or_zero
 from tillhouse.functions.ordering import ascending, highest_first
 from tillhouse.operators.layout import stack
-from tillhouse.plans.star import lines_with, totals_by_customer
-from tillhouse.reports.standard import lines_of_most_profitable
+from tillhouse.plans.star import totals_by_customer
+from tillhouse.reports.standard import customer_groups, most_profitable_customers
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 DEFAULT_TOP_CUSTOMERS = 20
 
+_TOP_COUNTRIES = 20
 _MOST_PIVOT_COLUMNS = 1_000
 
 
+def _segments(warehouse: Warehouse) -> DataFrame:
+    segments = customer_groups(warehouse, "segment")
+    return segments.select("segment", "sales", "profit", "orders", "customers", margin_pct())
+
+
+def _regions(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("region").agg(*money_totals("sales", "profit"))
+
+
+def _best_countries(customers: DataFrame, n: int) -> DataFrame:
+    countries = customers.groupBy("country").agg(*money_totals("sales", "profit"))
+    return countries.orderBy(highest_first("sales", "country")).limit(n)
+
+
+def _segment_markets(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("segment", "market").agg(*money_totals("sales"))
+
+
 def segment_overview(warehouse: Warehouse) -> DataFrame:
     """Sales, profit, orders, customers and margin of each segment, highest sales first."""
-    segments = lines_with(warehouse, customer=True).groupBy("segment")
-    return segments.agg(
-        *money_totals("sales", "profit"),
-        order_count().alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
-        margin_pct().alias("margin_pct"),
-    ).orderBy(*highest_first("sales", "segment"))
+    return _segments(warehouse).orderBy(highest_first("sales", "segment"))
 
 
 def top_n_customers(warehouse: Warehouse, n: int = DEFAULT_TOP_CUSTOMERS) -> DataFrame:
     """The `n` most profitable customers by name, segment and market, for `n` from 10 to 40."""
     if not 10 <= n <= 40:
         raise ValueError(f"The dashboard shows 10 to 40 top customers, not {n}.")
-    by = ["customer_name", "segment", "market"]
-    customers = lines_of_most_profitable(warehouse, by, n).groupBy(*by)
-    totals = customers.agg(*money_totals("sales", "profit"), order_count().alias("orders"))
-    return totals.orderBy(*highest_first("profit", *by)).limit(n)
+    return most_profitable_customers(warehouse, n, "customer_name", "segment", "market")
 
 
 def region_sales(warehouse: Warehouse) -> DataFrame:
     """Sales and profit of each region name, pooled over the markets that use it."""
-    regions = totals_by_customer(warehouse).groupBy("region").agg(*money_totals("sales", "profit"))
-    return regions.orderBy(*highest_first("sales", "region"))
+    return _regions(totals_by_customer(warehouse)).orderBy(highest_first("sales", "region"))
 
 
-def top_countries(warehouse: Warehouse, n: int = 20) -> DataFrame:
+def top_countries(warehouse: Warehouse, n: int = _TOP_COUNTRIES) -> DataFrame:
     """The `n` countries with the highest sales."""
-    countries = totals_by_customer(warehouse).groupBy("country").agg(*money_totals("sales", "profit"))
-    return countries.orderBy(*highest_first("sales", "country")).limit(n)
+    return _best_countries(totals_by_customer(warehouse), n)
 
 
 def segment_market_sales(warehouse: Warehouse) -> DataFrame:
     """Sales of each segment in each market."""
-    return totals_by_customer(warehouse).groupBy("segment", "market").agg(*money_totals("sales"))
+    return _segment_markets(totals_by_customer(warehouse))
 
 
 def segment_market_pivot(warehouse: Warehouse, markets: Sequence[str] | None = None) -> DataFrame:
     """Sales with a row per segment, a lower-case column per market, and `other_markets` for all the rest.
 
-    Without a list, every market that has lines gets a column, in sorted order. An empty cell is 0.
+    Without a list, every market that has lines gets a column, in sorted order. An empty cell is 0. Markets
+    whose names differ only in case keep their own columns, the later ones marked with trailing underscores.
     """
     cells = segment_market_sales(warehouse)
     if markets is None:
         cells = materialize(cells)
         markets = _markets_present(cells)
     market = F.col("market")
-    columns = [(name.lower(), market == name) for name in markets]
-    columns.append(("other_markets", market.isNull() | ~market.isin(*markets)))
-    sums = (or_zero(money_total(F.when(chosen, F.col("sales")))).alias(name) for name, chosen in columns)
-    return cells.groupBy("segment").agg(*sums).orderBy(*ascending("segment"))
+    rest = {"other_markets": market.isNull() | ~market.isin(*markets)}
+    columns = {}
+    for name in markets:
+        heading = name.lower()
+        while heading in {"segment", *columns, *rest}:
+            heading += "_"
+        columns[heading] = market == name
+    sums = (or_zero(money_total(F.when(held, F.col("sales")))).alias(name) for name, held in (columns | rest).items())
+    return cells.groupBy("segment").agg(*sums).orderBy(ascending("segment"))
 
 
 def _markets_present(cells: DataFrame) -> list[str]:
@@ -81,12 +95,13 @@ def _markets_present(cells: DataFrame) -> list[str]:
 
 def page(warehouse: Warehouse, top_customers: int = DEFAULT_TOP_CUSTOMERS) -> DataFrame:
     """All datasets of the dashboard in one table, told apart by `dataset`."""
+    customers = totals_by_customer(warehouse)
     datasets = {
-        "segment_overview": segment_overview(warehouse),
+        "segment_overview": _segments(warehouse),
         "top_n_customers": top_n_customers(warehouse, top_customers),
-        "region_sales": region_sales(warehouse),
-        "top_countries": top_countries(warehouse),
-        "segment_market_sales": segment_market_sales(warehouse),
+        "region_sales": _regions(customers),
+        "top_countries": _best_countries(customers, _TOP_COUNTRIES),
+        "segment_market_sales": _segment_markets(customers),
     }
     groups = ["customer_name", "segment", "market", "region", "country"]
     measures = ["sales", "profit", "orders", "customers", "margin_pct"]

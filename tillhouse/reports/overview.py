@@ -3,76 +3,90 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import margin_pct, money_total, money_totals, order_count, percentage
+from tillhouse.functions.measures import margin_pct, money_total, money_totals, percentage
 from tillhouse.functions.ordering import highest_first
-from tillhouse.operators.layout import stack
-from tillhouse.plans.star import totals_by_customer, totals_by_day
+from tillhouse.operators.layout import stack, union_all
+from tillhouse.plans.star import totals_by, totals_by_customer, totals_by_period, with_orders
 from tillhouse.warehouse import Warehouse
 
 
+def _headline(warehouse: Warehouse) -> DataFrame:
+    fact = warehouse.fact_orders
+    totals = totals_by(totals_by(fact, "customer_key"), customers=F.count("customer_key"))
+    return with_orders(totals, fact).select("sales", "profit", "orders", margin_pct(), "customers")
+
+
 def kpi_overview(warehouse: Warehouse) -> DataFrame:
     """One row of headline figures over all order lines."""
-    return warehouse.fact_orders.agg(
-        money_total("sales").alias("total_sales"),
-        money_total("profit").alias("total_profit"),
-        order_count().alias("total_orders"),
-        margin_pct().alias("margin_pct"),
-        F.count_distinct("customer_key").alias("customers"),
-    )
+    return _headline(warehouse).withColumnsRenamed({name: f"total_{name}" for name in ("sales", "profit", "orders")})
 
 
 def yearly_trend(warehouse: Warehouse) -> DataFrame:
     """Sales and profit of each order year."""
-    return totals_by_day(warehouse).groupBy("year").agg(*money_totals("sales", "profit")).orderBy("year")
+    return totals_by_period(warehouse, "year").select("year", "sales", "profit").orderBy("year")
 
 
 def quarterly_sales(warehouse: Warehouse) -> DataFrame:
     """Sales of each quarter that has lines."""
-    quarters = totals_by_day(warehouse).groupBy("year", "quarter").agg(*money_totals("sales"))
-    return quarters.orderBy("year", "quarter")
+    return totals_by_period(warehouse, "year", "quarter").select("year", "quarter", "sales").orderBy("year", "quarter")
 
 
 def quarterly_pivot(warehouse: Warehouse) -> DataFrame:
     """Sales with a row per year and the columns `q1` to `q4`. A quarter without sales is null."""
     quarter, sales = F.col("quarter"), F.col("sales")
     cells = (money_total(F.when(quarter == number, sales)).alias(f"q{number}") for number in (1, 2, 3, 4))
-    return totals_by_day(warehouse).groupBy("year").agg(*cells).orderBy("year")
+    return totals_by_period(warehouse, "year", "quarter").groupBy("year").agg(*cells).orderBy("year")
 
 
 def monthly_seasonality(warehouse: Warehouse) -> DataFrame:
     """Sales of each calendar month, pooled over all years."""
-    return totals_by_day(warehouse).groupBy("month_name", "month").agg(*money_totals("sales")).orderBy("month")
+    return totals_by_period(warehouse, "month_name", "month").select("month_name", "month", "sales").orderBy("month")
+
+
+def _markets(warehouse: Warehouse) -> DataFrame:
+    return totals_by_customer(warehouse).groupBy("market").agg(*money_totals("sales"))
 
 
 def market_sales(warehouse: Warehouse) -> DataFrame:
     """Sales of each market, highest first."""
-    markets = totals_by_customer(warehouse).groupBy("market").agg(*money_totals("sales"))
-    return markets.orderBy(*highest_first("sales", "market"))
+    return _markets(warehouse).orderBy(highest_first("sales", "market"))
 
 
 def market_share(warehouse: Warehouse) -> DataFrame:
     """Each market's percentage of all sales."""
     share = percentage(F.col("sales"), F.sum("sales").over(Window.partitionBy()))
-    return market_sales(warehouse).withColumn("share_pct", share).orderBy(*highest_first("sales", "market"))
+    return _markets(warehouse).withColumn("share_pct", share).orderBy(highest_first("sales", "market"))
+
+
+def _ship_modes(warehouse: Warehouse) -> DataFrame:
+    fact = warehouse.fact_orders
+    return with_orders(totals_by(fact, "ship_mode"), fact, "ship_mode").select("ship_mode", "orders", "sales")
 
 
 def ship_mode_mix(warehouse: Warehouse) -> DataFrame:
     """Orders and sales of each ship mode, the most used first."""
-    modes = warehouse.fact_orders.groupBy("ship_mode").agg(order_count().alias("orders"), *money_totals("sales"))
-    return modes.orderBy(*highest_first("orders", "ship_mode"))
+    return _ship_modes(warehouse).orderBy(highest_first("orders", "ship_mode"))
+
+
+def _trends(warehouse: Warehouse) -> DataFrame:
+    """The page's three calendar datasets, all rolled up from one pass over the fact."""
+    labels = {
+        "yearly_trend": F.col("year").cast("string"),
+        "quarterly_sales": F.concat_ws("-Q", "year", "quarter"),
+        "monthly_seasonality": F.col("month_name"),
+    }
+    months = totals_by_period(warehouse, "year", "quarter", "month_name").withColumns(labels)
+    periods = months.unpivot(["sales", "profit"], list(labels), "dataset", "label")
+    yearly_profit = money_total(F.when(F.col("dataset") == "yearly_trend", F.col("profit"))).alias("profit")
+    return periods.groupBy("dataset", "label").agg(*money_totals("sales"), yearly_profit)
 
 
 def page(warehouse: Warehouse) -> DataFrame:
     """All datasets of the dashboard in one table, told apart by `dataset`, with a text `label` per row."""
-    plain_names = {"total_sales": "sales", "total_profit": "profit", "total_orders": "orders"}
-    quarter_label = F.concat_ws("-Q", "year", "quarter")
     datasets = {
-        "kpi_overview": kpi_overview(warehouse).withColumnsRenamed(plain_names),
-        "yearly_trend": yearly_trend(warehouse).withColumn("label", F.col("year").cast("string")),
-        "quarterly_sales": quarterly_sales(warehouse).withColumn("label", quarter_label),
-        "monthly_seasonality": monthly_seasonality(warehouse).withColumnRenamed("month_name", "label"),
-        "market_sales": market_sales(warehouse).withColumnRenamed("market", "label"),
-        "ship_mode_mix": ship_mode_mix(warehouse).withColumnRenamed("ship_mode", "label"),
+        "kpi_overview": _headline(warehouse),
+        "market_sales": _markets(warehouse).withColumnRenamed("market", "label"),
+        "ship_mode_mix": _ship_modes(warehouse).withColumnRenamed("ship_mode", "label"),
     }
     columns = ["dataset", "label", "sales", "profit", "orders", "customers", "margin_pct"]
-    return stack(datasets, "dataset").select(*columns)
+    return union_all([stack(datasets, "dataset"), _trends(warehouse)]).select(*columns)

@@ -4,16 +4,17 @@ The windows here run over one product's versions. At most one version starts per
 bounds them. Functions that take a `product_id` cover all products when it is left out.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_totals, or_zero, order_count
+from tillhouse.functions.measures import or_zero
 from tillhouse.functions.ordering import differs, highest_first
-from tillhouse.plans.star import lines_with, totals_by
+from tillhouse.operators.joins import fits_broadcast, measured
+from tillhouse.plans.star import totals_by, totals_by_period, with_orders
 from tillhouse.schemas import PRODUCT_ATTRIBUTES
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 
@@ -42,10 +43,13 @@ def _versions_of(products: DataFrame, product_id: str | None) -> DataFrame:
 
 
 def _narrowed(warehouse: Warehouse, versions: DataFrame) -> Warehouse:
-    """The warehouse with only these versions and their lines, so that no other lines are aggregated."""
-    versions = materialize(versions)
-    lines = warehouse.fact_orders.join(versions, "product_key", "left_semi")
-    return Warehouse(warehouse.dim_date, warehouse.dim_customer, versions, lines)
+    """The warehouse with only these versions and, if they are few, only their lines."""
+    versions = measured(versions)
+    lines = warehouse.fact_orders
+    # Shuffling all lines to drop some would cost more than adding all of them up.
+    if fits_broadcast(keys := versions.select("product_key")):
+        lines = lines.join(F.broadcast(keys), "product_key", "left_semi")
+    return replace(warehouse, dim_product_scd2=versions, fact_orders=lines)
 
 
 def _narrowed_to(warehouse: Warehouse, product_id: str | None) -> Warehouse:
@@ -153,9 +157,9 @@ def version_change_log(products: DataFrame, product_id: str | None = None) -> Da
 
 
 def _with_revenue(versions: DataFrame, fact: DataFrame) -> DataFrame:
-    earned = fact.groupBy("product_key").agg(*money_totals("sales", "profit"), order_count().alias("orders"))
-    joined = versions.join(earned, "product_key", "left")
-    return joined.withColumns({name: or_zero(name) for name in ("sales", "profit", "orders")})
+    earned = with_orders(totals_by(fact, "product_key"), fact, "product_key")
+    figures = (or_zero(name).alias(name) for name in ("sales", "profit", "orders"))
+    return versions.join(earned, "product_key", "left").select(*versions.columns, *figures)
 
 
 def version_revenue(warehouse: Warehouse, product_id: str | None = None) -> DataFrame:
@@ -170,7 +174,7 @@ def version_monthly_sales(warehouse: Warehouse, product_id: str | None = None) -
     warehouse = _narrowed_to(warehouse, product_id)
     label = F.format_string("v%s (from %s)", _version_number(), F.col("start_date").cast("string"))
     versions = warehouse.dim_product_scd2.select("product_id", "product_key", label.alias("version"))
-    months = totals_by(lines_with(warehouse, date=True), "product_key", "year", "month")
+    months = totals_by_period(warehouse, "product_key", "year", "month")
     period = F.concat_ws("-", "year", F.lpad("month", 2, "0")).alias("period")
     return months.join(versions, "product_key").select(
         "product_id", "year", "month", "product_key", "sales", "profit", "version", period

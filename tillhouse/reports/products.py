@@ -10,42 +10,56 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import margin_pct, money_totals
 from tillhouse.functions.ordering import ascending, highest_first
 from tillhouse.operators.layout import stack
-from tillhouse.plans.star import totals_by_current_version, totals_by_version
+from tillhouse.plans.star import current_products, totals_by_version
 from tillhouse.schemas import PRODUCT_ATTRIBUTES
 from tillhouse.warehouse import Warehouse
 
 DEFAULT_BEST_SELLERS = 15
 
+_WORST_LOSSES = 25
 
-def _performance(totals: DataFrame, *by: str) -> DataFrame:
-    return totals.groupBy(*by).agg(
-        *money_totals("sales", "profit"), F.sum("quantity").alias("units"), margin_pct().alias("margin_pct")
-    )
 
+def _performance(versions: DataFrame, *by: str) -> DataFrame:
+    totals = versions.groupBy(*by).agg(*money_totals("sales", "profit"), F.sum("quantity").alias("units"))
+    return totals.select("*", margin_pct())
 
-def top_n_products(warehouse: Warehouse, n: int = DEFAULT_BEST_SELLERS) -> DataFrame:
-    """The `n` products with the highest sales, for `n` from 10 to 30."""
+
+def _products(versions: DataFrame) -> DataFrame:
+    return _performance(current_products(versions), *PRODUCT_ATTRIBUTES)
+
+
+def _leaves(versions: DataFrame) -> DataFrame:
+    return _performance(current_products(versions), "category", "sub_category")
+
+
+def _best(products: DataFrame, n: int) -> DataFrame:
     if not 10 <= n <= 30:
         raise ValueError(f"The dashboard shows 10 to 30 best sellers, not {n}.")
-    products = _performance(totals_by_current_version(warehouse), *PRODUCT_ATTRIBUTES)
-    return products.orderBy(*highest_first("sales", *PRODUCT_ATTRIBUTES)).limit(n)
+    return products.orderBy(highest_first("sales", *PRODUCT_ATTRIBUTES)).limit(n)
+
+
+def _worst(products: DataFrame, n: int) -> DataFrame:
+    return products.where(F.col("profit") < 0).orderBy(ascending("profit", *PRODUCT_ATTRIBUTES)).limit(n)
+
+
+def top_n_products(warehouse: Warehouse, n: int = DEFAULT_BEST_SELLERS) -> DataFrame:
+    """The `n` products with the highest sales, for `n` from 10 to 30."""
+    return _best(_products(totals_by_version(warehouse)), n)
 
 
-def worst_loss_products(warehouse: Warehouse, n: int = 25) -> DataFrame:
+def worst_loss_products(warehouse: Warehouse, n: int = _WORST_LOSSES) -> DataFrame:
     """The `n` products that lose the most money, worst first."""
-    products = _performance(totals_by_current_version(warehouse), *PRODUCT_ATTRIBUTES)
-    return products.where(F.col("profit") < 0).orderBy(*ascending("profit", *PRODUCT_ATTRIBUTES)).limit(n)
+    return _worst(_products(totals_by_version(warehouse)), n)
 
 
 def category_margin(warehouse: Warehouse) -> DataFrame:
     """Each category as it was at the time of sale, highest margin first."""
-    categories = _performance(totals_by_version(warehouse), "category")
-    return categories.orderBy(*highest_first("margin_pct", "category"))
+    return _performance(totals_by_version(warehouse), "category").orderBy(highest_first("margin_pct", "category"))
 
 
 def subcategory_performance(warehouse: Warehouse) -> DataFrame:
     """Sales, profit, units and margin of each sub-category."""
-    return _performance(totals_by_current_version(warehouse), "category", "sub_category")
+    return _leaves(totals_by_version(warehouse))
 
 
 def category_tree(warehouse: Warehouse) -> DataFrame:
@@ -69,10 +83,12 @@ def category_rollup(warehouse: Warehouse) -> DataFrame:
 
 def page(warehouse: Warehouse, best_sellers: int = DEFAULT_BEST_SELLERS) -> DataFrame:
     """All datasets of the dashboard in one table, told apart by `dataset`. They share one scan of the fact."""
+    versions = totals_by_version(warehouse)
+    products = _products(versions)
     datasets = {
-        "top_n_products": top_n_products(warehouse, best_sellers),
-        "worst_loss_products": worst_loss_products(warehouse),
-        "category_margin": category_margin(warehouse),
-        "subcategory_performance": subcategory_performance(warehouse),
+        "top_n_products": _best(products, best_sellers),
+        "worst_loss_products": _worst(products, _WORST_LOSSES),
+        "category_margin": _performance(versions, "category"),
+        "subcategory_performance": _leaves(versions),
     }
     return stack(datasets, "dataset")

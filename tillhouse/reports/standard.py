@@ -3,126 +3,123 @@
 Product reports group by name, so namesakes merge, and count only lines sold under current versions.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import measures
+from tillhouse.functions.measures import rounded_ratio
 from tillhouse.functions.ordering import ascending, highest_first
-from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans import star
 from tillhouse.reports.product_history import changed_product_history
 from tillhouse.schemas import MONEY_TOTAL, PRODUCT_ATTRIBUTES
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
-_MEASURES = {
-    "customer_count": lambda: F.count_distinct("customer_key"),
-    "total_orders": measures.order_count,
-    "total_sales": lambda: measures.money_total("sales"),
-    "total_profit": lambda: measures.money_total("profit"),
-    "total_shipping_cost": lambda: measures.money_total("shipping_cost"),
-    "units_sold": lambda: F.sum("quantity"),
-    "avg_discount_pct": measures.mean_discount_pct,
-    "profit_margin_pct": lambda: measures.rounded_pct_of_sales("profit"),
-    "shipping_cost_pct_of_sales": lambda: measures.rounded_pct_of_sales("shipping_cost"),
-    "avg_order_value": lambda: measures.rounded_ratio(measures.money_total("sales"), measures.order_count()),
+# The names that the reports give to totals.
+_TOTALS = {
+    "total_orders": "orders",
+    "total_sales": "sales",
+    "total_profit": "profit",
+    "total_shipping_cost": "shipping_cost",
+    "units_sold": "quantity",
+}
+
+# Each ratio as its factor, numerator and denominator. All are rounded to two places.
+_RATIOS = {
+    "profit_margin_pct": (100, "profit", "sales"),
+    "shipping_cost_pct_of_sales": (100, "shipping_cost", "sales"),
+    "avg_discount_pct": (100, "discount", "discount_lines"),
+    "avg_order_value": (1, "sales", "orders"),
     # Despite its established name, this is a mean over lines.
-    "avg_shipping_cost_per_order": lambda: measures.rounded_mean("shipping_cost"),
-    "avg_days_to_ship": lambda: measures.rounded_mean(F.datediff("ship_date", "full_date"), places=1),
+    "avg_shipping_cost_per_order": (1, "shipping_cost", "shipping_cost_lines"),
 }
 
 
-def _summary(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(*(_MEASURES[name]().alias(name) for name in names))
+def _report_column(name: str) -> Column:
+    if name in _RATIOS:
+        factor, numerator, denominator = _RATIOS[name]
+        return rounded_ratio(F.col(numerator) * factor, F.col(denominator)).alias(name)
+    return F.col(_TOTALS[name]).alias(name) if name in _TOTALS else F.col(name)
+
 
+def _report(totals: DataFrame, *columns: str) -> DataFrame:
+    return totals.select(*map(_report_column, columns))
 
-def _current_version_lines(warehouse: Warehouse) -> DataFrame:
-    return star.current_products(star.lines_with(warehouse, product=True))
 
+def _periods(warehouse: Warehouse, *by: str) -> DataFrame:
+    lines = star.lines_with(warehouse, *by)
+    return star.with_orders(star.totals_by(lines, *by), lines, *by)
 
-def lines_of_most_profitable(warehouse: Warehouse, by: Sequence[str], n: int) -> DataFrame:
-    """The order lines of the `n` groups of customers with the highest profit, with the columns `by`.
 
-    Ranking needs only sums. Picking the winners first spares a distinct count of everyone else's orders.
-    """
-    ranked = _summary(star.totals_by_customer(warehouse), by, ["total_profit"])
-    winners = ranked.orderBy(*highest_first("total_profit", *by)).limit(n).select(*by)
-    members = materialize(null_safe_join(warehouse.dim_customer, winners, by).select("customer_key", *by))
-    return warehouse.fact_orders.join(members, "customer_key")
+def customer_groups(warehouse: Warehouse, *by: str) -> DataFrame:
+    """The totals, `orders` and buying `customers` for each combination of customer attributes."""
+    totals = star.totals_by(star.totals_by_customer(warehouse), *by, customers=F.count("*"))
+    return star.with_orders(totals, star.lines_with(warehouse, *by), *by)
+
+
+def most_profitable_customers(warehouse: Warehouse, n: int, *by: str) -> DataFrame:
+    """The `sales`, `profit` and `orders` of the `n` groups of customers with the highest profit, in that order."""
+    ranking = highest_first("profit", *by)
+    totals = star.totals_by(star.totals_by_customer(warehouse), *by).select(*by, "sales", "profit")
+    best = star.with_orders_of_few(totals.orderBy(ranking).limit(n), by, warehouse.fact_orders, warehouse.dim_customer)
+    return best.orderBy(ranking).limit(n)
 
 
 def yearly_performance(warehouse: Warehouse) -> DataFrame:
     """Sales, profit, margin and orders for each order year."""
-    names = ["total_sales", "total_profit", "profit_margin_pct", "total_orders"]
-    return _summary(star.lines_with(warehouse, date=True), ["year"], names).orderBy("year")
+    figures = ["total_sales", "total_profit", "profit_margin_pct", "total_orders"]
+    return _report(_periods(warehouse, "year"), "year", *figures).orderBy("year")
 
 
 def top_products(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The `n` best-selling products."""
-    names = ["total_sales", "total_profit", "units_sold", "profit_margin_pct"]
-    products = _summary(star.totals_by_current_version(warehouse), PRODUCT_ATTRIBUTES, names)
-    return products.orderBy(*highest_first("total_sales", *PRODUCT_ATTRIBUTES)).limit(n)
+    figures = ["total_sales", "total_profit", "units_sold", "profit_margin_pct"]
+    totals = star.totals_by(star.totals_by_current_version(warehouse), *PRODUCT_ATTRIBUTES)
+    products = _report(totals, *PRODUCT_ATTRIBUTES, *figures)
+    return products.orderBy(highest_first("total_sales", *PRODUCT_ATTRIBUTES)).limit(n)
 
 
 def category_breakdown(warehouse: Warehouse) -> DataFrame:
     """Sales, profit, units, discount and margin of each sub-category, the best of each category first."""
-    names = ["total_sales", "total_profit", "units_sold", "avg_discount_pct", "profit_margin_pct"]
-    leaves = _summary(_current_version_lines(warehouse), ["category", "sub_category"], names)
+    by = ["category", "sub_category"]
+    figures = ["total_sales", "total_profit", "units_sold", "avg_discount_pct", "profit_margin_pct"]
+    leaves = _report(star.totals_by(star.totals_by_current_version(warehouse), *by), *by, *figures)
     return leaves.orderBy(*ascending("category"), *highest_first("total_sales", "sub_category"))
 
 
 def segment_performance(warehouse: Warehouse) -> DataFrame:
     """Customers, orders, sales, profit, discount and order value of each customer segment."""
-    names = [
-        "customer_count",
-        "total_orders",
-        "total_sales",
-        "total_profit",
-        "avg_discount_pct",
-        "profit_margin_pct",
-        "avg_order_value",
-    ]
-    segments = _summary(star.lines_with(warehouse, customer=True), ["segment"], names)
-    return segments.orderBy(*highest_first("total_sales", "segment"))
+    totals = ["customer_count", "total_orders", "total_sales", "total_profit"]
+    ratios = ["avg_discount_pct", "profit_margin_pct", "avg_order_value"]
+    segments = customer_groups(warehouse, "segment").withColumnRenamed("customers", "customer_count")
+    return _report(segments, "segment", *totals, *ratios).orderBy(highest_first("total_sales", "segment"))
 
 
 def monthly_trend(warehouse: Warehouse) -> DataFrame:
     """Each month's sales, profit and orders, and its change in sales from the last month that had lines."""
-    month = ["year", "month", "month_name"]
-    names = ["total_sales", "total_profit", "total_orders"]
+    by = ["year", "month", "month_name"]
+    months = _report(_periods(warehouse, *by), *by, "total_sales", "total_profit", "total_orders")
     # One row per month is left by now, so this window is as small as the calendar.
-    change = F.col("total_sales") - F.lag("total_sales").over(Window.orderBy(*month))
-    months = _summary(star.lines_with(warehouse, date=True), month, names)
-    return months.withColumn("mom_sales_change", change.cast(MONEY_TOTAL)).orderBy(*month)
+    change = F.col("total_sales") - F.lag("total_sales").over(Window.orderBy(by))
+    return months.withColumn("mom_sales_change", change.cast(MONEY_TOTAL)).orderBy(by)
 
 
 def top_customers(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The `n` most profitable customers. Rows that differ only in country count as one customer."""
     by = ["customer_name", "segment", "state", "market", "region"]
-    names = ["total_orders", "total_sales", "total_profit", "profit_margin_pct"]
-    customers = _summary(lines_of_most_profitable(warehouse, by, n), by, names)
-    return customers.orderBy(*highest_first("total_profit", *by)).limit(n)
+    figures = ["total_orders", "total_sales", "total_profit", "profit_margin_pct"]
+    return _report(most_profitable_customers(warehouse, n, *by), *by, *figures)
 
 
 def market_region_margin(warehouse: Warehouse) -> DataFrame:
     """The regions of each market, ranked by profit margin, with shipping cost and discount."""
-    names = [
-        "total_orders",
-        "total_sales",
-        "total_profit",
-        "total_shipping_cost",
-        "avg_discount_pct",
-        "profit_margin_pct",
-    ]
-    regions = _summary(star.lines_with(warehouse, customer=True), ["market", "region"], names)
-    return regions.orderBy(*highest_first("profit_margin_pct", "market", "region"))
+    by = ["market", "region"]
+    totals = ["total_orders", "total_sales", "total_profit", "total_shipping_cost"]
+    regions = _report(customer_groups(warehouse, *by), *by, *totals, "avg_discount_pct", "profit_margin_pct")
+    return regions.orderBy(highest_first("profit_margin_pct", *by))
 
 
 def ship_mode_analysis(warehouse: Warehouse) -> DataFrame:
     """Cost and speed of each ship mode. A line without a ship date counts in all but the days to ship."""
-    names = [
+    figures = [
         "total_orders",
         "total_sales",
         "total_shipping_cost",
@@ -131,15 +128,23 @@ def ship_mode_analysis(warehouse: Warehouse) -> DataFrame:
         "avg_shipping_cost_per_order",
         "avg_days_to_ship",
     ]
-    lines = star.with_ship_date(star.lines_with(warehouse, date=True), warehouse.dim_date)
-    return _summary(lines, ["ship_mode"], names).orderBy(*highest_first("total_orders", "ship_mode"))
+    lines = star.lines_with(warehouse, "full_date")
+    days = F.datediff("ship_date", "full_date")
+    mean_days = rounded_ratio(F.sum(days), F.count(days), places=1)
+    totals = star.totals_by(star.with_ship_date(lines, warehouse), "ship_mode", avg_days_to_ship=mean_days)
+    modes = _report(star.with_orders(totals, lines, "ship_mode"), "ship_mode", *figures)
+    return modes.orderBy(highest_first("total_orders", "ship_mode"))
 
 
 def loss_making_products(warehouse: Warehouse) -> DataFrame:
     """All products that lose money in total, worst first."""
-    names = ["total_orders", "total_sales", "units_sold", "avg_discount_pct", "total_profit"]
-    products = _summary(_current_version_lines(warehouse), PRODUCT_ATTRIBUTES, names)
-    return products.where(F.col("total_profit") < 0).orderBy(*ascending("total_profit", *PRODUCT_ATTRIBUTES))
+    by = PRODUCT_ATTRIBUTES
+    figures = ["total_orders", "total_sales", "units_sold", "avg_discount_pct", "total_profit"]
+    totals = star.totals_by(star.totals_by_current_version(warehouse), *by).where(F.col("profit") < 0)
+    losing = totals.select(*by, "sales", "quantity", "discount", "discount_lines", "profit")
+    catalogue = star.current_products(warehouse.dim_product_scd2)
+    products = _report(star.with_orders_of_few(losing, by, warehouse.fact_orders, catalogue), *by, *figures)
+    return products.orderBy(ascending("total_profit", *by))
 
 
 # The reports by name, in the order of their numbers.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import once_per_row
 from tillhouse.schemas import FEED_COLUMNS
 
 # What spreadsheets and data tools write for a missing value.
@@ -67,14 +68,11 @@ def read_csv_files(
     if not lines.isEmpty():
         records = records.unionByName(_records_of_large_files(lines, columns))
 
-    split = records.select("file_name", "positions", _fields(F.col("record")).alias("fields"))
-    values = (
-        _unquote(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(columns)
-    )
-    markers = F.lit(list(missing))
-    return split.select("file_name", *values).withColumns(
-        {name: F.when(~F.array_contains(markers, F.col(name)), F.col(name)) for name in columns}
-    )
+    split = records.select("file_name", "positions", once_per_row(_fields(F.col("record"))).alias("fields"))
+    texts = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _unquote)
+    values = F.transform(texts, lambda text: F.when(~text.isin(*missing), text)).alias("values")
+    named = (F.col("values")[index].alias(name) for index, name in enumerate(columns))
+    return split.select("file_name", values).select("file_name", *named)
 
 
 def _fields(record: Column) -> Column:
@@ -84,12 +82,12 @@ def _fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.like('"%"'), inner).otherwise(field)
 
 
 def _with_positions(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
     """Add `positions`: where each of `columns` stands in the header, counted from 0, or -1."""
-    named = files.withColumn("names", F.transform(_fields(header), _unquote))
+    named = files.withColumn("names", once_per_row(F.transform(_fields(header), _unquote)))
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
     return named.withColumn("positions", positions).drop("names")
 

@@ -14,12 +14,13 @@ A store has one writer at a time. A writer that finds its release number taken f
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.layout import conform, empty_table
@@ -28,6 +29,8 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.files import SharedPath, escape_glob
 from tillhouse.warehouse import Warehouse
 
+_FILE = "_metadata.file_path"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the store after this one had read it."""
@@ -35,10 +38,11 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's definition, and the Parquet folders whose rows it consists of."""
+    """A table's definition, and the Parquet folders that it consists of, apart from their `retired` files."""
 
     schema: StructType
     folders: tuple[str, ...] = ()
+    retired: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,22 @@ class Release:
         stored = self.tables[name]
         if not stored.folders:
             return empty_table(self.spark, stored.schema)
-        return self.spark.read.schema(stored.schema).parquet(*map(escape_glob, stored.folders))
+        rows = self.spark.read.schema(stored.schema).parquet(*map(escape_glob, stored.folders))
+        return rows.where(~_lies_in(stored.retired)) if stored.retired else rows
+
+    def take_out(self, name: str, keys: DataFrame) -> tuple[Release, DataFrame]:
+        """Split off the files of a table that hold any of the `keys`, so that only those need rewriting.
+
+        Returns this release without those files, and all their rows. Appending the changed rows to that release
+        publishes both halves of the change together.
+        """
+        stored, rows = self.tables[name], self.table(name)
+        if not stored.folders:
+            return self, rows
+        holding = rows.select(*keys.columns, _FILE).join(keys, keys.columns, "left_semi")
+        files = tuple(file for (file,) in holding.select("file_path").distinct().collect())
+        tables = {**self.tables, name: StoredTable(stored.schema, stored.folders, stored.retired + files)}
+        return Release(self.spark, self.location, self.number, tables), rows.where(_lies_in(files))
 
     def warehouse(self) -> Warehouse:
         """The four warehouse tables, all from this release."""
@@ -100,12 +119,12 @@ class Release:
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> StoredTable:
         folder = f"{self.location}/data/{name}-{uuid4().hex}"
         conform(rows, stored.schema).write.parquet(folder)
-        return StoredTable(stored.schema, (*stored.folders, folder))
+        return StoredTable(stored.schema, (*stored.folders, folder), stored.retired)
 
     def _commit(self, tables: Mapping[str, StoredTable]) -> Release:
         number = self.number + 1
         listing = {
-            name: {"schema": stored.schema.jsonValue(), "folders": stored.folders}
+            name: {"schema": stored.schema.jsonValue(), "folders": stored.folders, "retired": stored.retired}
             for name, stored in tables.items()
         }
         draft = SharedPath(self.spark, f"{self.location}/releases/{uuid4().hex}.draft")
@@ -115,6 +134,10 @@ class Release:
         return Release(self.spark, self.location, number, tables)
 
 
+def _lies_in(files: Sequence[str]) -> Column:
+    return F.col(_FILE).isin(*files)
+
+
 def _release_file(spark: SparkSession, location: str, number: int) -> SharedPath:
     return SharedPath(spark, f"{location}/releases/{number:09d}.json")
 
@@ -127,7 +150,7 @@ def open_store(spark: SparkSession, location: str) -> Release:
     if number == 0:
         return Release(spark, location)
     tables = {
-        name: StoredTable(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
+        name: StoredTable(StructType.fromJson(entry["schema"]), tuple(entry["folders"]), tuple(entry["retired"]))
         for name, entry in json.loads(_release_file(spark, location, number).read_text()).items()
     }
     return Release(spark, location, number, tables)

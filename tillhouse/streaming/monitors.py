@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import money_totals
-from tillhouse.plans.feed import is_unloadable, loadable_lines, normalize_dates
+from tillhouse.plans.feed import is_loadable, loadable_lines, normalize_dates
 from tillhouse.streaming.runner import keep_up_to_date
 
 _HOUR_SECONDS = 3_600
@@ -25,13 +25,13 @@ def feed_health(arrivals: DataFrame) -> DataFrame:
     hour_start = F.timestamp_seconds(received - F.pmod(received, _HOUR_SECONDS)).alias("hour_start")
     delay = F.floor(received / _DAY_SECONDS).cast("int") - F.unix_date("order_date")
     return (
-        normalize_dates(arrivals.withColumn("unloadable", is_unloadable()))
+        normalize_dates(arrivals)
         .groupBy(hour_start)
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.isnull("order_date")).alias("unparsed_order_dates"),
             F.count_if(F.isnull("ship_date")).alias("unparsed_ship_dates"),
-            F.count_if("unloadable").alias("unloadable_lines"),
+            F.count_if(~is_loadable()).alias("unloadable_lines"),
             F.max(delay).alias("max_delay_days"),
         )
     )

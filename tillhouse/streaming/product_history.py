@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.ordering import differs
-from tillhouse.operators.joins import asof_join
+from tillhouse.operators.asof import asof_join
 from tillhouse.plans.dimensions import product_history
 from tillhouse.plans.feed import loadable_lines
 from tillhouse.schemas import DIM_PRODUCT, PRODUCT_ATTRIBUTES

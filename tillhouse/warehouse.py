@@ -19,3 +19,7 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, dimensions first."""
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        """Each dimension under the key that every fact row must have for it."""
+        return {"date_key": self.dim_date, "customer_key": self.dim_customer, "product_key": self.dim_product_scd2}
