@@ -11,11 +11,20 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table
-from tillhouse.schemas import ARRIVALS, CUSTOMER_COLUMNS, FEED_COLUMNS, WAREHOUSE_TABLES, layout, text_columns
+from tillhouse.schemas import (
+    ARRIVALS,
+    CUSTOMER_COLUMNS,
+    FEED_COLUMNS,
+    FEED_FILES,
+    WAREHOUSE_TABLES,
+    layout,
+    text_columns,
+)
 from tillhouse.sources.datasets import STAGED_TABLES, STORED_TABLES
 
 _LAYOUTS = {
     "order_feed": layout(**text_columns("note", *reversed(FEED_COLUMNS))),
+    "feed_files": FEED_FILES,
     "feed_arrivals": ARRIVALS,
     **{names[table]: schema for names in (STORED_TABLES, STAGED_TABLES) for table, schema in WAREHOUSE_TABLES.items()},
 }
@@ -171,6 +180,8 @@ def generate(seed):
         for number, line in enumerate(_with_repeats(chance, lines))
         for minutes in [chance.randrange(-300, 300, 15)]
     ]
+    contents = ["", "order_id\n", "order_id\r\n", "order_id\nO-1\n", "order_id\no-1\n"]
+    tables["feed_files"] = [{"file_name": f"{number}.csv", "content": chance.choice(contents)} for number in range(11)]
     return tables
 
 

@@ -1,9 +1,10 @@
 """Building small tables, and comparing results."""
 
 import csv
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -100,6 +101,12 @@ def contents(warehouse):
     return {name: bag(frame) for name, frame in warehouse.tables().items()}
 
 
+def plan_of(frame, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 @cache
 def duck(data_dir):
     """A DuckDB connection with a view for each table of the data folder."""

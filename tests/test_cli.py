@@ -22,6 +22,10 @@ def test_a_failed_load_is_repaired_and_then_published(spark, tmp_path):
     assert run("deduplicate", warehouse=store) == 0
 
     arrivals(spark, arrival(1, order_date="4/1/2021", product_name="Pen")).write.parquet(str(tmp_path / "new"))
+    assert run("summarise", input=tmp_path / "new", warehouse=store, output=tmp_path / "summary") == 0
+    assert open_store(spark, str(tmp_path / "summary")).table("monthly_summary").count() == 3
+    assert run("stream-keys", input=tmp_path / "new", warehouse=store, output=tmp_path / "keys") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "keys" / "keyed_lines")), "attributes_differ") == [(True,)]
     assert run("load-arrivals", input=tmp_path / "new", warehouse=store) == 0
     assert run("restate", input=tmp_path / "new", warehouse=store) == 0
     assert run("check", warehouse=store) == 0
@@ -52,3 +56,17 @@ def test_a_landing_folder_is_watched_until_caught_up(spark, tmp_path):
     write_csv(tmp_path / "in" / "orders.csv", [line()])
     assert run("watch", input=tmp_path / "in", output=tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out" / "order_lines")).count() == 1
+
+
+def test_a_stream_is_run_until_caught_up(spark, tmp_path, capsys):
+    for number in (1, 2):
+        arrivals(spark, arrival(number)).write.parquet(str(tmp_path / "in"), mode="append")
+        assert run("stream", "daily-sales", input=tmp_path / "in", output=tmp_path / "out") == 0
+    assert rows(open_store(spark, str(tmp_path / "out")).table("daily_sales"), "lines", "sales") == [(2, 200)]
+    assert run("unused", warehouse=tmp_path / "out") == 0
+    assert capsys.readouterr().out.count("/data/daily_sales-") == 1
+
+
+def test_a_query_is_run_by_name_with_its_parameters(spark, sample_dir, tmp_path):
+    assert run("query", "top_n_products", data=sample_dir, parameters='{"n": 12}', output=tmp_path) == 0
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 12

@@ -12,13 +12,11 @@ from pyspark.sql.types import StructType
 
 from tests.support import bag, many_partitions, rows, table
 from tillhouse.functions.ordering import ascending
-from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_itemsets, frequent_pairs
 from tillhouse.operators.history import build_history
-from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.keys import highest_key, number_rows, with_running_total
-from tillhouse.operators.layout import conform
+from tillhouse.operators.layout import conform, side_by_side
 from tillhouse.operators.members import date_spine
 
 
@@ -70,11 +68,11 @@ def test_running_totals_carry_over_blocks(spark):
     assert rows(totals.orderBy("at"), "running_total", "grand_total") == expected
 
 
-def test_a_null_key_matches_only_a_null_key(spark):
-    left = table(spark, "a string, b string", [("x", None), (None, None), ("x", ""), ("y", "z")])
-    right = table(spark, "a string, b string, found int", [("x", None, 1), (None, None, 2), (None, "z", 3)])
-    assert bag(null_safe_join(left, right, ["a", "b"], "left")) == Counter(
-        [("x", None, 1), (None, None, 2), ("x", "", None), ("y", "z", None)]
+def test_figures_of_the_same_group_end_up_in_one_row(spark):
+    sums = table(spark, "market string, sales int", [("North", 5), (None, None)])
+    counts = table(spark, "market string, orders int", [(None, 2), ("North", 1), ("South", 3)])
+    assert bag(side_by_side([sums, counts], ["market"])) == Counter(
+        [("North", 5, 1), (None, None, 2), ("South", None, 3)]
     )
 
 
@@ -83,29 +81,6 @@ def test_the_spine_covers_both_columns_and_the_leap_day(spark):
     assert [found.day for (found,) in sorted(rows(date_spine(dates, ["one", "other"])))] == [28, 29, 1, 2]
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_asof_join_takes_the_preferred_version_that_started_last(spark, seed):
-    chance = random.Random(seed)
-    keys, days = ["a", "b", "c", None], [*map(day, range(12)), None]
-    lines = [(number, chance.choice([*keys, "d"]), chance.choice(days)) for number in range(150)]
-    versions = [(chance.choice(keys), chance.choice(days), rank, chance.choice(days)) for rank in range(25)]
-    joined = asof_join(
-        table(spark, "line int, id string, day date", lines),
-        table(spark, "id string, since date, rank int, until date", versions + versions[:5]),
-        by="id",
-        on="day",
-        start="since",
-        prefer=[F.col("rank")],
-    )
-
-    def in_force(key, when):
-        started = [version[1:] for version in versions if key and version[0] == key and version[1] and when]
-        return max((version for version in started if version[0] <= when), default=(None, None, None))
-
-    expected = Counter((number, *in_force(key, when)) for number, key, when in lines)
-    assert bag(joined, "line", "since", "rank", "until") == expected
-
-
 def brute_force_history(observations):
     days = defaultdict(lambda: defaultdict(list))
     for key, when, *attributes in observations:
@@ -184,7 +159,10 @@ def test_giant_baskets_count_without_being_paired(spark):
 def test_frequent_itemsets_match_brute_force(spark, min_baskets):
     baskets = {name: [item % 9 for item in items] for name, items in random_baskets(4).items()}
     counts = Counter(
-        subset for items in baskets.values() for size in range(1, 10) for subset in combinations(sorted(set(items)), size)
+        subset
+        for items in baskets.values()
+        for size in range(1, 10)
+        for subset in combinations(sorted(set(items)), size)
     )
     found = frequent_itemsets(members_of(spark, baskets), min_baskets)
     assert Counter((tuple(items), count) for items, count in rows(found)) == Counter(

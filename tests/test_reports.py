@@ -71,6 +71,13 @@ def test_the_pivot_finds_its_markets_when_given_none(spark):
     assert rows(pivot) == [("Consumer", 0, 100, 100), (None, 100, 0, 0)]
 
 
+def test_markets_that_would_share_a_heading_get_their_own(spark):
+    markets = {"WEST": "1", "West": "2", "Segment": "3"}
+    warehouse = warehouse_of(spark, *(line(market=name, sales=sales) for name, sales in markets.items()))
+    [cells] = customers.segment_market_pivot(warehouse).collect()
+    assert cells.asDict() == {"segment": "Consumer", "segment_": 3, "west": 1, "west_": 2, "other_markets": 0}
+
+
 @pytest.mark.parametrize("product_id", ["STA-PA-0000000001", "", "no such product"])
 def test_history_views_can_be_limited_to_one_product(odd, product_id):
     versions, as_of = odd.dim_product_scd2, date(2024, 1, 1)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, bag, contents, line, rows, stopping_at, table, warehouse_of
 from tillhouse.schemas import DIM_CUSTOMER
+from tillhouse.session import in_parallel
 from tillhouse.sources import catalog, jdbc
 from tillhouse.sources.datasets import staged_warehouse, stored_warehouse
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.store import ConcurrentWriteError, open_store
 
 
@@ -26,6 +27,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark)
+    with pytest.raises(Stopped), scratch_scope():
+        within = [scratch_folder(spark), *in_parallel(spark, lambda: scratch_folder(spark))]
+        raise Stopped
+    after = scratch_folder(spark)
+    assert [SharedPath(spark, path).exists() for path in (before, *within, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -42,6 +52,17 @@ def test_a_release_stays_readable_while_later_ones_replace_and_append(spark, tmp
     assert latest.unused_folders() == list(first.tables["a"].folders)
 
 
+def test_a_change_rewrites_only_the_files_that_hold_it_and_survives_a_move(spark, tmp_path):
+    release = open_store(spark, str(tmp_path / "here")).publish(replace={"a": numbers(spark, 1, 2).coalesce(1)})
+    release = release.publish(append={"a": numbers(spark, 3, 4).coalesce(1)})
+    for key, neighbours in ((3, [(3,), (4,)]), (30, [(30,), (40,)]), (99, [])):
+        rest, touched = release.take_out("a", numbers(spark, key))
+        assert sorted(rows(touched)) == neighbours
+        release = rest.publish(append={"a": touched.withColumn("n", F.col("n") * 10)})
+    moved = (tmp_path / "here").rename(tmp_path / "there")
+    assert sorted(rows(open_store(spark, str(moved)).table("a"))) == [(1,), (2,), (300,), (400,)]
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, tmp_path):
     first = open_store(spark, str(tmp_path)).publish(replace={"a": numbers(spark, 1)})
     failing = spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("n"))
@@ -85,7 +106,7 @@ def database_name(spark, tmp_path):
 def test_a_catalog_load_that_stopped_between_tables_is_completed(spark, odd_dir, database_name, monkeypatch):
     warehouse = stored_warehouse(spark, odd_dir)
     catalog.refresh_tables(staged_warehouse(spark, odd_dir), database_name)
-    with stopping_at(monkeypatch, catalog, "conform", call=3), pytest.raises(Stopped):
+    with stopping_at(monkeypatch, catalog, "conform", call=4), pytest.raises(Stopped):
         catalog.refresh_tables(warehouse, database_name)
     assert bag(catalog.read_tables(spark, database_name).fact_orders) != bag(warehouse.fact_orders)
     catalog.refresh_tables(warehouse, database_name)

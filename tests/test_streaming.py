@@ -47,6 +47,8 @@ def replay(spark, odd_dir, tmp_path):
         for delivery in ([0, 1], [2]):
             for number in delivery:
                 pq.write_table(arrow_table(records[number::3], ARRIVALS), source / f"{number}.parquet")
+                # Each file claims to be years older than the one before.
+                os.utime(source / f"{number}.parquet", (1e9, 1e9 - number * 1e8))
             if output.exists():
                 forget_last_commit(output)
             start(read_arrivals(spark, str(source), files_per_batch=1), str(output)).awaitTermination()
@@ -80,7 +82,8 @@ def test_keyed_lines_are_appended_once(spark, odd_dir, replay):
     assert_matches_sql(keyed, odd_dir, duckdb_sql.STREAM_KEY_LOOKUP)
 
 
-def test_late_lines_split_merge_and_backdate_versions(spark, tmp_path):
+def test_late_lines_split_merge_and_backdate_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(product_history, "BATCHES_PER_COMPACTION", 2)
     source, output = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
 
@@ -96,6 +99,8 @@ def test_late_lines_split_merge_and_backdate_versions(spark, tmp_path):
     assert history_after((15, "B")) == [(10, "A"), (15, "B"), (20, "A")]
     assert history_after((15, "A")) == [(10, "A")]
     assert history_after((5, "A")) == [(5, "A")]
+    sightings = open_store(spark, output).table("sightings")
+    assert sorted(day.day for (day,) in rows(sightings, "order_date")) == [5, 10, 15, 15, 20]
 
 
 def test_hours_and_delays_are_in_utc_in_any_session_zone(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import frequent_itemsets, frequent_pairs
+from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.star import lines_with
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
@@ -24,14 +25,15 @@ def _order_count(members: DataFrame) -> int:
 def products_bought_together(warehouse: Warehouse, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders`, with `lift`: how much more often than by chance."""
     members = materialize(_order_contents(warehouse, "product_id").distinct())
-    pairs, product_orders, all_orders = in_parallel(
+    frequent, product_orders, all_orders = in_parallel(
         members.sparkSession,
-        lambda: frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders"),
+        lambda: materialize(frequent_pairs(members, min_orders)).toDF("product_a", "product_b", "pair_orders"),
         lambda: materialize(members.groupBy("item").count().where(F.col("count") >= min_orders)),
         lambda: _order_count(members),
     )
-    for side in ("a", "b"):
-        pairs = pairs.join(product_orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    pairs = frequent
+    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+        pairs = lookup_join(pairs, product_orders.toDF(product, orders), [product], sample_from=frequent)
     lift = F.col("pair_orders") * float(all_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, clusters, forecast, identity, loss_model, products, sales, sketches
+from tillhouse.analytics import baskets, clusters, cube, forecast, identity, loss_model, products, sales, sketches
 from tillhouse.sources.datasets import export_table, order_feed, stored_products, stored_warehouse
 from tillhouse.sources.scratch import scratch_folder
 
@@ -29,7 +29,7 @@ def version_change_impact(spark: SparkSession, data_dir: str, days: int = 30) ->
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal of year, market, segment and category."""
-    return sales.sales_cube(stored_warehouse(spark, data_dir))
+    return cube.sales_cube(stored_warehouse(spark, data_dir))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,40 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals, or_zero, percentage
-from tillhouse.operators.layout import side_by_side
-from tillhouse.plans.star import lines_with, totals_by, with_ship_date
+from tillhouse.plans.star import lines_with, with_ship_date
 from tillhouse.schemas import MONEY_TOTAL, ORDER_LABELS
 from tillhouse.warehouse import Warehouse
 
-# What each dimension adds to `rolled_up` in the rows that total over it.
-CUBE_DIMENSIONS = {"year": 8, "market": 4, "segment": 2, "category": 1}
-
 _LEAD_TIME_QUANTILES = {"p50_days": "0.5", "p90_days": "0.9", "p99_days": "0.99", "max_days": "1"}
 
 
-def sales_cube(warehouse: Warehouse) -> DataFrame:
-    """Lines, sales, profit and exact orders for every subtotal of year, market, segment and category.
-
-    A plain cube with a distinct count would shuffle sixteen copies of every order. Here the sums are rolled up
-    from the finest totals, and an order's cells are brought together once, so that its copies are made and
-    counted without leaving their task.
-    """
-    subtotal = ["rolled_up", *CUBE_DIMENSIONS]
-    lines = lines_with(warehouse, *CUBE_DIMENSIONS)
-    totals = totals_by(_in_every_subtotal(totals_by(lines, *CUBE_DIMENSIONS)), *subtotal)
-    cells = lines.select("order_id", *CUBE_DIMENSIONS).distinct().repartition("order_id")
-    orders = _in_every_subtotal(cells).distinct().groupBy(*subtotal).agg(F.count("*").alias("orders"))
-    return side_by_side([totals.select(*subtotal, "lines", "sales", "profit"), orders], subtotal)
-
-
-def _in_every_subtotal(cells: DataFrame) -> DataFrame:
-    """A copy of each row for every value of `rolled_up`, with null in the dimensions that it totals over."""
-    levels = F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))
-    return cells.withColumn("rolled_up", F.explode(levels)).withColumns(
-        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()}
-    )
-
-
 def year_over_year_growth(warehouse: Warehouse) -> DataFrame:
     """Each category's monthly sales against the same month a year earlier, and its sales in the year so far."""
     by = ["category", "year", "month"]

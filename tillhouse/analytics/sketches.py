@@ -1,5 +1,6 @@
 """Answers from summaries of bounded size, where exact ones would shuffle or sort every value."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,9 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 _ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The heavy buckets then hold at most one in this many of the other ids.
+_BUCKETS_PER_HITTER = 16
+
 _ROLLUP_LEVELS = {"month_market": ("year", "month", "market"), "year": ("year",), "all": ()}
 
 
@@ -58,17 +62,16 @@ def order_value_quantiles(warehouse: Warehouse) -> DataFrame:
 def heavy_hitter_products(raw: DataFrame, min_share: Decimal = Decimal("0.002")) -> DataFrame:
     """The product ids that hold at least `min_share` of a raw feed's lines.
 
-    One pass with a fixed number of counters finds candidates, among them every such id. A second pass counts
-    only the candidates. The ids of the other products are never shuffled.
+    One pass counts the lines in a fixed number of hash buckets, and a second counts the ids of only the buckets
+    that are heavy enough to hold such an id (Fang and others, VLDB 1998). Few of the other ids are ever
+    shuffled, and the counts come out exact.
     """
-    ids = raw.select("product_id").where(F.isnotnull("product_id"))
-    found = ids.freqItems(["product_id"], support=float(min_share) / 2).toDF("ids")
-    # There are at most 2 / min_share candidates, whatever the size of the feed.
-    candidates = F.broadcast(found.select(F.explode("ids").alias("candidate")))
-    counts = (
-        ids.join(candidates, F.col("product_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("product_id"))
-        .agg(F.count("*").alias("approx_lines"))
-        .withColumn("total_lines", F.sum("approx_lines").over(Window.partitionBy()))
-    )
-    return counts.where(F.isnotnull("product_id") & (F.col("approx_lines") >= F.col("total_lines") * min_share))
+    bucket = F.pmod(F.xxhash64("product_id"), math.ceil(_BUCKETS_PER_HITTER / min_share)).alias("bucket")
+    ids = raw.where(F.isnotnull("product_id")).select("product_id", bucket)
+    lines = F.count("*").alias("approx_lines")
+    is_heavy = F.col("approx_lines") >= F.col("total_lines") * min_share
+    total = F.sum("approx_lines").over(Window.partitionBy())
+    # At most 1 / min_share buckets are heavy, whatever the size of the feed.
+    heavy = ids.groupBy("bucket").agg(lines).withColumn("total_lines", total).where(is_heavy).drop("approx_lines")
+    candidates = ids.join(F.broadcast(heavy), "bucket").groupBy("product_id")
+    return candidates.agg(lines, F.max("total_lines").alias("total_lines")).where(is_heavy)

@@ -1,6 +1,7 @@
 """The command line. A command ends with status 1 if the warehouse that it checked is not sound."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,22 +10,43 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import deduplication, full_load, incremental, publishing
+from tillhouse.analytics import queries as analytics_queries
+from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary, publishing
+from tillhouse.jobs import queries as job_queries
+from tillhouse.plans import queries as modelling_queries
+from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.checks import passes, quality_report
 from tillhouse.reports import customers, exports, products
+from tillhouse.reports import queries as report_queries
 from tillhouse.schemas import ARRIVALS
 from tillhouse.session import build_session
 from tillhouse.sources import catalog, jdbc
 from tillhouse.sources.datasets import export_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import open_store
-from tillhouse.streaming.csv_landing import start_csv_ingest
+from tillhouse.streaming import csv_landing, lines, monitors, product_history
+from tillhouse.streaming import queries as stream_queries
+from tillhouse.streaming.runner import read_arrivals
 from tillhouse.warehouse import Warehouse
 
 FAILED = 1
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+QUERIES = {
+    name: query
+    for module in (modelling_queries, quality_queries, report_queries, analytics_queries, job_queries, stream_queries)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_STREAMS = {
+    "distinct-lines": lines.start_deduplication,
+    "product-history": product_history.start_product_history,
+    "daily-sales": monitors.start_daily_sales,
+    "feed-health": monitors.start_feed_health,
+}
+
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return open_store(spark, options.warehouse).warehouse()
@@ -34,6 +56,12 @@ def _arrivals(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(ARRIVALS).parquet(options.input)
 
 
+def _show(answer: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        answer = export_table(answer, options.output, "answer")
+    answer.show(truncate=False)
+
+
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build, store and check the warehouse from order CSV files."""
     outcome = full_load.run_etl(spark, options.input, options.warehouse)
@@ -60,6 +88,13 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Repointed {changes.count()} fact rows.")
 
 
+def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add arrivals to the monthly summary at the output location, first made from the warehouse."""
+    monthly_summary.create_summary(_warehouse(spark, options), options.output)
+    summary = monthly_summary.add_arrivals(_arrivals(spark, options), options.output)
+    summary.groupBy("action").count().show()
+
+
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the fact without exact duplicate lines."""
     print(f"Kept {deduplication.remove_duplicates(spark, options.warehouse).count()} fact rows.")
@@ -95,10 +130,12 @@ def _dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a SQL statement over the warehouse tables."""
-    answer = catalog.run_sql(_warehouse(spark, options), options.statement, options.parameters)
-    if options.output:
-        answer = export_table(answer, options.output, "answer")
-    answer.show(truncate=False)
+    _show(catalog.run_sql(_warehouse(spark, options), options.statement, options.parameters), options)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one named query over the tables of a data folder."""
+    _show(QUERIES[options.name](spark, options.data, **options.parameters), options)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +146,24 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append each order CSV file that lands in a folder to a typed table."""
-    start_csv_ingest(spark, options.input, options.output, options.every).awaitTermination()
+    csv_landing.start_csv_ingest(spark, options.input, options.output, options.every).awaitTermination()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table up to date from a folder of arrivals."""
+    _STREAMS[options.table](read_arrivals(spark, options.input), options.output, options.every).awaitTermination()
+
+
+def _stream_keys(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Attach the warehouse's customer and product keys to a folder of arrivals."""
+    arrivals = read_arrivals(spark, options.input)
+    lines.start_key_lookup(arrivals, _warehouse(spark, options), options.output, options.every).awaitTermination()
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data folders that the latest release of a store no longer needs."""
+    for folder in open_store(spark, options.warehouse).unused_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,8 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, "input", "warehouse")
     add("load-arrivals", _load_arrivals, "input", "warehouse")
     add("restate", _restate, "input", "warehouse")
+    add("summarise", _summarise, "input", "warehouse", "output")
     add("deduplicate", _deduplicate, "warehouse")
     add("check", _check, "warehouse")
+    add("unused", _unused, "warehouse")
     add("reports", _reports, "warehouse", "output")
 
     publish = add("publish", _publish, "warehouse", "output")
@@ -141,14 +197,20 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement", help="SQL with :name for each parameter")
-    sql.add_argument("--parameters", type=json.loads, help="their values, as a JSON object")
-    sql.add_argument("--output", metavar="PATH", help="where to write the whole answer; only its start is shown")
+    query = add("query", _query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    for asking in (sql, query):
+        asking.add_argument("--parameters", type=json.loads, default={}, help="parameter values, as a JSON object")
+        asking.add_argument("--output", metavar="PATH", help="where to write the whole answer; only its start is shown")
 
     deliver = add("deliver", _deliver, "warehouse")
     deliver.add_argument("--database", type=Path, required=True, help="a JSON file with the url and properties")
 
-    watch = add("watch", _watch, "input", "output")
-    watch.add_argument("--every", help="an interval such as '1 minute'; without it, stop once caught up")
+    stream = add("stream", _stream, "input", "output")
+    stream.add_argument("table", choices=_STREAMS)
+    keys = add("stream-keys", _stream_keys, "input", "warehouse", "output")
+    for streaming in (stream, keys, add("watch", _watch, "input", "output")):
+        streaming.add_argument("--every", help="an interval such as '1 minute'; without it, stop once caught up")
     return parser
 
 

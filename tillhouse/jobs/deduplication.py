@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import BUSINESS_COLUMNS, FACT_ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import open_store
 
+_REMOVED_LINES = StructType([*FACT_ORDERS, StructField("kept_fact_key", LongType())])
+
 
 def distinct_lines(fact: DataFrame) -> DataFrame:
     """Of the rows equal in every business column, the one with the lowest key, with the number of `copies`."""
@@ -20,12 +23,13 @@ def remove_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
     The rows taken out are added to the table `removed_lines`, each with the `kept_fact_key` of its line.
     """
-    release = open_store(spark, location)
+    release = open_store(spark, location).define({"removed_lines": _REMOVED_LINES})
     fact = release.table("fact_orders")
-    kept = materialize(distinct_lines(fact))
-    repeated = kept.where(F.col("copies") > 1).select(*BUSINESS_COLUMNS, F.col("fact_key").alias("kept_fact_key"))
-    copies = lookup_join(fact, measured(repeated), BUSINESS_COLUMNS, null_safe=True)
-    removed = copies.where(F.col("fact_key") != F.col("kept_fact_key"))
-    release = release.define({"removed_lines": removed.schema})
-    release.publish(replace={"fact_orders": kept}, append={"removed_lines": removed})
-    return kept
+    repeated = materialize(distinct_lines(fact).where(F.col("copies") > 1))
+    # While the repeated lines are few, the fact is rewritten without a shuffle and stays in date order.
+    keepers = repeated.select(*BUSINESS_COLUMNS, F.col("fact_key").alias("kept_fact_key"))
+    marked = lookup_join(fact, keepers, BUSINESS_COLUMNS, "left", null_safe=True)
+    stays = F.col("fact_key") == F.coalesce("kept_fact_key", "fact_key")
+    kept, removed = marked.where(stays), marked.where(~stays)
+    cleaned = release.publish(replace={"fact_orders": kept}, append={"removed_lines": removed}).table("fact_orders")
+    return cleaned.join(repeated.select("fact_key", "copies"), "fact_key", "left").fillna({"copies": 1})

@@ -35,6 +35,16 @@ def _content_totals(table: str) -> str:
 
 JDBC_BULK_APPEND = " UNION ALL ".join(map(_content_totals, WAREHOUSE_TABLES))
 
+CREATE_WAREHOUSE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {position} AS position, '{column.name}' AS column_name,
+        '{column.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+        count(*) - count({column.name}) AS null_values
+    FROM {STORED_TABLES[table]}"""
+    for table, columns in WAREHOUSE_TABLES.items()
+    for position, column in enumerate(columns, start=1)
+)
+
 MERGE_CUSTOMER_DIMENSION = f"""
     SELECT *, false AS is_new FROM wh_dim_customer
     UNION ALL

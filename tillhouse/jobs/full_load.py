@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.layout import union_all
 from tillhouse.plans.facts import build_warehouse
 from tillhouse.plans.feed import loadable_lines, rejected_lines, type_lines
-from tillhouse.quality.audits import stored_matches, table_sizes, unparsed_values
+from tillhouse.quality.audits import stored_matches, unparsed_values
 from tillhouse.quality.checks import quality_report
+from tillhouse.quality.profiles import table_sizes
 from tillhouse.schemas import DATE_COLUMNS, WAREHOUSE_TABLES
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.datasets import export_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Release, open_store
 
 log = logging.getLogger(__name__)
@@ -38,12 +39,14 @@ def ingest_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     return lines
 
 
+@scratch_scope()
 def rebuild_warehouse(raw: DataFrame, location: str) -> Release:
     """Replace whatever the store holds with the warehouse of a raw feed, its `quarantine` and `load_summary`."""
     release = _load(raw, location)
     return release.publish(replace={"load_summary": _load_summary(raw, release)})
 
 
+@scratch_scope()
 def run_etl(spark: SparkSession, source: str, location: str) -> EtlOutcome:
     """The whole batch job: order CSV files in, a stored and checked star schema out.
 

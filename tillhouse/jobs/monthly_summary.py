@@ -22,11 +22,12 @@ def _figures(lines: Column) -> list[Column]:
 
 
 def create_summary(warehouse: Warehouse, location: str) -> None:
-    """Store the `monthly_summary` of the warehouse's fact, as the base that arrivals are added to."""
-    spark = warehouse.fact_orders.sparkSession
-    summary = lines_with(warehouse, *_GROUP).groupBy(*_GROUP).agg(*_figures(F.count("*")))
-    counted = empty_table(spark, layout(arrival_id=LongType()))
-    open_store(spark, location).publish(replace={"monthly_summary": summary, "summarised_arrivals": counted})
+    """Store the `monthly_summary` of the warehouse's fact as the base for arrivals, unless the store has one."""
+    release = open_store(warehouse.fact_orders.sparkSession, location)
+    if "monthly_summary" not in release.tables:
+        summary = lines_with(warehouse, *_GROUP).groupBy(*_GROUP).agg(*_figures(F.count("*")))
+        counted = empty_table(release.spark, layout(arrival_id=LongType()))
+        release.publish(replace={"monthly_summary": summary, "summarised_arrivals": counted})
 
 
 def add_arrivals(arrivals: DataFrame, location: str) -> DataFrame:

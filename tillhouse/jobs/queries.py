@@ -7,21 +7,23 @@ needs a warehouse to begin with starts the store from the folder's stored wareho
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary
-from tillhouse.quality.audits import content_totals
-from tillhouse.schemas import WAREHOUSE_TABLES
-from tillhouse.sources import datasets, jdbc
-from tillhouse.sources.files import SharedPath
+from tillhouse.quality.profiles import column_profile, content_totals
+from tillhouse.sources import catalog, datasets, jdbc
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.store import StoredTable, open_store
+from tillhouse.sources.store import open_store
 
 
-def adopt_stored_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> str:
+def _adopt_stored_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> str:
     """Start a store from the folder's warehouse, unless it already has one, and return its location."""
-    tables = {
-        table: StoredTable(WAREHOUSE_TABLES[table], (SharedPath(spark, datasets.table_path(data_dir, name)).qualified(),))
-        for table, name in datasets.STORED_TABLES.items()
-    }
-    return open_store(spark, location or scratch_folder(spark)).adopt(tables).location
+    paths = {table: datasets.table_path(data_dir, name) for table, name in datasets.STORED_TABLES.items()}
+    return open_store(spark, location or scratch_folder(spark)).adopt(paths).location
+
+
+def create_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Create the four typed tables in a catalog database, by default a scratch one, fill them and describe them."""
+    database = database or catalog.scratch_database(spark)
+    catalog.refresh_tables(datasets.stored_warehouse(spark, data_dir), database)
+    return column_profile(catalog.read_tables(spark, database))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -39,36 +41,35 @@ def jdbc_bulk_append(spark: SparkSession, data_dir: str, database: jdbc.Database
 
 def merge_customer_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the arrivals' new customers to the dimension, and return all of it."""
-    location = adopt_stored_warehouse(spark, data_dir, location)
+    location = _adopt_stored_warehouse(spark, data_dir, location)
     return incremental.merge_customers(datasets.arrivals(spark, data_dir), location)
 
 
 def merge_product_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the arrivals to the product history, and return all of it."""
-    location = adopt_stored_warehouse(spark, data_dir, location)
+    location = _adopt_stored_warehouse(spark, data_dir, location)
     return incremental.merge_products(datasets.arrivals(spark, data_dir), location)
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the arrivals into the warehouse, and return the fact rows that were appended."""
-    location = adopt_stored_warehouse(spark, data_dir, location)
+    location = _adopt_stored_warehouse(spark, data_dir, location)
     return incremental.load_arrivals(datasets.arrivals(spark, data_dir), location)
 
 
 def restate_fact_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Repoint the fact rows whose product version the arrivals backdate, and list them."""
-    location = adopt_stored_warehouse(spark, data_dir, location)
+    location = _adopt_stored_warehouse(spark, data_dir, location)
     return incremental.restate_facts(datasets.arrivals(spark, data_dir), location)
 
 
 def upsert_monthly_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the arrivals to the monthly summary, first made from the fact if there is none, and return it."""
     location = location or scratch_folder(spark)
-    if "monthly_summary" not in open_store(spark, location).tables:
-        monthly_summary.create_summary(datasets.stored_warehouse(spark, data_dir), location)
+    monthly_summary.create_summary(datasets.stored_warehouse(spark, data_dir), location)
     return monthly_summary.add_arrivals(datasets.arrivals(spark, data_dir), location)
 
 
 def remove_duplicate_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rewrite the fact without duplicate lines, and return the kept rows with their number of copies."""
-    return deduplication.remove_duplicates(spark, adopt_stored_warehouse(spark, data_dir, location))
+    return deduplication.remove_duplicates(spark, _adopt_stored_warehouse(spark, data_dir, location))

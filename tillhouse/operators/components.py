@@ -1,8 +1,11 @@
 """Connected components, by randomised graph contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
 
@@ -21,20 +24,17 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
         mergers.append(_choose_leaders(edges, step=len(mergers)))
         edges = _contract(edges, mergers[-1])
 
-    roots = None
-    for leaders in reversed([nodes.select("node", F.col("node").alias("leader")).distinct(), *mergers]):
-        roots = leaders if roots is None else _follow(leaders, roots)
-    roots = materialize(roots)
-    components = materialize(
-        roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    )
-    return roots.join(components, "leader").select(F.col("node").alias(member), "component", "component_size")
+    unmerged = nodes.select("node", F.col("node").alias("leader")).distinct()
+    roots = reduce(_follow, reversed([unmerged, *mergers]))
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    labelled = lookup_join(roots, components, ["leader"])
+    return labelled.select(F.col("node").alias(member), "component", "component_size")
 
 
 def _star_edges(nodes: DataFrame, via: str) -> DataFrame:
     spans = nodes.where(F.isnotnull(via)).groupBy(via).agg(F.min("node").alias("low"), F.max("node").alias("top"))
     centres = materialize(spans.where(F.col("low") < F.col("top")).drop("top"))
-    edges = nodes.join(centres, via).select("low", F.col("node").alias("high"))
+    edges = lookup_join(nodes, centres, [via]).select("low", F.col("node").alias("high"))
     return materialize(edges.where(F.col("low") < F.col("high")))
 
 
@@ -52,12 +52,13 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = edges.join(leaders.toDF("low", "one"), "low").join(leaders.toDF("high", "other"), "high")
+    led = lookup_join(edges, leaders.toDF("low", "one"), ["low"])
+    led = lookup_join(led, leaders.toDF("high", "other"), ["high"], sample_from=edges)
     ends = led.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
     return materialize(ends.where(F.col("low") < F.col("high")).distinct())
 
 
-def _follow(leaders: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace each leader by the one that it went on to merge into, if any."""
-    followed = leaders.join(later.toDF("leader", "root"), "leader", "left")
-    return followed.select("node", F.coalesce("root", "leader").alias("leader"))
+def _follow(later: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each of the `leaders` by the one that it went on to merge into in `later` steps, if any."""
+    followed = lookup_join(leaders, later.toDF("leader", "root"), ["leader"], "left")
+    return materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))

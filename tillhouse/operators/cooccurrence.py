@@ -4,9 +4,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
-BLOCK_ITEMS = 64
+# No task pairs up more than this many items with each other at a time.
+BLOCK_ITEMS = 512
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -22,54 +24,65 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_items: int = BLOC
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_items))
-    in_large = members.join(large, "basket")
+    if large.isEmpty():
+        return _count(_pairs_within(_gather(members, "basket"))).where(F.col("baskets") >= min_baskets)
+
+    in_large = materialize(lookup_join(members, large, ["basket"]))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    # Spark applies this rank limit in every task before the shuffle, so an item's baskets never all meet.
     sat_out = materialize(
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select("basket", "item")
     )
-    paired = members.join(sat_out, ["basket", "item"], "left_anti").join(large, "basket", "left")
-    met = _pairs_in_blocks(paired, block_items).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-    return _add_baskets_sat_out(met, sat_out, in_large, min_baskets).where(F.col("baskets") >= min_baskets)
+    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_items))
+    taking_part = in_large.join(sat_out, ["basket", "item"], "left_anti").withColumn("block", block)
+    blocks = materialize(_gather(taking_part, "basket", "block"))
+    small = _gather(lookup_join(members, large, ["basket"], "left_anti"), "basket")
+    met = _count(_pairs_within(small).union(_pairs_within(blocks)).union(_pairs_across(blocks)))
+    return _add_baskets_sat_out(materialize(met), sat_out, in_large, min_baskets)
 
 
-def _pairs_in_blocks(members: DataFrame, block_items: int) -> DataFrame:
-    block_count = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
-    blocks = members.groupBy("basket", F.pmod(F.xxhash64("item"), block_count).alias("block")).agg(
-        F.collect_list("item").alias("items")
-    )
-    within = blocks.select("items", F.posexplode("items").alias("index", "one")).select(
-        "one", F.explode(F.slice("items", 1, F.col("index"))).alias("other")
-    )
-    later_blocks = blocks.where(F.col("block") > 0).select(
-        "basket", F.col("items").alias("later"), F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
-    )
-    across = (
-        blocks.join(later_blocks.hint("merge"), ["basket", "block"])
+def _gather(members: DataFrame, *by: str) -> DataFrame:
+    return members.groupBy(*by).agg(F.collect_list("item").alias("items"))
+
+
+def _pairs_within(groups: DataFrame) -> DataFrame:
+    indexed = groups.select("items", F.posexplode("items").alias("index", "one"))
+    return indexed.select("one", F.explode(F.slice("items", 1, F.col("index"))).alias("other"))
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
+    earlier_blocks = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+    later = blocks.where(F.col("block") > 0).select("basket", F.col("items").alias("later"), earlier_blocks)
+    # A broadcast join would leave all the pairing to the few tasks that read the blocks.
+    return (
+        blocks.join(later.hint("merge"), ["basket", "block"])
         .select("later", F.explode("items").alias("one"))
         .select("one", F.explode("later").alias("other"))
     )
-    pairs = within.unionByName(across)
-    return pairs.select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+
+
+def _count(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+    return ordered.agg(F.count("*").alias("baskets"))
 
 
 def _add_baskets_sat_out(met: DataFrame, sat_out: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the counts: a basket that one item sat out is shared if the other item is in it too."""
+    """The frequent pairs, given that a basket which one item sat out is shared if the other item is in it too."""
     skipped = materialize(sat_out.groupBy("item").agg(F.collect_list("basket").alias("skipped")))
-    for side in ("a", "b"):
-        met = met.join(skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}", "left")
+    pairs = met
+    for item, name in (("item_a", "skipped_a"), ("item_b", "skipped_b")):
+        pairs = lookup_join(pairs, skipped.toDF(item, name), [item], "left", sample_from=met)
     by_a, by_b = (F.coalesce(name, F.array()) for name in ("skipped_a", "skipped_b"))
     # All shared baskets that went uncounted were sat out by the same item: the one that sat out a smaller one.
-    hopeful = met.where(F.col("baskets") + F.greatest(F.size(by_a), F.size(by_b)) >= min_baskets)
-    lookups = hopeful.withColumn("basket", F.explode_outer(F.array_union(by_a, by_b))).withColumn(
+    hopeful = pairs.where(F.col("baskets") + F.greatest(F.size(by_a), F.size(by_b)) >= min_baskets)
+    lookups = hopeful.withColumn("basket", F.explode(F.array_union(by_a, by_b))).withColumn(
         "item", F.when(F.array_contains(by_a, F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     )
-    return (
-        lookups.join(in_large, ["basket", "item"], "left")
-        .groupBy("item_a", "item_b")
-        .agg((F.max("baskets") + F.count("size")).alias("baskets"))
-    )
+    shared = lookups.join(in_large, ["basket", "item"], "left_semi").select("item_a", "item_b", F.lit(1))
+    counts = met.union(shared).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -79,9 +92,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     no basket is larger than the list of frequent items.
     """
     common = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
-    baskets = materialize(
-        members.join(common, "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
-    )
+    frequent = lookup_join(members, common, ["item"], "left_semi")
+    baskets = materialize(frequent.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
     # The miner takes a fraction and rounds the count up again: half a basket less makes that exact.
     support = min((min_baskets - 0.5) / max(baskets.count(), 1), 1.0)
     found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets

@@ -11,11 +11,18 @@ from tillhouse.sources.scratch import materialize
 _BUSY_KEYS = 100
 _SAMPLED_SHARE = 0.01
 
+# While a partition of the lookup table stays this small, it is hashed, and the large side need not be sorted.
+_HASHED_PARTITION_BYTES = 8 * 1024 * 1024
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -51,21 +58,23 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe, condition)
-    salts = _salt_count(rows if sample_from is None else sample_from, on)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_busy(rows if sample_from is None else sample_from, on), partitions).otherwise(1)
     # Unlike a random salt, the partition number sends a row the same way when its task is retried.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if _estimated_bytes(table) <= partitions * _HASHED_PARTITION_BYTES:
+        copied = copied.hint("shuffle_hash")
     return _join(dealt, copied, [*on, "_salt"], how, null_safe, condition).drop("_salt")
 
 
-def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """How many parts the key in the columns `on` is split into: one, unless it is among the most frequent."""
+def _is_busy(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether the key in the columns `on` is among the most frequent in a sample of the rows."""
+    keys = rows.select(*on)
     # Equal keys must hash alike on both sides, even if one side holds them in a wider type.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    frequencies = rows.select(*on).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-    busy = [found for found, _ in frequencies.orderBy(F.desc("count")).take(_BUSY_KEYS)]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(busy), partitions).otherwise(1)
+    key = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in keys.dtypes))
+    frequencies = keys.sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    return key.isin([found for found, _ in frequencies.orderBy(F.desc("count")).take(_BUSY_KEYS)])
 
 
 def _join(

@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.functions.ordering import differs, nulls_last_key
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import lookup_join, measured
-from tillhouse.operators.layout import stack, union_all
 from tillhouse.plans.facts import with_product_version
 from tillhouse.plans.feed import TYPED_COLUMNS, typed_value
 from tillhouse.quality.checks import REQUIRED_KEYS, unknown_keys
 from tillhouse.schemas import BUSINESS_COLUMNS, DIM_PRODUCT
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 
@@ -42,6 +41,18 @@ def unparsed_values(raw: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> D
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose `content` was also delivered under an `original_name` that sorts before their `file_name`.
+
+    Loading such a file repeats all its lines, which is the usual reason for a failed duplicate check. Only
+    names and SHA-256 digests are shuffled.
+    """
+    digests = materialize(files.select("file_name", F.sha2("content", 256).alias("digest")))
+    contents = digests.groupBy("digest").agg(F.min("file_name").alias("original_name"), F.count("*").alias("copies"))
+    repeated = lookup_join(digests, contents.where(F.col("copies") > 1), ["digest"])
+    return repeated.where(F.col("file_name") != F.col("original_name")).drop("digest")
+
+
 def asof_matches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Count the incoming `lines`, those whose product version has `expired`, and the `unmatched` ones."""
     return _match_counts(with_product_version(lines, products))
@@ -176,50 +187,3 @@ def product_dimension_diff(stored: DataFrame, staged: DataFrame) -> DataFrame:
             F.when(F.col("change_type") == "changed", changed_columns).alias("changed_columns"),
         )
     )
-
-
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """As `metric` and `value`: the rows of each table, the products, and their versions beyond the first."""
-    rows, products = F.count("*"), F.count_distinct("product_id")
-    figures = [
-        warehouse.dim_date.agg(rows.alias("dim_date_rows")),
-        warehouse.dim_customer.agg(rows.alias("dim_customer_rows")),
-        warehouse.fact_orders.agg(rows.alias("fact_orders_rows")),
-        warehouse.dim_product_scd2.agg(
-            rows.alias("dim_product_scd2_rows"), products.alias("products"), (rows - products).alias("extra_versions")
-        ),
-    ]
-    return union_all(figure.unpivot([], figure.columns, "metric", "value") for figure in figures)
-
-
-def _total_sales(table: DataFrame) -> Column:
-    return money_total("sales" if "sales" in table.columns else F.lit(None)).alias("total_sales")
-
-
-def key_ranges(warehouse: Warehouse) -> DataFrame:
-    """Each table's row count, lowest and highest key and total sales, to set beside those of its source."""
-    figures = {
-        name: table.agg(
-            F.count("*").alias("row_count"),
-            F.min(table.columns[0]).alias("min_key"),
-            F.max(table.columns[0]).alias("max_key"),
-            _total_sales(table),
-        )
-        for name, table in warehouse.tables().items()
-    }
-    return stack(figures, "table_name")
-
-
-def content_totals(warehouse: Warehouse) -> DataFrame:
-    """Each table's rows, null cells, characters of text and total sales, which show a copy that lost any."""
-
-    def totals(table: DataFrame) -> DataFrame:
-        texts = (name for name, data_type in table.dtypes if data_type == "string")
-        return table.agg(
-            F.count("*").alias("row_count"),
-            sum(F.count_if(F.isnull(name)) for name in table.columns).alias("null_values"),
-            sum(or_zero(F.sum(F.length(name))) for name in texts).alias("text_length"),
-            _total_sales(table),
-        )
-
-    return stack({name: totals(table) for name, table in warehouse.tables().items()}, "table_name")

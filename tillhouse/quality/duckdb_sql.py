@@ -147,3 +147,17 @@ LOAD_SUMMARY = """
         ('products', (SELECT count(DISTINCT product_id) FROM wh_dim_product)),
         ('extra_versions', (SELECT count(*) - count(DISTINCT product_id) FROM wh_dim_product)))
         figures(metric, value)"""
+
+AUDIT_RESENT_FILES = """
+    SELECT file_name, min(file_name) OVER same AS original_name, count(*) OVER same AS copies
+    FROM feed_files WINDOW same AS (PARTITION BY content) QUALIFY file_name <> original_name"""
+
+REPAIR_PRODUCT_HISTORY = """
+    WITH kept AS (
+        FROM stg_dim_product WHERE product_key NOTNULL AND product_id NOTNULL AND start_date NOTNULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY product_id, start_date
+            ORDER BY (product_key, end_date, is_current, product_name, category, sub_category) DESC))
+    SELECT kept.* REPLACE (next.start_date - 1 AS end_date, next.start_date ISNULL AS is_current),
+        (kept.end_date, kept.is_current) IS DISTINCT FROM (next.start_date - 1, next.start_date ISNULL) AS repaired
+    FROM kept ASOF LEFT JOIN kept next ON kept.product_id = next.product_id AND kept.start_date < next.start_date"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.feed import normalize_dates
-from tillhouse.quality import audits, checks, constraints
+from tillhouse.quality import audits, checks, constraints, profiles, repairs
 from tillhouse.schemas import DATE_COLUMNS
 from tillhouse.sources import datasets
 
@@ -64,6 +64,11 @@ def audit_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unparsed_values(datasets.arrivals(spark, data_dir), DATE_COLUMNS)
 
 
+def audit_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat another one under a new name."""
+    return audits.resent_files(datasets.feed_files(spark, data_dir))
+
+
 def audit_asof_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many arrivals match an expired version of the staged product history, or none."""
     lines = normalize_dates(datasets.arrivals(spark, data_dir))
@@ -75,6 +80,11 @@ def audit_version_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.version_continuity(datasets.staged_products(spark, data_dir))
 
 
+def repair_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged product history with its ends and current flags put right."""
+    return repairs.repair_product_history(datasets.staged_products(spark, data_dir))
+
+
 def audit_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged fact rows whose product version was not valid on their order date."""
     return audits.misdated_fact_rows(datasets.staged_warehouse(spark, data_dir))
@@ -88,4 +98,4 @@ def product_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, products and extra versions the stored warehouse holds."""
-    return audits.table_sizes(datasets.stored_warehouse(spark, data_dir))
+    return profiles.table_sizes(datasets.stored_warehouse(spark, data_dir))

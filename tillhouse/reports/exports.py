@@ -12,9 +12,11 @@ from tillhouse.reports import customers, overview, product_history, products
 from tillhouse.reports.standard import REPORT_PACK
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import export_table, export_tables
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.warehouse import Warehouse
 
 
+@scratch_scope()
 def export_report_pack(warehouse: Warehouse, output: str) -> DataFrame:
     """Write each standard report to a folder of its name, and list the rows and sales found in each."""
 
@@ -44,6 +46,7 @@ def refresh_products(
     return export_table(products.page(warehouse, best_sellers), output, "products", partition_by=["dataset"])
 
 
+@scratch_scope()
 def refresh_customers(
     warehouse: Warehouse, output: str, top_customers: int = customers.DEFAULT_TOP_CUSTOMERS
 ) -> DataFrame:
@@ -52,6 +55,7 @@ def refresh_customers(
     return export_table(page, output, "customers", partition_by=["dataset"])
 
 
+@scratch_scope()
 def refresh_history(warehouse: Warehouse, output: str, as_of: date | None = None) -> dict[str, DataFrame]:
     """Write the history explorer, one folder per dataset, and return what was written by name."""
     page = product_history.page(warehouse, as_of)

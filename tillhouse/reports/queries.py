@@ -20,13 +20,15 @@ CATALOGUE_DAY = date(2021, 12, 31)
 REPORTING_DAY = date(2024, 7, 1)
 MARKETS = ("Illyx", "Norvale", "Ostmere", "Quorra", "Sudara", "Tamrin", "Veskar")
 
+# At most one version of a product starts per day, so the calendar bounds what is broadcast here.
 _BEST_MARKETS_OF_PRODUCT = """
-    SELECT year, market, sum(sales) AS sales, sum(profit) AS profit, count(DISTINCT order_id) AS orders
+    WITH versions AS (SELECT product_key FROM dim_product_scd2 WHERE product_id = :product_id)
+    SELECT /*+ BROADCAST(versions) */
+        year, market, sum(sales) AS sales, sum(profit) AS profit, count(DISTINCT order_id) AS orders
     FROM fact_orders
-    JOIN dim_product_scd2 USING (product_key)
+    JOIN versions USING (product_key)
     JOIN dim_date USING (date_key)
     JOIN dim_customer USING (customer_key)
-    WHERE product_id = :product_id
     GROUP BY year, market
     ORDER BY sales DESC NULLS FIRST, year, market NULLS LAST
     LIMIT :n

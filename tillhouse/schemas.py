@@ -58,6 +58,8 @@ FEED_COLUMNS = (
 
 RAW_FEED = layout(**text_columns(*FEED_COLUMNS))
 
+FEED_FILES = layout(**text_columns("file_name", "content"))
+
 ARRIVALS = layout(arrival_id=LongType(), received_at=TimestampType(), **text_columns(*FEED_COLUMNS))
 
 DIM_DATE = layout(

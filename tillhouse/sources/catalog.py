@@ -1,12 +1,16 @@
 """The warehouse as tables and views that Spark SQL can name."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.layout import conform
 from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.session import in_parallel
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.warehouse import Warehouse
 
 
@@ -14,6 +18,13 @@ def _qualified(database: str, table: str) -> str:
     return "`{}`.{}".format(database.replace("`", "``"), table)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new catalog database in a scratch folder, for trying a load out."""
+    database = f"tillhouse_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark)}'")
+    return database
+
+
 def create_tables(spark: SparkSession, database: str) -> None:
     """Create the four typed tables in a catalog database. Tables that exist keep their definitions."""
     for table, schema in WAREHOUSE_TABLES.items():
@@ -29,9 +40,15 @@ def refresh_tables(warehouse: Warehouse, database: str) -> None:
     """
     spark = warehouse.fact_orders.sparkSession
     create_tables(spark, database)
-    for table, rows in warehouse.tables().items():
-        target = _qualified(database, table)
-        conform(rows, spark.table(target).schema).write.insertInto(target, overwrite=True)
+    *dimensions, fact = (
+        partial(_overwrite, rows, _qualified(database, table)) for table, rows in warehouse.tables().items()
+    )
+    in_parallel(spark, *dimensions)
+    fact()
+
+
+def _overwrite(rows: DataFrame, target: str) -> None:
+    conform(rows, rows.sparkSession.table(target).schema).write.insertInto(target, overwrite=True)
 
 
 def read_tables(spark: SparkSession, database: str) -> Warehouse:

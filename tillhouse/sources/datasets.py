@@ -3,6 +3,7 @@
 A data folder holds each table as `<name>.parquet`, either one file or a folder of files:
 
 * `order_feed`: an export of order lines, split into fields but not typed;
+* `feed_files`: delivered CSV files, one row with the name and content of each;
 * `feed_arrivals`: the log of lines received since the warehouse was loaded;
 * `wh_dim_date`, `wh_dim_customer`, `wh_dim_product`, `wh_fact_orders`: the stored warehouse;
 * the same four with the prefix `stg_`: a staged warehouse that nobody has checked yet.
@@ -14,8 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import ARRIVALS, WAREHOUSE_TABLES
+from tillhouse.schemas import ARRIVALS, FEED_FILES, WAREHOUSE_TABLES
 from tillhouse.session import in_parallel
+from tillhouse.sources.files import escape_glob
 from tillhouse.warehouse import Warehouse
 
 # The names that the four warehouse tables have in a data folder.
@@ -51,6 +53,11 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "order_feed"))
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files."""
+    return spark.read.schema(FEED_FILES).parquet(table_path(data_dir, "feed_files"))
+
+
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines received since the last load."""
     return spark.read.schema(ARRIVALS).parquet(table_path(data_dir, "feed_arrivals"))
@@ -84,8 +91,9 @@ def staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the folder `name` under `output`, in place of the last export, and read them back."""
     folder = f"{output}/{name}"
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:

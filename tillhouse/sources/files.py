@@ -52,9 +52,18 @@ class SharedPath:
         """Give this file a name that nothing has yet, and tell whether that succeeded."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder here that is removed when the application ends."""
+
+class TemporaryFolder(SharedPath):
+    """A folder that is newly made here, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

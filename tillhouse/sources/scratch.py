@@ -1,40 +1,57 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import runs_on_one_machine
-from tillhouse.sources.files import SharedPath
+from tillhouse.sources.files import TemporaryFolder, escape_glob
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_choosing_root = Lock()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not runs_on_one_machine(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if root:
+            return root
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/tillhouse-{uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+    """A new, empty folder under `spark.checkpoint.dir`. It lasts as long as its `scratch_scope` or the application."""
+    path = f"{_checkpoint_root(spark).rstrip('/')}/tillhouse-{uuid4().hex}"
+    folder = TemporaryFolder(spark, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block or function when it ends, for work that stores its results."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     Like a reliable checkpoint, this cuts lineage and survives the loss of executors. Unlike one, later
-    steps read only the columns they need, and Spark knows the table's true size: it broadcasts the table
-    only if it is small, and otherwise joins it in a shuffle whose skewed partitions it can split.
+    steps read only the columns they need, and Spark knows the table's true size when it plans a join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

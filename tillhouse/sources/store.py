@@ -17,6 +17,8 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.files import SharedPath, escape_glob
 from tillhouse.warehouse import Warehouse
 
-_FILE = "_metadata.file_path"
+_FILE_NAME = "_metadata.file_name"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,12 +40,23 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's definition, and the Parquet folders that it consists of, apart from their `retired` files."""
+    """A table's definition and the Parquet folders that it consists of, apart from the files named `retired`."""
 
     schema: StructType
     folders: tuple[str, ...] = ()
     retired: tuple[str, ...] = ()
 
+    def to_entry(self, location: str) -> dict[str, Any]:
+        """The entry in a release file. Folders inside the store are relative there, so that it can be moved."""
+        folders = [folder.removeprefix(f"{location}/") for folder in self.folders]
+        return {"schema": self.schema.jsonValue(), "folders": folders, "retired": self.retired}
+
+    @classmethod
+    def from_entry(cls, entry: Mapping[str, Any], location: str) -> StoredTable:
+        """The table that `to_entry` described, in a store that now lies at `location`."""
+        folders = (folder if urlsplit(folder).scheme else f"{location}/{folder}" for folder in entry["folders"])
+        return cls(StructType.fromJson(entry["schema"]), tuple(folders), tuple(entry["retired"]))
+
 
 @dataclass(frozen=True)
 class Release:
@@ -73,8 +86,8 @@ class Release:
         stored, rows = self.tables[name], self.table(name)
         if not stored.folders:
             return self, rows
-        holding = rows.select(*keys.columns, _FILE).join(keys, keys.columns, "left_semi")
-        files = tuple(file for (file,) in holding.select("file_path").distinct().collect())
+        holding = rows.select(*keys.columns, _FILE_NAME).join(keys, keys.columns, "left_semi")
+        files = tuple(file for (file,) in holding.select("file_name").distinct().collect())
         tables = {**self.tables, name: StoredTable(stored.schema, stored.folders, stored.retired + files)}
         return Release(self.spark, self.location, self.number, tables), rows.where(_lies_in(files))
 
@@ -84,11 +97,12 @@ class Release:
 
     def define(self, layouts: Mapping[str, StructType]) -> Release:
         """Create those of the tables that are absent, empty. Existing ones are left alone."""
-        return self.adopt({name: StoredTable(schema) for name, schema in layouts.items()})
+        return self._add_absent({name: StoredTable(schema) for name, schema in layouts.items()})
 
-    def adopt(self, tables: Mapping[str, StoredTable]) -> Release:
-        """Start absent tables from Parquet data that lies elsewhere, without copying or ever changing it."""
-        return self if tables.keys() <= self.tables.keys() else self._commit({**tables, **self.tables})
+    def adopt(self, paths: Mapping[str, str]) -> Release:
+        """Start absent warehouse tables from Parquet data that lies elsewhere, without copying or changing it."""
+        folders = {name: SharedPath(self.spark, path).qualified() for name, path in paths.items()}
+        return self._add_absent({name: StoredTable(WAREHOUSE_TABLES[name], (folders[name],)) for name in paths})
 
     def publish(
         self,
@@ -116,6 +130,9 @@ class Release:
         data = f"{self.location}/data"
         return sorted({f"{data}/{name}" for name in SharedPath(self.spark, data).child_names()} - used)
 
+    def _add_absent(self, tables: Mapping[str, StoredTable]) -> Release:
+        return self if tables.keys() <= self.tables.keys() else self._commit({**tables, **self.tables})
+
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> StoredTable:
         folder = f"{self.location}/data/{name}-{uuid4().hex}"
         conform(rows, stored.schema).write.parquet(folder)
@@ -123,10 +140,7 @@ class Release:
 
     def _commit(self, tables: Mapping[str, StoredTable]) -> Release:
         number = self.number + 1
-        listing = {
-            name: {"schema": stored.schema.jsonValue(), "folders": stored.folders, "retired": stored.retired}
-            for name, stored in tables.items()
-        }
+        listing = {name: stored.to_entry(self.location) for name, stored in tables.items()}
         draft = SharedPath(self.spark, f"{self.location}/releases/{uuid4().hex}.draft")
         draft.create_text(json.dumps(listing))
         if not draft.rename_to_new(_release_file(self.spark, self.location, number)):
@@ -135,7 +149,7 @@ class Release:
 
 
 def _lies_in(files: Sequence[str]) -> Column:
-    return F.col(_FILE).isin(*files)
+    return F.col(_FILE_NAME).isin(*files)
 
 
 def _release_file(spark: SparkSession, location: str, number: int) -> SharedPath:
@@ -149,8 +163,6 @@ def open_store(spark: SparkSession, location: str) -> Release:
     number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
     if number == 0:
         return Release(spark, location)
-    tables = {
-        name: StoredTable(StructType.fromJson(entry["schema"]), tuple(entry["folders"]), tuple(entry["retired"]))
-        for name, entry in json.loads(_release_file(spark, location, number).read_text()).items()
-    }
+    listing = json.loads(_release_file(spark, location, number).read_text())
+    tables = {name: StoredTable.from_entry(entry, location) for name, entry in listing.items()}
     return Release(spark, location, number, tables)

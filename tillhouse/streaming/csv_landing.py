@@ -11,7 +11,7 @@ from tillhouse.plans.feed import loadable_lines, rejected_lines
 from tillhouse.schemas import DATE_COLUMNS, FEED_COLUMNS, MEASURE_TYPES, layout, text_columns
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.files import escape_glob
-from tillhouse.streaming.runner import FILES_PER_BATCH, append_batch, read_appended, start
+from tillhouse.streaming.runner import FILES_PER_BATCH, append_batch, read_appended, start, watch_files
 
 _RAW_LINE = text_columns("file_name", *FEED_COLUMNS)
 
@@ -45,9 +45,7 @@ def start_csv_ingest(
         finally:
             raw.unpersist()
 
-    # A copied file keeps its modification time, and by default Spark ignores one that is over a week behind.
-    reader = spark.readStream.format("binaryFile").schema(_FILE)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(source)
+    files = watch_files(spark, _FILE, files_per_batch).format("binaryFile").load(source)
     return start(files.select("path").writeStream.foreachBatch(load), output, every)
 
 

@@ -12,31 +12,44 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.ordering import differs
 from tillhouse.operators.asof import asof_join
+from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.dimensions import product_history
 from tillhouse.plans.feed import loadable_lines
 from tillhouse.schemas import DIM_PRODUCT, PRODUCT_ATTRIBUTES
-from tillhouse.sources.store import open_store
-from tillhouse.streaming.runner import start
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Release
+from tillhouse.streaming.runner import start_publishing
 
 _HISTORY = StructType([column for column in DIM_PRODUCT if column.name != "product_key"])
 
+# Each batch adds a folder of sightings. When there are this many, they are rewritten as one without repeats.
+BATCHES_PER_COMPACTION = 200
+
 
 def start_product_history(arrivals: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table `product_history` of the store at `output` equal to the history of all lines so far."""
     sightings = loadable_lines(arrivals).select("product_id", "order_date", *PRODUCT_ATTRIBUTES)
-    open_store(arrivals.sparkSession, output).define({"sightings": sightings.schema, "product_history": _HISTORY})
-    return start(sightings.writeStream.foreachBatch(lambda batch, _: add_sightings(batch, output)), output, every)
+    tables = {"sightings": sightings.schema, "product_history": _HISTORY}
+    return start_publishing(sightings, add_sightings, tables, output, every)
+
+
+def add_sightings(release: Release, batch: DataFrame) -> Release:
+    """Publish a batch of sightings together with the history as it is after them."""
+    sightings = materialize(batch.distinct())
+    batches = len(release.tables["sightings"].folders)
+    history = _revised_history(release, sightings) if batches else product_history(sightings)
+    if batches < BATCHES_PER_COMPACTION:
+        return release.publish(replace={"product_history": history}, append={"sightings": sightings})
+    compacted = release.table("sightings").unionByName(sightings).distinct()
+    return release.publish(replace={"product_history": history, "sightings": compacted})
 
 
-def add_sightings(batch: DataFrame, output: str) -> None:
-    """Store a batch of sightings, and work out the history anew for the products that they contradict."""
-    release = open_store(batch.sparkSession, output)
+def _revised_history(release: Release, sightings: DataFrame) -> DataFrame:
+    """The stored history, worked out anew from all sightings for the products that the new ones contradict."""
     history = release.table("product_history")
-    sightings = batch.distinct()
-    affected = _contradicted_products(sightings, history)
-    evidence = release.table("sightings").unionByName(sightings).join(affected, "product_id", "left_semi")
-    updated = history.join(affected, "product_id", "left_anti").unionByName(product_history(evidence))
-    release.publish(replace={"product_history": updated}, append={"sightings": sightings})
+    affected = materialize(_contradicted_products(sightings, history))
+    evidence = lookup_join(release.table("sightings").unionByName(sightings), affected, ["product_id"], "left_semi")
+    return history.join(affected, "product_id", "left_anti").unionByName(product_history(evidence))
 
 
 def _contradicted_products(sightings: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,23 +1,30 @@
 """Sources, sinks and triggers that the streaming jobs share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.layout import empty_table
 from tillhouse.schemas import ARRIVALS
 from tillhouse.sources.datasets import export_tables
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.store import open_store
+from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.store import Release, open_store
 
 FILES_PER_BATCH = 10_000
 
 
+def watch_files(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file that appears in a folder, however old it claims to be."""
+    # A copied file keeps its modification time, and by default Spark ignores one that is over a week behind.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files of arrivals that appear in a folder, as a stream."""
-    return spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return watch_files(spark, ARRIVALS, files_per_batch).parquet(source)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -26,15 +33,32 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
+def start_publishing(
+    rows: DataFrame,
+    publish: Callable[[Release, DataFrame], Release],
+    tables: Mapping[str, StructType],
+    output: str,
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream in which `publish` turns each batch into the next release of the store at `output`."""
+    release = open_store(rows.sparkSession, output).define(tables)
+
+    @scratch_scope()
+    def advance(batch: DataFrame, _: int) -> None:
+        nonlocal release
+        release = publish(release, batch)
+
+    return start(rows.writeStream.outputMode(output_mode).foreachBatch(advance), output, every)
+
+
 def keep_up_to_date(totals: DataFrame, output: str, table: str, every: str | None) -> StreamingQuery:
     """Publish a streaming aggregate whole after each batch, as `table` in the store at `output`."""
-    spark = totals.sparkSession
-    open_store(spark, output).define({table: totals.schema})
 
-    def publish(batch: DataFrame, _: int) -> None:
-        open_store(spark, output).publish(replace={table: batch.hint("rebalance")})
+    def replace(release: Release, batch: DataFrame) -> Release:
+        return release.publish(replace={table: batch.hint("rebalance")})
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, every)
+    return start_publishing(totals, replace, {table: totals.schema}, output, every, output_mode="complete")
 
 
 def append_batch(spark: SparkSession, tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:
