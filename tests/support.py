@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import atexit
 import csv
 import io
 import math
@@ -116,6 +117,9 @@ def duck(data_dir):
     return connection
 
 
+atexit.register(duck.cache_clear)
+
+
 def _close(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

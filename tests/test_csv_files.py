@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, settings
-from tillhouse.sources.csv_files import LARGE_FILE_BYTES, MISSING_MARKERS, read_csv_files
+from tests.support import bag, plan_of, settings
+from tillhouse.sources.csv_files import LARGE_FILE_BYTES, MAX_COLUMNS, MISSING_MARKERS, read_csv_files
 
 COLUMNS = ["a", "b", "c"]
 MARK = "\N{BYTE ORDER MARK}"
@@ -82,6 +82,7 @@ def test_a_very_long_field_is_kept_whole(spark, tmp_path):
 def test_random_files_survive_a_write_and_read(spark, tmp_path, large_file_bytes):
     chance = random.Random(5)
     pieces = ["x", "yz", " ", ",", '"', '""', "\n", "\r\n", "\\", "\N{SNOWMAN}", "\N{GRINNING FACE}", "long " * 20]
+    pieces += ["\t", "\0", "#", "'", "\N{LINE SEPARATOR}", "\uffff"]
     files, expected = {}, Counter()
     for number in range(12):
         header = chance.sample([*COLUMNS, "note"], 4)
@@ -97,6 +98,30 @@ def test_random_files_survive_a_write_and_read(spark, tmp_path, large_file_bytes
     assert read(spark, tmp_path, files, large_file_bytes) == expected
 
 
+def test_a_record_quoted_inside_a_field_stays_in_that_field(records):
+    content = 'a,b,c\n1,"see\n7,8,9\nthere",3\n7,8,9\n'
+    assert records({"f.csv": content}) == Counter([("f.csv", "1", "see\n7,8,9\nthere", "3"), ("f.csv", "7", "8", "9")])
+
+
+def test_a_header_that_looks_like_a_record_is_still_the_header(records):
+    assert records({"f.csv": "x,b,c\n1,2,3\n"}) == {("f.csv", None, "2", "3"): 1}
+
+
+def test_a_header_beyond_the_column_limit_fails_rather_than_losing_columns(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("," * MAX_COLUMNS + "a\n" + "," * MAX_COLUMNS + "1\n")
+    with pytest.raises(PySparkException, match="raise max_columns"):
+        bag(read_csv_files(spark, str(tmp_path), ["a"]))
+    assert bag(read_csv_files(spark, str(tmp_path), ["a"], max_columns=MAX_COLUMNS + 1)) == {("f.csv", "1"): 1}
+
+
+def test_the_ordinary_lines_of_a_split_file_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "f.csv").write_text('a,b,c\n1,"two\nlines",3\n' + "4,5,6\n" * 100)
+    found = read_csv_files(spark, str(tmp_path), COLUMNS, large_file_bytes=0)
+    assert "hashpartitioning" not in plan_of(found)
+    stored = [path for path in found.inputFiles() if path.endswith(".parquet")]
+    assert (found.count(), spark.read.parquet(*stored).count()) == (101, 2)
+
+
 # The inch marks break the quoting rules on purpose.
 STRAY_QUOTES = {"f.csv": 'a,b,c\n1,9" nail,3\n4,pad 8",6\n'}
 
@@ -107,6 +132,7 @@ def test_a_stray_quote_in_a_small_file_is_ordinary_text(spark, tmp_path):
     )
 
 
-def test_a_stray_quote_in_a_split_file_fails_rather_than_merging_records(spark, tmp_path):
+@pytest.mark.parametrize("files", [STRAY_QUOTES, {"f.csv": 'a,b,c\n1,"never closed,3\n4,5,6\n'}])
+def test_a_stray_quote_in_a_split_file_fails_rather_than_merging_records(spark, tmp_path, files):
     with pytest.raises(PySparkException, match="Cannot split f.csv"):
-        read(spark, tmp_path, STRAY_QUOTES, 0)
+        read(spark, tmp_path, files, 0)

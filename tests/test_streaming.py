@@ -123,12 +123,12 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, monkeypatch):
     catch_up()
 
     forget_last_commit(output)
-    write_csv(landing / "turned.csv", [line(product_name="two\nlines")], columns=FEED_COLUMNS[::-1])
+    write_csv(landing / "turned {2}.csv", [line(product_name="two\nlines")], columns=FEED_COLUMNS[::-1])
     write_csv(landing / "years old.csv", [line(order_id=None)])
     os.utime(landing / "years old.csv", (1e9, 1e9))
     catch_up()
     assert sorted(rows(csv_landing.file_summary(spark, str(output)))) == [
         ("a [1].csv", 2, 1, 100, date(2021, 3, 1), date(2021, 4, 1)),
-        ("turned.csv", 1, 0, 100, date(2021, 3, 1), date(2021, 3, 1)),
+        ("turned {2}.csv", 1, 0, 100, date(2021, 3, 1), date(2021, 3, 1)),
         ("years old.csv", 0, 1, None, None, None),
     ]

@@ -22,8 +22,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job adds code to its session, and a class loader per session has generated code compiled again and again.
+    # Compile each piece of generated code once. No job adds code to its session, so none needs its own class loader.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,21 +1,19 @@
 """Headed CSV files whose column orders differ, read by each file's own header.
 
-Spark's CSV source does not fit these exports: it binds the columns of all files by position, and once
-quoted line breaks are allowed it hands a whole file to one task, however large. So the files are read
-through the text source instead:
-
-* a small file is one row, cut into records where it is read, without a shuffle;
-* a large file is read in parallel blocks of lines. A running count of quotes tells which line breaks lie
-  inside a field, and the lines on both sides of those are put back together.
+Spark's CSV source binds the columns of all files by position. So the files are cut into records through the text
+source, and each record is parsed with `from_csv` and rearranged as its header says. A small file is read whole,
+which needs no shuffle, and a large one in parallel blocks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import FEED_COLUMNS
+from tillhouse.sources.csv_records import records_in, records_of_lines
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_MARKERS = (
@@ -42,11 +40,13 @@ MISSING_MARKERS = (
 
 LARGE_FILE_BYTES = 32 * 1024 * 1024
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_STRICT_FIELD = rf'(?:{_QUOTED}|[^,"]*+)'
-_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
+MAX_COLUMNS = 64
+
+# A quote is escaped by another quote, and no other character is special.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# `from_csv` takes this character for the end of a record, so it is swapped for a stand-in while that runs.
+_RESERVED, _STAND_IN = "\uffff", "\ufffe(U+FFFF)\ufffe"
 
 
 def read_csv_files(
@@ -55,124 +55,52 @@ def read_csv_files(
     columns: Sequence[str] = FEED_COLUMNS,
     missing: Sequence[str] = MISSING_MARKERS,
     large_file_bytes: int = LARGE_FILE_BYTES,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """One row per record of the UTF-8 files: `file_name`, then `columns` as text.
 
     Empty lines are skipped. Other columns and surplus fields are dropped. A field is null if it is absent
-    or one of the `missing` markers, and is otherwise untouched. A file above `large_file_bytes` must have
-    its header on one line and quotes only around and within quoted fields, or the job fails.
+    or one of the `missing` markers, and is otherwise untouched. The job fails on a header of over `max_columns`,
+    and on a file above `large_file_bytes` that `records_of_lines` cannot split.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    records = _records_of_small_files(spark.read.text(paths, wholetext=True).where(~is_large), columns)
+    files = spark.read.text(paths, wholetext=True).where(~is_large)
+    files = files.select(F.col("_metadata.file_path").alias("path"), records_in(F.col("value")).alias("records"))
+    files = _with_layout(files, F.get("records", 0), columns, max_columns)
+    records = files.withColumn("record", F.explode(F.slice("records", 2, F.size("records")))).drop("records")
+
     lines = spark.read.text(paths, lineSep="\n").where(is_large)
     if not lines.isEmpty():
-        records = records.unionByName(_records_of_large_files(lines, columns))
+        headers, others = records_of_lines(lines, usual_fields=len(columns), header_word=columns[0])
+        layouts = measured(_with_layout(headers, F.col("record"), columns, max_columns).drop("record"))
+        records = records.unionByName(lookup_join(others, layouts, ["path"]))
 
-    split = records.select("file_name", "positions", once_per_row(_fields(F.col("record"))).alias("fields"))
-    texts = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _unquote)
-    values = F.transform(texts, lambda text: F.when(~text.isin(*missing), text)).alias("values")
+    texts = F.transform("positions", lambda position: F.get("fields", position))
+    values = F.transform(texts, lambda text: F.when(~text.isin(*missing), _swap(text, _STAND_IN, _RESERVED)))
     named = (F.col("values")[index].alias(name) for index, name in enumerate(columns))
-    return split.select("file_name", values).select("file_name", *named)
-
-
-def _fields(record: Column) -> Column:
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return F.regexp_extract_all(F.concat(F.lit(","), without_return), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.like('"%"'), inner).otherwise(field)
-
-
-def _with_positions(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
-    """Add `positions`: where each of `columns` stands in the header, counted from 0, or -1."""
-    named = files.withColumn("names", once_per_row(F.transform(_fields(header), _unquote)))
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    return named.withColumn("positions", positions).drop("names")
-
-
-def _file_name(path: Column) -> Column:
-    """The name at the end of a path that Spark has percent-encoded."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
-def _records_of_small_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    content = F.col("value")
-    has_mark = content.startswith("\N{BYTE ORDER MARK}")
-    without_mark = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
-    cut = files.select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.regexp_extract_all(without_mark, F.lit(_RECORD), 0).alias("records"),
-    )
-    after_header = F.slice("records", 2, F.size("records"))
-    return _with_positions(cut, F.get("records", 0), columns).select(
-        "file_name", "positions", F.explode(after_header).alias("record")
-    )
-
-
-def _records_of_large_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # A line with an odd number of quotes "toggles": it opens a field of several lines, or closes one.
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        line,
-        (quotes % 2).alias("toggles"),
-        (~line.isin("", "\r")).alias("has_text"),
-    )
-    so_far = Window.partitionBy("path", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.join(_block_outline(lines, columns), ["path", "block"]).withColumns(
-        {
-            "earlier_toggles": F.col("toggles_before_block") + F.sum("toggles").over(so_far) - F.col("toggles"),
-            "is_header": (F.col("block") == 0) & (F.count_if("has_text").over(so_far) == 1),
-        }
-    )
-    is_whole = (F.col("earlier_toggles") % 2 == 0) & (F.col("toggles") == 0)
-    whole = placed.where(is_whole & F.col("has_text") & ~F.col("is_header"))
-    return whole.select("file_name", "positions", line.alias("record")).unionByName(
-        _rejoin(placed.where(~is_whole))
-    )
-
-
-def _block_outline(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What a block needs to know of the blocks before it: the header, and how many lines toggled."""
-    in_first_block = F.when((F.col("block") == 0) & F.col("has_text"), F.struct("position", "value"))
-    blocks = (
-        lines.select("path", "block", "toggles", in_first_block.alias("early_line"))
-        .groupBy("path", "block")
-        .agg(F.sum("toggles").alias("toggles"), F.min("early_line")["value"].alias("header"))
-    )
-    so_far = Window.partitionBy("path").orderBy("block")
-    outline = blocks.select(
-        "path",
-        "block",
-        _file_name(F.col("path")).alias("file_name"),
-        (F.sum("toggles").over(so_far) - F.col("toggles")).alias("toggles_before_block"),
-        F.first("header").over(so_far).alias("header"),
-    )
-    return _with_positions(outline, F.col("header"), columns).drop("header")
-
-
-def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Join the lines from each opening toggle to the closing one, failing on a quote that is neither."""
-    starts_inside = F.col("earlier_toggles") % 2
-    ends_inside = (F.col("earlier_toggles") + F.col("toggles")) % 2
-    quote = F.lit('"')
-    closed = F.concat(F.repeat(quote, starts_inside), "value", F.repeat(quote, ends_inside))
-    problem = F.format_string("Cannot split %s at the line: %s", "file_name", "value")
-    checked = F.when(closed.rlike(_STRICT_RECORD) & ~F.col("is_header"), F.col("value"))
-    numbered = pieces.select(
-        "path",
-        "file_name",
-        "positions",
-        F.shiftright("earlier_toggles", 1).alias("record_number"),
-        F.struct("block", "position", checked.otherwise(F.raise_error(problem)).alias("text")).alias("piece"),
-    )
-    return (
-        numbered.groupBy("path", "file_name", "positions", "record_number")
-        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n").alias("record"))
-        .select("file_name", "positions", "record")
-    )
+    split = _with_fields(records, F.col("record"), max_columns)
+    return split.select("file_name", values.alias("values")).select("file_name", *named)
+
+
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str], max_columns: int) -> DataFrame:
+    """Add `file_name`, the header's `width`, and `positions`: where each of `columns` stands in it from 0, or -1."""
+    # Spark has percent-encoded the path.
+    file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    width = F.regexp_count(header, F.lit(",")) + 1
+    too_wide = F.raise_error(F.concat(file_name, F.lit(f" has over {max_columns} columns: raise max_columns.")))
+    sized = files.withColumns({"file_name": file_name, "width": F.when(width > max_columns, too_wide).otherwise(width)})
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int") - 1)
+    return _with_fields(sized, header, max_columns).withColumn("positions", positions).drop("fields")
+
+
+def _with_fields(rows: DataFrame, record: Column, count: int) -> DataFrame:
+    """Add the record's first `count` `fields` as an array, null where it has fewer."""
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    # Spark takes several times as long over a record that does not have exactly the fields of the schema.
+    padded = F.concat(_swap(bare, _RESERVED, _STAND_IN), F.repeat(F.lit(","), count - F.col("width")))
+    parsed = F.from_csv(padded, ", ".join(f"field_{index} string" for index in range(count)), _DIALECT)
+    return rows.withColumn("fields", parsed).withColumn("fields", once_per_row(F.array("fields.*")))
+
+
+def _swap(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

@@ -1,0 +1,117 @@
+"""Finding the records of CSV files in which a quoted field may hold line breaks.
+
+Spark's CSV source can only do that by handing a whole file to one task, however large it is.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.sources.scratch import materialize
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# A quote opens a field only at the field's start. Anywhere else it is ordinary text.
+_RECORD = rf'(?!\r?(?:\n|\z))(?:[^"\n]++|(?<![^,\n]){_QUOTED}|")++'
+_STRICT_FIELD = rf'(?:{_QUOTED}|[^,"]*+)'
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
+
+
+def records_in(content: Column) -> Column:
+    """The records of a whole file's content as an array, header first, without the empty lines."""
+    unmarked = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
+    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
+
+
+def records_of_lines(text: DataFrame, usual_fields: int, header_word: str) -> tuple[DataFrame, DataFrame]:
+    """The headers and the other records, as `path` and `record`, of files read line by line in parallel blocks.
+
+    Nearly every line is a whole record, and looks it: it has paired quotes, the `usual_fields` and no
+    `header_word`. Those lines are never shuffled. The others are put in order, and a running count of quotes tells
+    which of them belong together. That also reveals whether any line only looked whole, in which case all lines
+    take the second way.
+
+    Quotes may stand only around and within quoted fields, and a header on one line, or the job fails.
+    """
+    line = F.col("value")
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), line
+    )
+    has_fields = F.substring_index(line, ",", max(usual_fields - 1, 1)) != line
+    looks_whole = has_fields & (_toggles(line) == 0) & ~line.contains(header_word)
+    others = _rejoin(_place(lines, looks_whole))
+    if not others.where("is_incomplete").isEmpty():
+        looks_whole = F.lit(False)
+        others = _rejoin(_place(lines, looks_whole))
+    headers, rejoined = (others.where(F.col("is_header") == flag).select("path", "record") for flag in (True, False))
+    return headers, rejoined.union(lines.where(looks_whole).select("path", line))
+
+
+def _toggles(line: Column) -> Column:
+    """1 if the line has an odd number of quotes, and so opens a field of several lines or closes one; else 0."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+
+
+def _place(lines: DataFrame, is_skipped: Column) -> DataFrame:
+    """The lines that are not skipped, each with the `earlier_toggles` and `earlier_skips` of its file.
+
+    The skipped lines of a block leave one row without a `value`, where the first of them stood.
+    """
+    kept = (F.when(~is_skipped, F.col(name)).alias(name) for name in ("number", "value"))
+    line = F.col("value")
+    survey = materialize(
+        lines.withColumn("number", F.monotonically_increasing_id())
+        .groupBy("path", "block", *kept)
+        .agg(F.min("number").alias("position"), F.count("*").alias("lines"))
+        .withColumn("toggles", F.coalesce(_toggles(line), F.lit(0)))
+        .withColumn("skips", F.when(line.isNull(), F.col("lines")).otherwise(0))
+    )
+    in_block = Window.partitionBy("path", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    lines_so_far = F.col("position") - F.first("position").over(in_block) + 1
+    has_text = line.isNull() | ~line.isin("", "\r")
+    return survey.join(_before_each_block(survey), ["path", "block"]).withColumns(
+        {
+            "earlier_toggles": F.col("earlier_toggles") + F.sum("toggles").over(in_block) - F.col("toggles"),
+            "earlier_skips": F.col("earlier_skips") + lines_so_far - F.count(line).over(in_block),
+            "has_text": has_text,
+            "is_header": (F.col("block") == 0) & has_text & (F.count_if(has_text).over(in_block) == 1),
+        }
+    )
+
+
+def _before_each_block(survey: DataFrame) -> DataFrame:
+    toggles, skips = F.sum("toggles"), F.sum("skips")
+    file = Window.partitionBy("path")
+    so_far = file.orderBy("block")
+    is_closed = F.sum(toggles).over(file) % 2 == 0
+    earlier_toggles = F.when(is_closed, F.sum(toggles).over(so_far) - toggles)
+    return survey.groupBy("path", "block").agg(
+        earlier_toggles.otherwise(_fail(F.lit("a quote is never closed"))).alias("earlier_toggles"),
+        (F.sum(skips).over(so_far) - skips).alias("earlier_skips"),
+    )
+
+
+def _fail(reason: Column) -> Column:
+    return F.raise_error(F.format_string("Cannot split %s: %s", F.substring_index("path", "/", -1), reason))
+
+
+def _rejoin(placed: DataFrame) -> DataFrame:
+    """The records that placed lines make up. One `is_incomplete` if any of its lines was skipped."""
+    line, is_header = F.col("value"), F.col("is_header")
+    starts_inside = F.col("earlier_toggles") % 2
+    ends_inside = (F.col("earlier_toggles") + F.col("toggles")) % 2
+    is_piece = line.isNotNull() & (starts_inside + ends_inside > 0)
+    singles = placed.where(~is_piece & F.col("has_text") & (line.isNotNull() | is_header))
+
+    quote = F.lit('"')
+    closed = F.concat(F.repeat(quote, starts_inside), line, F.repeat(quote, ends_inside))
+    stray = _fail(F.concat(F.lit("a quote is out of place in the line "), line))
+    checked = F.when(closed.rlike(_STRICT_RECORD) & ~is_header, line).otherwise(stray)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", checked.alias("text"))))
+    joined = (
+        placed.where(is_piece)
+        .groupBy("path", is_header, F.shiftright("earlier_toggles", 1).alias("record_number"))
+        .agg(
+            F.array_join(in_order["text"], "\n").alias("record"),
+            (F.min("earlier_skips") < F.max("earlier_skips")).alias("is_incomplete"),
+        )
+    )
+    return materialize(joined.drop("record_number").union(singles.select("path", is_header, line, line.isNull())))

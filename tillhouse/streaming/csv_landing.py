@@ -11,6 +11,7 @@ from tillhouse.plans.feed import loadable_lines, rejected_lines
 from tillhouse.schemas import DATE_COLUMNS, FEED_COLUMNS, MEASURE_TYPES, layout, text_columns
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.files import escape_glob
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.streaming.runner import FILES_PER_BATCH, append_batch, read_appended, start, watch_files
 
 _RAW_LINE = text_columns("file_name", *FEED_COLUMNS)
@@ -34,8 +35,10 @@ def start_csv_ingest(
     most `files_per_batch` at a time, and leaves the reading to the batch reader, which can split large files.
     """
 
+    @scratch_scope()
     def load(files: DataFrame, batch_id: int) -> None:
-        paths = [escape_glob(file.path) for file in files.collect()]
+        # Spark lists a batch's files more than once if any of their names has a glob character.
+        paths = [escape_glob(file.path) for file in files.distinct().collect()]
         if not paths:
             return
         raw = read_csv_files(spark, paths).persist()

@@ -23,7 +23,7 @@ def watch_files(spark: SparkSession, schema: StructType, files_per_batch: int) -
 
 
 def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files of arrivals that appear in a folder, as a stream."""
+    """The Parquet files of arrivals that appear in a folder, as a stream. No path may have glob characters."""
     return watch_files(spark, ARRIVALS, files_per_batch).parquet(source)
 
 
