@@ -38,7 +38,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """The same with ten times as many lines, enough to judge models and sketches on."""
+    """The same with ten times as many lines, enough to measure models and sketches on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -73,6 +73,12 @@ def arrivals(spark, *lines):
 
 
 def warehouse_of(spark, *lines):
+    """The warehouse of raw lines. Tests that ask for the same lines in the same order share one."""
+    return _built(spark, tuple(tuple(one[name] for name in FEED_COLUMNS) for one in lines))
+
+
+@cache
+def _built(spark, lines):
     return build_warehouse(loadable_lines(raw_feed(spark, *lines)))
 
 

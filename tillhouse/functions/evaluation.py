@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def once_per_row(value: Column) -> Column:
-    """The value, computed where it is selected and nowhere else. One `select` can hold one of these.
+def once_per_row(*values: Column) -> Column:
+    """The values as columns that are computed where they are selected and nowhere else. Use one per `select`.
 
-    Spark copies a plain expression into each later filter or lambda that uses it. It cannot do that with
-    the output of a generator, even one that explodes an array of one element.
+    Spark copies a plain expression into each later filter or lambda that uses it. It cannot do that with the
+    output of a generator, even one that yields a single row. A generator also starts a new method in the generated
+    code, which keeps a wide, costly projection short enough for the JVM to compile rather than interpret.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*values)))

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
     mergers = []
     while not edges.isEmpty():
         mergers.append(_choose_leaders(edges, step=len(mergers)))
-        edges = _contract(edges, mergers[-1])
+        edges = _merge_into(edges, mergers[-1])
 
     unmerged = nodes.select("node", F.col("node").alias("leader")).distinct()
     roots = reduce(_follow, reversed([unmerged, *mergers]))
@@ -51,7 +51,7 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     return materialize(neighbours.groupBy("node").agg(first["node"].alias("leader")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = lookup_join(edges, leaders.toDF("low", "one"), ["low"])
     led = lookup_join(led, leaders.toDF("high", "other"), ["high"], sample_from=edges)
     ends = led.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))

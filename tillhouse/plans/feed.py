@@ -33,7 +33,6 @@ def _typed(raw: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def normalize_dates(raw: DataFrame) -> DataFrame:
     """Replace the text of the order and ship dates with dates."""
-    # This also splits the generated code, which as one method would be too long for the JVM to compile.
     dated = raw.withColumn("order_date", once_per_row(typed_value("order_date")))
     return _typed(dated, ["ship_date"])
 

@@ -80,10 +80,10 @@ def orphan_rows(warehouse: Warehouse) -> DataFrame:
 
     The unknown keys are found first. While they are few, their rows are picked out without shuffling the fact.
     """
-    reference, details = ["key_name", "key_value"], ["fact_key", "order_id", "sales"]
-    unknown = measured(unknown_keys(warehouse, *REQUIRED_KEYS).select(*reference))
-    references = warehouse.fact_orders.unpivot(details, list(REQUIRED_KEYS), *reference)
-    return lookup_join(references, unknown, reference, null_safe=True).select(*reference, *details)
+    key, details = ["key_name", "key_value"], ["fact_key", "order_id", "sales"]
+    unknown = measured(unknown_keys(warehouse, *REQUIRED_KEYS).select(*key))
+    uses = warehouse.fact_orders.unpivot(details, list(REQUIRED_KEYS), *key)
+    return lookup_join(uses, unknown, key, null_safe=True).select(*key, *details)
 
 
 def repeated_order_products(fact: DataFrame) -> DataFrame:

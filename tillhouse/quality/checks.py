@@ -23,8 +23,8 @@ def unknown_keys(warehouse: Warehouse, *keys: str) -> DataFrame:
     Each has its `key_name`, `key_value` and number of `lines`. The fact is read once for all the keys, and
     both sides are reduced to distinct values before they meet.
     """
-    references = warehouse.fact_orders.unpivot([], list(keys), "key_name", "key_value")
-    used = references.groupBy("key_name", "key_value").agg(F.count("*").alias("lines"))
+    uses = warehouse.fact_orders.unpivot([], list(keys), "key_name", "key_value")
+    used = uses.groupBy("key_name", "key_value").agg(F.count("*").alias("lines"))
     tables = warehouse.tables()
     targets = {
         key: tables[table].select(F.col(column).alias("key_value"))

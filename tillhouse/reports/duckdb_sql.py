@@ -216,7 +216,7 @@ _MARKET_CELLS = {name.lower(): f"market = '{name}'" for name in _MARKETS} | {
 }
 
 SEGMENT_MARKET_PIVOT = "SELECT segment, {} FROM {} GROUP BY segment ORDER BY segment".format(
-    ", ".join(money(f"coalesce(sum(sales) FILTER ({cell}), 0)") + f" AS {name}" for name, cell in _MARKET_CELLS.items()),
+    ", ".join(money(f"coalesce(sum(sales) FILTER ({sql}), 0)") + f" AS {name}" for name, sql in _MARKET_CELLS.items()),
     CUSTOMER_LINES,
 )
 

@@ -35,6 +35,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed. The caller's session stays as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), options=dict(settings))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

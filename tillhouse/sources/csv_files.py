@@ -75,11 +75,11 @@ def read_csv_files(
         layouts = measured(_with_layout(headers, F.col("record"), columns, max_columns).drop("record"))
         records = records.unionByName(lookup_join(others, layouts, ["path"]))
 
-    texts = F.transform("positions", lambda position: F.get("fields", position))
-    values = F.transform(texts, lambda text: F.when(~text.isin(*missing), _swap(text, _STAND_IN, _RESERVED)))
-    named = (F.col("values")[index].alias(name) for index, name in enumerate(columns))
+    positions, markers = F.col("positions"), [F.lit(marker) for marker in missing]
+    texts = (F.get("fields", positions[index]).alias(name) for index, name in enumerate(columns))
+    values = (F.when(~F.col(name).isin(markers), F.col(name)).alias(name) for name in columns)
     split = _with_fields(records, F.col("record"), max_columns)
-    return split.select("file_name", values.alias("values")).select("file_name", *named)
+    return split.select("file_name", once_per_row(*texts)).select("file_name", once_per_row(*values))
 
 
 def _with_layout(files: DataFrame, header: Column, columns: Sequence[str], max_columns: int) -> DataFrame:
@@ -95,12 +95,11 @@ def _with_layout(files: DataFrame, header: Column, columns: Sequence[str], max_c
 
 def _with_fields(rows: DataFrame, record: Column, count: int) -> DataFrame:
     """Add the record's first `count` `fields` as an array, null where it has fewer."""
+    reserved, stand_in = F.lit(_RESERVED), F.lit(_STAND_IN)
     bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     # Spark takes several times as long over a record that does not have exactly the fields of the schema.
-    padded = F.concat(_swap(bare, _RESERVED, _STAND_IN), F.repeat(F.lit(","), count - F.col("width")))
+    padded = F.concat(F.replace(bare, reserved, stand_in), F.repeat(F.lit(","), count - F.col("width")))
     parsed = F.from_csv(padded, ", ".join(f"field_{index} string" for index in range(count)), _DIALECT)
-    return rows.withColumn("fields", parsed).withColumn("fields", once_per_row(F.array("fields.*")))
-
-
-def _swap(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+    split = rows.withColumn("fields", parsed).withColumn("fields", once_per_row(F.array("fields.*")))
+    restored = F.from_json(F.replace(F.to_json("fields"), stand_in, reserved), "array<string>")
+    return split.withColumn("fields", F.when(record.contains(reserved), restored).otherwise(F.col("fields")))

@@ -57,7 +57,7 @@ def _place(lines: DataFrame, is_skipped: Column) -> DataFrame:
     """
     kept = (F.when(~is_skipped, F.col(name)).alias(name) for name in ("number", "value"))
     line = F.col("value")
-    survey = materialize(
+    outline = materialize(
         lines.withColumn("number", F.monotonically_increasing_id())
         .groupBy("path", "block", *kept)
         .agg(F.min("number").alias("position"), F.count("*").alias("lines"))
@@ -67,7 +67,7 @@ def _place(lines: DataFrame, is_skipped: Column) -> DataFrame:
     in_block = Window.partitionBy("path", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     lines_so_far = F.col("position") - F.first("position").over(in_block) + 1
     has_text = line.isNull() | ~line.isin("", "\r")
-    return survey.join(_before_each_block(survey), ["path", "block"]).withColumns(
+    return outline.join(_before_each_block(outline), ["path", "block"]).withColumns(
         {
             "earlier_toggles": F.col("earlier_toggles") + F.sum("toggles").over(in_block) - F.col("toggles"),
             "earlier_skips": F.col("earlier_skips") + lines_so_far - F.count(line).over(in_block),
@@ -77,13 +77,13 @@ def _place(lines: DataFrame, is_skipped: Column) -> DataFrame:
     )
 
 
-def _before_each_block(survey: DataFrame) -> DataFrame:
+def _before_each_block(outline: DataFrame) -> DataFrame:
     toggles, skips = F.sum("toggles"), F.sum("skips")
     file = Window.partitionBy("path")
     so_far = file.orderBy("block")
     is_closed = F.sum(toggles).over(file) % 2 == 0
     earlier_toggles = F.when(is_closed, F.sum(toggles).over(so_far) - toggles)
-    return survey.groupBy("path", "block").agg(
+    return outline.groupBy("path", "block").agg(
         earlier_toggles.otherwise(_fail(F.lit("a quote is never closed"))).alias("earlier_toggles"),
         (F.sum(skips).over(so_far) - skips).alias("earlier_skips"),
     )

@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.schemas import ARRIVALS, FEED_FILES, WAREHOUSE_TABLES
 from tillhouse.session import in_parallel

@@ -41,7 +41,7 @@ def start_csv_ingest(
         paths = [escape_glob(file.path) for file in files.distinct().collect()]
         if not paths:
             return
-        raw = read_csv_files(spark, paths).persist()
+        raw = read_csv_files(files.sparkSession, paths).persist()
         try:
             tables = {"order_lines": loadable_lines(raw), "quarantine": rejected_lines(raw)}
             append_batch(spark, tables, output, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.layout import empty_table
 from tillhouse.schemas import ARRIVALS
+from tillhouse.session import with_settings
 from tillhouse.sources.datasets import export_tables
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.scratch import scratch_scope
@@ -15,11 +16,18 @@ from tillhouse.sources.store import Release, open_store
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark starts a task for each file of a batch only to learn its size, and reads at most 32 per task.
+_MANY_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def watch_files(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every file that appears in a folder, however old it claims to be."""
+    reader = with_settings(spark, _MANY_SMALL_FILES).readStream.schema(schema)
     # A copied file keeps its modification time, and by default Spark ignores one that is over a week behind.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def read_arrivals(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
