@@ -4,6 +4,7 @@ import pytest
 
 from tests import odd_tables
 from tillhouse.session import build_session
+from tillhouse.sources.jdbc import embedded_database
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -54,6 +56,12 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

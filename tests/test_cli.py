@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.support import arrival, arrivals, contents, line, raw_feed, rows, write_csv
 from tillhouse.cli import main
 from tillhouse.sources import jdbc
@@ -34,7 +36,7 @@ def test_a_failed_load_is_repaired_and_then_published(spark, tmp_path):
     assert sorted(rows(fact, "date_key", "product_key")) == [(20210301, 1), (20210401, 2), (20210501, 2)]
 
 
-def test_a_warehouse_is_reported_on_and_delivered(spark, tmp_path):
+def test_a_warehouse_is_reported_on_and_delivered(spark, database, tmp_path):
     store, output = tmp_path / "store", tmp_path / "out"
     raw_feed(spark, line()).write.parquet(str(tmp_path / "feed"))
     assert run("rebuild", input=tmp_path / "feed", warehouse=store) == 0
@@ -46,7 +48,6 @@ def test_a_warehouse_is_reported_on_and_delivered(spark, tmp_path):
     assert run("sql", statement, warehouse=store, parameters='{"units": 2}', output=output) == 0
     assert rows(spark.read.parquet(str(output / "answer"))) == [("O-1",)]
 
-    database = jdbc.embedded_database(spark, "commands")
     (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
     assert run("deliver", warehouse=store, database=tmp_path / "database.json") == 0
     assert contents(jdbc.read_warehouse(spark, database)) == contents(open_store(spark, str(store)).warehouse())
@@ -70,3 +71,8 @@ def test_a_stream_is_run_until_caught_up(spark, tmp_path, capsys):
 def test_a_query_is_run_by_name_with_its_parameters(spark, sample_dir, tmp_path):
     assert run("query", "top_n_products", data=sample_dir, parameters='{"n": 12}', output=tmp_path) == 0
     assert spark.read.parquet(str(tmp_path / "answer")).count() == 12
+
+
+def test_a_missing_warehouse_is_not_taken_for_a_failed_check(spark, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        run("check", warehouse=tmp_path)

@@ -120,11 +120,6 @@ def test_a_catalog_table_keeps_its_own_definition(spark, database_name):
     assert rows(spark.table(f"{database_name}.dim_customer")) == [("Coast", "Ada Quill", 1)]
 
 
-@pytest.fixture
-def database(spark):
-    return jdbc.embedded_database(spark, f"test_{uuid4().hex}")
-
-
 def test_a_database_ends_with_exactly_the_last_delivery(spark, odd_dir, database):
     unchecked = staged_warehouse(spark, odd_dir)
     jdbc.deliver(warehouse_of(spark, line()), database)

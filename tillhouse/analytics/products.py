@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, money_totals, or_zero, percentage
 from tillhouse.functions.ordering import highest_first
-from tillhouse.operators.joins import measured
 from tillhouse.operators.keys import number_rows, with_running_total
 from tillhouse.operators.layout import union_all
+from tillhouse.operators.sizes import measured
 from tillhouse.plans.star import lines_with, totals_by
 from tillhouse.reports.product_history import changed_versions
 from tillhouse.schemas import MONEY_TOTAL

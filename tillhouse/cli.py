@@ -1,4 +1,4 @@
-"""The command line. A command ends with status 1 if the warehouse that it checked is not sound."""
+"""The command line. Status 1 means that the warehouse checked is not sound, and 2 that a command was wrong."""
 
 import argparse
 import inspect
@@ -23,7 +23,7 @@ from tillhouse.session import build_session
 from tillhouse.sources import catalog, jdbc
 from tillhouse.sources.datasets import export_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import open_store
+from tillhouse.sources.store import MissingTableError, open_store
 from tillhouse.streaming import csv_landing, lines, monitors, product_history
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.streaming.runner import read_arrivals
@@ -66,14 +66,14 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build, store and check the warehouse from order CSV files."""
     outcome = full_load.run_etl(spark, options.input, options.warehouse)
     for table in ("load_summary", "check_results"):
-        outcome.release.table(table).show(truncate=False)
+        outcome.release.table(table).orderBy(1).show(truncate=False)
     return 0 if outcome.passed else FAILED
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and store the warehouse from a Parquet table of raw order lines."""
     release = full_load.rebuild_warehouse(spark.read.parquet(options.input), options.warehouse)
-    release.table("load_summary").show(truncate=False)
+    release.table("load_summary").orderBy(1).show(truncate=False)
 
 
 def _load_arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -198,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement", help="SQL with :name for each parameter")
     query = add("query", _query, "data")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
     for asking in (sql, query):
         asking.add_argument("--parameters", type=json.loads, default={}, help="parameter values, as a JSON object")
         asking.add_argument("--output", metavar="PATH", help="where to write the whole answer; only its start is shown")
@@ -216,7 +218,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except MissingTableError as error:
+        parser.error(str(error))

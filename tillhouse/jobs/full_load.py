@@ -13,6 +13,7 @@ from tillhouse.quality.audits import stored_matches, unparsed_values
 from tillhouse.quality.checks import quality_report
 from tillhouse.quality.profiles import table_sizes
 from tillhouse.schemas import DATE_COLUMNS, WAREHOUSE_TABLES
+from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.datasets import export_table
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -55,14 +56,14 @@ def run_etl(spark: SparkSession, source: str, location: str) -> EtlOutcome:
     """
     # The build reads the feed several times, each time for other columns: cut the CSV text up only once.
     raw = materialize(read_csv_files(spark, source))
-    release = _load(raw, location)
-    release = release.publish(
-        replace={
-            "load_summary": _load_summary(raw.drop("file_name"), release),
-            "load_warnings": _load_warnings(raw, release),
-            "check_results": quality_report(release.warehouse()),
-        }
+    loaded = _load(raw, location)
+    summary, warnings, checks = in_parallel(
+        spark,
+        lambda: _load_summary(raw.drop("file_name"), loaded),
+        lambda: _load_warnings(raw, loaded),
+        lambda: quality_report(loaded.warehouse()),
     )
+    release = loaded.publish(replace={"load_summary": summary, "load_warnings": warnings, "check_results": checks})
     for warning, lines in release.table("load_warnings").collect():
         _warn(warning, lines)
     failures = release.table("check_results").where(F.col("violations") > 0).collect()

@@ -4,6 +4,8 @@ The folder is never changed. Each job works in the store at `location`, by defau
 needs a warehouse to begin with starts the store from the folder's stored warehouse.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary
@@ -34,9 +36,9 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, location: str | None =
 
 def jdbc_bulk_append(spark: SparkSession, data_dir: str, database: jdbc.Database | None = None) -> DataFrame:
     """Deliver the warehouse to a database, by default an embedded one, and total up what that then holds."""
-    database = database or jdbc.embedded_database(spark)
-    jdbc.deliver(datasets.stored_warehouse(spark, data_dir), database)
-    return materialize(content_totals(jdbc.read_warehouse(spark, database)))
+    with nullcontext(database) if database else jdbc.embedded_database(spark) as target:
+        jdbc.deliver(datasets.stored_warehouse(spark, data_dir), target)
+        return materialize(content_totals(jdbc.read_warehouse(spark, target)))
 
 
 def merge_customer_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.sizes import estimated_bytes, fits_broadcast
 
 # A key that is not among the 100 most frequent has less than 1% of the rows.
 _BUSY_KEYS = 100
@@ -15,24 +15,6 @@ _SAMPLED_SHARE = 0.01
 _HASHED_PARTITION_BYTES = 8 * 1024 * 1024
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A lookup table that may be far smaller than its sources, in a form whose size `fits_broadcast` can tell.
-
-    Spark estimates a filtered or aggregated table to be as large as its input. Storing it gives the true size.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi equi-join in which null matches null. The columns `on` appear once, from `left`."""
     return _join(left, right, on, how, null_safe=True)
@@ -63,7 +45,7 @@ def lookup_join(
     # Unlike a random salt, the partition number sends a row the same way when its task is retried.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if _estimated_bytes(table) <= partitions * _HASHED_PARTITION_BYTES:
+    if estimated_bytes(table) <= partitions * _HASHED_PARTITION_BYTES:
         copied = copied.hint("shuffle_hash")
     return _join(dealt, copied, [*on, "_salt"], how, null_safe, condition).drop("_salt")
 

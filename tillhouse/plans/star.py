@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.layout import side_by_side
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import CUSTOMER_COLUMNS, MEASURE_TYPES, ORDER_LABELS, PRODUCT_ATTRIBUTES
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse

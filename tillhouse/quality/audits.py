@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ordering import differs, nulls_last_key
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizes import measured
 from tillhouse.plans.facts import with_product_version
 from tillhouse.plans.feed import TYPED_COLUMNS, typed_value
 from tillhouse.quality.checks import REQUIRED_KEYS, unknown_keys

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.ordering import differs, highest_first
-from tillhouse.operators.joins import fits_broadcast, measured
+from tillhouse.operators.sizes import fits_broadcast, measured
 from tillhouse.plans.star import totals_by, totals_by_period, with_orders
 from tillhouse.schemas import PRODUCT_ATTRIBUTES
 from tillhouse.warehouse import Warehouse
@@ -35,7 +35,7 @@ def _status() -> Column:
 
 
 def _day_or_today(as_of: date | None) -> Column:
-    return F.current_date() if as_of is None else F.lit(as_of)
+    return F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
 
 def _versions_of(products: DataFrame, product_id: str | None) -> DataFrame:

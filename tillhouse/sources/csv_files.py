@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import FEED_COLUMNS
 from tillhouse.sources.csv_records import records_in, records_of_lines
 

@@ -34,6 +34,10 @@ from tillhouse.warehouse import Warehouse
 _FILE_NAME = "_metadata.file_name"
 
 
+class MissingTableError(LookupError):
+    """The store has no table of that name, or there is no store at all."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the store after this one had read it."""
 
@@ -70,7 +74,7 @@ class Release:
     def table(self, name: str) -> DataFrame:
         """The rows of one table."""
         if name not in self.tables:
-            raise LookupError(f"There is no table {name} in the store at {self.location}.")
+            raise MissingTableError(f"There is no table {name} in the store at {self.location}.")
         stored = self.tables[name]
         if not stored.folders:
             return empty_table(self.spark, stored.schema)
