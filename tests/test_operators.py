@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import bag, many_partitions, rows, table
+from tests.support import bag, many_partitions, rows, settings, table
 from tillhouse.functions.ordering import ascending
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_itemsets, frequent_pairs
@@ -18,6 +18,7 @@ from tillhouse.operators.history import build_history
 from tillhouse.operators.keys import highest_key, number_rows, with_running_total
 from tillhouse.operators.layout import conform, side_by_side
 from tillhouse.operators.members import date_spine
+from tillhouse.operators.sizes import partitions_for
 
 
 def day(number):
@@ -56,6 +57,19 @@ def test_equal_rows_are_numbered_by_several_tasks(spark):
     assert len(numbered.inputFiles()) >= 4
 
 
+def test_equal_rows_stay_apart_however_well_they_compress(spark):
+    copies = spark.range(4_000, numPartitions=8).select(F.lit("same").alias("text"))
+    numbered = number_rows(copies, ascending("text"), "key", partitions=4)
+    assert sorted(rows(numbered, "key")) == [(key,) for key in range(1, 4_001)]
+    assert len(numbered.inputFiles()) == 4
+
+
+def test_the_partitions_for_a_table_grow_with_it_up_to_those_of_the_session(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        found = [partitions_for(spark.range(size)) for size in (0, 10, 10**10, 10**15)]
+    assert found == [2, 2, 2_385, 5_000]
+
+
 def test_an_empty_table_has_no_keys(spark):
     numbered = number_rows(table(spark, "n int", []), ascending("n"), "key")
     assert (numbered.columns, rows(numbered), highest_key(numbered, "key")) == (["key", "n"], [], 0)

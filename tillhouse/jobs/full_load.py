@@ -1,4 +1,8 @@
-"""Building the whole warehouse from the full order history."""
+"""Building the whole warehouse from the full order history.
+
+The dimensions are built before the fact that points at them, and all four tables then replace the stored ones in
+one step. A job that stops at any stage leaves a whole warehouse behind, and a rerun ends with the same tables.
+"""
 
 import logging
 from dataclasses import dataclass

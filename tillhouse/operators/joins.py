@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import estimated_bytes, fits_broadcast
+from tillhouse.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key that is not among the 100 most frequent has less than 1% of the rows.
 _BUSY_KEYS = 100
@@ -40,7 +40,7 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe, condition)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salts = F.when(_is_busy(rows if sample_from is None else sample_from, on), partitions).otherwise(1)
     # Unlike a random salt, the partition number sends a row the same way when its task is retried.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)

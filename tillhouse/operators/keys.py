@@ -11,7 +11,9 @@ from tillhouse.sources.scratch import materialize
 _RUNNING_TOTAL_BLOCK = 1_000_000
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column], key: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column], key: str, after: int = 0, partitions: int | None = None
+) -> DataFrame:
     """Add a first column `key` that runs from `after + 1` without gaps, in the given order.
 
     The rows are sorted into ranges and stored with their position in their range; a key is that position
@@ -19,13 +21,16 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], key: str, after: in
     second evaluation could draw them differently. Only one count per range is fetched.
 
     Rows that tie are spread over ranges by the partition they came from, so even a huge group of equal
-    rows never meets in one task, and a retried task sends each row to the same range again.
+    rows never meets in one task, and a retried task sends each row to the same range again. Where there
+    may be such a group, give the number of `partitions`: left to itself, Spark merges ranges by their compressed
+    size, and equal rows compress to almost nothing.
     """
+    count = [partitions] if partitions else []
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         # Sampling runs the stage before it a second time. This makes that stage a plain read of shuffle blocks.
         .hint("rebalance", "_origin")
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(*count, *order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_at"))
     )
@@ -35,6 +40,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], key: str, after: in
     for index, size, first_position in ranges:
         shifts[index] = next_key - first_position
         next_key += size
+    # As JSON, thousands of shifts reach Spark in one call, and it folds them into one constant.
     shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
     return ranged.select((F.col("_at") + shift).alias(key), *rows.columns)
 

@@ -1,9 +1,12 @@
-"""How large a table is, which decides how it is joined."""
+"""How large a table is, which decides how it is joined and split."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import materialize
 
+# The least data that is worth a task, and the most that one should get.
+_FEWEST_BYTES, _MOST_BYTES = 512 * 1024, 32 * 1024 * 1024
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of the table's size, from the sizes of its files and the columns that it uses."""
@@ -22,3 +25,18 @@ def measured(table: DataFrame) -> DataFrame:
     Spark estimates a filtered or aggregated table to be as large as its input. Storing it gives the true size.
     """
     return table if fits_broadcast(table) else materialize(table)
+
+
+def partitions_for(table: DataFrame) -> int:
+    """How many tasks the table's rows are worth: one for each core, unless it is very small or very large.
+
+    Even a tiny table gets two, so that it is planned in the same way as a large one.
+    """
+    spark, size = table.sparkSession, estimated_bytes(table)
+    for_cores = min(size // _FEWEST_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return min(max(2, for_cores, size // _MOST_BYTES + 1), shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
