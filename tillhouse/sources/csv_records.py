@@ -27,7 +27,7 @@ def records_of_lines(text: DataFrame, usual_fields: int, header_word: str) -> tu
     Nearly every line is a whole record, and looks it: it has paired quotes, the `usual_fields` and no
     `header_word`. Those lines are never shuffled. The others are put in order, and a running count of quotes tells
     which of them belong together. That also reveals whether any line only looked whole, in which case all lines
-    take the second way.
+    of its file take the second way.
 
     Quotes may stand only around and within quoted fields, and a header on one line, or the job fails.
     """
@@ -38,8 +38,8 @@ def records_of_lines(text: DataFrame, usual_fields: int, header_word: str) -> tu
     has_fields = F.substring_index(line, ",", max(usual_fields - 1, 1)) != line
     looks_whole = has_fields & (_toggles(line) == 0) & ~line.contains(header_word)
     others = _rejoin(_place(lines, looks_whole))
-    if not others.where("is_incomplete").isEmpty():
-        looks_whole = F.lit(False)
+    if misleading_files := [file.path for file in others.where("is_incomplete").select("path").distinct().collect()]:
+        looks_whole &= ~F.col("path").isin(misleading_files)
         others = _rejoin(_place(lines, looks_whole))
     headers, rejoined = (others.where(F.col("is_header") == flag).select("path", "record") for flag in (True, False))
     return headers, rejoined.union(lines.where(looks_whole).select("path", line))
@@ -94,7 +94,7 @@ def _fail(reason: Column) -> Column:
 
 
 def _rejoin(placed: DataFrame) -> DataFrame:
-    """The records that placed lines make up. One `is_incomplete` if any of its lines was skipped."""
+    """The records that placed lines make up. A record `is_incomplete` if any of its lines was skipped."""
     line, is_header = F.col("value"), F.col("is_header")
     starts_inside = F.col("earlier_toggles") % 2
     ends_inside = (F.col("earlier_toggles") + F.col("toggles")) % 2
