@@ -1,20 +1,64 @@
 """Joining a large table to a lookup table, in a way that stays balanced when one key has a third of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
-# A key that is not among the 100 most frequent has less than 1% of the rows.
-_BUSY_KEYS = 100
 _SAMPLED_SHARE = 0.01
 
+# A key that the sample shows less often than this may have got there by chance.
+_FEWEST_SIGHTINGS = 3
+
 # While a partition of the lookup table stays this small, it is hashed, and the large side need not be sorted.
 _HASHED_PARTITION_BYTES = 8 * 1024 * 1024
 
 
+class BusyKeys:
+    """The key values that have more than half a partition's fair share of the rows.
+
+    Each of `keys` is a list of columns. One sample of the rows serves them all, and is drawn when first needed.
+    At most two values per shuffle partition can be that frequent, which bounds what is fetched.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+        self._partitions = shuffle_partitions(rows.sparkSession)
+
+    def salts(self, on: Sequence[str]) -> Column:
+        """Into how many parts the rows of a value of the key `on` are to be split: 1 unless it is busy."""
+        key, salts = self._hashed(on), F.lit(1)
+        for parts, values in sorted(self._values_by_parts.items()):
+            salts = F.when(key.isin(values), parts).otherwise(salts)
+        return salts
+
+    def _hashed(self, on: Sequence[str]) -> Column:
+        # Equal keys must hash alike on both sides of a join, even if one side holds them in a wider type.
+        types = dict(self._rows.dtypes)
+        return F.xxhash64(F.lit(",".join(on)), *(F.col(name).try_cast(types[name]) for name in on))
+
+    @cached_property
+    def _values_by_parts(self) -> dict[int, list[int]]:
+        # Every sampled row also counts under null, which no hash equals. That gives the size of the sample.
+        values = F.explode(F.array(F.lit(None), *map(self._hashed, self._keys))).alias("value")
+        columns = dict.fromkeys(name for key in self._keys for name in key)
+        sample = self._rows.select(*columns).sample(_SAMPLED_SHARE, seed=0).select(values)
+        frequent = sample.groupBy("value").count().where(F.col("count") >= _FEWEST_SIGHTINGS)
+        counts = dict(frequent.orderBy(F.desc("count")).take(2 * self._partitions * len(self._keys) + 1))
+        sampled = counts.pop(None, 0)
+        by_parts = defaultdict(list)
+        for value, count in counts.items():
+            half_shares = 2 * self._partitions * count / sampled
+            if half_shares > 1:
+                by_parts[2 ** math.ceil(math.log2(half_shares))].append(value)
+        return by_parts
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi equi-join in which null matches null. The columns `on` appear once, from `left`."""
     return _join(left, right, on, how, null_safe=True)
@@ -28,37 +72,32 @@ def lookup_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | BusyKeys | None = None,
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` that has few rows for any key.
 
-    A table that `fits_broadcast` is broadcast. A larger one is joined in a shuffle in which the most frequent
-    keys are salted: their rows are dealt out over all partitions, each of which gets a copy of their matches.
+    A table that `fits_broadcast` is broadcast. A larger one is joined in a shuffle in which the `BusyKeys` are
+    salted: their rows are dealt out over as many parts as their share calls for, and each part gets a copy of
+    their matches.
 
     `how` is an inner, left, semi or anti join, and `condition` is what a match must meet beyond equal keys.
-    If `rows` is itself costly to compute, `sample_from` names the table that its keys come from.
+    If `rows` is itself costly to compute, `sample_from` names the table that its keys come from, or a sample that
+    several joins share. Give `row_id` if some columns tell the rows apart: a salt made from them lets Spark move
+    later filters below the join, which one made from the partition number does not.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe, condition)
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = F.when(_is_busy(rows if sample_from is None else sample_from, on), partitions).otherwise(1)
-    # Unlike a random salt, the partition number sends a row the same way when its task is retried.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    source = rows if sample_from is None else sample_from
+    salts = (source if isinstance(source, BusyKeys) else BusyKeys(source, on)).salts(on)
+    # Unlike a random salt, either one sends a row the same way when its task is retried.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id) if row_id else F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if estimated_bytes(table) <= partitions * _HASHED_PARTITION_BYTES:
+    if estimated_bytes(table) <= shuffle_partitions(rows.sparkSession) * _HASHED_PARTITION_BYTES:
         copied = copied.hint("shuffle_hash")
     return _join(dealt, copied, [*on, "_salt"], how, null_safe, condition).drop("_salt")
 
 
-def _is_busy(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Whether the key in the columns `on` is among the most frequent in a sample of the rows."""
-    keys = rows.select(*on)
-    # Equal keys must hash alike on both sides, even if one side holds them in a wider type.
-    key = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in keys.dtypes))
-    frequencies = keys.sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-    return key.isin([found for found, _ in frequencies.orderBy(F.desc("count")).take(_BUSY_KEYS)])
-
-
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, condition: Column | None = None
 ) -> DataFrame:

@@ -1,9 +1,10 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import runs_on_one_machine
 from tillhouse.sources.files import TemporaryFolder, escape_glob
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 _choosing_root = Lock()
 
@@ -51,7 +54,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint, this cuts lineage and survives the loss of executors. Unlike one, later
     steps read only the columns they need, and Spark knows the table's true size when it plans a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _store(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` for steps whose intermediate data is much larger than their one result.
+
+    It yields the function that stores this result, like `materialize`, so that it outlasts the block. Within the
+    block, shuffle files go as soon as the step that wrote them ends, not whenever garbage is next collected.
+    """
+    keep = partial(_store, scratch_folder(spark))
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope():
+            yield keep
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
