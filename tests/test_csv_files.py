@@ -1,4 +1,4 @@
-"""The CSV reader, on both of its routes: files read whole, and files split into blocks."""
+"""The CSV reader, and the three jobs that read through it."""
 
 import csv
 import gzip
@@ -7,26 +7,27 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import PySparkException
 
-from tests.support import bag, plan_of, settings
-from tillhouse.sources.csv_files import LARGE_FILE_BYTES, MAX_COLUMNS, MISSING_MARKERS, read_csv_files
+from tests.support import bag, line, recorded_stages, settings
+from tillhouse.jobs import full_load
+from tillhouse.sources.csv_files import MISSING_MARKERS, read_csv_files
+from tillhouse.streaming import csv_landing
+from tillhouse.streaming.runner import read_appended
 
 COLUMNS = ["a", "b", "c"]
 MARK = "\N{BYTE ORDER MARK}"
 
 
-def read(spark, folder, files, large_file_bytes):
-    for name, content in files.items():
-        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-    # Blocks of 64 bytes begin in the middle of records and of quoted fields.
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "16"}):
-        return bag(read_csv_files(spark, str(folder), COLUMNS, large_file_bytes=large_file_bytes))
+@pytest.fixture
+def records(spark, tmp_path):
+    def read(files, **options):
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+        # Blocks of 64 bytes begin in the middle of records and of quoted fields.
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "16"}):
+            return bag(read_csv_files(spark, str(tmp_path), COLUMNS, **options))
 
-
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["whole", "split"])
-def records(request, spark, tmp_path):
-    return lambda files: read(spark, tmp_path, files, request.param)
+    return read
 
 
 def test_each_file_is_read_by_its_own_header(records):
@@ -72,15 +73,15 @@ def test_compressed_files_are_read(records):
     assert records({"f.csv.gz": packed}) == {("f.csv.gz", "1", "two\nlines", "3"): 1}
 
 
-def test_a_very_long_field_is_kept_whole(spark, tmp_path):
+def test_a_very_long_field_is_kept_whole(records):
     text = 'say "hi",\n' * 50_000
     content = 'a,b,c\n1,"' + text.replace('"', '""') + '",3\n'
-    assert read(spark, tmp_path, {"f.csv": content}, LARGE_FILE_BYTES) == {("f.csv", "1", text, "3"): 1}
+    assert records({"f.csv": content}) == {("f.csv", "1", text, "3"): 1}
 
 
-@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 400, 0], ids=["whole", "mixed", "split"])
-def test_random_files_survive_a_write_and_read(spark, tmp_path, large_file_bytes):
-    chance = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_random_files_survive_a_write_and_read(records, seed):
+    chance = random.Random(seed)
     pieces = ["x", "yz", " ", ",", '"', '""', "\n", "\r\n", "\\", "\N{SNOWMAN}", "\N{GRINNING FACE}", "long " * 20]
     pieces += ["\t", "\0", "#", "'", "\N{LINE SEPARATOR}", "\uffff"]
     files, expected = {}, Counter()
@@ -95,7 +96,7 @@ def test_random_files_survive_a_write_and_read(spark, tmp_path, large_file_bytes
             writer.writerow(record)
             expected[f"{number}.csv", *(record[name] or None for name in COLUMNS)] += 1
         files[f"{number}.csv"] = chance.choice(["", MARK]) + content.getvalue()
-    assert read(spark, tmp_path, files, large_file_bytes) == expected
+    assert records(files) == expected
 
 
 def test_a_record_quoted_inside_a_field_stays_in_that_field(records):
@@ -107,32 +108,44 @@ def test_a_header_that_looks_like_a_record_is_still_the_header(records):
     assert records({"f.csv": "x,b,c\n1,2,3\n"}) == {("f.csv", None, "2", "3"): 1}
 
 
-def test_a_header_beyond_the_column_limit_fails_rather_than_losing_columns(spark, tmp_path):
-    (tmp_path / "f.csv").write_text("," * MAX_COLUMNS + "a\n" + "," * MAX_COLUMNS + "1\n")
-    with pytest.raises(PySparkException, match="raise max_columns"):
-        bag(read_csv_files(spark, str(tmp_path), ["a"]))
-    assert bag(read_csv_files(spark, str(tmp_path), ["a"], max_columns=MAX_COLUMNS + 1)) == {("f.csv", "1"): 1}
-
-
-def test_the_ordinary_lines_of_a_split_file_are_not_shuffled(spark, tmp_path):
-    (tmp_path / "f.csv").write_text('a,b,c\n1,"two\nlines",3\n' + "4,5,6\n" * 100)
-    found = read_csv_files(spark, str(tmp_path), COLUMNS, large_file_bytes=0)
-    assert "hashpartitioning" not in plan_of(found)
-    stored = [path for path in found.inputFiles() if path.endswith(".parquet")]
-    assert (found.count(), spark.read.parquet(*stored).count()) == (101, 2)
+def test_a_quoted_carriage_return_is_not_taken_for_a_line_end(records):
+    assert records({"f.csv": 'a,b,c\r\n1,2,"3\r"\r\n"\r",2,3\r\n'}) == Counter(
+        [("f.csv", "1", "2", "3\r"), ("f.csv", "\r", "2", "3")]
+    )
 
 
-# The inch marks break the quoting rules on purpose.
-STRAY_QUOTES = {"f.csv": 'a,b,c\n1,9" nail,3\n4,pad 8",6\n'}
+@pytest.mark.parametrize("extra", [1, 2, 3, 4, 2_000])
+def test_a_header_of_any_width_is_read(records, extra):
+    files = {"wide.csv": f"{',' * extra}a,b,c\r\n{',' * extra}1,2,3\r\n", "narrow.csv": "a\n1\n"}
+    assert records(files) == Counter([("wide.csv", "1", "2", "3"), ("narrow.csv", "1", None, None)])
 
 
-def test_a_stray_quote_in_a_small_file_is_ordinary_text(spark, tmp_path):
-    assert read(spark, tmp_path, STRAY_QUOTES, LARGE_FILE_BYTES) == Counter(
+def test_a_stray_quote_is_ordinary_text(records):
+    # The inch marks break the quoting rules on purpose.
+    assert records({"f.csv": 'a,b,c\n1,9" nail,3\n4,pad 8",6\n'}) == Counter(
         [("f.csv", "1", '9" nail', "3"), ("f.csv", "4", 'pad 8"', "6")]
     )
 
 
-@pytest.mark.parametrize("files", [STRAY_QUOTES, {"f.csv": 'a,b,c\n1,"never closed,3\n4,5,6\n'}])
-def test_a_stray_quote_in_a_split_file_fails_rather_than_merging_records(spark, tmp_path, files):
-    with pytest.raises(PySparkException, match="Cannot split f.csv"):
-        read(spark, tmp_path, files, 0)
+def test_a_file_without_quoted_line_breaks_can_be_shared_among_tasks(spark, records):
+    content = f"{MARK}c,a\r\n" + '"x,y",1\r\n' * 200 + "c,a\r\n"
+    with recorded_stages(spark) as stages:
+        found = records({"f.csv": content}, split_files=True)
+    assert found == {("f.csv", "1", None, "x,y"): 200, ("f.csv", "a", None, "c"): 1}
+    assert max(next(iter(stages))["scanned"]) < 50
+
+
+@pytest.mark.parametrize("count", [1, 10_000], ids=["kilobytes", "40 MB"])
+def test_all_jobs_read_an_awkward_file_alike_at_any_size(spark, tmp_path, count):
+    values = {'"two\nlines' + ", and" * 100 + '"': "x" * 3_500}
+    values |= {f"extra{number}": "x" for number in range(179)} | line(product_name='9" nail')
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "f.csv").write_text(",".join(values) + "\n" + (",".join(values.values()) + "\n") * count)
+
+    csv_landing.start_csv_ingest(spark, str(source), f"{tmp_path}/stream").awaitTermination()
+    streamed = read_appended(spark, f"{tmp_path}/stream", "order_lines", csv_landing.ORDER_LINES)
+    stored = full_load.run_etl(spark, str(source), f"{tmp_path}/store").release.warehouse()
+    loaded = stored.fact_orders.join(stored.dim_product_scd2, "product_key")
+    for lines in (streamed, loaded, full_load.ingest_csv(spark, str(source), f"{tmp_path}/table")):
+        assert bag(lines, "product_name", "order_priority") == {('9" nail', "Normal"): count}

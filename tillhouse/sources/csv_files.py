@@ -1,8 +1,7 @@
 """Headed CSV files whose column orders differ, read by each file's own header.
 
-Spark's CSV source binds the columns of all files by position. So the files are cut into records through the text
-source, and each record is parsed with `from_csv` and rearranged as its header says. A small file is read whole,
-which needs no shuffle, and a large one in parallel blocks.
+Spark's CSV source binds the columns of all files by position. So every record is read as positional text, as wide
+as the widest header, and then rearranged as the first record of its file says.
 """
 
 from collections.abc import Sequence
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.sizes import measured
 from tillhouse.schemas import FEED_COLUMNS
-from tillhouse.sources.csv_records import records_in, records_of_lines
+from tillhouse.sources.scratch import materialize
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_MARKERS = (
@@ -39,15 +37,9 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-LARGE_FILE_BYTES = 32 * 1024 * 1024
-
-MAX_COLUMNS = 64
-
-# A quote is escaped by another quote, and no other character is special.
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# `from_csv` takes this character for the end of a record, so it is swapped for a stand-in while that runs.
-_RESERVED, _STAND_IN = "\uffff", "\ufffe(U+FFFF)\ufffe"
+# A quote is escaped by another quote, and no other character is special. Naming the line end keeps Spark from
+# rewriting the line breaks within quoted fields.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "record"}
 
 
 def read_csv_files(
@@ -55,52 +47,58 @@ def read_csv_files(
     paths: str | list[str],
     columns: Sequence[str] = FEED_COLUMNS,
     missing: Sequence[str] = MISSING_MARKERS,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-    max_columns: int = MAX_COLUMNS,
+    split_files: bool = False,
 ) -> DataFrame:
     """One row per record of the UTF-8 files: `file_name`, then `columns` as text.
 
     Empty lines are skipped. Other columns and surplus fields are dropped. A field is null if it is absent
-    or one of the `missing` markers, and is otherwise untouched. The job fails on a header of over `max_columns`,
-    and on a file above `large_file_bytes` that `records_of_lines` cannot split.
-    """
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    files = spark.read.text(paths, wholetext=True).where(~is_large)
-    files = files.select(F.col("_metadata.file_path").alias("path"), records_in(F.col("value")).alias("records"))
-    files = _with_layout(files, F.get("records", 0), columns, max_columns)
-    records = files.withColumn("record", F.explode(F.slice("records", 2, F.size("records")))).drop("records")
-
-    lines = spark.read.text(paths, lineSep="\n").where(is_large)
-    if not lines.isEmpty():
-        headers, others = records_of_lines(lines, usual_fields=len(columns), header_word=columns[0])
-        layouts = measured(_with_layout(headers, F.col("record"), columns, max_columns).drop("record"))
-        records = records.unionByName(lookup_join(others, layouts, ["path"]))
-
-    positions, markers = F.col("positions"), [F.lit(marker) for marker in missing]
-    texts = (F.get("fields", positions[index]).alias(name) for index, name in enumerate(columns))
-    values = (F.when(~F.col(name).isin(markers), F.col(name)).alias(name) for name in columns)
-    split = _with_fields(records, F.col("record"), max_columns)
-    return split.select("file_name", once_per_row(*texts)).select("file_name", once_per_row(*values))
+    or one of the `missing` markers, and is otherwise untouched.
 
+    Each file is streamed through one task, since a quoted field may hold line breaks. If you know that none does,
+    `split_files` lets many tasks share a huge file.
+    """
+    # The first reading leaves room for some extra columns. It is repeated only if a header turns out to be wider.
+    width = len(columns) + len(columns) // 2
+    records, headers = _records(spark, paths, width, split_files)
+    widest = headers.agg(F.max("width")).first()[0] or 0
+    if widest > width:
+        records, headers = _records(spark, paths, widest, split_files)
 
-def _with_layout(files: DataFrame, header: Column, columns: Sequence[str], max_columns: int) -> DataFrame:
-    """Add `file_name`, the header's `width`, and `positions`: where each of `columns` stands in it from 0, or -1."""
     # Spark has percent-encoded the path.
     file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    width = F.regexp_count(header, F.lit(",")) + 1
-    too_wide = F.raise_error(F.concat(file_name, F.lit(f" has over {max_columns} columns: raise max_columns.")))
-    sized = files.withColumns({"file_name": file_name, "width": F.when(width > max_columns, too_wide).otherwise(width)})
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int") - 1)
-    return _with_fields(sized, header, max_columns).withColumn("positions", positions).drop("fields")
-
-
-def _with_fields(rows: DataFrame, record: Column, count: int) -> DataFrame:
-    """Add the record's first `count` `fields` as an array, null where it has fewer."""
-    reserved, stand_in = F.lit(_RESERVED), F.lit(_STAND_IN)
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    # Spark takes several times as long over a record that does not have exactly the fields of the schema.
-    padded = F.concat(F.replace(bare, reserved, stand_in), F.repeat(F.lit(","), count - F.col("width")))
-    parsed = F.from_csv(padded, ", ".join(f"field_{index} string" for index in range(count)), _DIALECT)
-    split = rows.withColumn("fields", parsed).withColumn("fields", once_per_row(F.array("fields.*")))
-    restored = F.from_json(F.replace(F.to_json("fields"), stand_in, reserved), "array<string>")
-    return split.withColumn("fields", F.when(record.contains(reserved), restored).otherwise(F.col("fields")))
+    layouts = headers.select("path", F.col("place").alias("header"), file_name.alias("file_name"), positions.alias("at"))
+    lines = lookup_join(records, layouts, ["path"], condition=F.col("place") != F.col("header"), row_id=["place"])
+
+    markers = [F.lit(marker) for marker in missing]
+    texts = (F.get("fields", F.col("at")[index]).alias(name) for index, name in enumerate(columns))
+    values = (F.when(~F.col(name).isin(markers), F.col(name)).alias(name) for name in columns)
+    return lines.select("file_name", once_per_row(*texts)).select("file_name", once_per_row(*values))
+
+
+def _records(spark: SparkSession, paths: str | list[str], width: int, split_files: bool) -> tuple[DataFrame, DataFrame]:
+    """All records, and the first of each file, with their `path`, `place`, first `width` `fields` and own `width`.
+
+    The latter counts quoted commas too, so it may be too high but is never too low.
+    """
+    names = [f"field_{index}" for index in range(width + 1)]
+    schema = ", ".join(f"{name} string" for name in [*names, "record"])
+    # Spark fills in the text of the `record` unless it has exactly as many fields as the schema.
+    parsed = spark.read.options(**_DIALECT).csv(paths, schema, multiLine=not split_files)
+    record = F.col("record")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+
+    def without_line_end(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.endswith("\r") & ~record.contains(quoted), F.left(field, F.length(field) - 1)).otherwise(field)
+
+    records = materialize(
+        parsed.where(~record.rlike(r"\A[\r\n]*\z").eqNullSafe(True)).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("place"),
+            F.transform(F.array(*names), without_line_end).alias("fields"),
+            (F.coalesce(commas, F.lit(width)) + 1).alias("width"),
+        )
+    )
+    firsts = records.groupBy("path").agg(F.min(F.struct("place", "fields", "width")).alias("first"))
+    return records, materialize(firsts.select("path", "first.*"))

@@ -28,11 +28,12 @@ def start_csv_ingest(
     output: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    split_files: bool = False,
 ) -> StreamingQuery:
     """Append the lines of new files to `order_lines` under `output`, or to `quarantine` if they cannot load.
 
     Files must appear in `source` complete, by a rename or an upload. The stream tracks only their paths, at
-    most `files_per_batch` at a time, and leaves the reading to the batch reader, which can split large files.
+    most `files_per_batch` at a time, and leaves the reading to `read_csv_files`, which explains `split_files`.
     """
 
     @scratch_scope()
@@ -41,12 +42,8 @@ def start_csv_ingest(
         paths = [escape_glob(file.path) for file in files.distinct().collect()]
         if not paths:
             return
-        raw = read_csv_files(files.sparkSession, paths).persist()
-        try:
-            tables = {"order_lines": loadable_lines(raw), "quarantine": rejected_lines(raw)}
-            append_batch(spark, tables, output, batch_id)
-        finally:
-            raw.unpersist()
+        raw = read_csv_files(files.sparkSession, paths, split_files=split_files)
+        append_batch(spark, {"order_lines": loadable_lines(raw), "quarantine": rejected_lines(raw)}, output, batch_id)
 
     files = watch_files(spark, _FILE, files_per_batch).format("binaryFile").load(source)
     return start(files.select("path").writeStream.foreachBatch(load), output, every)
