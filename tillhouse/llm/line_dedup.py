@@ -137,7 +137,9 @@ def _shared_keys(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     """
     keys = _substring_keys(_lines(docs), tolerance)
     salts = BusyKeys(keys, ["key"]).salts(["key"])
-    salted = keys.select("key", "indexed", "tag", "length", F.when(salts > 1, F.pmod(F.hash("place"), salts)).alias("salt"))
+    salted = keys.select(
+        "key", "indexed", "tag", "length", F.when(salts > 1, F.pmod(F.hash("place"), salts)).alias("salt")
+    )
     by_length = Window.partitionBy("key", "salt").orderBy("length", "tag")
 
     def meets(step: int) -> Column:

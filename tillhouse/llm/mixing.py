@@ -72,7 +72,8 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     of = F.col("_plan")
     drawn = (_log_rank(of["rate"], of["seed"]) <= of["last_rank"]).eqNullSafe(True)
     copies = F.coalesce(F.when(_size() > 0, of["whole_copies"] + drawn.cast("int")), F.lit(0))
-    return planned.withColumns({"source_size": of["source_size"], "target": of["target"], "copies": copies}).drop("_plan")
+    outcome = {"source_size": of["source_size"], "target": of["target"], "copies": copies}
+    return planned.withColumns(outcome).drop("_plan")
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -114,7 +115,9 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
     banded = ranked.withColumn("band", F.floor(F.col("rank") * _BANDS_PER_UNIT))
     bands = banded.groupBy("source", "amount", "band").agg(F.sum("size").alias("size"))
     still_wanted = F.col("amount") - F.sum("size").over(Window.partitionBy("source").orderBy("band")) + F.col("size")
-    deciding = bands.withColumn("wanted", still_wanted).where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
+    deciding = bands.withColumn("wanted", still_wanted).where(
+        (F.col("wanted") > 0) & (F.col("wanted") <= F.col("size"))
+    )
     deciding = materialize(deciding.select("source", "band", "wanted"))
 
     close = lookup_join(banded, deciding, ["source", "band"], null_safe=True)

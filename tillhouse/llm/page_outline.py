@@ -9,7 +9,9 @@ import xxhash
 
 # HTML elements by how they are parsed and shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th
@@ -168,6 +170,10 @@ class _Reader(HTMLParser):
         if not self._open[-1].unseen:
             self._pending.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        # The base class raises on a `<![` that it does not know. Browsers read it as a comment.
+        return self.parse_bogus_comment(i, report)
+
     def close(self):
         super().close()
         while len(self._open) > 1:

@@ -41,7 +41,9 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             ids = model.encode(batch["text"])
             same = pc.equal(model.decode(ids), batch["text"]).fill_null(True)
             rest = batch.drop_columns("text")
-            yield pa.record_batch([*rest.columns, ids, ids.value_lengths().fill_null(0), same], rest.column_names + names)
+            yield pa.record_batch(
+                [*rest.columns, ids, ids.value_lengths().fill_null(0), same], rest.column_names + names
+            )
 
     docs = docs.drop(*names)
     return docs.mapInArrow(encoded, StructType([*docs.drop("text").schema, *added]))
@@ -87,7 +89,9 @@ class PieceModel:
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids.tolist())}
         surfaces[self._unknown] = model.decode([self._unknown]).encode()
         # The second half is for a text's first piece, which loses the space that normalisation put before it.
-        opening = surfaces | {number: model.decode([number]).encode() for piece, number in ids.items() if piece[0] == _SPACE}
+        opening = surfaces | {
+            number: model.decode([number]).encode() for piece, number in ids.items() if piece[0] == _SPACE
+        }
         self._surfaces = pa.array([some.get(number, b"") for some in (surfaces, opening) for number in numbers])
         self._silent = np.array([number not in surfaces for number in numbers])
 

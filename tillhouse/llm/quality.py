@@ -103,7 +103,9 @@ def calibrate(
     if not (0 < max_false_rejection < 1 and 0 < risk < 1):
         raise ValueError("max_false_rejection and risk must lie between 0 and 1.")
     excess = F.array_max(F.array(*_excesses(rules).values()))
-    cases = holdout.where(~F.col("base_failed")).select("doc_id", F.col(stratum).alias("stratum"), "good", excess.alias("excess"))
+    cases = holdout.where(~F.col("base_failed")).select(
+        "doc_id", F.col(stratum).alias("stratum"), "good", excess.alias("excess")
+    )
     good, rejected = F.col("good"), F.col("excess") > F.col("tolerance")
     trials = materialize(
         cases.distinct()
@@ -127,7 +129,9 @@ def calibrate(
     preference = F.struct(F.col("good_rejected") + F.col("bad_kept"), -F.col("tolerance"))
     chosen = admitted.groupBy("stratum").agg(F.min_by(F.struct("*"), preference).alias("chosen")).select("chosen.*")
     limits = F.map_from_arrays(F.lit(list(rules)), F.lit([float(limit) for *_, limit in rules.values()]))
-    return materialize(chosen.withColumn("cutoffs", F.transform_values(limits, lambda _, limit: limit * F.col("tolerance"))))
+    return materialize(
+        chosen.withColumn("cutoffs", F.transform_values(limits, lambda _, limit: limit * F.col("tolerance")))
+    )
 
 
 def binomial_upper_bound(failures: int, trials: int, risk: float) -> float:

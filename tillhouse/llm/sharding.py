@@ -33,7 +33,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, ord
     """
     if shards < 1:
         raise ValueError("shards must be at least 1.")
-    grouped = rows.withColumns({"_group": group, "_size": F.coalesce(size.cast("long"), F.lit(0))}).drop("shard", "slot")
+    grouped = rows.withColumns({"_group": group, "_size": F.zeroifnull(size).cast("long")}).drop("shard", "slot")
     groups = grouped.groupBy("_group").agg(F.sum("_size").alias("size"), F.count("*").alias("rows"))
     placed = _schedule(materialize(groups), shards)
 
@@ -41,7 +41,8 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, ord
     order = [F.col(name) for name in ("shard", "_group", *order_by)]
     numbered = number_rows(sharded, order, "_number", partitions=shuffle_partitions(rows.sparkSession))
     first_numbers = F.lit(list(accumulate(_totals(placed, "rows", shards), initial=1)))
-    return numbered.withColumn("slot", F.col("_number") - first_numbers[F.col("shard")]).drop("_group", "_size", "_number")
+    slot = F.col("_number") - first_numbers[F.col("shard")]
+    return numbered.withColumn("slot", slot).drop("_group", "_size", "_number")
 
 
 def _schedule(groups: DataFrame, shards: int) -> DataFrame:
