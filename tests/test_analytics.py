@@ -1,9 +1,11 @@
 """The analyses without one exact answer: sketches against exact figures, and models on held-out data."""
 
 import math
+import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -174,18 +176,43 @@ def test_a_single_customer_gets_a_cluster(spark, tmp_path):
     assert rows(found) == [(1, 0, 1, -5, 0)]
 
 
-def test_rows_of_one_name_are_one_person_unless_nothing_else_agrees(spark):
+def people_among(spark, customers):
+    people = defaultdict(set)
+    matched = identity.match_customers(table(spark, DIM_CUSTOMER, customers))
+    for key, *person in rows(matched, "customer_key", "person_key", "person_rows"):
+        people[*person].add(key)
+    return people
+
+
+def test_rows_of_one_name_are_one_person_only_if_a_place_ties_them(spark):
     # These people are made up.
     customers = [
         (7, "Ada Quill", "Consumer", "Fenmark", "Orlia", "North", "Coast"),
-        (3, "QUILL, ADA", "Corporate", "Dunmark", "Tessia", "North", None),
-        (9, "Ada  Quill c/o Reed & Co", "Corporate", None, None, "South", None),
+        (3, "QUILL, ADA", "Consumer", "Dunmark", "Tessia", "North", None),
+        (9, "Ada  Quill c/o Reed & Co", None, "Fenmark", "Orlia", None, "Coast"),
         (4, "Ada Quill ", "Consumer", None, None, None, None),
-        (5, "Ada Quill", "Home Office", "Fenmark", "Orlia", "West", "Coast"),
+        (5, "Ada Quill", "Consumer", "Elmark", "Varia", "West", "Coast"),
         (6, "Ada Quilt", "Consumer", "Fenmark", "Orlia", "North", "Coast"),
     ]
-    people = defaultdict(set)
-    matched = identity.match_customers(table(spark, DIM_CUSTOMER, customers))
-    for key, *person in rows(matched, "customer_key", "person_key", "person_rows"):
-        people[*person].add(key)
-    assert people == {(3, 4): {3, 4, 7, 9}, (5, 1): {5}, (6, 1): {6}}
+    assert people_among(spark, customers) == {(3, 3): {3, 7, 9}, (4, 1): {4}, (5, 1): {5}, (6, 1): {6}}
+
+
+def test_matching_reaches_its_precision_and_recall_on_labelled_people(spark):
+    # Made-up people, a quarter of whom have a namesake. Each orders to a few states, now and then abroad.
+    chance, customers, truth = random.Random(0), [], defaultdict(set)
+    spellings = ["Zoé {}", "ZOE {}", "{}, Zoe", " zoe\N{COMBINING ACUTE ACCENT}  {}", "Zoe {} c/o Reed & Co"]
+    for person in range(1_500):
+        surname, segment, home = f"Quill{chance.randrange(5_000)}", chance.choice("ABC"), chance.randrange(60)
+        for _ in range(chance.randint(1, 4)):
+            country = chance.choices([home, (home + 7) % 56, chance.randrange(60)], [85, 13, 2])[0]
+            state = chance.randrange(40)
+            details = [segment, f"S{state}", f"C{country}", f"M{country % 7}", f"R{(state + country) % 5}"]
+            known = [None if chance.random() < 0.05 else value for value in details]
+            truth[person].add(len(customers))
+            customers.append((len(customers), chance.choice(spellings).format(surname), *known))
+    expected, found = (
+        {pair for keys in people.values() for pair in combinations(sorted(keys), 2)}
+        for people in (truth, people_among(spark, customers))
+    )
+    assert len(found & expected) / len(found) >= 0.94
+    assert len(found & expected) / len(expected) >= 0.9

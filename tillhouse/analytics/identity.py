@@ -7,6 +7,10 @@ from tillhouse.functions.names import name_key
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import materialize
 
+# What ties two rows of one name together. Each names a place: segments are too few to mean anything alone, and the
+# names of states and regions recur across markets.
+_CLUES = (("country",), ("state", "region"), ("market", "segment"))
+
 
 def product_lineage(products: DataFrame) -> DataFrame:
     """Each product id with its family: all ids tied to it by names that were shared or handed on.
@@ -20,14 +24,13 @@ def product_lineage(products: DataFrame) -> DataFrame:
 def match_customers(customers: DataFrame) -> DataFrame:
     """Each customer row with `person_key`, the lowest key among the `person_rows` of the same person.
 
-    Two rows are one person if their names have the same `name_key` and they share a market or a segment,
-    directly or through other rows. State, country and region play no role, since people order to several
-    places. Namesakes with neither in common stay apart.
+    Two rows are one person if their names have the same `name_key` and they agree in one of the `_CLUES`, directly
+    or through other rows. Namesakes who share only a segment, or only a market, stay apart.
     """
     named = materialize(customers.withColumn("name_key", name_key(F.col("customer_name"))))
     clues = (
-        F.when(F.isnotnull(name), F.struct("name_key", F.lit(name).alias("kind"), F.col(name).alias("value")))
-        for name in ("market", "segment")
+        F.when(F.forall(F.array(*names), F.isnotnull), F.struct("name_key", F.lit(kind), F.array(*names)))
+        for kind, names in enumerate(_CLUES)
     )
     links = named.select("customer_key", F.explode(F.array(*clues)).alias("clue"))
     people = connected_components(links, member="customer_key", via="clue")
