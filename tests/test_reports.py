@@ -71,6 +71,13 @@ def test_the_pivot_finds_its_markets_when_given_none(spark):
     assert rows(pivot) == [("Consumer", 0, 100, 100), (None, 100, 0, 0)]
 
 
+def test_each_of_over_a_thousand_markets_gets_a_column(spark):
+    warehouse = warehouse_of(spark, *(line(market=f"M{n:04d}", sales=str(n)) for n in reversed(range(1_001))))
+    pivot = customers.segment_market_pivot(warehouse)
+    assert pivot.columns[1:-1] == [f"m{n:04d}" for n in range(1_001)]
+    assert rows(pivot) == [("Consumer", *range(1_001), 0)]
+
+
 def test_markets_that_would_share_a_heading_get_their_own(spark):
     markets = {"WEST": "1", "West": "2", "Segment": "3"}
     warehouse = warehouse_of(spark, *(line(market=name, sales=sales) for name, sales in markets.items()))

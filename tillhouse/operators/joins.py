@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
 
 # A key that the sample shows less often than this may have got there by chance.
 _FEWEST_SIGHTINGS = 3
@@ -23,16 +23,20 @@ class BusyKeys:
     """The key values that have more than half a partition's fair share of the rows.
 
     Each of `keys` is a list of columns. One sample of the rows serves them all, and is drawn when first needed.
-    At most two values per shuffle partition can be that frequent, which bounds what is fetched.
+    At most two values per shuffle partition can be that frequent, which bounds what is fetched. Rows that are
+    already counted or sampled are all used: `weight` is then the number of sightings that each stands for.
     """
 
-    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
-        self._rows, self._keys = rows, keys
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], weight: Column | None = None):
+        self._rows, self._keys, self._weight = rows, keys, weight
         self._partitions = shuffle_partitions(rows.sparkSession)
 
+    def __bool__(self) -> bool:
+        return bool(self._values_by_parts)
+
     def salts(self, on: Sequence[str]) -> Column:
-        """Into how many parts the rows of a value of the key `on` are to be split: 1 unless it is busy."""
-        key, salts = self._hashed(on), F.lit(1)
+        """Into how many parts to split the rows that agree in `on`, which includes one of the keys: 1 unless busy."""
+        key, salts = self._hashed(next(key for key in self._keys if set(key) <= set(on))), F.lit(1)
         for parts, values in sorted(self._values_by_parts.items()):
             salts = F.when(key.isin(values), parts).otherwise(salts)
         return salts
@@ -46,9 +50,12 @@ class BusyKeys:
     def _values_by_parts(self) -> dict[int, list[int]]:
         # Every sampled row also counts under null, which no hash equals. That gives the size of the sample.
         values = F.explode(F.array(F.lit(None), *map(self._hashed, self._keys))).alias("value")
-        columns = dict.fromkeys(name for key in self._keys for name in key)
-        sample = self._rows.select(*columns).sample(_SAMPLED_SHARE, seed=0).select(values)
-        frequent = sample.groupBy("value").count().where(F.col("count") >= _FEWEST_SIGHTINGS)
+        rows, weight = self._rows, self._weight
+        if weight is None:
+            columns = dict.fromkeys(name for key in self._keys for name in key)
+            rows, weight = rows.select(*columns).sample(SAMPLED_SHARE, seed=0), F.lit(1)
+        sightings = rows.select(values, weight.alias("count")).groupBy("value").agg(F.sum("count").alias("count"))
+        frequent = sightings.where(F.col("count") >= _FEWEST_SIGHTINGS)
         counts = dict(frequent.orderBy(F.desc("count")).take(2 * self._partitions * len(self._keys) + 1))
         sampled = counts.pop(None, 0)
         by_parts = defaultdict(list)
@@ -88,13 +95,16 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe, condition)
+    if estimated_bytes(table) <= shuffle_partitions(rows.sparkSession) * _HASHED_PARTITION_BYTES:
+        table = table.hint("shuffle_hash")
     source = rows if sample_from is None else sample_from
-    salts = (source if isinstance(source, BusyKeys) else BusyKeys(source, on)).salts(on)
+    busy = source if isinstance(source, BusyKeys) else BusyKeys(source, on)
+    if not busy:
+        return _join(rows, table, on, how, null_safe, condition)
+    salts = busy.salts(on)
     # Unlike a random salt, either one sends a row the same way when its task is retried.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id) if row_id else F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if estimated_bytes(table) <= shuffle_partitions(rows.sparkSession) * _HASHED_PARTITION_BYTES:
-        copied = copied.hint("shuffle_hash")
     return _join(dealt, copied, [*on, "_salt"], how, null_safe, condition).drop("_salt")
 
 

@@ -6,15 +6,18 @@ lines, in a shuffle that carries only the order id and its group.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import BusyKeys, lookup_join
 from tillhouse.operators.layout import side_by_side
 from tillhouse.operators.sizes import measured
 from tillhouse.schemas import CUSTOMER_COLUMNS, MEASURE_TYPES, ORDER_LABELS, PRODUCT_ATTRIBUTES
+from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
@@ -41,19 +44,36 @@ def totals_by(rows: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
     return rows.groupBy(*by).agg(*counts, *money_totals(*_AMOUNTS), *others)
 
 
+def with_stored_totals(warehouse: Warehouse, *grains: tuple[str, ...]) -> Warehouse:
+    """Add up the fact once for each list of its columns, so that the reports that follow need not."""
+    sums = (partial(materialize, totals_by(warehouse.fact_orders, *keys)) for keys in grains)
+    return replace(warehouse, stored_totals=dict(zip(grains, in_parallel(warehouse.fact_orders.sparkSession, *sums))))
+
+
+def _stored_totals(warehouse: Warehouse, *keys: str) -> DataFrame | None:
+    return next((totals for grain, totals in warehouse.stored_totals.items() if set(keys) <= set(grain)), None)
+
+
+def totals_by_keys(warehouse: Warehouse, *keys: str) -> DataFrame:
+    """The totals per combination of some columns of the fact."""
+    stored = _stored_totals(warehouse, *keys)
+    return totals_by(warehouse.fact_orders if stored is None else stored, *keys)
+
+
 def totals_by_period(warehouse: Warehouse, *by: str) -> DataFrame:
-    """The totals per combination of calendar attributes, and of any columns of the fact among `by`."""
-    return totals_by(lines_with(warehouse, *by), *by)
+    """The totals per combination of calendar attributes."""
+    stored = _stored_totals(warehouse, "date_key")
+    return totals_by(lines_with(warehouse, *by) if stored is None else stored.join(warehouse.dim_date, "date_key"), *by)
 
 
 def totals_by_customer(warehouse: Warehouse) -> DataFrame:
     """Each customer's totals, with their attributes."""
-    return totals_by(warehouse.fact_orders, "customer_key").join(warehouse.dim_customer, "customer_key")
+    return totals_by_keys(warehouse, "customer_key").join(warehouse.dim_customer, "customer_key")
 
 
 def totals_by_version(warehouse: Warehouse) -> DataFrame:
     """Each product version's totals, with its attributes."""
-    return totals_by(warehouse.fact_orders, "product_key").join(warehouse.dim_product_scd2, "product_key")
+    return totals_by_keys(warehouse, "product_key").join(warehouse.dim_product_scd2, "product_key")
 
 
 def totals_by_current_version(warehouse: Warehouse) -> DataFrame:
@@ -63,18 +83,25 @@ def totals_by_current_version(warehouse: Warehouse) -> DataFrame:
 
 def lines_with(warehouse: Warehouse, *attributes: str) -> DataFrame:
     """The order lines with the named attributes of their order day, customer or product version."""
-    fact = lines = warehouse.fact_orders
+    lines = warehouse.fact_orders
     for key, dimension in warehouse.dimensions().items():
         wanted = [name for name in attributes if name in dimension.columns and name != key]
         if wanted:
-            lines = lookup_join(lines, dimension.select(key, *wanted), [key], sample_from=fact)
+            busy = _busy_keys(warehouse, key)
+            lines = lookup_join(lines, dimension.select(key, *wanted), [key], sample_from=busy, row_id=["fact_key"])
     return lines
 
 
+def _busy_keys(warehouse: Warehouse, key: str) -> BusyKeys:
+    stored = _stored_totals(warehouse, key)
+    return BusyKeys(warehouse.fact_orders, [key]) if stored is None else BusyKeys(stored, [key], weight=F.col("lines"))
+
+
 def with_ship_date(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `ship_date` to lines of the warehouse. A line whose ship day is null or unknown stays, with a null."""
     ship_days = warehouse.dim_date.select("date_key", "full_date").toDF("ship_date_key", "ship_date")
-    return lookup_join(lines, ship_days, ["ship_date_key"], "left", sample_from=warehouse.fact_orders)
+    busy = _busy_keys(warehouse, "ship_date_key")
+    return lookup_join(lines, ship_days, ["ship_date_key"], "left", sample_from=busy, row_id=["fact_key"])
 
 
 def with_orders(totals: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
@@ -82,7 +109,7 @@ def with_orders(totals: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     return side_by_side([totals, lines.groupBy(*by).agg(F.count_distinct("order_id").alias("orders"))], by)
 
 
-def with_orders_of_few(totals: DataFrame, by: Sequence[str], fact: DataFrame, dimension: DataFrame) -> DataFrame:
+def with_orders_of_few(totals: DataFrame, by: Sequence[str], warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
     """`with_orders` for some of the groups of one dimension, such as the best ten.
 
     Choosing the groups takes only sums. Counting afterwards spares a distinct count of everyone else's orders.
@@ -90,7 +117,9 @@ def with_orders_of_few(totals: DataFrame, by: Sequence[str], fact: DataFrame, di
     key = dimension.columns[0]
     chosen = materialize(totals)
     members = lookup_join(dimension.select(key, *by), chosen.select(*by), by, "left_semi", null_safe=True)
-    return with_orders(chosen, lookup_join(fact, measured(members), [key]), *by)
+    busy = _busy_keys(warehouse, key)
+    lines = lookup_join(warehouse.fact_orders, measured(members), [key], sample_from=busy, row_id=["fact_key"])
+    return with_orders(chosen, lines, *by)
 
 
 def orders_as_sold(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import margin_pct, money_total, money_totals, or_zero
 from tillhouse.functions.ordering import ascending, highest_first
 from tillhouse.operators.layout import stack
-from tillhouse.plans.star import totals_by_customer
+from tillhouse.plans.star import totals_by_customer, with_stored_totals
 from tillhouse.reports.standard import customer_groups, most_profitable_customers
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
@@ -16,7 +16,6 @@ from tillhouse.warehouse import Warehouse
 DEFAULT_TOP_CUSTOMERS = 20
 
 _TOP_COUNTRIES = 20
-_MOST_PIVOT_COLUMNS = 1_000
 
 
 def _segments(warehouse: Warehouse) -> DataFrame:
@@ -73,28 +72,25 @@ def segment_market_pivot(warehouse: Warehouse, markets: Sequence[str] | None = N
     cells = segment_market_sales(warehouse)
     if markets is None:
         cells = materialize(cells)
-        markets = _markets_present(cells)
-    market = F.col("market")
-    rest = {"other_markets": market.isNull() | ~market.isin(*markets)}
-    columns = {}
+        markets = sorted(market for (market,) in cells.select("market").dropna().distinct().collect())
+    amounts = {"segment": F.col("segment"), "other_markets": F.col("other_markets")}
     for name in markets:
         heading = name.lower()
-        while heading in {"segment", *columns, *rest}:
+        while heading in amounts:
             heading += "_"
-        columns[heading] = market == name
-    sums = (or_zero(money_total(F.when(held, F.col("sales")))).alias(name) for name, held in (columns | rest).items())
-    return cells.groupBy("segment").agg(*sums).orderBy(ascending("segment"))
-
-
-def _markets_present(cells: DataFrame) -> list[str]:
-    found = cells.select("market").dropna().distinct().take(_MOST_PIVOT_COLUMNS + 1)
-    if len(found) > _MOST_PIVOT_COLUMNS:
-        raise ValueError(f"There are over {_MOST_PIVOT_COLUMNS} markets: list those that should get a column.")
-    return sorted(row.market for row in found)
+        amounts[heading] = or_zero(F.col("by_market")[name]).alias(heading)
+    is_listed = F.col("market").isin(*markets).eqNullSafe(True)
+    segments = cells.groupBy("segment").agg(
+        F.map_from_entries(F.collect_list(F.when(is_listed, F.struct("market", "sales")))).alias("by_market"),
+        or_zero(money_total(F.when(~is_listed, F.col("sales")))).alias("other_markets"),
+    )
+    segment, others, *listed = amounts.values()
+    return segments.orderBy(ascending("segment")).select(segment, *listed, others)
 
 
 def page(warehouse: Warehouse, top_customers: int = DEFAULT_TOP_CUSTOMERS) -> DataFrame:
     """All datasets of the dashboard in one table, told apart by `dataset`."""
+    warehouse = with_stored_totals(warehouse, ("customer_key",))
     customers = totals_by_customer(warehouse)
     datasets = {
         "segment_overview": _segments(warehouse),

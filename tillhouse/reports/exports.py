@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
 from tillhouse.operators.layout import union_all
+from tillhouse.plans.star import with_stored_totals
 from tillhouse.reports import customers, overview, product_history, products
-from tillhouse.reports.standard import REPORT_PACK
+from tillhouse.reports.standard import PACK_GRAINS, REPORT_PACK
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import export_table, export_tables
 from tillhouse.sources.scratch import scratch_scope
@@ -19,6 +20,7 @@ from tillhouse.warehouse import Warehouse
 @scratch_scope()
 def export_report_pack(warehouse: Warehouse, output: str) -> DataFrame:
     """Write each standard report to a folder of its name, and list the rows and sales found in each."""
+    warehouse = with_stored_totals(warehouse, *PACK_GRAINS)
 
     def export(number: int, name: str) -> DataFrame:
         written = export_table(REPORT_PACK[name](warehouse), output, name)

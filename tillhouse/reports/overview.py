@@ -1,14 +1,16 @@
 """The datasets of the overview dashboard: headline figures, trends, markets and ship modes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import margin_pct, money_total, money_totals, percentage
 from tillhouse.functions.ordering import highest_first
-from tillhouse.operators.layout import stack, union_all
+from tillhouse.operators.layout import side_by_side
 from tillhouse.plans.star import totals_by, totals_by_customer, totals_by_period, with_orders
 from tillhouse.warehouse import Warehouse
 
+_HEADLINE = "kpi_overview"
+
 
 def _headline(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.fact_orders
@@ -81,12 +83,27 @@ def _trends(warehouse: Warehouse) -> DataFrame:
     return periods.groupBy("dataset", "label").agg(*money_totals("sales"), yearly_profit)
 
 
+def _with_headline(rows: DataFrame, label: str, dataset: str, *figures: Column) -> DataFrame:
+    """Figures per `label`, and from the same pass those of all rows, which belong to the headline."""
+    name = F.when(F.grouping(label) == 1, _HEADLINE).otherwise(dataset).alias("dataset")
+    return rows.rollup(label).agg(name, *figures).withColumnRenamed(label, "label")
+
+
 def page(warehouse: Warehouse) -> DataFrame:
-    """All datasets of the dashboard in one table, told apart by `dataset`, with a text `label` per row."""
-    datasets = {
-        "kpi_overview": _headline(warehouse),
-        "market_sales": _markets(warehouse).withColumnRenamed("market", "label"),
-        "ship_mode_mix": _ship_modes(warehouse).withColumnRenamed("ship_mode", "label"),
-    }
-    columns = ["dataset", "label", "sales", "profit", "orders", "customers", "margin_pct"]
-    return union_all([stack(datasets, "dataset"), _trends(warehouse)]).select(*columns)
+    """All datasets of the dashboard in one table, told apart by `dataset`, with a text `label` per row.
+
+    It takes three passes over the fact: by customer, by order and by day.
+    """
+    fact, is_headline = warehouse.fact_orders, F.col("dataset") == _HEADLINE
+    # Wrapped in a struct, the null market of a known customer differs from that of an unknown one.
+    markets = warehouse.dim_customer.select("customer_key", F.struct("market").alias("market"))
+    buyers = totals_by(fact, "customer_key").join(markets, "customer_key", "left")
+    by_market = _with_headline(buyers, "market", "market_sales", *money_totals("sales", "profit"), F.count("*").alias("customers"))
+    by_market = by_market.where(is_headline | F.isnotnull("label")).withColumn("label", F.col("label.market"))
+    by_market = by_market.withColumns({name: F.when(is_headline, F.col(name)) for name in ("profit", "customers")})
+    orders = F.count_distinct("order_id").alias("orders")
+    by_mode = _with_headline(fact, "ship_mode", "ship_mode_mix", *money_totals("sales"), orders)
+    # A rollup of no lines has no total, but the page always has its headline.
+    zeros = fact.sparkSession.sql("SELECT ? AS dataset, 0L AS orders, 0L AS customers", [_HEADLINE])
+    figures = side_by_side([by_market, by_mode, _trends(warehouse), zeros], ["dataset", "label"])
+    return figures.select("dataset", "label", "sales", "profit", "orders", "customers", F.when(is_headline, margin_pct()).alias("margin_pct"))

@@ -20,15 +20,21 @@ CATALOGUE_DAY = date(2021, 12, 31)
 REPORTING_DAY = date(2024, 7, 1)
 MARKETS = ("Illyx", "Norvale", "Ostmere", "Quorra", "Sudara", "Tamrin", "Veskar")
 
-# At most one version of a product starts per day, so the calendar bounds what is broadcast here.
+# At most one version of a product starts per day, so the calendar bounds what is broadcast here. Each customer's
+# orders are spread over lanes, so that the busiest one reaches the dimension as a few rows and never fills one task.
 _BEST_MARKETS_OF_PRODUCT = """
-    WITH versions AS (SELECT product_key FROM dim_product_scd2 WHERE product_id = :product_id)
-    SELECT /*+ BROADCAST(versions) */
-        year, market, sum(sales) AS sales, sum(profit) AS profit, count(DISTINCT order_id) AS orders
-    FROM fact_orders
-    JOIN versions USING (product_key)
-    JOIN dim_date USING (date_key)
-    JOIN dim_customer USING (customer_key)
+    WITH versions AS (SELECT product_key FROM dim_product_scd2 WHERE product_id = :product_id),
+    orders AS (
+        SELECT /*+ BROADCAST(versions, dim_date) */
+            year, customer_key, order_id, pmod(hash(order_id), 4096) AS lane, sum(sales) AS sales, sum(profit) AS profit
+        FROM fact_orders JOIN versions USING (product_key) JOIN dim_date USING (date_key)
+        GROUP BY year, customer_key, order_id),
+    buyers AS (
+        SELECT customer_key, lane, market
+        FROM (SELECT DISTINCT customer_key, lane FROM orders) JOIN dim_customer USING (customer_key))
+    SELECT year, market, CAST(sum(sales) AS DECIMAL(22, 4)) AS sales, CAST(sum(profit) AS DECIMAL(22, 4)) AS profit,
+        count(DISTINCT order_id) AS orders
+    FROM orders JOIN buyers USING (customer_key, lane)
     GROUP BY year, market
     ORDER BY sales DESC NULLS FIRST, year, market NULLS LAST
     LIMIT :n

@@ -13,6 +13,11 @@ from tillhouse.reports.product_history import changed_product_history
 from tillhouse.schemas import MONEY_TOTAL, PRODUCT_ATTRIBUTES
 from tillhouse.warehouse import Warehouse
 
+_SHIPMENTS = ("date_key", "ship_date_key", "ship_mode")
+
+# The sums of the fact from which the ten reports take all their figures but the order counts.
+PACK_GRAINS = (("customer_key",), ("product_key",), _SHIPMENTS)
+
 # The names that the reports give to totals.
 _TOTALS = {
     "total_orders": "orders",
@@ -45,8 +50,7 @@ def _report(totals: DataFrame, *columns: str) -> DataFrame:
 
 
 def _periods(warehouse: Warehouse, *by: str) -> DataFrame:
-    lines = star.lines_with(warehouse, *by)
-    return star.with_orders(star.totals_by(lines, *by), lines, *by)
+    return star.with_orders(star.totals_by_period(warehouse, *by), star.lines_with(warehouse, *by), *by)
 
 
 def customer_groups(warehouse: Warehouse, *by: str) -> DataFrame:
@@ -59,7 +63,7 @@ def most_profitable_customers(warehouse: Warehouse, n: int, *by: str) -> DataFra
     """The `sales`, `profit` and `orders` of the `n` groups of customers with the highest profit, in that order."""
     ranking = highest_first("profit", *by)
     totals = star.totals_by(star.totals_by_customer(warehouse), *by).select(*by, "sales", "profit")
-    best = star.with_orders_of_few(totals.orderBy(ranking).limit(n), by, warehouse.fact_orders, warehouse.dim_customer)
+    best = star.with_orders_of_few(totals.orderBy(ranking).limit(n), by, warehouse, warehouse.dim_customer)
     return best.orderBy(ranking).limit(n)
 
 
@@ -128,11 +132,13 @@ def ship_mode_analysis(warehouse: Warehouse) -> DataFrame:
         "avg_shipping_cost_per_order",
         "avg_days_to_ship",
     ]
-    lines = star.lines_with(warehouse, "full_date")
-    days = F.datediff("ship_date", "full_date")
-    mean_days = rounded_ratio(F.sum(days), F.count(days), places=1)
-    totals = star.totals_by(star.with_ship_date(lines, warehouse), "ship_mode", avg_days_to_ship=mean_days)
-    modes = _report(star.with_orders(totals, lines, "ship_mode"), "ship_mode", *figures)
+    calendar = warehouse.dim_date.select("date_key", "full_date")
+    shipments = star.totals_by_keys(warehouse, *_SHIPMENTS).join(calendar, "date_key")
+    shipments = shipments.join(calendar.toDF("ship_date_key", "ship_date"), "ship_date_key", "left")
+    days, shipped = F.datediff("ship_date", "full_date"), F.when(F.isnotnull("ship_date"), F.col("lines"))
+    mean_days = rounded_ratio(F.sum(days * shipped), F.sum(shipped), places=1)
+    totals = star.totals_by(shipments, "ship_mode", avg_days_to_ship=mean_days)
+    modes = _report(star.with_orders(totals, star.lines_with(warehouse, "full_date"), "ship_mode"), "ship_mode", *figures)
     return modes.orderBy(highest_first("total_orders", "ship_mode"))
 
 
@@ -143,7 +149,7 @@ def loss_making_products(warehouse: Warehouse) -> DataFrame:
     totals = star.totals_by(star.totals_by_current_version(warehouse), *by).where(F.col("profit") < 0)
     losing = totals.select(*by, "sales", "quantity", "discount", "discount_lines", "profit")
     catalogue = star.current_products(warehouse.dim_product_scd2)
-    products = _report(star.with_orders_of_few(losing, by, warehouse.fact_orders, catalogue), *by, *figures)
+    products = _report(star.with_orders_of_few(losing, by, warehouse, catalogue), *by, *figures)
     return products.orderBy(ascending("total_profit", *by))
 
 

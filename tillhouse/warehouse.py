@@ -1,6 +1,7 @@
 """The star schema as one value that jobs and reports pass around."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +10,16 @@ from tillhouse.schemas import WAREHOUSE_TABLES
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Three dimensions and the fact table of order lines, wherever they were read from."""
+    """Three dimensions and the fact table of order lines, wherever they were read from.
+
+    `stored_totals` are sums of the fact, by the columns named, that several reports share.
+    """
 
     dim_date: DataFrame
     dim_customer: DataFrame
     dim_product_scd2: DataFrame
     fact_orders: DataFrame
+    stored_totals: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, dimensions first."""
