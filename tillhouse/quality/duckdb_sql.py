@@ -152,12 +152,32 @@ AUDIT_RESENT_FILES = """
     SELECT file_name, min(file_name) OVER same AS original_name, count(*) OVER same AS copies
     FROM feed_files WINDOW same AS (PARTITION BY content) QUALIFY file_name <> original_name"""
 
-REPAIR_PRODUCT_HISTORY = """
-    WITH kept AS (
-        FROM stg_dim_product WHERE product_key NOTNULL AND product_id NOTNULL AND start_date NOTNULL
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY product_id, start_date
-            ORDER BY (product_key, end_date, is_current, product_name, category, sub_category) DESC))
-    SELECT kept.* REPLACE (next.start_date - 1 AS end_date, next.start_date ISNULL AS is_current),
-        (kept.end_date, kept.is_current) IS DISTINCT FROM (next.start_date - 1, next.start_date ISNULL) AS repaired
-    FROM kept ASOF LEFT JOIN kept next ON kept.product_id = next.product_id AND kept.start_date < next.start_date"""
+
+def repaired_history(products: str) -> str:
+    """SQL for every row of a product dimension with the outcome of its repair."""
+    return f"""
+    WITH faulted AS (
+        SELECT *, nullif(concat_ws(',', if(product_key ISNULL, 'missing_product_key', NULL),
+            if(product_id ISNULL, 'missing_product_id', NULL), if(start_date ISNULL, 'missing_start_date', NULL)), '')
+            AS fault
+        FROM {products}),
+    ranked AS (
+        SELECT *, row_number() OVER rivals AS place, first(product_key) OVER rivals AS best_key
+        FROM faulted WINDOW rivals AS (
+            PARTITION BY fault, product_id, start_date
+            ORDER BY (product_key, end_date, is_current, product_name, category, sub_category) DESC)),
+    judged AS (
+        SELECT *, lead(start_date) OVER (PARTITION BY fault, place, product_id ORDER BY start_date) - 1 AS last_day,
+            CASE WHEN fault NOTNULL THEN 'unrepairable' WHEN place > 1 THEN 'superseded'
+                WHEN (end_date, is_current) IS DISTINCT FROM (last_day, last_day ISNULL) THEN 'repaired'
+                ELSE 'kept' END AS status
+        FROM ranked)
+    SELECT product_key, product_id, product_name, category, sub_category, start_date,
+        if(status = 'repaired', last_day, end_date) AS end_date,
+        if(status = 'repaired', last_day ISNULL, is_current) AS is_current, status,
+        coalesce(fault, if(place > 1, 'same_start_date', NULL)) AS reason,
+        if(fault ISNULL, best_key, NULL) AS surviving_key
+    FROM judged"""
+
+
+REPAIR_PRODUCT_HISTORY = repaired_history("stg_dim_product")

@@ -1,27 +1,114 @@
-"""Repairs for damage that the audits find, where the data itself says what was meant."""
+"""Repairs for damage that the audits find, where the data itself says what was meant.
 
-from pyspark.sql import DataFrame
+No repair loses a row. Each comes back with a `status`, and with a `reason` if it is not to stay in its table.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.ordering import differs, nulls_last_key
+from tillhouse.functions.dates import calendar_columns
+from tillhouse.functions.ordering import ascending, differs, nulls_last_key
 from tillhouse.operators.history import close_versions
-from tillhouse.schemas import DIM_PRODUCT, PRODUCT_ATTRIBUTES
+from tillhouse.operators.joins import BusyKeys, lookup_join
+from tillhouse.operators.keys import number_rows
+from tillhouse.operators.layout import union_all
+from tillhouse.operators.members import date_spine
+from tillhouse.operators.sizes import measured
+from tillhouse.schemas import BUSINESS_COLUMNS, CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, PRODUCT_ATTRIBUTES
+from tillhouse.sources.scratch import materialize
+
+
+def repair_calendar(calendar: DataFrame) -> DataFrame:
+    """Every day from the earliest to the latest of a damaged calendar, worked out anew."""
+    return date_spine(calendar, ["full_date"]).select(*calendar_columns(F.col("full_date")))
+
+
+def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key tells what they are, and as `unrepairable` those that share it with a different row."""
+    meanings = rows.distinct().groupBy(key).agg((F.count("*") > 1).alias("_shared"))
+    marked = lookup_join(rows, measured(meanings.where("_shared")), [key], "left")
+    unclear = marked.where("_shared").withColumns({"status": F.lit("unrepairable"), "reason": F.lit(f"shared_{key}")})
+    return marked.where(F.isnull("_shared")).drop("_shared"), unclear.drop("_shared")
+
+
+def repair_customers(customers: DataFrame) -> DataFrame:
+    """Every customer row as `kept`, `merged` into the `surviving_key` of its equal, or `unrepairable`.
+
+    Of rows equal in all six columns, one with the lowest key is kept. A row without key or name is unrepairable.
+    """
+    rows = _with_faults(customers, ["customer_key", "customer_name"])
+    lowest = F.min(F.struct("customer_key", "_row")).alias("kept")
+    people = rows.where(F.isnull("_fault")).groupBy(*CUSTOMER_COLUMNS).agg(lowest)
+    judged = lookup_join(rows, people, CUSTOMER_COLUMNS, "left", null_safe=True, row_id=["_row"])
+    outcome = _outcome("customer_key", F.lit("kept"), "merged", "same_customer")
+    return judged.withColumns(outcome).select(*DIM_CUSTOMER.names, *outcome)
 
 
 def repair_product_history(products: DataFrame) -> DataFrame:
-    """A damaged product dimension without gaps or overlaps, and with one current version per product.
+    """Every row of a damaged product dimension as `kept`, `repaired`, `superseded` or `unrepairable`.
 
-    Start dates are trusted, and ends and flags are worked out from them again; `repaired` marks the versions in
-    which that made a difference. The versions kept are the ones that a lookup by order date can find: they have
-    a key, an id and a start, and of several that start together, the highest key and then the latest end.
+    The kept and repaired rows have no gaps or overlaps, and one current version per product: start dates are trusted,
+    and ends and flags are worked out from them again. Of versions that start together, the one with the highest key
+    and then the latest end supersedes the others, which name it as their `surviving_key`. A row without a key, an id
+    or a start is unrepairable. Only repaired rows are changed.
     """
-    ranked = ["product_key", "end_date", "is_current", *PRODUCT_ATTRIBUTES]
-    versions = (
-        products.dropna(subset=["product_key", "product_id", "start_date"])
-        .groupBy("product_id", "start_date")
-        .agg(F.max(nulls_last_key(ranked)).alias("given"))
-    )
-    given = F.col("given")
-    closed = close_versions(versions.select("*", "given.*"), "product_id", "start_date")
-    repaired = differs(F.col("end_date"), given["end_date"]) | differs(F.col("is_current"), given["is_current"])
-    return closed.select(*DIM_PRODUCT.names, repaired.alias("repaired"))
+    rows = _with_faults(products, ["product_key", "product_id", "start_date"])
+    ranked = nulls_last_key(["product_key", "end_date", "is_current", *PRODUCT_ATTRIBUTES, "_row"])
+    versions = rows.where(F.isnull("_fault")).groupBy("product_id", "start_date").agg(F.max(ranked).alias("kept"))
+    closed = close_versions(versions, "product_id", "start_date")
+    closed = closed.select("product_id", "start_date", "kept", F.struct("end_date", "is_current").alias("right"))
+    judged = lookup_join(rows, closed, ["product_id", "start_date"], "left", row_id=["_row"])
+    status = F.when(differs(F.struct("end_date", "is_current"), F.col("right")), "repaired").otherwise("kept")
+    outcome = _outcome("product_key", status, "superseded", "same_start_date")
+    mended = {
+        name: F.when(F.col("status") == "repaired", F.col("right")[name]).otherwise(F.col(name))
+        for name in ("end_date", "is_current")
+    }
+    return judged.withColumns(outcome).withColumns(mended).select(*DIM_PRODUCT.names, *outcome)
+
+
+def repair_facts(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
+    """Every fact row as `loaded`, `duplicate` or `quarantined`, with the row as it was in `staged`.
+
+    `references` gives, for each foreign key, the pairs of a value and the one that replaces it; any other becomes
+    null. A row that then lacks a required value is quarantined. Of the others that are equal in all business columns,
+    one with the lowest key is loaded. The loaded rows get new keys from 1, by order date.
+    """
+    rows = materialize(fact.withColumn("_row", F.monotonically_increasing_id()))
+    busy = BusyKeys(rows, *([key] for key in references))
+    keyed = rows.withColumn("staged", F.struct(*fact.columns))
+    for key, pairs in references.items():
+        keyed = lookup_join(keyed, pairs.toDF(key, "_new"), [key], "left", sample_from=busy, row_id=["_row"])
+        keyed = keyed.withColumn(key, F.col("_new")).drop("_new")
+    keyed = materialize(keyed.withColumn("_fault", _missing(["order_id", "date_key", "customer_key", "product_key"])))
+
+    lines = keyed.where(F.isnull("_fault")).groupBy(*BUSINESS_COLUMNS)
+    lines = lines.agg(F.min(nulls_last_key(["fact_key", "_row"]))["_row"].alias("_first"), F.count("*").alias("_copies"))
+    repeated = materialize(lines.where(F.col("_copies") > 1))
+    marked = lookup_join(keyed, repeated, BUSINESS_COLUMNS, "left", null_safe=True, row_id=["_row"])
+    is_copy = F.col("_row") != F.col("_first")
+    status = F.when(F.isnotnull("_fault"), "quarantined").when(is_copy, "duplicate").otherwise("loaded")
+    reason = F.coalesce("_fault", F.when(is_copy, "duplicate_line"))
+    judged = marked.select(*BUSINESS_COLUMNS, status.alias("status"), reason.alias("reason"), "staged")
+    loaded = number_rows(judged.where(F.isnull("reason")), ascending("date_key", *BUSINESS_COLUMNS), "fact_key")
+    return union_all([loaded, judged.where(F.isnotnull("reason"))])
+
+
+def _missing(required: Sequence[str]) -> Column:
+    return F.nullif(F.concat_ws(",", *(F.when(F.isnull(name), f"missing_{name}") for name in required)), F.lit(""))
+
+
+def _with_faults(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Store the rows with a `_row` number that tells even equal ones apart, and the `_fault` of lacking a value."""
+    return materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_fault": _missing(required)}))
+
+
+def _outcome(key: str, if_kept: Column, if_not: str, why_not: str) -> dict[str, Column]:
+    is_sound, loses = F.isnull("_fault"), F.col("_row") != F.col("kept._row")
+    return {
+        "status": F.when(~is_sound, "unrepairable").when(loses, if_not).otherwise(if_kept),
+        "reason": F.coalesce("_fault", F.when(loses, why_not)),
+        "surviving_key": F.when(is_sound, F.col("kept")[key]),
+    }
