@@ -6,14 +6,37 @@ from tests import odd_tables
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import embedded_database
 
+# Tests read only the ends of tasks from the event log; these events would make up most of it.
+_UNREAD_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNREAD_EVENTS),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
@@ -35,13 +58,13 @@ def without_broadcasts(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic tables, with about ten thousand order lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The same with ten times as many lines, enough to measure models and sketches on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

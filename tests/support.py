@@ -3,9 +3,11 @@
 import atexit
 import csv
 import io
+import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -16,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plans.facts import build_warehouse
-from tillhouse.plans.feed import loadable_lines
+from tillhouse.plans.feed import type_feed
 from tillhouse.schemas import ARRIVALS, FEED_COLUMNS, RAW_FEED
+from tillhouse.sources.scratch import materialize
 
 # The people, places and products in all tests are made up.
 _PLAIN_LINE = {
@@ -79,7 +82,8 @@ def warehouse_of(spark, *lines):
 
 @cache
 def _built(spark, lines):
-    return build_warehouse(loadable_lines(raw_feed(spark, *lines)))
+    built = build_warehouse(type_feed(raw_feed(spark, *lines)).lines)
+    return replace(built, fact_orders=materialize(built.fact_orders))
 
 
 def write_csv(path, lines, columns=FEED_COLUMNS):
@@ -166,6 +170,25 @@ def many_partitions(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@contextmanager
+def recorded_stages(spark):
+    """After the block, each stage that ran in it, as the rows that its tasks `scanned`, `fetched` and `shuffled`."""
+    context = spark.sparkContext
+    (log,) = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
+    stages = defaultdict(lambda: defaultdict(list))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(0, io.SEEK_END)
+        yield stages.values()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        for event in (json.loads(text) for text in events if text.startswith(b'{"Event":"SparkListenerTaskEnd"')):
+            if event["Task End Reason"]["Reason"] == "Success":
+                stage, metrics = stages[event["Stage ID"]], event["Task Metrics"]
+                stage["scanned"].append(metrics["Input Metrics"]["Records Read"])
+                stage["fetched"].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                stage["shuffled"].append(metrics["Shuffle Write Metrics"]["Shuffle Records Written"])
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

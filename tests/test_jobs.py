@@ -2,6 +2,8 @@
 
 import logging
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -18,7 +20,7 @@ from tests.support import (
     warehouse_of,
     write_csv,
 )
-from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary
+from tillhouse.jobs import backfill, deduplication, full_load, incremental, monthly_summary
 from tillhouse.jobs.publishing import publish_if_valid
 from tillhouse.quality.audits import misdated_fact_rows, version_continuity
 from tillhouse.quality.checks import passes, quality_report
@@ -175,6 +177,49 @@ def test_a_backdated_change_repoints_the_later_fact_rows(spark, loaded, store):
     assert rows(misdated_fact_rows(warehouse)) == []
 
 
+def test_a_restatement_leaves_other_months_alone_and_then_has_nothing_to_do(spark, store):
+    def fact_files():
+        return set(open_store(spark, store).table("fact_orders").inputFiles())
+
+    before = fact_files()
+    incremental.restate_facts(arrivals(spark, NEW_LINES[1]), store)
+    after = fact_files()
+    assert before & after == {path for path in before if "part=202103" in path} != set()
+    assert rows(incremental.restate_facts(arrivals(spark, NEW_LINES[1]), store)) == []
+    assert fact_files() == after
+
+
+def test_a_later_load_neither_reads_the_fact_nor_rewrites_unchanged_products(spark, store):
+    incremental.load_arrivals(arrivals(spark, *NEW_LINES), store)
+    first = open_store(spark, store)
+    for path in first.table("fact_orders").inputFiles():
+        # The files are corrupted on purpose, so that reading any of them would fail.
+        Path(urlsplit(path).path).write_text("not Parquet")
+    appended = incremental.load_arrivals(arrivals(spark, NEW_LINES[0] | {"arrival_id": 9}), store)
+    assert rows(appended, "arrival_id", "fact_key") == [(9, 6)]
+    assert open_store(spark, store).tables["dim_product_scd2"] == first.tables["dim_product_scd2"]
+
+
+def test_an_archive_extends_the_history_backwards_and_is_loaded_once(spark, loaded, store, monkeypatch):
+    old = [line(order_date="1/1/2020", product_name="Lead"), line(order_date="2/1/2020"), line(product_id="P-0")]
+    archive = raw_feed(spark, *old, line(order_id=None))
+    with before_publishing(monkeypatch, release=3), pytest.raises(Stopped):
+        backfill.backfill_orders(archive, store, "old orders")
+    appended = bag(backfill.backfill_orders(archive, store, "old orders"))
+    release = open_store(spark, store)
+    assert sorted(rows(release.table("dim_product_scd2"), "product_key", "product_name", "start_date", "end_date")) == [
+        (1, "Pencil", date(2020, 2, 1), None),
+        (2, "Pencil", date(2021, 3, 1), None),
+        (3, "Lead", date(2020, 1, 1), date(2020, 1, 31)),
+    ]
+    assert rows(release.table("loaded_archives")) == [("old orders", 3, 5, 2, 1)]
+    assert rows(release.table("quarantined_archive_lines"), "reasons") == [("missing_order_id",)]
+    assert bag(loaded.fact_orders) < bag(release.table("fact_orders"))
+    assert rows(constraint_report(release.warehouse()).where("violations > 0")) == []
+    assert bag(backfill.backfill_orders(archive, store, "old orders")) == appended
+    assert open_store(spark, store) == release
+
+
 def test_overlapping_deliveries_count_once_in_the_monthly_summary(spark, loaded, tmp_path):
     location = str(tmp_path)
     late, new = arrival(1, sales="5"), arrival(2, order_date="7/1/2021", market=None, sales=None)

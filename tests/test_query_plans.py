@@ -1,14 +1,16 @@
 """The shape of the plans, which decides how a query behaves on far more data than any test has."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import line, many_partitions, plan_of, recorded_stages, rows, settings
 from tillhouse.analytics import queries as analytics
 from tillhouse.jobs import queries as jobs
-from tillhouse.plans import feed
+from tillhouse.plans import facts, feed
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.sources import datasets
@@ -52,7 +54,65 @@ def columns_read(plan, table):
     ],
 )
 def test_nothing_is_crossed_sent_to_python_or_broadcast_unchecked(plans_of, without_broadcasts, query):
-    assert re.findall("Cartesian|NestedLoop|Python|Arrow|Pandas|Broadcast", plans_of(query, without_broadcasts)) == []
+    plan = plans_of(query, without_broadcasts)
+    assert re.findall("Cartesian|NestedLoop|Python|Arrow|Pandas", plan) == []
+    # Only the offsets of the fact keys are always broadcast: the calendar bounds them.
+    assert all("_before" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans", "most_shuffles"),
+    [
+        # Three shuffles move lines: two lookups and the numbering. The other two move one row per product and day.
+        (jobs.warehouse_rebuild, 7, 5),
+        (reports.overview_page, 3, 1),
+        (reports.customers_page, 3, 1),
+        (reports.report_pack_export, 10, 3),
+    ],
+)
+def test_the_lines_are_gone_over_only_a_few_times(spark, large_dir, query, most_scans, most_shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}), recorded_stages(spark) as stages:
+        query(spark, large_dir).collect()
+    scans, shuffles = (sum(sum(stage[kind]) >= 90_000 for stage in stages) for kind in ("scanned", "shuffled"))
+    assert 0 < scans <= most_scans and shuffles <= most_shuffles
+
+
+def test_filters_are_applied_before_a_salted_lookup(plans_of, without_broadcasts):
+    with settings(without_broadcasts, {"spark.sql.shuffle.partitions": "32"}):
+        fit = plans_of(analytics.discount_margin_fit, without_broadcasts)
+        model = plans_of(analytics.loss_line_classifier, without_broadcasts)
+    assert "_salt" in fit and "GreaterThan(sales,0" in fit
+    assert "EqualTo(year," in model
+
+
+def test_a_busy_customer_does_not_fill_one_task_of_the_sql_request(without_broadcasts, large_dir, tmp_path):
+    spark, key = without_broadcasts, F.col("fact_key")
+    stored = datasets.stored_warehouse(spark, large_dir)
+    version, customer = stored.dim_product_scd2.first(), stored.dim_customer.first()
+    busy = {
+        "order_id": key.cast("string"),
+        "product_key": F.lit(version.product_key).cast("long"),
+        "customer_key": F.when(key % 3 == 0, customer.customer_key).otherwise(F.col("customer_key")),
+    }
+    for name, table in (stored.tables() | {"fact_orders": stored.fact_orders.withColumns(busy)}).items():
+        table.write.parquet(datasets.table_path(tmp_path, datasets.STORED_TABLES[name]))
+    plain = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    with settings(spark, plain), many_partitions(spark), recorded_stages(spark) as stages:
+        assert len(reports.warehouse_sql(spark, str(tmp_path), version.product_id).collect()) == 15
+    assert max(max(stage["fetched"]) for stage in stages) < 10_000
+
+
+def test_a_third_of_equal_lines_is_numbered_without_gaps_in_many_tasks(without_broadcasts, sample_dir):
+    spark = without_broadcasts
+    raw = datasets.order_feed(spark, sample_dir).drop("note")
+    copies = spark.range(7_000).select(*(F.lit(value).alias(name) for name, value in line().items()))
+    lines = feed.type_feed(raw.unionByName(copies)).lines
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}), many_partitions(spark):
+        fact = facts.build_warehouse(lines).fact_orders
+        numbered = sorted(rows(fact, "date_key", "fact_key", F.spark_partition_id()))
+    assert [key for _, key, _ in numbered] == list(range(1, lines.count() + 1))
+    per_task = Counter(task for *_, task in numbered)
+    assert len(per_task) > 1 and max(per_task.values()) < 1.2 * len(numbered) / len(per_task)
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(plans_of, spark):

@@ -13,7 +13,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import catalog, jdbc
 from tillhouse.sources.datasets import staged_warehouse, stored_warehouse
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, workspace
 from tillhouse.sources.store import ConcurrentWriteError, open_store
 
 
@@ -52,15 +52,23 @@ def test_a_release_stays_readable_while_later_ones_replace_and_append(spark, tmp
     assert latest.unused_folders() == list(first.tables["a"].folders)
 
 
-def test_a_change_rewrites_only_the_files_that_hold_it_and_survives_a_move(spark, tmp_path):
-    release = open_store(spark, str(tmp_path / "here")).publish(replace={"a": numbers(spark, 1, 2).coalesce(1)})
-    release = release.publish(append={"a": numbers(spark, 3, 4).coalesce(1)})
-    for key, neighbours in ((3, [(3,), (4,)]), (30, [(30,), (40,)]), (99, [])):
-        rest, touched = release.take_out("a", numbers(spark, key))
+def test_a_change_rewrites_only_the_parts_that_hold_it_and_survives_a_move(spark, tmp_path):
+    release = open_store(spark, str(tmp_path / "here")).define({"a": numbers(spark).schema}, split_by="n % 3")
+    release = release.publish(append={"a": numbers(spark, 1, 2)}).publish(append={"a": numbers(spark, 4, 5)})
+    for key, neighbours in ((4, [(1,), (4,)]), (40, [(10,), (40,)]), (99, [])):
+        rest, touched = release.take_out("a", release.parts_of("a", numbers(spark, key)))
         assert sorted(rows(touched)) == neighbours
         release = rest.publish(append={"a": touched.withColumn("n", F.col("n") * 10)})
     moved = (tmp_path / "here").rename(tmp_path / "there")
-    assert sorted(rows(open_store(spark, str(moved)).table("a"))) == [(1,), (2,), (300,), (400,)]
+    assert sorted(rows(open_store(spark, str(moved)).table("a"))) == [(2,), (5,), (100,), (400,)]
+
+
+def test_a_workspace_leaves_only_its_result(spark):
+    with workspace(spark) as keep:
+        step = materialize(numbers(spark, 1, 1, 2))
+        result = keep(step.distinct())
+    assert sorted(rows(result)) == [(1,), (2,)]
+    assert not any(SharedPath(spark, path).exists() for path in step.inputFiles())
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, tmp_path):

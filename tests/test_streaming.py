@@ -19,6 +19,7 @@ from tests.support import (
     stopping_at,
     write_csv,
 )
+from tillhouse.operators.asof import Timeline
 from tillhouse.schemas import ARRIVALS, FEED_COLUMNS
 from tillhouse.sources.datasets import stored_warehouse
 from tillhouse.sources.store import open_store
@@ -75,9 +76,11 @@ def test_resent_lines_are_remembered_across_a_restart(spark, odd_dir, replay):
     assert_matches_sql(kept.drop("arrival_id"), odd_dir, duckdb_sql.DISTINCT_LINES_WITHOUT_ID)
 
 
-def test_keyed_lines_are_appended_once(spark, odd_dir, replay):
+def test_keyed_lines_are_appended_once(spark, odd_dir, replay, monkeypatch):
     warehouse = stored_warehouse(spark, odd_dir)
-    output = replay(lambda stream, folder: lines.start_key_lookup(stream, warehouse, folder))
+    # Each of the two starts lays the history out once; a batch that did so again would stop the stream.
+    with stopping_at(monkeypatch, Timeline, "__init__", call=3):
+        output = replay(lambda stream, folder: lines.start_key_lookup(stream, warehouse, folder))
     keyed = read_appended(spark, output, "keyed_lines", lines.KEYED_LINES)
     assert_matches_sql(keyed, odd_dir, duckdb_sql.STREAM_KEY_LOOKUP)
 
@@ -103,6 +106,32 @@ def test_late_lines_split_merge_and_backdate_versions(spark, tmp_path, monkeypat
     assert sorted(day.day for (day,) in rows(sightings, "order_date")) == [5, 10, 15, 15, 20]
 
 
+def test_a_batch_rewrites_only_the_history_of_the_products_that_it_changes(spark, tmp_path):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+
+    def folders_after(*records):
+        pq.write_table(arrow_table(records, ARRIVALS), source / f"{len(os.listdir(source))}.parquet")
+        product_history.start_product_history(read_arrivals(spark, str(source)), output, parts=4).awaitTermination()
+        return set(open_store(spark, output).tables["product_history"].folders)
+
+    first = folders_after(*(arrival(number, product_id=f"P-{number}") for number in range(40)))
+    assert len(first) == 4
+    assert folders_after(arrival(50, order_date="4/1/2021")) == first
+    assert len(folders_after(arrival(51, order_date="5/1/2021", product_name="Pen")) & first) == 3
+
+
+def test_deduplication_keeps_one_entry_per_line_on_disk(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    records = [arrival(number, order_id=f"O-{number % 7}") for number in range(3_000)]
+    pq.write_table(arrow_table(records, ARRIVALS), tmp_path / "in" / "0.parquet")
+    stream = lines.start_deduplication(read_arrivals(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    stream.awaitTermination()
+    [state] = stream.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (7, 0)
+    assert "rocksdbSstFileSize" in state.customMetrics
+
+
 def test_hours_and_delays_are_in_utc_in_any_session_zone(spark):
     received = arrival(1, received_at=datetime(2021, 3, 1, 23, 59, 59, 999_999, tzinfo=UTC))
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):

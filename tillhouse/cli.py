@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import queries as analytics_queries
-from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary, publishing
+from tillhouse.jobs import backfill, deduplication, full_load, incremental, monthly_summary, publishing, repair
 from tillhouse.jobs import queries as job_queries
 from tillhouse.plans import queries as modelling_queries
 from tillhouse.quality import queries as quality_queries
@@ -40,6 +40,10 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The defaults of these query parameters are examples, which say nothing about a user's data.
+_EXAMPLES = ("as_of", "markets", "pattern", "product_id")
+_FROM_THE_DATA = {"as_of": date.today(), "markets": None, "pattern": ""}
+
 _STREAMS = {
     "distinct-lines": lines.start_deduplication,
     "product-history": product_history.start_product_history,
@@ -64,7 +68,7 @@ def _show(answer: DataFrame, options: argparse.Namespace) -> None:
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build, store and check the warehouse from order CSV files."""
-    outcome = full_load.run_etl(spark, options.input, options.warehouse)
+    outcome = full_load.run_etl(spark, options.input, options.warehouse, options.split_files)
     for table in ("load_summary", "check_results"):
         outcome.release.table(table).orderBy(1).show(truncate=False)
     return 0 if outcome.passed else FAILED
@@ -82,6 +86,18 @@ def _load_arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Appended {appended.count()} fact rows.")
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a Parquet table of older raw order lines behind the warehouse, once."""
+    appended = backfill.backfill_orders(spark.read.parquet(options.input), options.warehouse, archive=options.input)
+    print(f"The archive has {appended.count()} fact rows.")
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a sound copy of a damaged warehouse at the output location."""
+    release = repair.repair_warehouse(_warehouse(spark, options), options.output)
+    release.table("fact_outcomes").groupBy("status").count().show()
+
+
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Repoint the fact rows whose product version the arrivals backdate."""
     changes = incremental.restate_facts(_arrivals(spark, options), options.warehouse)
@@ -135,7 +151,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one named query over the tables of a data folder."""
-    _show(QUERIES[options.name](spark, options.data, **options.parameters), options)
+    query = QUERIES[options.name]
+    parameters = inspect.signature(query).parameters
+    examples = {name for name in _EXAMPLES if name in parameters and parameters[name].default is not None}
+    if unset := sorted(examples - _FROM_THE_DATA.keys() - options.parameters.keys()):
+        raise argparse.ArgumentError(None, f"{options.name} needs --parameters with {', '.join(unset)}.")
+    defaults = {name: value for name, value in _FROM_THE_DATA.items() if name in examples}
+    _show(query(spark, options.data, **defaults | options.parameters), options)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,7 +168,8 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append each order CSV file that lands in a folder to a typed table."""
-    csv_landing.start_csv_ingest(spark, options.input, options.output, options.every).awaitTermination()
+    arguments = options.input, options.output, options.every
+    csv_landing.start_csv_ingest(spark, *arguments, split_files=options.split_files).awaitTermination()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -177,9 +200,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{location}", required=True, metavar="PATH")
         return command
 
-    add("etl", _etl, "input", "warehouse")
+    etl = add("etl", _etl, "input", "warehouse")
     add("rebuild", _rebuild, "input", "warehouse")
     add("load-arrivals", _load_arrivals, "input", "warehouse")
+    add("backfill", _backfill, "input", "warehouse")
+    add("repair", _repair, "warehouse", "output")
     add("restate", _restate, "input", "warehouse")
     add("summarise", _summarise, "input", "warehouse", "output")
     add("deduplicate", _deduplicate, "warehouse")
@@ -211,7 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "input", "output")
     stream.add_argument("table", choices=_STREAMS)
     keys = add("stream-keys", _stream_keys, "input", "warehouse", "output")
-    for streaming in (stream, keys, add("watch", _watch, "input", "output")):
+    watch = add("watch", _watch, "input", "output")
+    for reading in (etl, watch):
+        reading.add_argument("--split-files", action="store_true", help="no quoted field holds a line break")
+    for streaming in (stream, keys, watch):
         streaming.add_argument("--every", help="an interval such as '1 minute'; without it, stop once caught up")
     return parser
 
@@ -224,5 +252,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
-    except MissingTableError as error:
+    except (MissingTableError, argparse.ArgumentError) as error:
         parser.error(str(error))

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import BUSINESS_COLUMNS, FACT_ORDERS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import open_store
 
 _REMOVED_LINES = StructType([*FACT_ORDERS, StructField("kept_fact_key", LongType())])
@@ -18,6 +18,7 @@ def distinct_lines(fact: DataFrame) -> DataFrame:
     return groups.select(*FACT_ORDERS.names, "copies")
 
 
+@scratch_scope()
 def remove_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Rewrite the stored fact as its `distinct_lines`, and return those. Keys are not renumbered.
 
@@ -28,8 +29,10 @@ def remove_duplicates(spark: SparkSession, location: str) -> DataFrame:
     repeated = materialize(distinct_lines(fact).where(F.col("copies") > 1))
     # While the repeated lines are few, the fact is rewritten without a shuffle and stays in date order.
     keepers = repeated.select(*BUSINESS_COLUMNS, F.col("fact_key").alias("kept_fact_key"))
-    marked = lookup_join(fact, keepers, BUSINESS_COLUMNS, "left", null_safe=True)
+    marked = lookup_join(fact, keepers, BUSINESS_COLUMNS, "left", null_safe=True, row_id=["fact_key"])
     stays = F.col("fact_key") == F.coalesce("kept_fact_key", "fact_key")
     kept, removed = marked.where(stays), marked.where(~stays)
-    cleaned = release.publish(replace={"fact_orders": kept}, append={"removed_lines": removed}).table("fact_orders")
-    return cleaned.join(repeated.select("fact_key", "copies"), "fact_key", "left").fillna({"copies": 1})
+    cleaned = release.publish(replace={"fact_orders": kept}, append={"removed_lines": removed})
+    copies = cleaned.written_since(release, "removed_lines").groupBy(F.col("kept_fact_key").alias("fact_key"))
+    copies = copies.agg((F.count("*") + 1).alias("copies"))
+    return cleaned.table("fact_orders").join(copies, "fact_key", "left").fillna({"copies": 1})

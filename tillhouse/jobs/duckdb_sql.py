@@ -2,8 +2,9 @@
 
 from tillhouse.plans import duckdb_sql as modelling
 from tillhouse.plans.duckdb_sql import ATTRIBUTES, CUSTOMER, MEASURES, loadable_lines, same_customer, settled_days
+from tillhouse.quality.duckdb_sql import repaired_history
 from tillhouse.reports.duckdb_sql import DATED_LINES, PROFIT, SALES, money
-from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.schemas import BUSINESS_COLUMNS, WAREHOUSE_TABLES
 from tillhouse.sources.datasets import STORED_TABLES
 
 _ARRIVED = loadable_lines("feed_arrivals")
@@ -105,3 +106,58 @@ UPSERT_MONTHLY_SUMMARY = f"""
 
 REMOVE_DUPLICATE_LINES = """
     SELECT min(fact_key) AS fact_key, * EXCLUDE (fact_key), count(*) AS copies FROM wh_fact_orders GROUP BY ALL"""
+
+BACKFILLED_FACTS_WITHOUT_KEY = f"""
+    WITH lines AS (FROM {loadable_lines("order_feed")}),
+    customers AS ({MERGE_CUSTOMER_DIMENSION.replace("feed_arrivals", "order_feed")}),
+    firsts AS (SELECT DISTINCT ON (product_id) * FROM wh_dim_product ORDER BY start_date),
+    older AS (
+        FROM lines WHERE NOT EXISTS (FROM firsts WHERE product_id = lines.product_id AND start_date <= order_date)),
+    timeline AS (
+        SELECT product_id, {ATTRIBUTES}, order_date AS start_date, NULL AS stored_key FROM {settled_days("older")}
+        QUALIFY [{ATTRIBUTES}] IS DISTINCT FROM lag([{ATTRIBUTES}]) OVER (PARTITION BY product_id ORDER BY order_date)
+        UNION ALL SELECT product_id, {ATTRIBUTES}, start_date, product_key FROM firsts),
+    early AS (
+        SELECT *, lead(start_date) OVER days - 1 AS end_date,
+            if([{ATTRIBUTES}] IS DISTINCT FROM lead([{ATTRIBUTES}]) OVER days, NULL, lead(stored_key) OVER days)
+                AS moves
+        FROM timeline WINDOW days AS (PARTITION BY product_id ORDER BY start_date) QUALIFY stored_key ISNULL),
+    products AS (
+        SELECT product_key, old.product_id, old.product_name, coalesce(early.start_date, old.start_date) AS start_date,
+            old.end_date, is_current
+        FROM wh_dim_product old LEFT JOIN early ON moves = product_key
+        UNION ALL
+        SELECT (SELECT coalesce(max(product_key), 0) FROM wh_dim_product)
+                + row_number() OVER (ORDER BY product_id, start_date),
+            product_id, product_name, start_date, end_date, end_date ISNULL
+        FROM early WHERE moves ISNULL)
+    SELECT order_id, strftime(order_date, '%Y%m%d')::BIGINT AS date_key,
+        strftime(ship_date, '%Y%m%d')::BIGINT AS ship_date_key, customer_key, product_key, {MEASURES}, ship_mode,
+        order_priority, products.* EXCLUDE (product_key)
+    FROM lines JOIN customers ON {same_customer("lines", "customers")}
+    ASOF JOIN products ON lines.product_id = products.product_id AND order_date >= start_date"""
+
+
+def _with_clear_keys(table: str, key: str) -> str:
+    return f"(FROM (SELECT DISTINCT * FROM {table}) QUALIFY count({key}) OVER (PARTITION BY {key}) = 1)"
+
+
+REPAIRED_FACTS_WITHOUT_KEY = f"""
+    WITH days AS (
+        SELECT strftime(unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY)), '%Y%m%d')::BIGINT
+        FROM stg_dim_date),
+    customers AS (
+        SELECT customer_key, min(customer_key) OVER (PARTITION BY {CUSTOMER}) AS surviving_key
+        FROM {_with_clear_keys("stg_dim_customer", "customer_key")} WHERE customer_name NOTNULL),
+    products AS ({repaired_history(_with_clear_keys("stg_dim_product", "product_key"))}),
+    rekeyed AS (
+        SELECT fact.* REPLACE (
+            if(date_key IN (FROM days), date_key, NULL) AS date_key,
+            if(ship_date_key IN (FROM days), ship_date_key, NULL) AS ship_date_key,
+            customers.surviving_key AS customer_key, products.surviving_key AS product_key)
+        FROM stg_fact_orders fact LEFT JOIN customers USING (customer_key) LEFT JOIN products USING (product_key))
+    SELECT fact_key AS staged_fact_key, * EXCLUDE (fact_key),
+        CASE WHEN order_id ISNULL OR date_key ISNULL OR customer_key ISNULL OR product_key ISNULL THEN 'quarantined'
+            WHEN row_number() OVER (PARTITION BY {", ".join(BUSINESS_COLUMNS)} ORDER BY fact_key) > 1 THEN 'duplicate'
+            ELSE 'loaded' END AS status
+    FROM rekeyed"""

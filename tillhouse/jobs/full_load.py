@@ -10,17 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.layout import union_all
 from tillhouse.plans.facts import build_warehouse
-from tillhouse.plans.feed import loadable_lines, rejected_lines, type_lines
-from tillhouse.quality.audits import stored_matches, unparsed_values
+from tillhouse.plans.feed import TypedFeed, type_feed, type_lines
+from tillhouse.quality.audits import stored_matches
 from tillhouse.quality.checks import quality_report
 from tillhouse.quality.profiles import table_sizes
-from tillhouse.schemas import DATE_COLUMNS, WAREHOUSE_TABLES
+from tillhouse.schemas import DATE_COLUMNS, FEED_COLUMNS, WAREHOUSE_TABLES
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.datasets import export_table
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Release, open_store
 
 log = logging.getLogger(__name__)
@@ -34,9 +33,10 @@ class EtlOutcome:
     passed: bool
 
 
-def ingest_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+@scratch_scope()
+def ingest_csv(spark: SparkSession, source: str, output: str, split_files: bool = False) -> DataFrame:
     """Store the records of a folder of order CSV files as one typed table, and log how many dates are null."""
-    lines = export_table(type_lines(read_csv_files(spark, source)), output, "order_lines")
+    lines = export_table(type_lines(read_csv_files(spark, source, split_files=split_files)), output, "order_lines")
     rows, *parsed = lines.agg(F.count("*"), *map(F.count, DATE_COLUMNS)).first()
     log.info("Read %d order lines", rows)
     for column, count in zip(DATE_COLUMNS, parsed):
@@ -47,24 +47,24 @@ def ingest_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 @scratch_scope()
 def rebuild_warehouse(raw: DataFrame, location: str) -> Release:
     """Replace whatever the store holds with the warehouse of a raw feed, its `quarantine` and `load_summary`."""
-    release = _load(raw, location)
-    return release.publish(replace={"load_summary": _load_summary(raw, release)})
+    feed = type_feed(raw)
+    release = _load(feed, location)
+    return release.publish(replace={"load_summary": _load_summary(feed, len(raw.columns), release)})
 
 
 @scratch_scope()
-def run_etl(spark: SparkSession, source: str, location: str) -> EtlOutcome:
+def run_etl(spark: SparkSession, source: str, location: str, split_files: bool = False) -> EtlOutcome:
     """The whole batch job: order CSV files in, a stored and checked star schema out.
 
     Beside what `rebuild_warehouse` stores, it saves `check_results` and `load_warnings`. A failed check
     leaves the tables loaded; `tillhouse.jobs.publishing` is for loads that must be refused instead.
     """
-    # The build reads the feed several times, each time for other columns: cut the CSV text up only once.
-    raw = materialize(read_csv_files(spark, source))
-    loaded = _load(raw, location)
+    feed = type_feed(read_csv_files(spark, source, split_files=split_files))
+    loaded = _load(feed, location)
     summary, warnings, checks = in_parallel(
         spark,
-        lambda: _load_summary(raw.drop("file_name"), loaded),
-        lambda: _load_warnings(raw, loaded),
+        lambda: _load_summary(feed, len(FEED_COLUMNS), loaded),
+        lambda: _load_warnings(feed, loaded),
         lambda: quality_report(loaded.warehouse()),
     )
     release = loaded.publish(replace={"load_summary": summary, "load_warnings": warnings, "check_results": checks})
@@ -76,28 +76,28 @@ def run_etl(spark: SparkSession, source: str, location: str) -> EtlOutcome:
     return EtlOutcome(release, passed=not failures)
 
 
-def _load(raw: DataFrame, location: str) -> Release:
-    release = open_store(raw.sparkSession, location).define(WAREHOUSE_TABLES)
-    tables = build_warehouse(loadable_lines(raw)).tables()
-    return release.publish(replace={**tables, "quarantine": rejected_lines(raw)}, keep_others=False)
+def _load(feed: TypedFeed, location: str) -> Release:
+    release = open_store(feed.lines.sparkSession, location).define(WAREHOUSE_TABLES)
+    tables = build_warehouse(feed.lines).tables()
+    return release.publish(replace={**tables, "quarantine": feed.rejected}, keep_others=False)
 
 
-def _load_summary(raw: DataFrame, release: Release) -> DataFrame:
-    rows = F.count("*")
-    feed = raw.agg(rows.alias("feed_rows"), F.lit(len(raw.columns)).cast("bigint").alias("feed_columns"))
-    quarantined = release.table("quarantine").agg(F.lit("quarantined_rows").alias("metric"), rows.alias("value"))
-    figures = [feed.unpivot([], feed.columns, "metric", "value"), quarantined, table_sizes(release.warehouse())]
-    return union_all(figures)
+def _load_summary(feed: TypedFeed, columns: int, release: Release) -> DataFrame:
+    counts = release.table("quarantine").agg(
+        F.lit(feed.rows).alias("feed_rows"), F.lit(columns).alias("feed_columns"), F.count("*").alias(
+            "quarantined_rows"
+        )
+    )
+    return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(release.warehouse()))
 
 
-def _load_warnings(raw: DataFrame, release: Release) -> DataFrame:
-    dates = unparsed_values(raw, DATE_COLUMNS).select(
-        F.concat(F.lit("unparsed_"), "column_name").alias("warning"), F.col("unparsed").alias("lines")
-    )
-    versions = stored_matches(release.warehouse()).select(
-        F.col("expired").alias("expired_product_version"), F.col("unmatched").alias("no_product_version")
+def _load_warnings(feed: TypedFeed, release: Release) -> DataFrame:
+    counts = stored_matches(release.warehouse()).select(
+        *(F.lit(lines).alias(f"unparsed_{column}") for column, lines in feed.unparsed_dates.items()),
+        F.col("expired").alias("expired_product_version"),
+        F.col("unmatched").alias("no_product_version"),
     )
-    return dates.unionByName(versions.unpivot([], versions.columns, "warning", "lines"))
+    return counts.unpivot([], counts.columns, "warning", "lines")
 
 
 def _warn(warning: str, lines: int) -> None:

@@ -10,7 +10,7 @@ from tillhouse.operators.layout import empty_table, stack
 from tillhouse.plans.feed import loadable_lines
 from tillhouse.plans.star import lines_with
 from tillhouse.schemas import layout
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import open_store
 from tillhouse.warehouse import Warehouse
 
@@ -30,6 +30,7 @@ def create_summary(warehouse: Warehouse, location: str) -> None:
         release.publish(replace={"monthly_summary": summary, "summarised_arrivals": counted})
 
 
+@scratch_scope()
 def add_arrivals(arrivals: DataFrame, location: str) -> DataFrame:
     """Add the arrivals that the summary has not counted yet, each under its order month and its own market.
 
@@ -53,5 +54,5 @@ def add_arrivals(arrivals: DataFrame, location: str) -> DataFrame:
     }
     action = F.when(F.count("*") > 1, "updated").otherwise(F.min("action")).alias("action")
     summary = materialize(stack(sides, "action").groupBy(*_GROUP).agg(*_figures(F.sum("lines")), action))
-    release.publish(replace={"monthly_summary": summary.drop("action")}, append={"summarised_arrivals": lines})
-    return summary
+    tables = {"monthly_summary": summary.drop("action"), "last_summary_update": summary}
+    return release.publish(replace=tables, append={"summarised_arrivals": lines}).table("last_summary_update")

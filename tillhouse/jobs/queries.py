@@ -8,7 +8,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import deduplication, full_load, incremental, monthly_summary
+from tillhouse.jobs import backfill, deduplication, full_load, incremental, monthly_summary, repair
 from tillhouse.quality.profiles import column_profile, content_totals
 from tillhouse.sources import catalog, datasets, jdbc
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -65,6 +65,19 @@ def restate_fact_versions(spark: SparkSession, data_dir: str, location: str | No
     return incremental.restate_facts(datasets.arrivals(spark, data_dir), location)
 
 
+def backfill_order_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the order export behind the stored warehouse, and return its fact rows with their product versions."""
+    location = _adopt_stored_warehouse(spark, data_dir, location)
+    archive = datasets.table_path(data_dir, "order_feed")
+    return backfill.backfill_orders(datasets.order_feed(spark, data_dir), location, archive)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store a sound warehouse made from the staged one, and return what became of each staged fact row."""
+    staged = datasets.staged_warehouse(spark, data_dir)
+    return repair.repair_warehouse(staged, location or scratch_folder(spark)).table("fact_outcomes")
+
+
 def upsert_monthly_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the arrivals to the monthly summary, first made from the fact if there is none, and return it."""
     location = location or scratch_folder(spark)

@@ -45,6 +45,23 @@ def number_rows(
     return ranged.select((F.col("_at") + shift).alias(key), *rows.columns)
 
 
+def number_in_buckets(
+    rows: DataFrame, sizes: DataFrame, order_by: Sequence[str], key: str, partitions: int, after: int = 0
+) -> DataFrame:
+    """Like `number_rows` for rows in ordered buckets of known size, with one shuffle and nothing stored.
+
+    `sizes` has the columns that name a bucket, in sort order, and its `count` of rows. It is broadcast, so the caller
+    must bound the number of buckets. Each of the `partitions` gets a range of whole buckets.
+    """
+    bucket = sizes.drop("count").columns
+    before = F.sum("count").over(Window.orderBy(*bucket)) - F.col("count")
+    share = before / F.sum("count").over(Window.partitionBy())
+    offsets = sizes.select(*bucket, before.alias("_before"), (share * partitions).cast("int").alias("_range"))
+    ranged = rows.join(F.broadcast(offsets), bucket).repartitionById(partitions, "_range")
+    position = F.row_number().over(Window.partitionBy("_range", "_before").orderBy(*order_by))
+    return ranged.select((F.col("_before") + position + after).alias(key), *rows.columns)
+
+
 def highest_key(rows: DataFrame, key: str) -> int:
     """The greatest key in use, or 0 in an empty table."""
     return rows.agg(F.max(key)).first()[0] or 0

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
-from threading import Lock
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +16,14 @@ from tillhouse.sources.files import TemporaryFolder, escape_glob
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
-_choosing_root = Lock()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    with _choosing_root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if root:
-            return root
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        return context.getCheckpointDir()
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if not runs_on_one_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -48,13 +43,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     Like a reliable checkpoint, this cuts lineage and survives the loss of executors. Unlike one, later
     steps read only the columns they need, and Spark knows the table's true size when it plans a join.
+    A filter on the column `split_by` reads only the rows that pass it.
     """
-    return _store(scratch_folder(rows.sparkSession), rows)
+    return _store(scratch_folder(rows.sparkSession), rows, split_by)
 
 
 @contextmanager
@@ -74,6 +70,6 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-def _store(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _store(folder: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -6,7 +6,8 @@ every table is renamed into place. Readers follow the highest number. Nothing is
 so a stopped job is simply run again.
 
     <location>/releases/000000007.json
-    <location>/data/fact_orders-<random>/part-*.parquet
+    <location>/data/dim_customer-<random>/*.parquet
+    <location>/data/fact_orders-<random>/part=202103/*.parquet
 
 A store has one writer at a time. A writer that finds its release number taken fails without effect.
 """
@@ -14,14 +15,14 @@ A store has one writer at a time. A writer that finds its release number taken f
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,8 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.files import SharedPath, escape_glob
 from tillhouse.warehouse import Warehouse
 
-_FILE_NAME = "_metadata.file_name"
+# The fact has a folder per order month.
+_SPLITS = {"fact_orders": "coalesce(date_key div 100, 0)"}
 
 
 class MissingTableError(LookupError):
@@ -44,22 +46,25 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's definition and the Parquet folders that it consists of, apart from the files named `retired`."""
+    """A table's definition and the Parquet folders that it consists of.
+
+    With `split_by`, an integer SQL expression of few values, each folder written holds one of these parts.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
-    retired: tuple[str, ...] = ()
+    split_by: str | None = None
 
     def to_entry(self, location: str) -> dict[str, Any]:
         """The entry in a release file. Folders inside the store are relative there, so that it can be moved."""
         folders = [folder.removeprefix(f"{location}/") for folder in self.folders]
-        return {"schema": self.schema.jsonValue(), "folders": folders, "retired": self.retired}
+        return {"schema": self.schema.jsonValue(), "folders": folders, "split_by": self.split_by}
 
     @classmethod
     def from_entry(cls, entry: Mapping[str, Any], location: str) -> StoredTable:
         """The table that `to_entry` described, in a store that now lies at `location`."""
         folders = (folder if urlsplit(folder).scheme else f"{location}/{folder}" for folder in entry["folders"])
-        return cls(StructType.fromJson(entry["schema"]), tuple(folders), tuple(entry["retired"]))
+        return cls(StructType.fromJson(entry["schema"]), tuple(folders), entry["split_by"])
 
 
 @dataclass(frozen=True)
@@ -75,38 +80,41 @@ class Release:
         """The rows of one table."""
         if name not in self.tables:
             raise MissingTableError(f"There is no table {name} in the store at {self.location}.")
-        stored = self.tables[name]
-        if not stored.folders:
-            return empty_table(self.spark, stored.schema)
-        rows = self.spark.read.schema(stored.schema).parquet(*map(escape_glob, stored.folders))
-        return rows.where(~_lies_in(stored.retired)) if stored.retired else rows
+        return self._read(name, self.tables[name].folders)
+
+    def written_since(self, earlier: Release, name: str) -> DataFrame:
+        """The rows that were written to a table after an earlier release. The others are not read."""
+        known = set(earlier.tables[name].folders)
+        return self._read(name, [folder for folder in self.tables[name].folders if folder not in known])
+
+    def parts_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The parts of a split table to which the rows belong."""
+        return [part for (part,) in rows.select(F.expr(self.tables[name].split_by)).distinct().collect()]
 
-    def take_out(self, name: str, keys: DataFrame) -> tuple[Release, DataFrame]:
-        """Split off the files of a table that hold any of the `keys`, so that only those need rewriting.
+    def take_out(self, name: str, parts: Iterable[int]) -> tuple[Release, DataFrame]:
+        """Split off some parts of a table, so that only those need reading or rewriting.
 
-        Returns this release without those files, and all their rows. Appending the changed rows to that release
-        publishes both halves of the change together.
+        Returns this release without those parts, and their rows. Appending the changed rows to that release publishes
+        both halves of the change together. Adopted data is not split yet, and so belongs to every part.
         """
-        stored, rows = self.tables[name], self.table(name)
-        if not stored.folders:
-            return self, rows
-        holding = rows.select(*keys.columns, _FILE_NAME).join(keys, keys.columns, "left_semi")
-        files = tuple(file for (file,) in holding.select("file_name").distinct().collect())
-        tables = {**self.tables, name: StoredTable(stored.schema, stored.folders, stored.retired + files)}
-        return Release(self.spark, self.location, self.number, tables), rows.where(_lies_in(files))
+        stored, endings = self.tables[name], tuple(f"/part={part}" for part in parts)
+        taken = [folder for folder in stored.folders if folder.endswith(endings) or endings and "/part=" not in folder]
+        rest = StoredTable(stored.schema, tuple(sorted(set(stored.folders) - set(taken))), stored.split_by)
+        return Release(self.spark, self.location, self.number, {**self.tables, name: rest}), self._read(name, taken)
 
     def warehouse(self) -> Warehouse:
         """The four warehouse tables, all from this release."""
         return Warehouse(**{name: self.table(name) for name in WAREHOUSE_TABLES})
 
-    def define(self, layouts: Mapping[str, StructType]) -> Release:
+    def define(self, layouts: Mapping[str, StructType], split_by: str | None = None) -> Release:
         """Create those of the tables that are absent, empty. Existing ones are left alone."""
-        return self._add_absent({name: StoredTable(schema) for name, schema in layouts.items()})
+        return self._add_absent({name: StoredTable(schema, (), split_by) for name, schema in layouts.items()})
 
     def adopt(self, paths: Mapping[str, str]) -> Release:
         """Start absent warehouse tables from Parquet data that lies elsewhere, without copying or changing it."""
         folders = {name: SharedPath(self.spark, path).qualified() for name, path in paths.items()}
-        return self._add_absent({name: StoredTable(WAREHOUSE_TABLES[name], (folders[name],)) for name in paths})
+        adopted = {name: StoredTable(WAREHOUSE_TABLES[name], (folders[name],), _SPLITS.get(name)) for name in paths}
+        return self._add_absent(adopted)
 
     def publish(
         self,
@@ -119,10 +127,10 @@ class Release:
         The four warehouse tables always get their declared layouts, and appended rows that of their table.
         Without `keep_others`, the new release has only the tables written here.
         """
-        writes = {
-            name: partial(self._extend, name, StoredTable(WAREHOUSE_TABLES.get(name, rows.schema)), rows)
-            for name, rows in (replace or {}).items()
-        }
+        writes = {}
+        for name, rows in (replace or {}).items():
+            emptied = StoredTable(WAREHOUSE_TABLES.get(name, rows.schema), (), _SPLITS.get(name))
+            writes[name] = partial(self._extend, name, emptied, rows)
         for name, rows in (append or {}).items():
             writes[name] = partial(self._extend, name, self.tables[name], rows)
         written = dict(zip(writes, in_parallel(self.spark, *writes.values())))
@@ -130,7 +138,7 @@ class Release:
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier releases and of stopped jobs, for a retention policy to clear."""
-        used = {folder for stored in self.tables.values() for folder in stored.folders}
+        used = {folder.partition("/part=")[0] for stored in self.tables.values() for folder in stored.folders}
         data = f"{self.location}/data"
         return sorted({f"{data}/{name}" for name in SharedPath(self.spark, data).child_names()} - used)
 
@@ -139,8 +147,20 @@ class Release:
 
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> StoredTable:
         folder = f"{self.location}/data/{name}-{uuid4().hex}"
-        conform(rows, stored.schema).write.parquet(folder)
-        return StoredTable(stored.schema, (*stored.folders, folder), stored.retired)
+        rows = conform(rows, stored.schema)
+        if stored.split_by is None:
+            rows.write.parquet(folder)
+            return StoredTable(stored.schema, (*stored.folders, folder))
+        parted = rows.withColumn("part", F.expr(stored.split_by)).sortWithinPartitions("part", rows.columns[0])
+        parted.write.parquet(folder, partitionBy="part")
+        parts = sorted(child for child in SharedPath(self.spark, folder).child_names() if child.startswith("part="))
+        return StoredTable(stored.schema, (*stored.folders, *(f"{folder}/{part}" for part in parts)), stored.split_by)
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self.tables[name].schema
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
 
     def _commit(self, tables: Mapping[str, StoredTable]) -> Release:
         number = self.number + 1
@@ -152,10 +172,6 @@ class Release:
         return Release(self.spark, self.location, number, tables)
 
 
-def _lies_in(files: Sequence[str]) -> Column:
-    return F.col(_FILE_NAME).isin(*files)
-
-
 def _release_file(spark: SparkSession, location: str, number: int) -> SharedPath:
     return SharedPath(spark, f"{location}/releases/{number:09d}.json")
 

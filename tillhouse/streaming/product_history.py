@@ -2,7 +2,8 @@
 
 A late line can split, merge or backdate versions, so the history alone is not enough to go on. The store also
 keeps every distinct sighting of a product's attributes on a day. Sightings may repeat without effect, which
-makes a replayed batch harmless.
+makes a replayed batch harmless. Both tables are split by a hash of the product, and a batch reads the sightings and
+rewrites the history only of the parts in which it contradicts a product.
 """
 
 from pyspark.sql import DataFrame
@@ -22,34 +23,48 @@ from tillhouse.streaming.runner import start_publishing
 
 _HISTORY = StructType([column for column in DIM_PRODUCT if column.name != "product_key"])
 
-# Each batch adds a folder of sightings. When there are this many, they are rewritten as one without repeats.
+PRODUCT_PARTS = 64
+
+# Each batch adds its own sightings. When this many have, they are rewritten as one without repeats.
 BATCHES_PER_COMPACTION = 200
 
 
-def start_product_history(arrivals: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table `product_history` of the store at `output` equal to the history of all lines so far."""
+def start_product_history(
+    arrivals: DataFrame, output: str, every: str | None = None, parts: int = PRODUCT_PARTS
+) -> StreamingQuery:
+    """Keep the table `product_history` of the store at `output` equal to the history of all lines so far.
+
+    The number of `parts` is fixed when the store is first made. It should be well above the products that a batch
+    changes.
+    """
     sightings = loadable_lines(arrivals).select("product_id", "order_date", *PRODUCT_ATTRIBUTES)
     tables = {"sightings": sightings.schema, "product_history": _HISTORY}
-    return start_publishing(sightings, add_sightings, tables, output, every)
+    return start_publishing(sightings, add_sightings, tables, output, every, split_by=f"pmod(hash(product_id), {parts:d})")
 
 
 def add_sightings(release: Release, batch: DataFrame) -> Release:
     """Publish a batch of sightings together with the history as it is after them."""
     sightings = materialize(batch.distinct())
-    batches = len(release.tables["sightings"].folders)
-    history = _revised_history(release, sightings) if batches else product_history(sightings)
-    if batches < BATCHES_PER_COMPACTION:
-        return release.publish(replace={"product_history": history}, append={"sightings": sightings})
-    compacted = release.table("sightings").unionByName(sightings).distinct()
-    return release.publish(replace={"product_history": history, "sightings": compacted})
-
-
-def _revised_history(release: Release, sightings: DataFrame) -> DataFrame:
-    """The stored history, worked out anew from all sightings for the products that the new ones contradict."""
-    history = release.table("product_history")
-    affected = materialize(_contradicted_products(sightings, history))
-    evidence = lookup_join(release.table("sightings").unionByName(sightings), affected, ["product_id"], "left_semi")
-    return history.join(affected, "product_id", "left_anti").unionByName(product_history(evidence))
+    _, nearby = release.take_out("product_history", release.parts_of("product_history", sightings))
+    affected = materialize(_contradicted_products(sightings, nearby))
+    parts = release.parts_of("product_history", affected)
+    appended = {"sightings": sightings}
+    if parts:
+        _, earlier = release.take_out("sightings", parts)
+        release, history = release.take_out("product_history", parts)
+        evidence = lookup_join(earlier.unionByName(sightings), affected, ["product_id"], "left_semi")
+        unaffected = history.join(affected, "product_id", "left_anti")
+        appended["product_history"] = unaffected.unionByName(product_history(evidence))
+
+    stored = release.tables["sightings"]
+    if len({folder.rpartition("/")[0] for folder in stored.folders}) >= BATCHES_PER_COMPACTION:
+        release, earlier = release.take_out("sightings", release.parts_of("sightings", release.table("sightings")))
+        appended["sightings"] = earlier.unionByName(sightings).distinct()
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(stored.split_by)).hint("rebalance", "part")
+
+    return release.publish(append={name: by_part(rows) for name, rows in appended.items()})
 
 
 def _contradicted_products(sightings: DataFrame, history: DataFrame) -> DataFrame:

@@ -22,10 +22,18 @@ _MANY_SMALL_FILES = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# The state of the deduplicating stream grows with the feed, so it must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_files(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every file that appears in a folder, however old it claims to be."""
-    reader = with_settings(spark, _MANY_SMALL_FILES).readStream.schema(schema)
+    reader = with_settings(spark, _MANY_SMALL_FILES | _STATE_ON_DISK).readStream.schema(schema)
     # A copied file keeps its modification time, and by default Spark ignores one that is over a week behind.
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
@@ -48,9 +56,10 @@ def start_publishing(
     output: str,
     every: str | None,
     output_mode: str = "append",
+    split_by: str | None = None,
 ) -> StreamingQuery:
     """Start a stream in which `publish` turns each batch into the next release of the store at `output`."""
-    release = open_store(rows.sparkSession, output).define(tables)
+    release = open_store(rows.sparkSession, output).define(tables, split_by)
 
     @scratch_scope()
     def advance(batch: DataFrame, _: int) -> None:
