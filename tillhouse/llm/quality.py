@@ -87,7 +87,11 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def calibrate(
-    holdout: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.05, risk: float = 0.05, rules: Rules = RULES
+    holdout: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    risk: float = 0.05,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Choose each stratum's `tolerance` from a holdout that went through `measure` and `with_labels`.
 

@@ -81,11 +81,15 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
         first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *key)).alias("first")
         classes = materialize(printed.groupBy("fingerprint").agg(first))
         links = materialize(close_fingerprints(classes.select("fingerprint"), max_bits))
-        ends = links.select(F.struct("low", "high").alias("link"), F.explode(F.array("low", "high")).alias("fingerprint"))
+        ends = links.select(
+            F.struct("low", "high").alias("link"), F.explode(F.array("low", "high")).alias("fingerprint")
+        )
         members = materialize(connected_components(ends, "fingerprint", "link").join(classes, "fingerprint"))
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup_join(members, leaders, ["component"], row_id=["fingerprint"]).select("fingerprint", "leader")
-        groups = classes.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
+        groups = classes.join(led, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("leader", "first").alias("first")
+        )
         return keep(lookup_join(printed, groups, ["fingerprint"], row_id=key))
 
 
@@ -99,13 +103,13 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MOST_DIFFERING_B
         raise ValueError(f"max_bits must be from 0 to {MOST_DIFFERING_BITS}.")
     value = F.col("fingerprint")
     words = [F.shiftrightunsigned(value, bits.start).bitwiseAND((1 << len(bits)) - 1) for bits in _SEGMENTS]
-    layouts = F.array(
-        *(F.struct(F.lit(fuzzy).alias("fuzzy"), F.lit(mask).cast("long").alias("mask")) for fuzzy, mask in key_layouts())
-    )
+    layouts = F.array(*(F.struct(*map(F.lit, layout)).cast("struct<fuzzy int, mask long>") for layout in key_layouts()))
 
     def keyed(indices: list[Column], name: str) -> DataFrame:
         decoded = fingerprints.select(value, once_per_row(F.array(*indices).alias("indices")))
-        entries = decoded.select("*", F.inline(layouts)).withColumn("index", F.explode(F.col("indices")[F.col("fuzzy")]))
+        entries = decoded.select("*", F.inline(layouts)).withColumn(
+            "index", F.explode(F.col("indices")[F.col("fuzzy")])
+        )
         key = F.xxhash64("fuzzy", "mask", "index", value.bitwiseAND(F.col("mask")))
         return entries.select(key.alias("key"), value.alias(name))
 

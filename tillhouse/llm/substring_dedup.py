@@ -81,7 +81,9 @@ def _suspects(texts: DataFrame, k: int) -> DataFrame:
     with workspace(texts.sparkSession) as keep:
         schema = "digest binary, start int, length int, anchor long, label long"
         runs = materialize(texts.mapInArrow(partial(_runs, k=k), schema))
-        anchors = runs.groupBy("anchor").agg(F.count("*").alias("uses"), (F.min("label") == F.max("label")).alias("whole"))
+        anchors = runs.groupBy("anchor").agg(
+            F.count("*").alias("uses"), (F.min("label") == F.max("label")).alias("whole")
+        )
         anchors = materialize(anchors.where(F.col("uses") > 1).drop("uses"))
         shared = lookup_join(runs.drop("label"), anchors, ["anchor"])
         counted = shared.groupBy("digest", "start", "whole").agg(F.count("*").alias("copies"))
@@ -139,7 +141,9 @@ def _paths(edges: DataFrame) -> DataFrame:
         F.min(F.struct("digest", "start")).alias("first"),
         (F.bool_and(F.isnotnull("successor")) & (F.min("successor") == F.max("successor"))).alias("one_way_out"),
     )
-    repeated = materialize(counted.where(F.col("walks") > 1).select("first.*", *_EDGE, "length", "walks", "one_way_out"))
+    repeated = materialize(
+        counted.where(F.col("walks") > 1).select("first.*", *_EDGE, "length", "walks", "one_way_out")
+    )
     # If all walks of an edge go on to one successor, and that has no more walks, then it has no other way in.
     glue = repeated.where("one_way_out").select(
         "digest", (F.col("start") + F.col("length")).alias("start"), "walks", F.lit(True).alias("glued")
@@ -153,7 +157,9 @@ def _paths(edges: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """The candidate spans whose words, read at their coordinates, are found in at least two places."""
-    read = materialize(candidates.mapInArrow(_read_spans, "digest binary, copies long, start int, end int, words binary"))
+    read = materialize(
+        candidates.mapInArrow(_read_spans, "digest binary, copies long, start int, end int, words binary")
+    )
     repeated = read.groupBy("words").agg(F.sum("copies").alias("places")).where(F.col("places") > 1)
     return lookup_join(read, repeated, ["words"], "left_semi", row_id=["digest", "start"])
 
