@@ -85,7 +85,9 @@ def repair_facts(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataFr
     keyed = materialize(keyed.withColumn("_fault", _missing(["order_id", "date_key", "customer_key", "product_key"])))
 
     lines = keyed.where(F.isnull("_fault")).groupBy(*BUSINESS_COLUMNS)
-    lines = lines.agg(F.min(nulls_last_key(["fact_key", "_row"]))["_row"].alias("_first"), F.count("*").alias("_copies"))
+    lines = lines.agg(
+        F.min(nulls_last_key(["fact_key", "_row"]))["_row"].alias("_first"), F.count("*").alias("_copies")
+    )
     repeated = materialize(lines.where(F.col("_copies") > 1))
     marked = lookup_join(keyed, repeated, BUSINESS_COLUMNS, "left", null_safe=True, row_id=["_row"])
     is_copy = F.col("_row") != F.col("_first")

@@ -138,7 +138,9 @@ def ship_mode_analysis(warehouse: Warehouse) -> DataFrame:
     days, shipped = F.datediff("ship_date", "full_date"), F.when(F.isnotnull("ship_date"), F.col("lines"))
     mean_days = rounded_ratio(F.sum(days * shipped), F.sum(shipped), places=1)
     totals = star.totals_by(shipments, "ship_mode", avg_days_to_ship=mean_days)
-    modes = _report(star.with_orders(totals, star.lines_with(warehouse, "full_date"), "ship_mode"), "ship_mode", *figures)
+    modes = _report(
+        star.with_orders(totals, star.lines_with(warehouse, "full_date"), "ship_mode"), "ship_mode", *figures
+    )
     return modes.orderBy(highest_first("total_orders", "ship_mode"))
 
 

@@ -67,7 +67,9 @@ def read_csv_files(
     # Spark has percent-encoded the path.
     file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int") - 1)
-    layouts = headers.select("path", F.col("place").alias("header"), file_name.alias("file_name"), positions.alias("at"))
+    layouts = headers.select(
+        "path", F.col("place").alias("header"), file_name.alias("file_name"), positions.alias("at")
+    )
     lines = lookup_join(records, layouts, ["path"], condition=F.col("place") != F.col("header"), row_id=["place"])
 
     markers = [F.lit(marker) for marker in missing]
@@ -90,7 +92,9 @@ def _records(spark: SparkSession, paths: str | list[str], width: int, split_file
 
     def without_line_end(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.endswith("\r") & ~record.contains(quoted), F.left(field, F.length(field) - 1)).otherwise(field)
+        return F.when(
+            field.endswith("\r") & ~record.contains(quoted), F.left(field, F.length(field) - 1)
+        ).otherwise(field)
 
     records = materialize(
         parsed.where(~record.rlike(r"\A[\r\n]*\z").eqNullSafe(True)).select(

@@ -39,7 +39,9 @@ def start_product_history(
     """
     sightings = loadable_lines(arrivals).select("product_id", "order_date", *PRODUCT_ATTRIBUTES)
     tables = {"sightings": sightings.schema, "product_history": _HISTORY}
-    return start_publishing(sightings, add_sightings, tables, output, every, split_by=f"pmod(hash(product_id), {parts:d})")
+    return start_publishing(
+        sightings, add_sightings, tables, output, every, split_by=f"pmod(hash(product_id), {parts:d})"
+    )
 
 
 def add_sightings(release: Release, batch: DataFrame) -> Release:
