@@ -1,11 +1,13 @@
 """Small document tables."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import tillhouse
 from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -26,7 +28,9 @@ def documents(spark, texts):
 def with_clashing_columns(frame, *names):
     """Add columns that are named like the working columns of operators, each holding its own name."""
     usual = ("count", "digest", "first", "key", "length", "line", "rank", "start", "weight", "words")
-    return frame.withColumns({name: F.lit(name) for name in (*usual, *names)})
+    code = "".join(path.read_text() for path in Path(tillhouse.__file__).parent.rglob("*.py"))
+    working = sorted(set(re.findall(r'"(_[a-z]\w*)"', code)))
+    return frame.withColumns({name: F.lit(name) for name in (*usual, *working, "a.b `c`", *names)})
 
 
 def stored(data_dir, name):

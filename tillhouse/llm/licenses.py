@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 from tillhouse.llm.texts import bounded_batches, document_key
 from tillhouse.operators.joins import null_safe_join
@@ -24,6 +25,7 @@ from tillhouse.operators.joins import null_safe_join
 _ALIGNMENT = "start int, end int, differences array<struct<expected string, found string>>"
 
 
+@shields_other_columns
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -42,7 +44,7 @@ def scan_licenses(
     confirmed first, then by matched words, then by name.
 
     Null and empty texts have neither licenses nor notices. Texts of any length are read whole, repeated rows all get
-    the result, and existing columns of the two names are replaced. Names that start with `_` are reserved.
+    the result, and existing columns of the two names are replaced.
     """
     names, wordings = [name for name, _ in templates], [_words(text) for _, text in templates]
     if not templates or not all(any(word.startswith(CUES) for word in wording) for wording in wordings):

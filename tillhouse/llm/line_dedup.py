@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.edit_distance import MOST_EDITS, within_edits
 from tillhouse.llm.texts import WORD, document_key
 from tillhouse.operators.joins import BusyKeys, lookup_join, null_safe_join
@@ -45,6 +46,7 @@ class Tolerance:
         return F.least(length_class, F.lit(self.max_edits))
 
 
+@shields_other_columns
 def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Take out of each `text` the lines that equal, or are near copies of, any earlier line of the input.
 
@@ -54,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -
 
     Lines without a word always stay. A null text stays null, and a text that loses all its lines becomes empty.
     Rows that share an id are ordered by a hash of their texts; rows equal in id and text are one document and all
-    get its result. Lines of any length are compared whole. Column names that start with `_` are reserved.
+    get its result. Lines of any length are compared whole.
     """
     keyed = docs.withColumns(document_key())
     with workspace(docs.sparkSession) as keep:

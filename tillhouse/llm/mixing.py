@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.operators.joins import lookup_join, null_safe_join
 from tillhouse.sources.scratch import materialize
 
@@ -62,6 +63,7 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     return materialize(null_safe_join(plan, _last_ranks(ranked), ["source"], "left").drop("amount"))
 
 
+@shields_other_columns
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to every row its source's `source_size` and `target`, and the `copies` of it that the mix takes.
 

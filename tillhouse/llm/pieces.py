@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.piece_lattice import MergeOrder, PieceKeys, Viterbi
 from tillhouse.llm.texts import bounded_batches
 
@@ -25,6 +26,7 @@ _UNKNOWN_PENALTY = 10
 _CHARACTERS_AT_ONCE = 1 << 16
 
 
+@shields_other_columns
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Replace each whole `text` by its `token_ids`, with `n_tokens` and `round_trips`: whether they decode to it.
 
@@ -49,6 +51,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.mapInArrow(encoded, StructType([*docs.drop("text").schema, *added]))
 
 
+@shields_other_columns
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the `text` of each row's `token_ids`, replacing any such column. Null ids give null.
 

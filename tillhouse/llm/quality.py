@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.texts import utf8
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
@@ -39,6 +40,7 @@ _SYMBOLS = list(b"#*$%&|<>")
 type Rules = Mapping[str, tuple[str, str, float]]
 
 
+@shields_other_columns
 def measure(docs: DataFrame) -> DataFrame:
     """Add the `COUNTS` of each whole `text`, and `base_failed`. They replace any columns of these names.
 
@@ -80,6 +82,7 @@ def _counts(text: bytes) -> tuple[int, ...]:
     )
 
 
+@shields_other_columns
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that have a `quality` label, with `good`: whether all their labels are 1. Null is no label."""
     known = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(F.bool_and(F.col("quality") == 1).alias("good"))
@@ -152,6 +155,7 @@ def binomial_upper_bound(failures: int, trials: int, risk: float) -> float:
     return high
 
 
+@shields_other_columns
 def judge(measured: DataFrame, calibration: DataFrame, stratum: str = "lang", rules: Rules = RULES) -> DataFrame:
     """Add `broken_rules`, those beyond the cutoffs of the row's stratum, and `kept`, replacing any such columns.
 

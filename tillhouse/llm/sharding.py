@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.sizes import shuffle_partitions
@@ -19,14 +20,15 @@ _GROUPS_PER_SHARD_AND_LANE = 500
 _MOST_LANES = 10_000
 
 
+@shields_other_columns
 def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, order_by: Sequence[str] = ()) -> DataFrame:
     """Add `shard`, from 0 to `shards` - 1, and `slot`, each row's gapless place in it from 0.
 
     Rows with the same `group` value, null included, get one shard and adjacent slots, in the order of `order_by`.
     Groups go, largest first, to the shard that holds the least `size` so far; a null size is 0. Ties go by the group
     value and then to the lower shard, so reruns agree. A group larger than a fair share has a shard to itself.
-    Repeated rows are all returned, each in its own slot. Existing columns `shard` and `slot` are replaced, and names
-    that start with `_` are reserved.
+    Repeated rows are all returned, each in its own slot. Existing columns `shard` and `slot` are replaced; all
+    others pass through.
 
     The groups are scheduled in independent lanes, each with its own heap. Only those too large for a lane to level
     out share one heap beforehand, and there are at most two of them per shard and lane.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.llm import golay
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.texts import document_key, utf8
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
@@ -59,11 +60,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     return grouped.select("doc_id", digits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
+@shields_other_columns
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MOST_DIFFERING_BITS) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, with all its columns: the one with the smallest `doc_id`.
 
-    Rows that tie on the id go by a hash of the text, and of repeated rows one stays. Column names that start with
-    `_` are reserved.
+    Rows that tie on the id go by a hash of the text, and of repeated rows one stays.
     """
     key = document_key()
     grouped = _grouped(docs, shingle_words, max_bits).withColumn("_key", F.struct(*key))

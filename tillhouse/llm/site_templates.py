@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.page_outline import outline
 from tillhouse.llm.texts import bounded_batches
 from tillhouse.operators.joins import lookup_join
@@ -20,6 +21,7 @@ _OUTLINE = """blocks array<struct<text string, furniture boolean, beside_main bo
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
 
+@shields_other_columns
 def extract_main_text(
     pages: DataFrame, min_pages: int = 5, min_share: float = 0.8, min_share_beside: float = 0.01
 ) -> DataFrame:
@@ -32,13 +34,13 @@ def extract_main_text(
     they never recur, and on a host with under `min_pages` pages so does everything beside a declared article.
 
     Every row is returned, repeated ones too, with `n_blocks` (before any deletion) and `n_template_blocks` (deleted
-    for recurring). These and `text` replace any columns of their names; names that start with `_` are reserved. Null
+    for recurring). These and `text` replace any columns of their names; all others pass through. Null
     or empty html gives empty text. A page without a host is a site of its own. Pages of any size are read whole.
     """
     if min_pages < 2 or not 0 < min_share_beside <= min_share <= 1:
         raise ValueError("min_pages must be at least 2, and 0 < min_share_beside <= min_share <= 1.")
     hosted = pages.withColumn("_host", F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
-    parsed = materialize(_with_outlines(hosted))
+    parsed = materialize(_with_outlines(hosted.withColumn("html", F.make_valid_utf8("html"))))
     share = F.when(F.col("beside_main"), min_share_beside).otherwise(min_share)
     templates = materialize(_templates(parsed, min_pages, share))
     known = lookup_join(parsed, templates, ["_host"], "left")

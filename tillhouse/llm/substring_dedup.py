@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.kmers import Walks
 from tillhouse.llm.texts import bounded_batches, digest, utf8
 from tillhouse.operators.joins import lookup_join
@@ -30,13 +31,14 @@ from tillhouse.sources.scratch import materialize, workspace
 _EDGE = ["anchor", "label"]
 
 
+@shields_other_columns
 def remove_repeated_spans(docs: DataFrame, window_words: int = 35) -> DataFrame:
     """Take out of each `text` every word in a window of `window_words` that also starts anywhere else.
 
     All occurrences go, those within one document too, and windows are judged on the input. Every row is returned,
     with `text` as its kept words joined by one space, `n_words`, `n_removed`, and `removed_spans`: the separate
     stretches that went, each with its first word `start` (from 0) and its `end` (exclusive). These replace any
-    columns of the same names; names that start with `_` are reserved.
+    columns of the same names; all others pass through.
 
     A null text has no words and becomes empty. Repeated rows are copies like any others, and ids play no part.
     Texts of any length are read whole.
