@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
+from tillhouse.llm.buckets import probe_buckets
 from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.edit_distance import MOST_EDITS, within_edits
 from tillhouse.llm.texts import WORD, document_key
-from tillhouse.operators.joins import BusyKeys, lookup_join, null_safe_join
+from tillhouse.operators.joins import BusyKeys, null_safe_join
 from tillhouse.sources.scratch import materialize, workspace
 
 _DOCUMENT = ["doc_id", "_text_hash"]
@@ -166,8 +167,7 @@ def _with_wording(suspects: DataFrame, docs: DataFrame) -> DataFrame:
 def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The places of the lines that have an earlier near copy.
 
-    A semi join stops at the first one, so a group of near copies never yields its pairs. The probes of a frequent
-    key are spread over many tasks.
+    A semi join stops at the first one, so a group of near copies never yields its pairs.
     """
     entries = suspects.select("place", "line", F.length("line").alias("length"), F.inline("keys"))
     reach = tolerance.max_edits
@@ -193,5 +193,5 @@ def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
         & ((F.col("width") != F.col("other_width")) | (spoilt <= limit))
     )
     verified = F.when(plausible, within_edits(F.col("line"), F.col("other_line"), limit, reach)).eqNullSafe(True)
-    repeats = lookup_join(probes, index, ["key"], "left_semi", condition=verified, row_id=["place"])
+    repeats = probe_buckets(probes, index, ("place", "other_place"), verified, "left_semi", BusyKeys(entries, ["key"]))
     return repeats.select("place").distinct()

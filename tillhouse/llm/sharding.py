@@ -39,7 +39,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, ord
     groups = grouped.groupBy("_group").agg(F.sum("_size").alias("size"), F.count("*").alias("rows"))
     placed = _schedule(materialize(groups), shards)
 
-    sharded = lookup_join(grouped, placed.select("_group", "shard"), ["_group"], null_safe=True)
+    sharded = lookup_join(grouped, placed.select("_group", "shard"), ["_group"], null_safe=True, row_id=order_by)
     order = [F.col(name) for name in ("shard", "_group", *order_by)]
     numbered = number_rows(sharded, order, "_number", partitions=shuffle_partitions(rows.sparkSession))
     first_numbers = F.lit(list(accumulate(_totals(placed, "rows", shards), initial=1)))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.llm import golay
+from tillhouse.llm.buckets import probe_buckets
 from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.texts import document_key, utf8
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import SAMPLED_SHARE, BusyKeys, lookup_join
 from tillhouse.sources.scratch import materialize, workspace
 
 _SEED = 42
@@ -97,8 +98,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
 def close_fingerprints(fingerprints: DataFrame, max_bits: int = MOST_DIFFERING_BITS) -> DataFrame:
     """Every pair `low` < `high` of distinct values of `fingerprint` that differ in at most `max_bits` bits, once.
 
-    Each fingerprint is filed under ten keys of about 33 bits and looks under at most sixty. The join verifies the
-    distance, and the probes of a crowded key are spread over many tasks.
+    Each fingerprint is filed under ten keys of about 33 bits and looks under at most sixty. The join itself verifies
+    the distance, so candidates are never written out.
     """
     if not 0 <= max_bits <= MOST_DIFFERING_BITS:
         raise ValueError(f"max_bits must be from 0 to {MOST_DIFFERING_BITS}.")
@@ -106,19 +107,18 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MOST_DIFFERING_B
     words = [F.shiftrightunsigned(value, bits.start).bitwiseAND((1 << len(bits)) - 1) for bits in _SEGMENTS]
     layouts = F.array(*(F.struct(*map(F.lit, layout)).cast("struct<fuzzy int, mask long>") for layout in key_layouts()))
 
-    def keyed(indices: list[Column], name: str) -> DataFrame:
-        decoded = fingerprints.select(value, once_per_row(F.array(*indices).alias("indices")))
-        entries = decoded.select("*", F.inline(layouts)).withColumn(
-            "index", F.explode(F.col("indices")[F.col("fuzzy")])
-        )
+    def keyed(rows: DataFrame, indices: list[Column], name: str) -> DataFrame:
+        decoded = rows.select(value, once_per_row(F.array(*indices).alias("indices"))).select("*", F.inline(layouts))
+        entries = decoded.withColumn("index", F.explode(F.col("indices")[F.col("fuzzy")]))
         key = F.xxhash64("fuzzy", "mask", "index", value.bitwiseAND(F.col("mask")))
         return entries.select(key.alias("key"), value.alias(name))
 
-    probes = keyed([golay.nearby_indices(word) for word in words], "high")
-    index = keyed([F.array(golay.home_index(word)) for word in words], "low")
+    homes = [F.array(golay.home_index(word)) for word in words]
+    index = keyed(fingerprints, homes, "low")
+    probes = keyed(fingerprints, [golay.nearby_indices(word) for word in words], "high")
+    busy = BusyKeys(keyed(fingerprints.sample(SAMPLED_SHARE, seed=0), homes, "low"), ["key"], weight=F.lit(1))
     close = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)
-    pairs = lookup_join(probes, index, ["key"], condition=close, row_id=["high"])
-    return pairs.select("low", "high").distinct()
+    return probe_buckets(probes, index, ("high", "low"), close, "inner", busy).select("low", "high").distinct()
 
 
 def key_layouts() -> list[tuple[int, int]]:
