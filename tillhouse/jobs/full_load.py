@@ -21,6 +21,7 @@ from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.datasets import export_table
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Release, open_store
+from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def rebuild_warehouse(raw: DataFrame, location: str) -> Release:
     """Replace whatever the store holds with the warehouse of a raw feed, its `quarantine` and `load_summary`."""
     feed = type_feed(raw)
     release = _load(feed, location)
-    return release.publish(replace={"load_summary": _load_summary(feed, len(raw.columns), release)})
+    return release.publish(replace={"load_summary": _load_summary(feed, len(raw.columns), release.warehouse())})
 
 
 @scratch_scope()
@@ -61,11 +62,12 @@ def run_etl(spark: SparkSession, source: str, location: str, split_files: bool =
     """
     feed = type_feed(read_csv_files(spark, source, split_files=split_files))
     loaded = _load(feed, location)
+    stored = loaded.warehouse()
     summary, warnings, checks = in_parallel(
         spark,
-        lambda: _load_summary(feed, len(FEED_COLUMNS), loaded),
-        lambda: _load_warnings(feed, loaded),
-        lambda: quality_report(loaded.warehouse()),
+        lambda: _load_summary(feed, len(FEED_COLUMNS), stored),
+        lambda: _load_warnings(feed, stored),
+        lambda: quality_report(stored),
     )
     release = loaded.publish(replace={"load_summary": summary, "load_warnings": warnings, "check_results": checks})
     for warning, lines in release.table("load_warnings").collect():
@@ -82,17 +84,17 @@ def _load(feed: TypedFeed, location: str) -> Release:
     return release.publish(replace={**tables, "quarantine": feed.rejected}, keep_others=False)
 
 
-def _load_summary(feed: TypedFeed, columns: int, release: Release) -> DataFrame:
-    counts = release.table("quarantine").agg(
+def _load_summary(feed: TypedFeed, columns: int, stored: Warehouse) -> DataFrame:
+    counts = feed.rejected.agg(
         F.lit(feed.rows).alias("feed_rows"), F.lit(columns).alias("feed_columns"), F.count("*").alias(
             "quarantined_rows"
         )
     )
-    return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(release.warehouse()))
+    return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(stored))
 
 
-def _load_warnings(feed: TypedFeed, release: Release) -> DataFrame:
-    counts = stored_matches(release.warehouse()).select(
+def _load_warnings(feed: TypedFeed, stored: Warehouse) -> DataFrame:
+    counts = stored_matches(stored).select(
         *(F.lit(lines).alias(f"unparsed_{column}") for column, lines in feed.unparsed_dates.items()),
         F.col("expired").alias("expired_product_version"),
         F.col("unmatched").alias("no_product_version"),
