@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, prose, stored, with_clashing_columns
-from tests.support import bag, rows
-from tillhouse.llm import queries
+from tests.support import bag, duck, rows
+from tillhouse.llm import duckdb_sql, queries
 from tillhouse.llm.substring_dedup import remove_repeated_spans
 from tillhouse.llm.texts import WORD
 
@@ -45,8 +45,11 @@ def test_tangled_repeats_go_as_by_counting_every_window(without_broadcasts, k, v
 
 def test_the_query_agrees_with_counting_every_window(spark, sample_dir):
     expected = brute_force([(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")], 35)
-    found = bag(queries.repeated_passages(spark, sample_dir).drop("removed_spans"))
-    assert found == Counter((*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in expected)
+    found = queries.repeated_passages(spark, sample_dir).orderBy("doc_id").collect()
+    digested = sorted((*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in expected)
+    assert [row[:4] for row in found] == digested
+    in_sql = duck(sample_dir).cursor().sql(f"{duckdb_sql.REPEATED_PASSAGES} ORDER BY 1").fetchall()
+    assert [tuple(row.asDict(recursive=True).values()) for row in found] == in_sql
 
 
 def test_odd_rows_have_their_stated_results(spark):

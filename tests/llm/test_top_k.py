@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import stored, with_clashing_columns
-from tests.support import rows, table
-from tillhouse.llm import queries
+from tests.support import assert_matches_sql, rows, table
+from tillhouse.llm import duckdb_sql, queries
 from tillhouse.llm.top_k import ImpactIndex, quantised, top_k
 
 VECTORS = "vec_id long, vector array<long>"
@@ -47,6 +47,7 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
         (row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored(sample_dir, "embeddings")
     ]
     found = queries.nearest_embeddings(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, duckdb_sql.NEAREST_EMBEDDINGS)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert sorted(rows(found)) == list(brute_force([pair for pair in vectors if pair[0] % 50 == 0], vectors, 5))
 
