@@ -18,6 +18,7 @@ LONE_PAGES = {
     "<article>a</article><section id=comments><article>a much longer remark</article></section>": "a",
     "<form><nav>n</nav><div class='sidebar-left'><article><p>the whole story</article></div></form>": "the whole story",
     "<main><h1>T</h1><div class='post has-comments'>a</div><p hidden>b<p style='display: none'>c</main>": "T\n\na",
+    "<main><header>T</header><h2 id=share-prices>Shares</h2><div id=share>Tell a friend</div></main>": "T\n\nShares",
     "<p>a<span hidden><span>b</span>c</span>d</div></span>": "ad",
     "<div>" * 5_000 + "deep": "deep",
     "<![odd]><p>1 < 2 <": "1 < 2 <",

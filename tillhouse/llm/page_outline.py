@@ -12,10 +12,11 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_BLOCKS = frozenset(
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th
-    thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -147,10 +148,12 @@ class _Reader(HTMLParser):
         unseen = hidden or tag in _UNSEEN or self._open[-1].unseen
         if tag in _VOID or tag in ("html", "body") or not (unseen or tag in _BLOCKS):
             return
-        names = _name_parts(f"{given.get('class', '')} {given.get('id', '')}") if given else []
+        # The id of a heading usually spells out its text, and so says nothing about its purpose.
+        naming = ("class",) if tag in _HEADINGS else ("class", "id")
+        names = _name_parts(" ".join(given.get(name, "") for name in naming)) if given else []
         role = given.get("role")
         marks = _FURNITURE_NAMES.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-        if self._open_tags["article"]:
+        if self._open_tags["article"] or self._open_tags["main"]:
             # An article's own header holds its title.
             marks -= {"header"}
         furniture = bool(marks) or role in _FURNITURE_ROLES
