@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from tests.support import arrival, arrivals, contents, line, raw_feed, rows, write_csv
+from tests.support import arrival, arrivals, contents, line, raw_feed, rows, warehouse_of, write_csv
 from tillhouse.cli import main
+from tillhouse.reports.customers import segment_market_pivot
 from tillhouse.sources import jdbc
+from tillhouse.sources.datasets import stored_warehouse
 from tillhouse.sources.store import open_store
 
 
@@ -73,6 +75,24 @@ def test_a_query_is_run_by_name_with_its_parameters(spark, sample_dir, tmp_path)
     assert spark.read.parquet(str(tmp_path / "answer")).count() == 12
 
 
+def test_example_values_never_stand_in_for_those_of_the_user(spark, odd_dir, tmp_path):
+    assert run("query", "segment_market_pivot", data=odd_dir, output=tmp_path) == 0
+    found = segment_market_pivot(stored_warehouse(spark, odd_dir))
+    assert spark.read.parquet(str(tmp_path / "answer")).columns == found.columns
+    with pytest.raises(SystemExit, match="2"):
+        run("query", "product_versions", data=odd_dir)
+
+
+def test_a_doubled_line_is_repaired_and_an_archive_loaded_behind_it(spark, tmp_path):
+    store, repaired = tmp_path / "store", tmp_path / "repaired"
+    open_store(spark, str(store)).publish(replace=warehouse_of(spark, line(), line()).tables())
+    raw_feed(spark, line(order_date="1/1/2020")).write.parquet(str(tmp_path / "archive"))
+    assert run("repair", warehouse=store, output=repaired) == 0
+    assert run("backfill", input=tmp_path / "archive", warehouse=repaired) == 0
+    fact = open_store(spark, str(repaired)).table("fact_orders")
+    assert sorted(rows(fact, "fact_key", "date_key")) == [(1, 20210301), (2, 20200101)]
+
+
 def test_a_missing_warehouse_is_not_taken_for_a_failed_check(spark, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("check", warehouse=tmp_path)
