@@ -98,22 +98,13 @@ def page(warehouse: Warehouse) -> DataFrame:
     # Wrapped in a struct, the null market of a known customer differs from that of an unknown one.
     markets = warehouse.dim_customer.select("customer_key", F.struct("market").alias("market"))
     buyers = totals_by(fact, "customer_key").join(markets, "customer_key", "left")
-    by_market = _with_headline(
-        buyers, "market", "market_sales", *money_totals("sales", "profit"), F.count("*").alias("customers")
-    )
+    customers, orders = F.count("*").alias("customers"), F.count_distinct("order_id").alias("orders")
+    by_market = _with_headline(buyers, "market", "market_sales", *money_totals("sales", "profit"), customers)
     by_market = by_market.where(is_headline | F.isnotnull("label")).withColumn("label", F.col("label.market"))
     by_market = by_market.withColumns({name: F.when(is_headline, F.col(name)) for name in ("profit", "customers")})
-    orders = F.count_distinct("order_id").alias("orders")
     by_mode = _with_headline(fact, "ship_mode", "ship_mode_mix", *money_totals("sales"), orders)
     # A rollup of no lines has no total, but the page always has its headline.
     zeros = fact.sparkSession.sql("SELECT ? AS dataset, 0L AS orders, 0L AS customers", [_HEADLINE])
     figures = side_by_side([by_market, by_mode, _trends(warehouse), zeros], ["dataset", "label"])
-    return figures.select(
-        "dataset",
-        "label",
-        "sales",
-        "profit",
-        "orders",
-        "customers",
-        F.when(is_headline, margin_pct()).alias("margin_pct"),
-    )
+    margin = F.when(is_headline, margin_pct()).alias("margin_pct")
+    return figures.select("dataset", "label", "sales", "profit", "orders", "customers", margin)

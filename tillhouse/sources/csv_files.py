@@ -92,9 +92,8 @@ def _records(spark: SparkSession, paths: str | list[str], width: int, split_file
 
     def without_line_end(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(
-            field.endswith("\r") & ~record.contains(quoted), F.left(field, F.length(field) - 1)
-        ).otherwise(field)
+        ends_line = field.endswith("\r") & ~record.contains(quoted)
+        return F.when(ends_line, F.left(field, F.length(field) - 1)).otherwise(field)
 
     records = materialize(
         parsed.where(~record.rlike(r"\A[\r\n]*\z").eqNullSafe(True)).select(
