@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plans.facts import build_warehouse
-from tillhouse.plans.feed import type_feed
 from tillhouse.schemas import ARRIVALS, FEED_COLUMNS, RAW_FEED
 from tillhouse.sources.scratch import materialize
 
@@ -82,7 +81,7 @@ def warehouse_of(spark, *lines):
 
 @cache
 def _built(spark, lines):
-    built = build_warehouse(type_feed(raw_feed(spark, *lines)).lines)
+    built = build_warehouse(raw_feed(spark, *lines))
     return replace(built, fact_orders=materialize(built.fact_orders))
 
 

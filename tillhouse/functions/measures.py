@@ -16,7 +16,7 @@ def money_total(amount: Column | str) -> Column:
 
 def money_totals(*names: str) -> list[Column]:
     """`money_total` of each column, under its own name."""
-    return [money_total(name).alias(name) for name in names]
+    return [F.expr(f"CAST(sum({name}) AS {MONEY_TOTAL.simpleString()}) AS {name}") for name in names]
 
 
 def or_zero(value: Column | str) -> Column:

@@ -7,19 +7,19 @@ one step. A job that stops at any stage leaves a whole warehouse behind, and a r
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.facts import build_warehouse
-from tillhouse.plans.feed import TypedFeed, type_feed, type_lines
-from tillhouse.quality.audits import stored_matches
+from tillhouse.plans.feed import rejected_lines, type_lines
+from tillhouse.quality.audits import stored_matches, unparsed_values
 from tillhouse.quality.checks import quality_report
 from tillhouse.quality.profiles import table_sizes
 from tillhouse.schemas import DATE_COLUMNS, FEED_COLUMNS, WAREHOUSE_TABLES
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.datasets import export_table
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Release, open_store
 from tillhouse.warehouse import Warehouse
 
@@ -48,9 +48,8 @@ def ingest_csv(spark: SparkSession, source: str, output: str, split_files: bool
 @scratch_scope()
 def rebuild_warehouse(raw: DataFrame, location: str) -> Release:
     """Replace whatever the store holds with the warehouse of a raw feed, its `quarantine` and `load_summary`."""
-    feed = type_feed(raw)
-    release = _load(feed, location)
-    return release.publish(replace={"load_summary": _load_summary(feed, len(raw.columns), release.warehouse())})
+    release, rows = _load(raw, location)
+    return release.publish(replace={"load_summary": _load_summary(rows, len(raw.columns), release)})
 
 
 @scratch_scope()
@@ -60,13 +59,14 @@ def run_etl(spark: SparkSession, source: str, location: str, split_files: bool =
     Beside what `rebuild_warehouse` stores, it saves `check_results` and `load_warnings`. A failed check
     leaves the tables loaded; `tillhouse.jobs.publishing` is for loads that must be refused instead.
     """
-    feed = type_feed(read_csv_files(spark, source, split_files=split_files))
-    loaded = _load(feed, location)
+    # The build reads the feed several times, each time for other columns: rearrange the CSV fields only once.
+    raw = materialize(read_csv_files(spark, source, split_files=split_files))
+    loaded, rows = _load(raw, location)
     stored = loaded.warehouse()
     summary, warnings, checks = in_parallel(
         spark,
-        lambda: _load_summary(feed, len(FEED_COLUMNS), stored),
-        lambda: _load_warnings(feed, stored),
+        lambda: _load_summary(rows, len(FEED_COLUMNS), loaded),
+        lambda: _load_warnings(raw, stored),
         lambda: quality_report(stored),
     )
     release = loaded.publish(replace={"load_summary": summary, "load_warnings": warnings, "check_results": checks})
@@ -78,28 +78,30 @@ def run_etl(spark: SparkSession, source: str, location: str, split_files: bool =
     return EtlOutcome(release, passed=not failures)
 
 
-def _load(feed: TypedFeed, location: str) -> Release:
-    release = open_store(feed.lines.sparkSession, location).define(WAREHOUSE_TABLES)
-    tables = build_warehouse(feed.lines).tables()
-    return release.publish(replace={**tables, "quarantine": feed.rejected}, keep_others=False)
+def _load(raw: DataFrame, location: str) -> tuple[Release, int]:
+    """Publish the warehouse and the quarantine, and tell how many rows the pass for the latter saw."""
+    release = open_store(raw.sparkSession, location).define(WAREHOUSE_TABLES)
+    seen = Observation()
+    quarantine = rejected_lines(raw.observe(seen, F.count("*").alias("rows")))
+    loaded = release.publish(replace={**build_warehouse(raw).tables(), "quarantine": quarantine}, keep_others=False)
+    return loaded, seen.get["rows"]
 
 
-def _load_summary(feed: TypedFeed, columns: int, stored: Warehouse) -> DataFrame:
-    counts = feed.rejected.agg(
-        F.lit(feed.rows).alias("feed_rows"), F.lit(columns).alias("feed_columns"), F.count("*").alias(
-            "quarantined_rows"
-        )
+def _load_summary(rows: int, columns: int, release: Release) -> DataFrame:
+    counts = release.table("quarantine").agg(
+        F.lit(rows).alias("feed_rows"), F.lit(columns).alias("feed_columns"), F.count("*").alias("quarantined_rows")
     )
-    return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(stored))
+    return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(release.warehouse()))
 
 
-def _load_warnings(feed: TypedFeed, stored: Warehouse) -> DataFrame:
-    counts = stored_matches(stored).select(
-        *(F.lit(lines).alias(f"unparsed_{column}") for column, lines in feed.unparsed_dates.items()),
-        F.col("expired").alias("expired_product_version"),
-        F.col("unmatched").alias("no_product_version"),
+def _load_warnings(raw: DataFrame, stored: Warehouse) -> DataFrame:
+    dates = unparsed_values(raw, DATE_COLUMNS).select(
+        F.concat(F.lit("unparsed_"), "column_name").alias("warning"), F.col("unparsed").alias("lines")
     )
-    return counts.unpivot([], counts.columns, "warning", "lines")
+    versions = stored_matches(stored).select(
+        F.col("expired").alias("expired_product_version"), F.col("unmatched").alias("no_product_version")
+    )
+    return dates.unionByName(versions.unpivot([], versions.columns, "warning", "lines"))
 
 
 def _warn(warning: str, lines: int) -> None:

@@ -2,16 +2,16 @@
 
 import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.functions.parsing import parse_date, parse_decimal, parse_whole_number
-from tillhouse.schemas import DATE_COLUMNS, FEED_COLUMNS, MEASURE_TYPES
+from tillhouse.schemas import DATE_COLUMNS, MEASURE_TYPES
 from tillhouse.sources.scratch import materialize
 
 TYPED_COLUMNS = (*DATE_COLUMNS, *MEASURE_TYPES)
@@ -54,9 +54,14 @@ def is_loadable() -> Column:
     return reduce(operator.and_, map(F.isnotnull, REQUIRED_COLUMNS))
 
 
+def dated_lines(raw: DataFrame) -> DataFrame:
+    """The `loadable_lines` with their measures still as text."""
+    return normalize_dates(raw).where(is_loadable())
+
+
 def loadable_lines(raw: DataFrame) -> DataFrame:
     """The lines that the warehouse can hold, typed. Together with `rejected_lines` they are all of `raw`."""
-    return type_lines(raw).where(is_loadable())
+    return coerce_measures(dated_lines(raw))
 
 
 def rejection_reasons() -> Column:
@@ -71,29 +76,16 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", rejection_reasons()).where(F.col("reasons") != "")
 
 
-@dataclass(frozen=True)
-class TypedFeed:
-    """A feed's `loadable_lines`, each with a unique `line_id`, its `rejected_lines`, and counts over both."""
-
-    lines: DataFrame
-    rejected: DataFrame
-    rows: int
-    unparsed_dates: dict[str, int]
-
-
-def type_feed(raw: DataFrame) -> TypedFeed:
-    """Read, type and count a raw feed once, for the jobs that go over its lines several times."""
-    reasoned = raw.withColumn("reasons", once_per_row(rejection_reasons()))
-    as_rejected = F.when(F.col("reasons") != "", F.struct(*reasoned.columns))
-    typed = type_lines(reasoned.select(*FEED_COLUMNS, as_rejected.alias("rejected")))
-    counts = Observation()
-    counted = typed.observe(counts, F.count("*").alias("rows"), *(F.count(name).alias(name) for name in DATE_COLUMNS))
-    marks = {"line_id": F.monotonically_increasing_id(), "loadable": F.isnull("rejected").cast("int")}
-    stored = materialize(counted.withColumns(marks), split_by="loadable")
-    rows = counts.get["rows"]
-    return TypedFeed(
-        lines=stored.where(F.col("loadable") == 1).select("line_id", *FEED_COLUMNS),
-        rejected=stored.where(F.col("loadable") == 0).select("rejected.*"),
-        rows=rows,
-        unparsed_dates={name: rows - counts.get[name] for name in DATE_COLUMNS},
-    )
+def with_line_ids(raw: DataFrame) -> DataFrame:
+    """Add a `line_id` that spreads equal lines apart and is the same in every pass: the place in its Parquet file.
+
+    A feed that does not come straight from Parquet is stored first.
+    """
+
+    def placed(stored: DataFrame) -> DataFrame:
+        return stored.withColumn("line_id", stored.metadataColumn("_metadata")["row_index"])
+
+    try:
+        return placed(raw)
+    except AnalysisException:
+        return placed(materialize(raw))

@@ -9,6 +9,7 @@ from tillhouse.functions.ordering import ascending
 from tillhouse.operators import history, keys, layout, members
 from tillhouse.plans import dimensions, facts, feed, star
 from tillhouse.schemas import CUSTOMER_COLUMNS, DATE_COLUMNS, MEASURE_TYPES, PRODUCT_ATTRIBUTES, RAW_FEED
+from tillhouse.session import in_parallel
 from tillhouse.sources import datasets
 from tillhouse.sources.scratch import scratch_folder
 
@@ -88,10 +89,10 @@ def dim_product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the feed. The number of lines that could not be loaded is logged."""
-    typed = feed.type_feed(datasets.order_feed(spark, data_dir))
-    unloadable = typed.rejected.count()
+    raw = datasets.order_feed(spark, data_dir)
+    warehouse, unloadable = in_parallel(spark, lambda: facts.build_warehouse(raw), feed.rejected_lines(raw).count)
     log.log(logging.WARNING if unloadable else logging.INFO, "%d feed lines were not loadable", unloadable)
-    return facts.build_warehouse(typed.lines).fact_orders
+    return warehouse.fact_orders
 
 
 def date_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

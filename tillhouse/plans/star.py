@@ -39,7 +39,9 @@ def totals_by(rows: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
     `shipping_cost_lines` the number that have those measures. Spark computes only the ones that are used.
     """
     are_totals = "lines" in rows.columns
-    counts = ((F.sum(name) if are_totals else F.count(counted)).alias(name) for name, counted in _COUNTS.items())
+    counts = (
+        F.expr(f"sum({name}) AS {name}" if are_totals else f"count({of}) AS {name}") for name, of in _COUNTS.items()
+    )
     others = (aggregate.alias(name) for name, aggregate in {"quantity": F.sum("quantity"), **more}.items())
     return rows.groupBy(*by).agg(*counts, *money_totals(*_AMOUNTS), *others)
 
@@ -56,6 +58,8 @@ def _stored_totals(warehouse: Warehouse, *keys: str) -> DataFrame | None:
 
 def totals_by_keys(warehouse: Warehouse, *keys: str) -> DataFrame:
     """The totals per combination of some columns of the fact."""
+    if keys in warehouse.stored_totals:
+        return warehouse.stored_totals[keys]
     stored = _stored_totals(warehouse, *keys)
     return totals_by(warehouse.fact_orders if stored is None else stored, *keys)
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Ten years of monthly folders are listed sooner than a job for that could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Compile each piece of generated code once. No job adds code to its session, so none needs its own class loader.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -59,29 +59,24 @@ def read_csv_files(
     """
     # The first reading leaves room for some extra columns. It is repeated only if a header turns out to be wider.
     width = len(columns) + len(columns) // 2
-    records, headers = _records(spark, paths, width, split_files)
+    records, headers = _records(spark, paths, columns, width, split_files)
     widest = headers.agg(F.max("width")).first()[0] or 0
     if widest > width:
-        records, headers = _records(spark, paths, widest, split_files)
+        records, headers = _records(spark, paths, columns, widest, split_files)
 
-    # Spark has percent-encoded the path.
-    file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int") - 1)
-    layouts = headers.select(
-        "path", F.col("place").alias("header"), file_name.alias("file_name"), positions.alias("at")
-    )
-    lines = lookup_join(records, layouts, ["path"], condition=F.col("place") != F.col("header"), row_id=["place"])
-
-    markers = [F.lit(marker) for marker in missing]
-    texts = (F.get("fields", F.col("at")[index]).alias(name) for index, name in enumerate(columns))
-    values = (F.when(~F.col(name).isin(markers), F.col(name)).alias(name) for name in columns)
-    return lines.select("file_name", once_per_row(*texts)).select("file_name", once_per_row(*values))
+    lines = lookup_join(records, headers, ["path"], condition=F.col("place") != F.col("header"), row_id=["place"])
+    texts = F.transform("positions", lambda position: F.get("fields", position))
+    values = F.transform(texts, lambda text: F.when(~text.isin(*missing), text))
+    picked = lines.select("file_name", once_per_row(values.alias("picked")))
+    return picked.selectExpr("file_name", *(f"picked[{at}]" for at in range(len(columns)))).toDF("file_name", *columns)
 
 
-def _records(spark: SparkSession, paths: str | list[str], width: int, split_files: bool) -> tuple[DataFrame, DataFrame]:
-    """All records, and the first of each file, with their `path`, `place`, first `width` `fields` and own `width`.
+def _records(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str], width: int, split_files: bool
+) -> tuple[DataFrame, DataFrame]:
+    """All records with their first `width` `fields`, and each file's header with the `positions` of the columns.
 
-    The latter counts quoted commas too, so it may be too high but is never too low.
+    A header's own `width` counts quoted commas too, so it may be too high but is never too low.
     """
     names = [f"field_{index}" for index in range(width + 1)]
     schema = ", ".join(f"{name} string" for name in [*names, "record"])
@@ -95,13 +90,19 @@ def _records(spark: SparkSession, paths: str | list[str], width: int, split_file
         ends_line = field.endswith("\r") & ~record.contains(quoted)
         return F.when(ends_line, F.left(field, F.length(field) - 1)).otherwise(field)
 
-    records = materialize(
-        parsed.where(~record.rlike(r"\A[\r\n]*\z").eqNullSafe(True)).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("place"),
-            F.transform(F.array(*names), without_line_end).alias("fields"),
-            (F.coalesce(commas, F.lit(width)) + 1).alias("width"),
-        )
+    records = parsed.where(~record.rlike(r"\A[\r\n]*\z").eqNullSafe(True)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("place"),
+        F.transform(F.expr(f"array({', '.join(names)})"), without_line_end).alias("fields"),
+        (F.coalesce(commas, F.lit(width)) + 1).alias("width"),
     )
-    firsts = records.groupBy("path").agg(F.min(F.struct("place", "fields", "width")).alias("first"))
-    return records, materialize(firsts.select("path", "first.*"))
+    # Only records that name a column get positions, so that finding the headers reads none of the fields again.
+    wanted = F.lit(list(columns))
+    positions = F.transform(wanted, lambda name: F.array_position("fields", name).cast("int") - 1)
+    records = materialize(records.withColumn("positions", F.when(F.arrays_overlap("fields", wanted), positions)))
+
+    firsts = records.groupBy("path").agg(F.min(F.struct("place", "positions", "width")).alias("first"))
+    # Spark has percent-encoded the path.
+    file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    headers = materialize(firsts.select("path", file_name.alias("file_name"), "first.*"))
+    return records.select("path", "place", "fields"), headers.withColumnRenamed("place", "header")

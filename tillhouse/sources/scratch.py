@@ -43,17 +43,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, split_by: str | None = None, compact: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     Like a reliable checkpoint, this cuts lineage and survives the loss of executors. Unlike one, later
     steps read only the columns they need, and Spark knows the table's true size when it plans a join.
-    A filter on the column `split_by` reads only the rows that pass it. A `compact` table takes longer to write and
-    about a third less disk, which pays for one that holds much text.
+    A `compact` table takes longer to write and less disk, which pays for one that holds much text.
     """
-    return _store(
-        scratch_folder(rows.sparkSession), rows, partitionBy=split_by, compression="zstd" if compact else None
-    )
+    return _store(scratch_folder(rows.sparkSession), rows, "zstd" if compact else None)
 
 
 @contextmanager
@@ -73,6 +70,6 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-def _store(folder: str, rows: DataFrame, **options: str | None) -> DataFrame:
-    rows.write.mode("append").parquet(folder, **options)
+def _store(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
