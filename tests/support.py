@@ -81,7 +81,7 @@ def warehouse_of(spark, *lines):
 
 @cache
 def _built(spark, lines):
-    built = build_warehouse(raw_feed(spark, *lines))
+    built = build_warehouse(raw_feed(spark, *lines)).warehouse
     return replace(built, fact_orders=materialize(built.fact_orders))
 
 

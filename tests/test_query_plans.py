@@ -108,7 +108,7 @@ def test_a_third_of_equal_lines_is_numbered_without_gaps_in_many_tasks(without_b
     copies = spark.range(7_000).select(*(F.lit(value).alias(name) for name, value in line().items()))
     lines = raw.unionByName(copies)
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}), many_partitions(spark):
-        fact = facts.build_warehouse(lines).fact_orders
+        fact = facts.build_warehouse(lines).warehouse.fact_orders
         numbered = sorted(rows(fact, "date_key", "fact_key", F.spark_partition_id()))
     assert [key for _, key, _ in numbered] == list(range(1, feed.loadable_lines(lines).count() + 1))
     per_task = Counter(task for *_, task in numbered)

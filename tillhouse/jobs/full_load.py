@@ -7,7 +7,7 @@ one step. A job that stops at any stage leaves a whole warehouse behind, and a r
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.facts import build_warehouse
@@ -48,8 +48,8 @@ def ingest_csv(spark: SparkSession, source: str, output: str, split_files: bool
 @scratch_scope()
 def rebuild_warehouse(raw: DataFrame, location: str) -> Release:
     """Replace whatever the store holds with the warehouse of a raw feed, its `quarantine` and `load_summary`."""
-    release, rows = _load(raw, location)
-    return release.publish(replace={"load_summary": _load_summary(rows, len(raw.columns), release)})
+    release, loadable = _load(raw, location)
+    return release.publish(replace={"load_summary": _load_summary(loadable, len(raw.columns), release)})
 
 
 @scratch_scope()
@@ -61,11 +61,11 @@ def run_etl(spark: SparkSession, source: str, location: str, split_files: bool =
     """
     # The build reads the feed several times, each time for other columns: rearrange the CSV fields only once.
     raw = materialize(read_csv_files(spark, source, split_files=split_files))
-    loaded, rows = _load(raw, location)
+    loaded, loadable = _load(raw, location)
     stored = loaded.warehouse()
     summary, warnings, checks = in_parallel(
         spark,
-        lambda: _load_summary(rows, len(FEED_COLUMNS), loaded),
+        lambda: _load_summary(loadable, len(FEED_COLUMNS), loaded),
         lambda: _load_warnings(raw, stored),
         lambda: quality_report(stored),
     )
@@ -79,17 +79,17 @@ def run_etl(spark: SparkSession, source: str, location: str, split_files: bool =
 
 
 def _load(raw: DataFrame, location: str) -> tuple[Release, int]:
-    """Publish the warehouse and the quarantine, and tell how many rows the pass for the latter saw."""
+    """Publish the warehouse and the quarantine, and tell how many lines of the feed were loadable."""
     release = open_store(raw.sparkSession, location).define(WAREHOUSE_TABLES)
-    seen = Observation()
-    quarantine = rejected_lines(raw.observe(seen, F.count("*").alias("rows")))
-    loaded = release.publish(replace={**build_warehouse(raw).tables(), "quarantine": quarantine}, keep_others=False)
-    return loaded, seen.get["rows"]
+    warehouse, loadable = build_warehouse(raw)
+    tables = {**warehouse.tables(), "quarantine": rejected_lines(raw)}
+    return release.publish(replace=tables, keep_others=False), loadable
 
 
-def _load_summary(rows: int, columns: int, release: Release) -> DataFrame:
+def _load_summary(loadable: int, columns: int, release: Release) -> DataFrame:
+    rows = F.count("*")
     counts = release.table("quarantine").agg(
-        F.lit(rows).alias("feed_rows"), F.lit(columns).alias("feed_columns"), F.count("*").alias("quarantined_rows")
+        (rows + loadable).alias("feed_rows"), F.lit(columns).alias("feed_columns"), rows.alias("quarantined_rows")
     )
     return counts.unpivot([], counts.columns, "metric", "value").unionByName(table_sizes(release.warehouse()))
 

@@ -90,9 +90,9 @@ def dim_product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the feed. The number of lines that could not be loaded is logged."""
     raw = datasets.order_feed(spark, data_dir)
-    warehouse, unloadable = in_parallel(spark, lambda: facts.build_warehouse(raw), feed.rejected_lines(raw).count)
+    built, unloadable = in_parallel(spark, lambda: facts.build_warehouse(raw), feed.rejected_lines(raw).count)
     log.log(logging.WARNING if unloadable else logging.INFO, "%d feed lines were not loadable", unloadable)
-    return warehouse.fact_orders
+    return built.warehouse.fact_orders
 
 
 def date_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
