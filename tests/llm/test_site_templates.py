@@ -21,6 +21,7 @@ LONE_PAGES = {
     "<main><header>T</header><h2 id=share-prices>Shares</h2><div id=share>Tell a friend</div></main>": "T\n\nShares",
     "<p>a<span hidden><span>b</span>c</span>d</div></span>": "ad",
     "<div>" * 5_000 + "deep": "deep",
+    f"&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
     "<![odd]><p>1 < 2 <": "1 < 2 <",
 }
 

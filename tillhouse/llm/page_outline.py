@@ -70,7 +70,8 @@ def outline(html: str) -> Outline:
     to it, since a template fills the same slot with changing menus and adverts. Any other is hashed with its text.
     """
     reader = _Reader()
-    reader.feed(html)
+    # Eight digits already exceed every code point, and Python refuses to convert thousands of them.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
     texts, elements = reader.texts, reader.elements
 
