@@ -18,7 +18,7 @@ from tillhouse.llm.buckets import probe_buckets
 from tillhouse.llm.columns import shields_other_columns
 from tillhouse.llm.edit_distance import MOST_EDITS, within_edits
 from tillhouse.llm.texts import WORD, document_key
-from tillhouse.operators.joins import BusyKeys, null_safe_join
+from tillhouse.operators.joins import SAMPLED_SHARE, BusyKeys, null_safe_join
 from tillhouse.sources.scratch import materialize, workspace
 
 _DOCUMENT = ["doc_id", "_text_hash"]
@@ -139,10 +139,9 @@ def _shared_keys(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     A key so frequent that its rows are spread over several tasks counts as shared without being looked at.
     """
     keys = _substring_keys(_lines(docs), tolerance)
-    salts = BusyKeys(keys, ["key"]).salts(["key"])
-    salted = keys.select(
-        "key", "indexed", "tag", "length", F.when(salts > 1, F.pmod(F.hash("place"), salts)).alias("salt")
-    )
+    sampled = _substring_keys(_lines(docs.sample(SAMPLED_SHARE, seed=0)), tolerance)
+    salts = BusyKeys(sampled, ["key"], weight=F.lit(1)).salts(["key"])
+    salted = keys.withColumn("salt", F.when(salts > 1, F.pmod(F.hash("place"), salts))).drop("place")
     by_length = Window.partitionBy("key", "salt").orderBy("length", "tag")
 
     def meets(step: int) -> Column:
