@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag, rows, table
+from tillhouse.llm import line_dedup
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.line_dedup import Tolerance, remove_repeated_lines
 
@@ -70,6 +71,27 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(without_broadcasts, toleran
     assert sorted(rows(remove_repeated_lines(documents(without_broadcasts, texts), tolerance), *RESULT)) == expected
 
 
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2, 3)])
+def test_splitting_crowded_keys_changes_no_result(spark, monkeypatch, tolerance):
+    monkeypatch.setattr(line_dedup, "CROWD", 4)
+    chance, texts = random.Random(7), []
+    for _ in range(250):
+        head, tail = (prose(seed, 30)[: chance.choice([0, 18, 36])] for seed in (1, 2))
+        middle = "".join(chance.choices("0é2", k=chance.choice([0, 1, 3, 4, 5, 6])))
+        texts.append(edited(chance, head + middle + tail, chance.choice([0, 0, 0, 0, 1, 3]), "xy"))
+    found = rows(remove_repeated_lines(documents(spark, texts), tolerance), *RESULT)
+    assert sorted(found) == list(brute_force(texts, tolerance))
+
+
+def test_the_lines_of_one_template_are_not_all_compared(spark):
+    # Comparing these would take over a billion alignments.
+    text = F.format_string(
+        "This message was posted by the member %s today", F.md5((F.col("id") % 50_000).cast("string"))
+    )
+    cleaned = remove_repeated_lines(spark.range(50_010).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert rows(cleaned.agg(F.sum("n_exact_repeats"), F.sum("n_near_repeats"))) == [(10, 0)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(1, 30_000)
     near_long = f"x{long[:90_000]}{long[90_001:]}y"

@@ -27,6 +27,12 @@ def within_edits(one: Column, other: Column, limit: Column, max_limit: int) -> C
     return F.when(F.abs(F.length(one) - F.length(other)) <= limit, _let(_middles(one, other), close)).otherwise(False)
 
 
+def common_start(one: Column, other: Column) -> Column:
+    """The number of characters with which both strings begin."""
+    shorter = F.least(F.length(one), F.length(other))
+    return _longest(lambda length: other.startswith(F.substring(one, 1, length)), shorter)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -62,7 +68,7 @@ def _middles(one: Column, other: Column) -> Column:
         common_end = _longest(lambda length: other.endswith(F.substring(one, -length, length)), shorter - start)
         return _let(common_end, lambda end: between(start, end))
 
-    return _let(_longest(lambda length: other.startswith(F.substring(one, 1, length)), shorter), after)
+    return _let(common_start(one, other), after)
 
 
 def _banded_distance(rows: Column, columns: Column, reach: int) -> Column:

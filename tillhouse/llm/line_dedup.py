@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.llm.buckets import probe_buckets
 from tillhouse.llm.columns import shields_other_columns
-from tillhouse.llm.edit_distance import MOST_EDITS, within_edits
+from tillhouse.llm.edit_distance import MOST_EDITS, common_start, within_edits
 from tillhouse.llm.texts import WORD, document_key
-from tillhouse.operators.joins import SAMPLED_SHARE, BusyKeys, null_safe_join
+from tillhouse.operators.joins import SAMPLED_SHARE, BusyKeys, lookup_join, null_safe_join
+from tillhouse.operators.layout import union_all
 from tillhouse.sources.scratch import materialize, workspace
 
 _DOCUMENT = ["doc_id", "_text_hash"]
@@ -26,6 +27,9 @@ _DOCUMENT = ["doc_id", "_text_hash"]
 # Candidates are first compared by this many short pieces, which refutes most of them before any alignment.
 _PIECES = 24
 
+# A key of more lines than this is split up, at most so many times over. Neither number changes any result.
+CROWD, _SPLITS = 1_000, 2
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -86,7 +90,7 @@ def _verdicts(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     wordings = _lines(docs).groupBy("tag", F.xxhash64(F.lit(1), "line"))
     firsts = materialize(wordings.agg(F.min("place").alias("place")).select("tag", "place"))
     suspects = materialize(_with_wording(firsts.join(_shared_keys(docs, tolerance), "tag"), docs))
-    near = _near_repeats(suspects, tolerance).withColumn("near", F.lit(True))
+    near = _near_repeats(_entries(suspects, tolerance), tolerance).withColumn("near", F.lit(True))
     return (
         firsts.join(near, "place", "left")
         .select("place.*", "near")
@@ -106,30 +110,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _substring_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The keys that each line probes, in every class where it can meet another. The `indexed` ones are its segments.
+def _probes(covered: Column, edits: Column, context: Column, tolerance: Tolerance) -> Column:
+    """The `key`s that a `line` probes when `covered` characters are cut into segments, which are the `indexed` ones.
 
     Segments in the first half are placed from the start of the line and the others from its end. The same few
     probes then serve all lengths of a class, where an index by exact length would need three times as many.
     """
-    length, length_class = F.col("length"), F.col("length_class")
 
-    def probes(edits: int) -> Column:
-        width = (length_class * tolerance.chars_per_edit / (edits + 1)).cast("int")
-        found = []
-        for before in range(edits + 1):
-            after = edits - before
-            start = before * width if before <= after else length - (after + 1) * width
+    def within(allowed: int) -> Column:
+        width, found = (covered / (allowed + 1)).cast("int"), []
+        for before in range(allowed + 1):
+            after = allowed - before
+            start = before * width if before <= after else F.col("length") - (after + 1) * width
             for shift in range(-min(before, after), min(before, after) + 1):
-                key = F.xxhash64(length_class, F.lit(before), F.substring("line", start + shift + 1, width))
+                key = F.xxhash64(context, covered, F.lit(before), F.substring("line", start + shift + 1, width))
                 found.append(F.struct(key.alias("key"), F.lit(shift == 0).alias("indexed")))
-        return F.when(tolerance.edits(length_class) == edits, F.array(*found))
+        return F.when(edits == allowed, F.array(*found))
 
+    return F.inline(F.coalesce(*map(within, range(tolerance.max_edits, 0, -1))))
+
+
+def _substring_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `_probes` of each line, in every length class where it can meet another."""
+    length, length_class = F.col("length"), F.col("length_class")
     lowest = F.greatest(tolerance.length_class(length - tolerance.max_edits), F.lit(1))
+    probes = _probes(length_class * tolerance.chars_per_edit, tolerance.edits(length_class), F.lit(0), tolerance)
     return (
         lines.where(length >= tolerance.chars_per_edit)
         .withColumn("length_class", F.explode(F.sequence(lowest, tolerance.length_class(length))))
-        .select("place", "tag", "length", F.inline(F.coalesce(*map(probes, range(tolerance.max_edits, 0, -1)))))
+        .select("place", "tag", "length", probes)
     )
 
 
@@ -163,27 +172,87 @@ def _with_wording(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     return lines.select(F.struct(*_DOCUMENT, "number").alias("place"), "keys", "line").distinct()
 
 
-def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _entries(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """A row for each suspect and key, with the `edits` that its whole line allows, and crowded keys split up."""
+    length = F.length("line")
+    edits = tolerance.edits(tolerance.length_class(length)).alias("edits")
+    context = F.lit(0).cast("long").alias("context")
+    entries = suspects.select("place", "line", length.alias("length"), edits, context, F.inline("keys"))
+    settled = []
+    for _ in range(_SPLITS):
+        crowded = materialize(entries.groupBy("key").count().where(F.col("count") > CROWD).select("key"))
+        if crowded.isEmpty():
+            break
+        ends = materialize(_common_ends(lookup_join(entries, crowded, ["key"], "left_semi", row_id=["place"])))
+        settled.append(lookup_join(entries, ends.select("key"), ["key"], "left_anti", row_id=["place"]))
+        entries = _by_middles(lookup_join(entries, ends, ["key"], row_id=["place"]), tolerance)
+    return union_all([*settled, entries])
+
+
+def _common_ends(entries: DataFrame) -> DataFrame:
+    """The keys whose lines all start or end alike, with the lengths of that `head` and `tail`.
+
+    What the least and the greatest of some strings have in common, all of them have.
+    """
+    spellings = (F.col("line"), F.reverse("line"))
+    groups = entries.groupBy("key").agg(
+        F.array(*(extreme(spelling) for spelling in spellings for extreme in (F.min, F.max))).alias("extremes"),
+        F.min("length").alias("shortest"),
+        F.min("edits").alias("class_edits"),
+    )
+    extremes = F.col("extremes")
+    headed = groups.withColumn("head", common_start(extremes[0], extremes[1]))
+    tail = F.least(common_start(extremes[2], extremes[3]), F.col("shortest") - F.col("head")).alias("tail")
+    return headed.select("key", "class_edits", "head", tail).where(F.col("head") + F.col("tail") > F.col("class_edits"))
+
+
+def _by_middles(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Index lines anew by what lies between their common `head` and `tail`, whose removal changes no distance.
+
+    That takes apart the lines of one template, or of one passage with different continuations.
+    """
+    head, tail, edits = F.col("head"), F.col("tail"), F.col("class_edits")
+    length = F.col("length") - head - tail
+    middles = entries.select(
+        "place",
+        F.substring("line", head + 1, length).alias("line"),
+        length.alias("length"),
+        "edits",
+        F.xxhash64("context", edits, F.left("line", head), F.right("line", tail)).alias("context"),
+        edits,
+    )
+
+    def rounded_down(size: Column) -> Column:
+        return size - size % F.when(size < tolerance.chars_per_edit, edits + 1).otherwise(tolerance.chars_per_edit)
+
+    sizes = F.sequence(F.greatest(F.col("length") - edits, F.lit(0)), F.col("length"))
+    covered = F.explode(F.array_distinct(F.transform(sizes, rounded_down)))
+    classed = materialize(middles.distinct()).withColumn("covered", covered)
+    probes = _probes(F.col("covered"), edits, F.col("context"), tolerance)
+    return classed.select("*", probes).drop("covered", "class_edits")
+
+
+def _near_repeats(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The places of the lines that have an earlier near copy.
 
     A semi join stops at the first one, so a group of near copies never yields its pairs.
     """
-    entries = suspects.select("place", "line", F.length("line").alias("length"), F.inline("keys"))
     reach = tolerance.max_edits
-    width = F.floor(F.col("length") / _PIECES).cast("int")
+    width = F.greatest(F.floor(F.col("length") / _PIECES).cast("int"), F.lit(1))
 
     def pieces(margin: int) -> Column:
         starts = F.transform(F.sequence(F.lit(0), F.lit(_PIECES - 1)), lambda number: number * width + 1 - margin)
         return F.transform(starts, lambda start: F.substring("line", F.greatest(start, F.lit(1)), width + 2 * margin))
 
-    probes = entries.select("key", "place", "line", "length", width.alias("width"), pieces(reach).alias("windows"))
+    compared = ("place", "line", "length", "edits")
+    probes = entries.select("key", *compared, width.alias("width"), pieces(reach).alias("windows"))
     index = entries.where("indexed").select(
         "key",
-        *(F.col(name).alias(f"other_{name}") for name in ("place", "line", "length")),
+        *(F.col(name).alias(f"other_{name}") for name in compared),
         width.alias("other_width"),
         pieces(0).alias("pieces"),
     )
-    limit = tolerance.edits(tolerance.length_class(F.least("length", "other_length")))
+    limit = F.least("edits", "other_edits")
     # An edit spoils at most one piece, and moves the others by at most one place.
     spoilt = sum((~F.col("windows")[k].contains(F.col("pieces")[k])).cast("int") for k in range(_PIECES))
     plausible = (
