@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizes import partitions_for
 from tillhouse.sources.scratch import materialize
 
 
@@ -33,9 +34,14 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
 
 def _star_edges(nodes: DataFrame, via: str) -> DataFrame:
     spans = nodes.where(F.isnotnull(via)).groupBy(via).agg(F.min("node").alias("low"), F.max("node").alias("top"))
-    centres = materialize(spans.where(F.col("low") < F.col("top")).drop("top"))
+    centres = _stored_like(nodes, spans.where(F.col("low") < F.col("top")).drop("top"))
     edges = lookup_join(nodes, centres, [via]).select("low", F.col("node").alias("high"))
-    return materialize(edges.where(F.col("low") < F.col("high")))
+    return _stored_like(nodes, edges.where(F.col("low") < F.col("high")))
+
+
+def _stored_like(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the rows from as many tasks as their source is worth, since the graph soon becomes very small."""
+    return materialize(rows.coalesce(partitions_for(source)))
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -48,17 +54,17 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
     neighbours = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
     first = F.min(F.least(rank("node"), rank("neighbour")))
-    return materialize(neighbours.groupBy("node").agg(first["node"].alias("leader")))
+    return _stored_like(edges, neighbours.groupBy("node").agg(first["node"].alias("leader")))
 
 
 def _merge_into(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = lookup_join(edges, leaders.toDF("low", "one"), ["low"])
     led = lookup_join(led, leaders.toDF("high", "other"), ["high"], sample_from=edges)
     ends = led.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
-    return materialize(ends.where(F.col("low") < F.col("high")).distinct())
+    return _stored_like(edges, ends.where(F.col("low") < F.col("high")).distinct())
 
 
 def _follow(later: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace each of the `leaders` by the one that it went on to merge into in `later` steps, if any."""
     followed = lookup_join(leaders, later.toDF("leader", "root"), ["leader"], "left")
-    return materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+    return _stored_like(leaders, followed.select("node", F.coalesce("root", "leader").alias("leader")))
