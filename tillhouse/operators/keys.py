@@ -59,7 +59,7 @@ def number_in_buckets(
     offsets = sizes.select(*bucket, before.alias("_before"), (share * partitions).cast("int").alias("_range"))
     ranged = rows.join(F.broadcast(offsets), bucket).repartitionById(partitions, "_range")
     position = F.row_number().over(Window.partitionBy("_range", "_before").orderBy(*order_by))
-    return ranged.select((F.col("_before") + position + after).alias(key), *rows.columns)
+    return ranged.select((F.col("_before") + position + after).alias(key), "*").drop("_before", "_range")
 
 
 def highest_key(rows: DataFrame, key: str) -> int:

@@ -33,4 +33,4 @@ def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 def side_by_side(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     """Tables of different figures for the same groups `on`, as one row per group. Null is a group like any other."""
     rows = union_all(tables)
-    return rows.groupBy(*on).agg(*(F.max(name).alias(name) for name in rows.columns if name not in on))
+    return rows.groupBy(*on).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in rows.columns if name not in on))

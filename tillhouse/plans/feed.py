@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ TYPED_COLUMNS = (*DATE_COLUMNS, *MEASURE_TYPES)
 REQUIRED_COLUMNS = ("order_id", "order_date", "customer_name", "product_id")
 
 
+# Each of these expressions takes dozens of calls to the JVM, and a stream needs them again for every batch.
+@cache
 def typed_value(name: str) -> Column:
     """The raw date or measure column `name` in its warehouse type; null if it cannot be read."""
     text = F.col(name)
@@ -64,6 +66,7 @@ def loadable_lines(raw: DataFrame) -> DataFrame:
     return coerce_measures(dated_lines(raw))
 
 
+@cache
 def rejection_reasons() -> Column:
     """All reasons why a raw line cannot be loaded, separated by commas; empty text if it can."""
     faults = {name: F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED_COLUMNS}

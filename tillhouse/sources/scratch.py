@@ -71,5 +71,6 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 
 def _store(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
-    rows.write.mode("append").parquet(folder, compression=compression)
+    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
