@@ -40,7 +40,7 @@ def extract_main_text(
     if min_pages < 2 or not 0 < min_share_beside <= min_share <= 1:
         raise ValueError("min_pages must be at least 2, and 0 < min_share_beside <= min_share <= 1.")
     hosted = pages.withColumn("_host", F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
-    parsed = materialize(_with_outlines(hosted.withColumn("html", F.make_valid_utf8("html"))))
+    parsed = materialize(_with_outlines(hosted.withColumn("html", F.make_valid_utf8("html"))), compact=True)
     share = F.when(F.col("beside_main"), min_share_beside).otherwise(min_share)
     templates = materialize(_templates(parsed, min_pages, share))
     known = lookup_join(parsed, templates, ["_host"], "left")
