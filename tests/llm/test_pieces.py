@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import documents, prose, stored, with_clashing_columns
 from tests.support import bag, plan_of, rows, table
-from tillhouse.llm import pieces, queries
+from tillhouse.llm import piece_lattice, pieces, queries
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,24 @@ def test_byte_pair_ids_are_those_of_the_library(library):
     ).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_words_have_the_ids_of_the_library(library):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices(alphabet, k=300_000)) for alphabet in ("acgt", "etaoinshr")]
+    texts += [f"{start}{run * 60_000}" for start in ("", "the") for run in ("a", " ", "=", "ab", "there", "-=")]
+    model = pieces.PieceModel(library.serialized_model_proto())
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize(("window", "overlap"), [(4, 1), (24, 9)])
+def test_the_size_of_the_windows_changes_no_ids(library, monkeypatch, window, overlap):
+    monkeypatch.setattr(piece_lattice, "WINDOW", window)
+    monkeypatch.setattr(piece_lattice, "OVERLAP", overlap)
+    chance, parts = random.Random(window), ["a", "e", "n", "the", "ation", "inter", " ", "=", "-", "é", "𐍈"]
+    texts = ["".join(part * chance.choice([1, 1, 2, 19]) for part in chance.choices(parts, k=8)) for _ in range(60)]
+    model = pieces.PieceModel(library.serialized_model_proto())
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_unigram_ids_are_those_of_the_library():
     chance = random.Random(2)
     parts = ["".join(chance.choices("abcé", k=chance.randint(2, 5))) for _ in range(150)]

@@ -1,6 +1,7 @@
 """Cutting many words into vocabulary pieces at once, by a Viterbi pass in numpy."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +9,10 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _DIRECTORY_BITS = 20
 _REMEMBERED_PAIRS = 1_048_573
+_CHARACTERS_AT_ONCE = 1 << 16
+
+# A longer word is read in overlapping windows of this many characters. Neither number changes any result.
+WINDOW, OVERLAP = 96, 32
 
 
 def _hash(text: str) -> int:
@@ -108,7 +113,53 @@ class Viterbi:
     def __init__(self, keys: PieceKeys, scores: np.ndarray, unknown: int, merges: MergeOrder | None):
         self._keys, self._scores, self._unknown, self._merges = keys, scores, unknown, merges
 
-    def segment(self, words: np.ndarray) -> np.ndarray:
+    def segment(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For the code points of words that meet at `bounds`, the id of the piece that ends at each place, or -1."""
+        ending = np.empty(len(characters), np.int32)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        windowed = (lengths > WINDOW) & (self._merges is not None)
+        for length in np.unique(lengths[~windowed]):
+            for places, paths in self._batches(characters, starts[lengths == length], length):
+                ending[places] = paths
+        if windowed.any():
+            self._splice_windows(characters, list(zip(starts[windowed], bounds[1:][windowed])), ending)
+        return ending
+
+    def _batches(self, characters: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The places and the paths of equally long stretches, one per column, a bounded number at a time."""
+        for some in np.array_split(starts, min(len(starts), len(starts) * length // _CHARACTERS_AT_ONCE + 1)):
+            places = np.arange(length)[:, None] + some
+            yield places, self._paths(characters[places])
+
+    def _splice_windows(self, characters: np.ndarray, words: list[tuple[int, int]], ending: np.ndarray) -> None:
+        """Fill in the `ending` of long words, whose windows all advance together like short words.
+
+        A window takes over at a piece that it shares with the path so far. Every two neighbours are then still
+        allowed by the `MergeOrder`, so the result is exact. A window that shares none, as when it is out of step with
+        a long run of one character, is read again from ever earlier ends of pieces.
+        """
+
+        @lru_cache(maxsize=1_024)
+        def reread(stretch: bytes) -> np.ndarray:
+            return self._paths(np.frombuffer(stretch, characters.dtype)[:, None])[:, 0]
+
+        windows = [
+            (first, start)
+            for first, last in words
+            for start in (*range(first, last - WINDOW, WINDOW - OVERLAP), last - WINDOW)
+        ]
+        batches = self._batches(characters, np.array(windows)[:, 1], WINDOW)
+        reached = 0
+        for (first, start), path in zip(windows, (path for _, paths in batches for path in paths.T)):
+            end, agreed = start + WINDOW, 0
+            while start > first and not (agreed := _first_shared_end(ending[start:reached], path)):
+                start = max(2 * start - reached, first)
+                while start > first and ending[start - 1] < 0:
+                    start -= 1
+                path = reread(characters[start:end].tobytes())
+            ending[start + agreed : end], reached = path[agreed:], end
+
+    def _paths(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of code points with one word per column, the id of the piece that ends at each place, or -1."""
         length, count = words.shape
         lattice, everyone = self._lattice(words), np.arange(count)
@@ -151,3 +202,9 @@ class Viterbi:
             ends, hashes = ends[grows] + stride, hashes[grows]
         layers[0][layers[0] < 0] = self._unknown
         return np.stack(layers).reshape(-1, *words.shape)
+
+
+def _first_shared_end(shorter: np.ndarray, longer: np.ndarray) -> int:
+    """The number of characters up to the end of the first piece that two paths share, or 0 if there is none."""
+    shared = np.flatnonzero((shorter >= 0) & (shorter == longer[: len(shorter)]))
+    return shared[0] + 1 if len(shared) else 0

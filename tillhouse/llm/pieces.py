@@ -23,7 +23,6 @@ from tillhouse.llm.texts import bounded_batches
 
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10
-_CHARACTERS_AT_ONCE = 1 << 16
 
 
 @shields_other_columns
@@ -118,15 +117,9 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lengths = pc.utf8_length(words).to_numpy()
-        bounds = np.cumulative_sum(lengths, include_initial=True)
+        bounds = np.cumulative_sum(pc.utf8_length(words).to_numpy(), include_initial=True)
         characters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-        ending = np.empty(len(characters), np.int32)
-        for length in np.unique(lengths):
-            starts = bounds[:-1][lengths == length]
-            for some in np.array_split(starts, min(len(starts), len(starts) * length // _CHARACTERS_AT_ONCE + 1)):
-                places = np.arange(length)[:, None] + some
-                ending[places] = self._viterbi.segment(characters[places])
+        ending = self._viterbi.segment(characters, bounds)
 
         counts = (ending >= 0).astype(np.int64)
         spelt = (ending == self._unknown) & (self._byte_ids[0] != self._unknown)
