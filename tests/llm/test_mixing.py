@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import stored, with_clashing_columns
-from tests.support import bag, rows, table
+from tests.support import bag, many_partitions, recorded_stages, rows, table
 from tillhouse.llm import mixing, queries
 from tillhouse.llm.texts import WORD
 
@@ -58,6 +58,22 @@ def test_documents_are_drawn_in_proportion_to_their_size_until_they_are_certain(
     assert bag(mixing.with_copies(docs, mixing.plan_mix(docs, targets, seed=1))) != bag(mixed)
 
 
+def test_very_many_sources_get_their_targets_without_meeting_in_one_task(spark):
+    size = F.pow(1.001, F.col("id") * 7 % 9_000).cast("long")
+    docs = spark.range(30_000).select(F.format_string("host%d", "id").alias("source"), size.alias("size"))
+    with many_partitions(spark), recorded_stages(spark) as stages:
+        targets = dict(rows(mixing.source_targets(docs, (3, 1, 2), scale=1.5, max_copies=2), "source", "target"))
+    assert targets == pytest.approx(reshared_targets(dict(rows(docs))))
+    assert max(max(stage["fetched"]) for stage in stages) < 15_000
+
+
+@pytest.mark.parametrize(("scale", "expected"), [(0, [0, 0, 0]), (2, [20, 0, 14]), (5, [20, 0, 14])])
+def test_a_mix_of_nothing_or_of_more_than_there_is_stops_at_the_limits(spark, scale, expected):
+    docs = table(spark, SIZED, [(1, "a", 10), (2, "b", 0), (3, None, 7)])
+    targets = mixing.source_targets(docs, (0.3, 0.1), scale, max_copies=2)
+    assert dict(rows(targets, "source", "target")) == pytest.approx(dict(zip(["a", "b", None], expected)))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     chance = random.Random(2)
     sources = ["B", "a", "a", "a", "a", "é", "😀", "￮", None, None]

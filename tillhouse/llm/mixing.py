@@ -3,6 +3,7 @@
 The documents have a `doc_id`, a `source` and a `size`. Null is a source like any other, and a null size is 0.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import shields_other_columns
 from tillhouse.operators.joins import lookup_join, null_safe_join
+from tillhouse.operators.keys import number_rows
 from tillhouse.sources.scratch import materialize
 
 # Log ranks are logistic, so bands this narrow hold at most about a thousandth of a source each.
@@ -24,20 +26,16 @@ def source_targets(docs: DataFrame, weights: Sequence[float], scale: float, max_
 
     The sources, in code point order with null last, take the `weights` in turn, and share `scale` times the size of
     all documents by them. No target exceeds `max_copies` times its source; the excess goes to the others by weight.
+    There may be any number of sources, such as one per web host: they never meet in one task.
     """
     if not weights or min(weights) <= 0 or scale < 0 or max_copies < 1:
         raise ValueError("The weights and max_copies must be positive, and scale must not be negative.")
     sources = docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    weighted = sources.withColumns(
-        {
-            "weight": F.lit([float(weight) for weight in weights])[turn],
-            "capacity": F.col("source_size") * float(max_copies),
-            "amount": F.sum("source_size").over(Window.partitionBy()) * float(scale),
-        }
-    )
-    target = F.least("capacity", F.col("level") * F.col("weight"))
-    return materialize(_with_level(weighted).select("source", "source_size", target.alias("target")))
+    numbered = number_rows(sources, [F.asc_nulls_last("source")], "position")
+    weight = F.lit([float(weight) for weight in weights])[(F.col("position") - 1) % len(weights)]
+    weighted = numbered.withColumns({"weight": weight, "capacity": F.col("source_size") * max_copies})
+    target = F.least("capacity", _size_per_weight(weighted, scale) * F.col("weight"))
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -55,7 +53,7 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     # A source of n words has under sqrt(2n) different sizes.
     by_size = sized.groupBy("source", "size").agg(F.sum("size").cast("double").alias("capacity"))
     by_size = null_safe_join(by_size, shares, ["source"]).withColumn("weight", F.col("capacity") * F.col("size"))
-    rates = _with_level(by_size, "source").groupBy("source").agg(F.max("level").alias("rate"))
+    rates = _with_level(by_size).groupBy("source").agg(F.max("level").alias("rate"))
     plan = materialize(null_safe_join(shares, rates, ["source"], "left").withColumn("seed", F.lit(seed).cast("long")))
 
     ranked = lookup_join(sized, plan.where(F.col("amount") > 0), ["source"], null_safe=True)
@@ -88,6 +86,28 @@ def _size() -> Column:
     return F.coalesce(F.col("size").cast("long"), F.lit(0))
 
 
+def _size_per_weight(sources: DataFrame, scale: float) -> float:
+    """What a unit of `weight` gets once the sources that it would take beyond their `capacity` are held to that.
+
+    Each step reshares what the full sources leave, from exact totals per weight. This is Newton's method on a concave
+    function, so a few steps settle it however many sources there are.
+    """
+    level = 0.0
+    while True:
+        full = F.col("capacity") <= level * F.col("weight")
+        totals = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("size"),
+            F.sum(F.when(full, F.col("capacity")).otherwise(0)).alias("held"),
+            F.count_if(~full).alias("open"),
+        )
+        by_weight = totals.collect()
+        left = scale * sum(row.size for row in by_weight) - sum(row.held for row in by_weight)
+        open_weight = math.fsum(row.weight * row.open for row in by_weight)
+        if not open_weight or left / open_weight <= level:
+            return level
+        level = left / open_weight
+
+
 def _log_rank(rate: Column, seed: Column) -> Column:
     """The logarithm of a document's random odds divided by its inclusion odds."""
 
@@ -98,15 +118,15 @@ def _log_rank(rate: Column, seed: Column) -> Column:
     return log_odds(uniform) - log_odds(F.least(rate * _size(), F.lit(_CERTAIN)))
 
 
-def _with_level(rows: DataFrame, *by: str) -> DataFrame:
-    """Add the `level` at which the sum of min(capacity, level * weight) over a group of rows is its `amount`."""
-    filling = Window.partitionBy(*by).orderBy(F.col("capacity") / F.col("weight"), "weight")
+def _with_level(rows: DataFrame) -> DataFrame:
+    """Add the `level` at which the sum of min(capacity, level * weight) over a source's rows is its `amount`."""
+    filling = Window.partitionBy("source").orderBy(F.col("capacity") / F.col("weight"), "weight")
     full = F.sum("capacity").over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    emptying = Window.partitionBy(*by).orderBy(F.desc("turn"))
+    emptying = Window.partitionBy("source").orderBy(F.desc("turn"))
     open_weight = F.sum("weight").over(emptying)
     turns = rows.withColumns({"turn": F.row_number().over(filling), "full": F.coalesce(full, F.lit(0))})
     levels = turns.withColumn("level", (F.col("amount") - F.col("full")) / open_weight)
-    return levels.withColumn("level", F.max("level").over(Window.partitionBy(*by)))
+    return levels.withColumn("level", F.max("level").over(Window.partitionBy("source")))
 
 
 def _last_ranks(ranked: DataFrame) -> DataFrame:
