@@ -83,11 +83,30 @@ def test_splitting_crowded_keys_changes_no_result(spark, monkeypatch, tolerance)
     assert sorted(found) == list(brute_force(texts, tolerance))
 
 
-def test_the_lines_of_one_template_are_not_all_compared(spark):
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2, 3)])
+def test_splitting_keys_around_a_shared_middle_changes_no_result(without_broadcasts, monkeypatch, tolerance):
+    monkeypatch.setattr(line_dedup, "CROWD", 4)
+    chance, alphabet, texts = random.Random(8), "abcdefghijklmné😀", []
+    for _ in range(70):
+        ends = ["".join(chance.choices(alphabet, k=chance.choice([0, 9, 9, 9, 9, 10]))) for _ in range(2)]
+        for _ in range(3):
+            left, right = (edited(chance, end, chance.randint(0, 2), alphabet) for end in ends)
+            texts.append(f"{left} ======= replied to the message of ======= {right}")
+    expected = list(brute_force(texts, tolerance))
+    assert sum(near for *_, near in expected) > 40
+    assert sorted(rows(remove_repeated_lines(documents(without_broadcasts, texts), tolerance), *RESULT)) == expected
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "This message was posted by the member %s today",
+        "%1$.16s has replied to a message that was posted in this thread by %1$.20s",
+    ],
+)
+def test_the_lines_of_one_template_are_not_all_compared(spark, template):
     # Comparing these would take over a billion alignments.
-    text = F.format_string(
-        "This message was posted by the member %s today", F.md5((F.col("id") % 50_000).cast("string"))
-    )
+    text = F.format_string(template, F.md5((F.col("id") % 50_000).cast("string")))
     cleaned = remove_repeated_lines(spark.range(50_010).select(F.col("id").alias("doc_id"), text.alias("text")))
     assert rows(cleaned.agg(F.sum("n_exact_repeats"), F.sum("n_near_repeats"))) == [(10, 0)]
 

@@ -114,7 +114,8 @@ def _probes(covered: Column, edits: Column, context: Column, tolerance: Toleranc
     """The `key`s that a `line` probes when `covered` characters are cut into segments, which are the `indexed` ones.
 
     Segments in the first half are placed from the start of the line and the others from its end. The same few
-    probes then serve all lengths of a class, where an index by exact length would need three times as many.
+    probes then serve all lengths of a class, where an index by exact length would need three times as many. Each
+    comes with the `start` of its substring, from 0.
     """
 
     def within(allowed: int) -> Column:
@@ -123,8 +124,9 @@ def _probes(covered: Column, edits: Column, context: Column, tolerance: Toleranc
             after = allowed - before
             start = before * width if before <= after else F.col("length") - (after + 1) * width
             for shift in range(-min(before, after), min(before, after) + 1):
-                key = F.xxhash64(context, covered, F.lit(before), F.substring("line", start + shift + 1, width))
-                found.append(F.struct(key.alias("key"), F.lit(shift == 0).alias("indexed")))
+                moved = start + shift
+                key = F.xxhash64(context, covered, F.lit(before), F.substring("line", moved + 1, width))
+                found.append(F.struct(key.alias("key"), F.lit(shift == 0).alias("indexed"), moved.alias("start")))
         return F.when(edits == allowed, F.array(*found))
 
     return F.inline(F.coalesce(*map(within, range(tolerance.max_edits, 0, -1))))
@@ -159,7 +161,7 @@ def _shared_keys(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
 
     in_index = F.max("indexed").over(by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     shared = salted.withColumn("shared", F.isnotnull("salt") | in_index & (meets(1) | meets(-1))).where("shared")
-    return shared.groupBy("tag").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
+    return shared.groupBy("tag").agg(F.collect_set(F.struct("key", "indexed", "start")).alias("keys"))
 
 
 def _with_wording(suspects: DataFrame, docs: DataFrame) -> DataFrame:
@@ -178,32 +180,46 @@ def _entries(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     edits = tolerance.edits(tolerance.length_class(length)).alias("edits")
     context = F.lit(0).cast("long").alias("context")
     entries = suspects.select("place", "line", length.alias("length"), edits, context, F.inline("keys"))
-    settled = []
+    crowded, settled = _crowded_keys(entries), []
+    if crowded.isEmpty():
+        return entries
     for _ in range(_SPLITS):
-        crowded = materialize(entries.groupBy("key").count().where(F.col("count") > CROWD).select("key"))
-        if crowded.isEmpty():
+        ends = materialize(_common_ends(_with_keys_of(entries, crowded)))
+        if ends.isEmpty():
             break
-        ends = materialize(_common_ends(lookup_join(entries, crowded, ["key"], "left_semi", row_id=["place"])))
-        settled.append(lookup_join(entries, ends.select("key"), ["key"], "left_anti", row_id=["place"]))
-        entries = _by_middles(lookup_join(entries, ends, ["key"], row_id=["place"]), tolerance)
-    return union_all([*settled, entries])
+        middles = _by_middles(_with_keys_of(entries, ends, "inner"), tolerance)
+        settled.append(_with_keys_of(entries, ends, "left_anti"))
+        entries, crowded = middles, crowded.join(ends, "key", "left_anti").unionByName(_crowded_keys(middles))
+    return _around_shared_stretches(union_all([*settled, entries]), crowded, tolerance)
 
 
-def _common_ends(entries: DataFrame) -> DataFrame:
-    """The keys whose lines all start or end alike, with the lengths of that `head` and `tail`.
+def _crowded_keys(entries: DataFrame) -> DataFrame:
+    """The keys of more than a `CROWD` of entries, with their `count`."""
+    return materialize(entries.groupBy("key").count().where(F.col("count") > CROWD))
+
+
+def _with_keys_of(entries: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup_join(entries, keys, ["key"], how, row_id=["place"])
+
+
+def _common_starts(entries: DataFrame, **spellings: Column) -> DataFrame:
+    """Per key, its `class_edits`, its `shortest` line, and how far all its entries agree in each of the `spellings`.
 
     What the least and the greatest of some strings have in common, all of them have.
     """
-    spellings = (F.col("line"), F.reverse("line"))
     groups = entries.groupBy("key").agg(
-        F.array(*(extreme(spelling) for spelling in spellings for extreme in (F.min, F.max))).alias("extremes"),
+        *(F.array(F.min(spelling), F.max(spelling)).alias(name) for name, spelling in spellings.items()),
         F.min("length").alias("shortest"),
         F.min("edits").alias("class_edits"),
     )
-    extremes = F.col("extremes")
-    headed = groups.withColumn("head", common_start(extremes[0], extremes[1]))
-    tail = F.least(common_start(extremes[2], extremes[3]), F.col("shortest") - F.col("head")).alias("tail")
-    return headed.select("key", "class_edits", "head", tail).where(F.col("head") + F.col("tail") > F.col("class_edits"))
+    return groups.withColumns({name: common_start(F.col(name)[0], F.col(name)[1]) for name in spellings})
+
+
+def _common_ends(entries: DataFrame) -> DataFrame:
+    """The keys whose lines all start or end alike, with the lengths of that `head` and `tail`."""
+    ends = _common_starts(entries, head=F.col("line"), tail=F.reverse("line"))
+    tail = F.least("tail", F.col("shortest") - F.col("head")).alias("tail")
+    return ends.select("key", "class_edits", "head", tail).where(F.col("head") + F.col("tail") > F.col("class_edits"))
 
 
 def _by_middles(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -221,13 +237,51 @@ def _by_middles(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
         F.xxhash64("context", edits, F.left("line", head), F.right("line", tail)).alias("context"),
         edits,
     )
+    return _indexed_anew(middles, tolerance)
+
+
+def _around_shared_stretches(entries: DataFrame, crowded: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Index the lines of `crowded` keys anew, without the key's segment and whatever they all share around it.
+
+    That takes apart the lines of a template whose blanks are at both ends. If an alignment keeps the segment, the
+    rests are no further apart than the lines. They may be closer, so it is still the lines that are compared. A key
+    stays as it is unless this halves its comparisons.
+    """
+    if crowded.isEmpty():
+        return entries
+    start = F.greatest("start", F.lit(0))
+    sides = {"back": F.reverse(F.left("line", start)), "ahead": F.substr("line", start + 1)}
+    stretches = materialize(_common_starts(_with_keys_of(entries, crowded), **sides))
+    rest = F.concat(F.left("line", start - F.col("back")), F.substr("line", start + F.col("ahead") + 1))
+    rests = _with_keys_of(entries, stretches, "inner").select(
+        "place",
+        rest.alias("line"),
+        F.length(rest).alias("length"),
+        "edits",
+        F.col("key").alias("context"),
+        "class_edits",
+        F.col("line").alias("whole"),
+    )
+    parts = _indexed_anew(rests, tolerance).withColumns({"line": F.col("whole"), "length": F.length("whole")})
+    pairs = F.pow("count", 2)
+    after = parts.groupBy("context", "key").count().groupBy("context").agg(F.sum(pairs)).toDF("key", "pairs")
+    split = materialize(crowded.join(after, "key").where(2 * F.col("pairs") <= pairs).select("key"))
+    if split.isEmpty():
+        return entries
+    parts = lookup_join(parts.drop("whole"), split.toDF("context"), ["context"], "left_semi", row_id=["place"])
+    return _with_keys_of(entries, split, "left_anti").unionByName(parts)
+
+
+def _indexed_anew(remnants: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `_probes` of what is left of each `line`, however short, within its `context` and `class_edits`."""
+    edits = F.col("class_edits")
 
     def rounded_down(size: Column) -> Column:
         return size - size % F.when(size < tolerance.chars_per_edit, edits + 1).otherwise(tolerance.chars_per_edit)
 
     sizes = F.sequence(F.greatest(F.col("length") - edits, F.lit(0)), F.col("length"))
     covered = F.explode(F.array_distinct(F.transform(sizes, rounded_down)))
-    classed = materialize(middles.distinct()).withColumn("covered", covered)
+    classed = materialize(remnants.distinct()).withColumn("covered", covered)
     probes = _probes(F.col("covered"), edits, F.col("context"), tolerance)
     return classed.select("*", probes).drop("covered", "class_edits")
 
