@@ -31,7 +31,7 @@ def distance(one, other):
 
 def brute_force(texts, tolerance):
     def near(one, other):
-        limit = min(tolerance.max_edits, min(len(one), len(other)) // tolerance.chars_per_edit)
+        limit = min(tolerance.max_edits or len(one), min(len(one), len(other)) // tolerance.chars_per_edit)
         return abs(len(one) - len(other)) <= limit and distance(one, other) <= limit
 
     seen = set()
@@ -60,9 +60,9 @@ def test_the_banded_distance_agrees_with_levenshtein(spark, reach):
     assert set(rows(outcomes)) == {(True, True), (False, False)}
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2, 3), Tolerance(5, 4)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(2, 3), Tolerance(5, 4), Tolerance(None, 3)])
 def test_the_same_lines_go_as_by_comparing_all_pairs(without_broadcasts, tolerance):
-    chance, alphabet = random.Random(tolerance.max_edits), "abcé😀 "
+    chance, alphabet = random.Random(tolerance.max_edits or 0), "abcé😀 "
     bases = ["".join(chance.choices(alphabet, k=size)) for size in (0, 3, 8, 19, 20, 21, 39, 41, 48, 59, 61, 80, 97)]
     lines = [edited(chance, chance.choice(bases), chance.randint(0, 5), alphabet) for _ in range(300)]
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
@@ -71,7 +71,7 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(without_broadcasts, toleran
     assert sorted(rows(remove_repeated_lines(documents(without_broadcasts, texts), tolerance), *RESULT)) == expected
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2, 3)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(2, 3), Tolerance(None, 3)])
 def test_splitting_crowded_keys_changes_no_result(spark, monkeypatch, tolerance):
     monkeypatch.setattr(line_dedup, "CROWD", 4)
     chance, texts = random.Random(7), []
@@ -83,6 +83,23 @@ def test_splitting_crowded_keys_changes_no_result(spark, monkeypatch, tolerance)
     assert sorted(found) == list(brute_force(texts, tolerance))
 
 
+def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "estimated_bytes", lambda _: 2 * line_dedup.TURN_BYTES, raising=False)
+    chance, texts, expected = random.Random(5), [], []
+    for size in [80, 134, 199, 390, 399, 400, 419, 790, 799, 800, 1_599, 3_000, 11_000] * 4:
+        for excess in (0, 1):
+            # Made-up damage: each mark is new to the line, and so costs exactly one edit.
+            line, inserted = prose(len(texts), size)[:size], chance.choice([0, 0.5, 1])
+            changed, edits = list(line), size // 20 + excess
+            for number in range(edits):
+                at = number * size // edits + chance.randrange(5)
+                changed[at] = "#" + line[at] * (chance.random() < inserted)
+            texts += chance.sample([line, "".join(changed)], 2)
+            expected += [0, 1 - excess]
+    found = rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "n_near_repeats")
+    assert sorted(found) == list(enumerate(expected))
+
+
 def test_the_lines_of_one_template_are_not_all_compared(spark):
     # Comparing these would take over a billion alignments.
     text = F.format_string(

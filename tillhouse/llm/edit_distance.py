@@ -12,6 +12,29 @@ from pyspark.sql import functions as F
 
 MOST_EDITS = 30
 
+# From this size on, a pass of the bit-parallel band costs less than Spark's `levenshtein`.
+_LONG_BYTES = 10_000
+
+
+def within_any_limit(one: Column, other: Column, limit: Column) -> Column:
+    """Like `within_edits`, for a `limit` whose band need not fit in one integer.
+
+    Spark's own banded distance takes any limit, but its time grows with the square of the length. So long strings
+    are first tried in the widest bit-parallel band, and lose their common ends.
+    """
+
+    def close(first: Column, second: Column) -> Column:
+        return F.call_function("levenshtein", first, second, limit) >= 0
+
+    def close_middles(middles: Column) -> Column:
+        return close(F.array_join(middles[0], ""), F.array_join(middles[1], ""))
+
+    return (
+        F.when(F.octet_length(one) < _LONG_BYTES, close(one, other))
+        .when(within_edits(one, other, F.least(limit, F.lit(MOST_EDITS)), MOST_EDITS), True)
+        .otherwise(_let(_middles(one, other), close_middles))
+    )
+
 
 def within_edits(one: Column, other: Column, limit: Column, max_limit: int) -> Column:
     """Whether at most `limit` insertions, deletions and substitutions of code points turn `one` into `other`.

@@ -3,7 +3,8 @@
 Near repeats come from a segment-partition edit join (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). A line that
 may differ by t edits is cut into t + 1 segments. One of them must survive in the other line, and for one that does,
 there are at most as many edits before it as segments before it, and likewise after it. So a few substrings of a line
-find all its neighbours in an index of segments by length class.
+find all its neighbours in an index of segments by length class. Their number grows with the square of t, so a long
+line instead probes once at each of its positions.
 
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.evaluation import once_per_row
 from tillhouse.llm.buckets import probe_buckets
 from tillhouse.llm.columns import shields_other_columns
-from tillhouse.llm.edit_distance import MOST_EDITS, common_start, within_edits
+from tillhouse.llm.edit_distance import common_start, within_any_limit
 from tillhouse.llm.texts import WORD, document_key
 from tillhouse.operators.joins import SAMPLED_SHARE, BusyKeys, lookup_join, null_safe_join
 from tillhouse.operators.layout import union_all
+from tillhouse.operators.sizes import estimated_bytes, partitions_for
 from tillhouse.sources.scratch import materialize, workspace
 
 _DOCUMENT = ["doc_id", "_text_hash"]
 
-# Candidates are first compared by this many short pieces, which refutes most of them before any alignment.
-_PIECES = 24
+# From this many edits on, a line probes at every position. The number changes no result.
+_MANY_EDITS = 20
+
+# The keys outweigh the text, so those of a large input are shuffled in turns, of which one at a time is on disk.
+_MOST_TURNS, TURN_BYTES = 24, 10 * 1024 * 1024
 
 # A key of more lines than this is split up, at most so many times over. Neither number changes any result.
 CROWD, _SPLITS = 1_000, 2
@@ -33,14 +38,17 @@ CROWD, _SPLITS = 1_000, 2
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines are near copies within one edit per `chars_per_edit` characters of the shorter, up to `max_edits`."""
+    """Two lines are near copies within one edit per `chars_per_edit` characters of the shorter.
+
+    There is no upper bound unless `max_edits` gives one.
+    """
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 20
 
     def __post_init__(self):
-        if not (1 <= self.max_edits <= MOST_EDITS and self.chars_per_edit >= 2):
-            raise ValueError(f"max_edits must be from 1 to {MOST_EDITS}, and chars_per_edit at least 2.")
+        if (self.max_edits is not None and self.max_edits < 1) or self.chars_per_edit < 2:
+            raise ValueError("max_edits must be None or at least 1, and chars_per_edit at least 2.")
 
     def length_class(self, length: Column) -> Column:
         """The class of a length. Two lines are compared in the class of the shorter."""
@@ -48,7 +56,7 @@ class Tolerance:
 
     def edits(self, length_class: Column) -> Column:
         """The edits that are allowed in a length class."""
-        return F.least(length_class, F.lit(self.max_edits))
+        return length_class if self.max_edits is None else F.least(length_class, F.lit(self.max_edits))
 
 
 @shields_other_columns
@@ -90,7 +98,7 @@ def _verdicts(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     wordings = _lines(docs).groupBy("tag", F.xxhash64(F.lit(1), "line"))
     firsts = materialize(wordings.agg(F.min("place").alias("place")).select("tag", "place"))
     suspects = materialize(_with_wording(firsts.join(_shared_keys(docs, tolerance), "tag"), docs))
-    near = _near_repeats(_entries(suspects, tolerance), tolerance).withColumn("near", F.lit(True))
+    near = _near_repeats(_entries(suspects, tolerance)).withColumn("near", F.lit(True))
     return (
         firsts.join(near, "place", "left")
         .select("place.*", "near")
@@ -110,56 +118,103 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _probes(covered: Column, edits: Column, context: Column, tolerance: Tolerance) -> Column:
-    """The `key`s that a `line` probes when `covered` characters are cut into segments, which are the `indexed` ones.
+def _probes(classed: DataFrame, turn: int = 0, turns: int = 1) -> DataFrame:
+    """The `key`s that each `line` probes in a class, which has a `context`, a segment `width` and `class_edits`.
 
-    Segments in the first half are placed from the start of the line and the others from its end. The same few
-    probes then serve all lengths of a class, where an index by exact length would need three times as many.
+    The segments themselves are the `indexed` keys. Those in the first half are placed from the start of the line and
+    the others from its end, so that the same probes serve all lengths of a class. With many edits, the whole line is
+    cut from its start, and a key tells only the zone of the line. A segment is then also indexed in the next zone that
+    edits can move it to. All rows of a key belong to the same one of the `turns`.
     """
+    length, width, edits, before, at = map(F.col, ("length", "width", "class_edits", "before", "at"))
+    sliding, after = (edits >= _MANY_EDITS) & (width > 0), edits - before
+    last = F.when(sliding, (length / width).cast("int") - 1).when(width > 0, edits).otherwise(0)
+    reach, zone = F.ceil(edits / width).cast("int"), F.col("zone")
+    first_zone = F.pmod(F.hash("context") % turns + turn, F.lit(turns))
+    last_zone = F.when(sliding, ((last + reach) / (2 * reach)).cast("int")).otherwise(last)
+    zones = F.when(first_zone <= last_zone, F.sequence(first_zone, last_zone, F.lit(turns)))
+    opening, closing = 2 * reach * zone, 2 * reach * (zone + 1) - 1
+    around = F.sequence(F.greatest(opening - reach, F.lit(0)), F.least(closing + reach, last))
+    zoned = classed.withColumn("zone", F.explode(zones))
+    segments = zoned.withColumn("before", F.explode(F.when(sliding, around).otherwise(F.array(zone))))
+    slack = F.when(sliding, 0).otherwise(F.least(before, after))
+    start = F.when(sliding | (before <= after), before * width).otherwise(length - (after + 1) * width)
+    shifts = F.when(~sliding, 2 * slack).when(before.between(opening, closing), width - 1).otherwise(0)
+    window = F.substring("line", start - slack + 1, width + shifts).alias("window")
+    slot = F.xxhash64("context", width, zone).alias("slot")
+    windows = segments.select("*", once_per_row(window, slot, slack.alias("slack")))
+    return windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("window") - width))).select(
+        "tag",
+        "length",
+        "edits",
+        F.xxhash64("slot", F.substring("window", at + 1, width)).alias("key"),
+        (at == F.col("slack")).alias("indexed"),
+    )
 
-    def within(allowed: int) -> Column:
-        width, found = (covered / (allowed + 1)).cast("int"), []
-        for before in range(allowed + 1):
-            after = allowed - before
-            start = before * width if before <= after else F.col("length") - (after + 1) * width
-            for shift in range(-min(before, after), min(before, after) + 1):
-                key = F.xxhash64(context, covered, F.lit(before), F.substring("line", start + shift + 1, width))
-                found.append(F.struct(key.alias("key"), F.lit(shift == 0).alias("indexed")))
-        return F.when(edits == allowed, F.array(*found))
 
-    return F.inline(F.coalesce(*map(within, range(tolerance.max_edits, 0, -1))))
+def _classed(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each line with the `edits` that it allows, once for every class where it can meet another.
 
+    Length classes of many edits are pooled, each pool reaching twice as far as the one before.
+    """
+    length, context = F.col("length"), F.col("context")
+
+    def pooled(length_class: Column) -> Column:
+        return tolerance.edits(length_class) >= _MANY_EDITS
+
+    def first_of_pool(length_class: Column) -> Column:
+        doublings = F.length(F.bin(F.floor(length_class / _MANY_EDITS))) - 1
+        return F.when(pooled(length_class), _MANY_EDITS * F.pow(2, doublings).cast("int")).otherwise(length_class)
 
-def _substring_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The `_probes` of each line, in every length class where it can meet another."""
-    length, length_class = F.col("length"), F.col("length_class")
-    lowest = F.greatest(tolerance.length_class(length - tolerance.max_edits), F.lit(1))
-    probes = _probes(length_class * tolerance.chars_per_edit, tolerance.edits(length_class), F.lit(0), tolerance)
+    own = tolerance.length_class(length)
+    lowest = F.greatest(tolerance.length_class(length - tolerance.edits(own)), F.lit(1))
+    width = (context * tolerance.chars_per_edit / (tolerance.edits(context) + 1)).cast("int")
+    class_edits = tolerance.edits(F.when(pooled(context), 2 * context - 1).otherwise(context))
     return (
         lines.where(length >= tolerance.chars_per_edit)
-        .withColumn("length_class", F.explode(F.sequence(lowest, tolerance.length_class(length))))
-        .select("place", "tag", "length", probes)
+        .withColumn("context", F.explode(F.array_distinct(F.transform(F.sequence(lowest, own), first_of_pool))))
+        .withColumns({"edits": tolerance.edits(own), "width": width, "class_edits": class_edits})
     )
 
 
 def _shared_keys(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `_meetings` of the documents' distinct lines."""
+    lines = materialize(_lines(docs).drop("place").distinct().repartition(partitions_for(docs), "tag"))
+    sampled = _classed(lines.sample(SAMPLED_SHARE, seed=0), tolerance)
+    return _meetings(_classed(lines, tolerance), sampled, estimated_bytes(lines))
+
+
+def _meetings(classed: DataFrame, sampled: DataFrame, size: int) -> DataFrame:
     """Per `tag`, the `keys` under which it may meet another wording of about its length. No text is shuffled here.
 
+    Keys of the same wordings become one, so that two lines are not compared again for each segment that they share.
     A key so frequent that its rows are spread over several tasks counts as shared without being looked at.
     """
-    keys = _substring_keys(_lines(docs), tolerance)
-    sampled = _substring_keys(_lines(docs.sample(SAMPLED_SHARE, seed=0)), tolerance)
-    salts = BusyKeys(sampled, ["key"], weight=F.lit(1)).salts(["key"])
-    salted = keys.withColumn("salt", F.when(salts > 1, F.pmod(F.hash("place"), salts))).drop("place")
+    salts = BusyKeys(_probes(sampled), ["key"], weight=F.lit(1)).salts(["key"])
+    salt = F.coalesce(F.when(salts > 1, F.pmod(F.hash("tag"), salts)), F.lit(-1))
+    salted = F.col("salt") >= 0
     by_length = Window.partitionBy("key", "salt").orderBy("length", "tag")
+    whole = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def meets(step: int) -> Column:
         gap = F.abs(F.lag("length", step).over(by_length) - F.col("length"))
-        return (F.lag("tag", step).over(by_length) != F.col("tag")) & (gap <= tolerance.max_edits)
+        return (F.lag("tag", step).over(by_length) != F.col("tag")) & (gap <= F.col("edits"))
 
-    in_index = F.max("indexed").over(by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    shared = salted.withColumn("shared", F.isnotnull("salt") | in_index & (meets(1) | meets(-1))).where("shared")
-    return shared.groupBy("tag").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
+    members = F.xxhash64(F.min("tag").over(whole), F.sum(F.hash("tag")).over(whole))
+    judged = (
+        F.when(salted, F.col("key")).otherwise(members).alias("group"),
+        F.col("indexed").alias("in_index"),
+        (salted | F.max("indexed").over(whole) & (meets(1) | meets(-1))).alias("shared"),
+    )
+
+    def shared(keys: DataFrame) -> DataFrame:
+        dealt = keys.withColumn("salt", salt)
+        return materialize(dealt.select("tag", *judged).where("shared").drop("shared").distinct())
+
+    turns = min(size // TURN_BYTES + 1, _MOST_TURNS)
+    found = union_all([shared(_probes(classed, turn, turns)) for turn in range(turns)])
+    found = found.groupBy("tag", F.col("group").alias("key")).agg(F.max("in_index").alias("indexed"))
+    return found.groupBy("tag").agg(F.collect_list(F.struct("key", "indexed")).alias("keys"))
 
 
 def _with_wording(suspects: DataFrame, docs: DataFrame) -> DataFrame:
@@ -185,7 +240,7 @@ def _entries(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
             break
         ends = materialize(_common_ends(lookup_join(entries, crowded, ["key"], "left_semi", row_id=["place"])))
         settled.append(lookup_join(entries, ends.select("key"), ["key"], "left_anti", row_id=["place"]))
-        entries = _by_middles(lookup_join(entries, ends, ["key"], row_id=["place"]), tolerance)
+        entries = _by_middles(lookup_join(entries, ends, ["key"], row_id=["place"]))
     return union_all([*settled, entries])
 
 
@@ -198,7 +253,7 @@ def _common_ends(entries: DataFrame) -> DataFrame:
     groups = entries.groupBy("key").agg(
         F.array(*(extreme(spelling) for spelling in spellings for extreme in (F.min, F.max))).alias("extremes"),
         F.min("length").alias("shortest"),
-        F.min("edits").alias("class_edits"),
+        F.max("edits").alias("class_edits"),
     )
     extremes = F.col("extremes")
     headed = groups.withColumn("head", common_start(extremes[0], extremes[1]))
@@ -206,7 +261,7 @@ def _common_ends(entries: DataFrame) -> DataFrame:
     return headed.select("key", "class_edits", "head", tail).where(F.col("head") + F.col("tail") > F.col("class_edits"))
 
 
-def _by_middles(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _by_middles(entries: DataFrame) -> DataFrame:
     """Index lines anew by what lies between their common `head` and `tail`, whose removal changes no distance.
 
     That takes apart the lines of one template, or of one passage with different continuations.
@@ -221,45 +276,24 @@ def _by_middles(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
         F.xxhash64("context", edits, F.left("line", head), F.right("line", tail)).alias("context"),
         edits,
     )
-
-    def rounded_down(size: Column) -> Column:
-        return size - size % F.when(size < tolerance.chars_per_edit, edits + 1).otherwise(tolerance.chars_per_edit)
-
-    sizes = F.sequence(F.greatest(F.col("length") - edits, F.lit(0)), F.col("length"))
-    covered = F.explode(F.array_distinct(F.transform(sizes, rounded_down)))
-    classed = materialize(middles.distinct()).withColumn("covered", covered)
-    probes = _probes(F.col("covered"), edits, F.col("context"), tolerance)
-    return classed.select("*", probes).drop("covered", "class_edits")
+    middles = materialize(middles.distinct().withColumn("tag", F.xxhash64("context", "line")))
+    sizes = (F.greatest(F.col("length") - edits, F.lit(0)), F.col("length"))
+    width = F.explode(F.sequence(*((size / (edits + 1)).cast("int") for size in sizes)))
+    sampled = middles.sample(SAMPLED_SHARE, seed=0).withColumn("width", width)
+    keys = _meetings(middles.withColumn("width", width), sampled, estimated_bytes(middles))
+    return materialize(middles.join(keys, "tag")).select("*", F.inline("keys")).drop("tag", "keys", "class_edits")
 
 
-def _near_repeats(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _near_repeats(entries: DataFrame) -> DataFrame:
     """The places of the lines that have an earlier near copy.
 
     A semi join stops at the first one, so a group of near copies never yields its pairs.
     """
-    reach = tolerance.max_edits
-    width = F.greatest(F.floor(F.col("length") / _PIECES).cast("int"), F.lit(1))
-
-    def pieces(margin: int) -> Column:
-        starts = F.transform(F.sequence(F.lit(0), F.lit(_PIECES - 1)), lambda number: number * width + 1 - margin)
-        return F.transform(starts, lambda start: F.substring("line", F.greatest(start, F.lit(1)), width + 2 * margin))
-
     compared = ("place", "line", "length", "edits")
-    probes = entries.select("key", *compared, width.alias("width"), pieces(reach).alias("windows"))
-    index = entries.where("indexed").select(
-        "key",
-        *(F.col(name).alias(f"other_{name}") for name in compared),
-        width.alias("other_width"),
-        pieces(0).alias("pieces"),
-    )
+    probes = entries.select("key", *compared)
+    index = entries.where("indexed").select("key", *(F.col(name).alias(f"other_{name}") for name in compared))
     limit = F.least("edits", "other_edits")
-    # An edit spoils at most one piece, and moves the others by at most one place.
-    spoilt = sum((~F.col("windows")[k].contains(F.col("pieces")[k])).cast("int") for k in range(_PIECES))
-    plausible = (
-        (F.abs(F.col("length") - F.col("other_length")) <= limit)
-        & (F.col("other_place") < F.col("place"))
-        & ((F.col("width") != F.col("other_width")) | (spoilt <= limit))
-    )
-    verified = F.when(plausible, within_edits(F.col("line"), F.col("other_line"), limit, reach)).eqNullSafe(True)
+    plausible = (F.abs(F.col("length") - F.col("other_length")) <= limit) & (F.col("other_place") < F.col("place"))
+    verified = F.when(plausible, within_any_limit(F.col("line"), F.col("other_line"), limit)).eqNullSafe(True)
     repeats = probe_buckets(probes, index, ("place", "other_place"), verified, "left_semi", BusyKeys(entries, ["key"]))
     return repeats.select("place").distinct()

@@ -64,7 +64,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one within up to 3 edits."""
+    """Each document's text without the lines that repeat an earlier one within one edit per 20 characters."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact_repeats", "n_near_repeats")
 
