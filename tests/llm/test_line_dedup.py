@@ -100,6 +100,14 @@ def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     assert sorted(found) == list(enumerate(expected))
 
 
+def test_ruler_lines_go_as_by_comparing_all_pairs(spark):
+    runs = [fill * size for fill, size in zip("-=_.", (45, 70, 130, 420))]
+    texts = [f"{end}{run}{end}" for run in runs for end in "+|"]
+    expected = list(brute_force(texts, Tolerance()))
+    assert sum(near for *_, near in expected) == len(runs)
+    assert sorted(rows(remove_repeated_lines(documents(spark, texts)), *RESULT)) == expected
+
+
 def test_the_lines_of_one_template_are_not_all_compared(spark):
     # Comparing these would take over a billion alignments.
     text = F.format_string(

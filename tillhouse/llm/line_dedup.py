@@ -203,7 +203,8 @@ def _meetings(classed: DataFrame, sampled: DataFrame, size: int) -> DataFrame:
     members = F.xxhash64(F.min("tag").over(whole), F.sum(F.hash("tag")).over(whole))
     judged = (
         F.when(salted, F.col("key")).otherwise(members).alias("group"),
-        F.col("indexed").alias("in_index"),
+        # A run of one character gives a line the same key several times, and only the outer rows meet a neighbour.
+        F.max("indexed").over(by_length.rangeBetween(Window.currentRow, Window.currentRow)).alias("in_index"),
         (salted | F.max("indexed").over(whole) & (meets(1) | meets(-1))).alias("shared"),
     )
 
