@@ -55,6 +55,27 @@ def test_a_recurring_slot_beside_the_article_goes_whatever_fills_it(spark):
     assert extracted(spark, [("//site.example", page(n)) for n in range(6)]) == expected
 
 
+def test_a_rare_block_beside_the_article_goes_on_hosts_of_any_size(spark):
+    def page(number, sidebars):
+        return f"<div class=x7>Offer {number}</div>" * (number < sidebars) + f"<article>Story {number}</article>"
+
+    cases = [(size, n, sidebars) for size, sidebars in ((4, 1), (5, 1), (1_000, 9)) for n in range(size)]
+    pages = [(f"//of{size}.example", page(n, sidebars)) for size, n, sidebars in cases]
+    assert extracted(spark, pages) == [f"Story {n}" for _, n, _ in cases]
+
+
+def test_each_layout_of_a_host_loses_its_own_template(without_broadcasts):
+    layouts = (
+        "<div>Home</div><div>{}</div><div>Small print</div>",
+        "<div>Start</div><div>{}</div><div>Impressum</div>",
+        "<table><tr><td>Index<td>{}</table>",
+        "<html lang=fr><div>Accueil</div><div>{}</div>",
+    )
+    cases = [(layouts[n // 12], [f"Story {n}", *["Quoted."] * (n % 2)]) for n in range(48)]
+    pages = [("//site.example", layout.format("<p>" + "<p>".join(story))) for layout, story in cases]
+    assert extracted(without_broadcasts, pages) == ["\n\n".join(story) for _, story in cases]
+
+
 def test_copies_of_an_article_are_not_taken_for_a_template(spark):
     pages = [(f"http://site.example/{n}", f"<nav>{n}</nav><article><p>The one story</article>") for n in range(30)]
     assert extracted(spark, pages) == ["The one story"] * 30

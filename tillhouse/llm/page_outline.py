@@ -35,11 +35,16 @@ _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header
     masthead menu nav navbar navigation newsletter notice popup promo related share sidebar sponsored""".split()
 )
+# The class names of an article's opening paragraph, which is often set just outside it.
+_LEAD_NAMES = frozenset("lead lede standfirst".split())
+
+# The elements that arrange a page, as opposed to those that make up its text.
+_CONTAINERS = _FURNITURE_TAGS | frozenset("center div section table td".split())
 
 
 @dataclass
 class Outline:
-    """A page's `blocks` of text in order, its `subtrees`, and a `signature` of its main text.
+    """A page's `blocks` of text in order, its `subtrees`, a `signature` of its main text, and its `layouts`.
 
     A block is its text, whether the page marks it as furniture, and whether it lies beside the main content that the
     page declares. A subtree is its hash, its first block, the block after its last, and whether it lies beside.
@@ -48,6 +53,7 @@ class Outline:
     blocks: list[tuple[str, bool, bool]]
     subtrees: list[tuple[int, int, int, bool]]
     signature: int
+    layouts: list[int | None]
 
 
 @dataclass(slots=True)
@@ -58,6 +64,7 @@ class _Element:
     furniture: bool = False
     declares_main: bool = False
     first: int = 0
+    lead: bool = False
     end: int = 0
     parts: list[str | int] = field(default_factory=list)
     wording: int = 0
@@ -77,9 +84,11 @@ def outline(html: str) -> Outline:
 
     main = _main_content(elements, texts)
     before = _blocks_before(main, len(texts))
+    leads = [element for element in elements if element.lead]
+    with_leads = _blocks_before(main + leads, len(texts)) if leads else before
 
     def beside(first: int, end: int) -> bool:
-        return bool(main) and before[first] == before[end]
+        return bool(main) and with_leads[first] == with_leads[end]
 
     def wraps_main(element: _Element) -> bool:
         return before[element.end] - before[element.first] == before[-1] > 0
@@ -90,7 +99,23 @@ def outline(html: str) -> Outline:
     for element in elements:
         aside = beside(element.first, element.end)
         subtrees.append((element.place if aside else element.wording, element.first, element.end, aside))
-    return Outline(blocks, subtrees, _hash(*(text for text, *apart in blocks if not any(apart))))
+    signature = _hash(*(text for text, *apart in blocks if not any(apart)))
+    return Outline(blocks, subtrees, signature, _layouts(elements, texts, reader.language, bool(main)))
+
+
+def _layouts(elements: list[_Element], texts: list[str], language: str, has_main: bool) -> list[int | None]:
+    """Two hashes, each of which the pages of one layout may share.
+
+    One is of the declared language and the containers that the page opens with. The other tells apart layouts of equal
+    markup by the wording of the two containers that open and close the page. Only a page with such a frame and no
+    declared main content has it, so that the variants of a bare text are not taken for a layout.
+    """
+    containers = [element for element in elements if element.tag in _CONTAINERS]
+    opening = [element for element in containers if element.first == 0]
+    closing = [element for element in containers if element.end == len(texts)]
+    framed = not has_main and opening and closing and opening[0].end < closing[0].first
+    frame = _hash(opening[0].wording, closing[0].wording) if framed else None
+    return [_hash(language, *(element.place for element in opening)), frame]
 
 
 def _main_content(elements: list[_Element], texts: list[str]) -> list[_Element]:
@@ -135,12 +160,15 @@ class _Reader(HTMLParser):
         super().__init__()
         self.texts: list[str] = []
         self.elements: list[_Element] = []
+        self.language = ""
         self._open, self._open_tags, self._pending = [_Element("", 0)], Counter(), []
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
         given = {name: (value or "").lower() for name, value in attrs}
+        if tag == "html":
+            self.language = given.get("lang", self.language)
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         if tag in _BLOCKS:
             self._end_block()
@@ -160,7 +188,8 @@ class _Reader(HTMLParser):
         furniture = bool(marks) or role in _FURNITURE_ROLES
         declares_main = tag in ("article", "main") or role == "main"
         place = _hash(self._open[-1].place, tag, *names)
-        self._open.append(_Element(tag, place, unseen, furniture, declares_main, len(self.texts)))
+        lead = tag == "p" and not _LEAD_NAMES.isdisjoint(names)
+        self._open.append(_Element(tag, place, unseen, furniture, declares_main, len(self.texts), lead))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):

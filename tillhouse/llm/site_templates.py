@@ -16,7 +16,8 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
 _OUTLINE = """blocks array<struct<text string, furniture boolean, beside_main boolean>>,
-    subtrees array<struct<hash long, first int, end int, beside_main boolean>>, signature long"""
+    subtrees array<struct<hash long, first int, end int, beside_main boolean>>, signature long,
+    layouts array<long>"""
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
@@ -27,11 +28,13 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's `html` by its main `text`: its blocks in order, joined by blank lines.
 
-    A subtree belongs to the template of the `url`'s host, and is deleted, if it is on at least `min_pages` pages of
-    that host and on `min_share` of them all. That share is high, so that a passage which many articles quote survives;
-    beside the article that a page declares, `min_share_beside` is enough. Pages with the same main text count as one.
-    Markup decides what counting cannot: blocks that a page itself marks as comments, adverts and the like go even if
-    they never recur, and on a host with under `min_pages` pages so does everything beside a declared article.
+    A subtree belongs to a template, and is deleted, if it is on at least `min_pages` pages, and on `min_share` of
+    those of the `url`'s host or of the page's layout within that host. That share is high, so that a passage which
+    many articles quote survives. Pages with the same main text count as one.
+
+    Markup decides alike on hosts of any size: blocks that a page marks as comments, adverts and the like go even if
+    they never recur, and so does everything beside a declared article but a paragraph marked as its lead. There,
+    `min_share_beside` only decides which blocks are counted as template.
 
     Every row is returned, repeated ones too, with `n_blocks` (before any deletion) and `n_template_blocks` (deleted
     for recurring). These and `text` replace any columns of their names; all others pass through. Null
@@ -43,17 +46,22 @@ def extract_main_text(
     parsed = materialize(_with_outlines(hosted.withColumn("html", F.make_valid_utf8("html"))), compact=True)
     share = F.when(F.col("beside_main"), min_share_beside).otherwise(min_share)
     templates = materialize(_templates(parsed, min_pages, share))
-    known = lookup_join(parsed, templates, ["_host"], "left")
-
-    blocks, subtrees = F.col("_outline.blocks"), F.col("_outline.subtrees")
-    known = known.select("*", once_per_row(F.array_intersect(subtrees["hash"], "_template").alias("_found")))
+    known, names = parsed, ("_of_host", "_of_markup", "_of_frame")
+    for name, group in zip(names, _groups()):
+        grouped = parsed.select(group.alias("_group"))
+        known = lookup_join(known.withColumn("_group", group), templates, ["_group"], "left", sample_from=grouped)
+        known = known.withColumnRenamed("_template", name)
+
+    blocks, subtrees = F.col("_blocks"), F.col("_subtrees")
+    template = F.concat(*(F.coalesce(name, F.array()) for name in names))
+    known = known.select("*", once_per_row(F.array_intersect(subtrees["hash"], template).alias("_found")))
     recurring = F.filter(subtrees, lambda subtree: F.array_contains("_found", subtree["hash"]))
     deleted = F.flatten(F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["end"] - 1)))
     left = F.array_except(F.transform(blocks, lambda _, number: number), deleted)
     known = known.select("*", once_per_row(F.transform(left, lambda number: blocks[number]).alias("_left")))
 
     def is_main(block: Column) -> Column:
-        return ~block["furniture"] & ~(block["beside_main"] & F.isnull("_template"))
+        return ~block["furniture"] & ~block["beside_main"]
 
     return known.withColumns(
         {
@@ -61,7 +69,7 @@ def extract_main_text(
             "n_blocks": F.size(blocks),
             "n_template_blocks": F.size(blocks) - F.size("_left"),
         }
-    ).drop("_host", "_outline", "_template", "_found", "_left")
+    ).drop("_host", "_blocks", "_subtrees", "_signature", "_layouts", "_group", *names, "_found", "_left")
 
 
 def _with_outlines(pages: DataFrame) -> DataFrame:
@@ -73,21 +81,29 @@ def _with_outlines(pages: DataFrame) -> DataFrame:
             outlines = [vars(outline(html or "")) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("_outline", pa.array(outlines, arrow_type))
 
-    return pages.mapInArrow(parse, StructType(list(pages.drop("html").schema)).add("_outline", outline_type))
+    parsed = pages.mapInArrow(parse, StructType(list(pages.drop("html").schema)).add("_outline", outline_type))
+    return parsed.withColumns({f"_{name}": F.col("_outline")[name] for name in outline_type.names}).drop("_outline")
+
+
+def _groups() -> list[Column]:
+    """The groups of pages within which a page's subtrees are counted: its host, and its layouts there."""
+    host, layouts = F.col("_host"), F.col("_layouts")
+    kinds = (F.lit(0), layouts[0], layouts[1])
+    return [F.when(F.isnotnull(host) & F.isnotnull(kind), F.xxhash64(host, kind)) for kind in kinds]
 
 
 def _templates(parsed: DataFrame, min_pages: int, min_share: Column) -> DataFrame:
-    """The hashes of the `_template` of each `_host` that has at least `min_pages` different pages.
+    """The hashes of the `_template` of each `_group` that has one.
 
-    However many pages a host has, there are at most its subtrees per page divided by `min_share`.
+    However many pages a group has, there are at most its subtrees per page divided by `min_share`.
     """
-    pages = parsed.where(F.isnotnull("_host")).select("_host", "_outline.signature", "_outline.subtrees")
-    different = F.count_distinct("signature")
-    hosts = pages.groupBy("_host").agg(different.alias("host_pages")).where(F.col("host_pages") >= min_pages)
-    hosts = materialize(hosts)
-    uses = pages.select("_host", "signature", F.inline("subtrees")).groupBy("_host", "hash", "beside_main")
+    groups = F.explode(F.array_compact(F.array(*_groups()))).alias("_group")
+    pages = parsed.select(groups, "_signature", "_subtrees")
+    different = F.count_distinct("_signature")
+    sizes = pages.groupBy("_group").agg(different.alias("group_pages")).where(F.col("group_pages") >= min_pages)
+    sizes = materialize(sizes)
+    uses = pages.select("_group", "_signature", F.inline("_subtrees")).groupBy("_group", "hash", "beside_main")
     uses = uses.agg(different.alias("pages")).where(F.col("pages") >= min_pages)
-    frequent = lookup_join(uses, hosts, ["_host"], sample_from=pages, row_id=["hash"])
-    template = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
-    template = template.groupBy("_host").agg(F.collect_list("hash").alias("_template"))
-    return hosts.join(template, "_host", "left").select("_host", F.coalesce("_template", F.array()).alias("_template"))
+    frequent = lookup_join(uses, sizes, ["_group"], sample_from=pages, row_id=["hash"])
+    template = frequent.where(F.col("pages") >= min_share * F.col("group_pages"))
+    return template.groupBy("_group").agg(F.collect_list("hash").alias("_template"))
