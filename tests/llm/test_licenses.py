@@ -48,6 +48,26 @@ def test_wording_decides_between_licenses_that_compress_alike(spark):
     assert [notice.license for notice in both.notices] == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"]
 
 
+def test_whole_license_texts_are_read_to_their_end(spark):
+    mit, two, three = (
+        max((text for name, text in TEMPLATES if name == wanted), key=len)
+        for wanted in ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+    )
+    assert all(text.startswith("Redistribution and use in source and binary forms") for text in (two, three))
+    # The altered license texts are made up for the test.
+    cases = {
+        two: (["BSD-2-Clause"], [[]]),
+        three.replace(" 1.", " *").replace(" 2.", " *").replace(" 3.", " *"): (["BSD-3-Clause"], [[]]),
+        three.replace("holder nor", "owner nor"): (["BSD-3-Clause"], [[("holder", "owner")]]),
+        three.replace("must retain", "must not retain"): ([], [[(None, "not")]]),
+        mit.replace("sell", "lend"): (["MIT"], [[("sell", "lend")]]),
+        mit.replace("shall be", "shall not be"): ([], [[(None, "not")]]),
+        mit.split(", including")[0]: (["MIT"], [[]]),
+    }
+    found = [(row.licenses, [one.differences for one in row.notices]) for row in scanned(spark, list(cases))]
+    assert found == list(cases.values())
+
+
 def test_a_long_template_of_the_caller_is_found_with_its_changes(spark):
     terms = f"{prose(1, 300)} permission {prose(2, 300)}"
     (row,) = scanned(

@@ -41,7 +41,8 @@ def scan_licenses(
     A notice has its `license`, its words `start` to `end` (from 0, exclusive), its `reduction` and `rank` among the
     block's winners, and the `differences` from the template. It is `confirmed`, and counts among the `licenses`,
     unless a difference touches a number, a negation or a license name. Of overlapping notices the best one stands:
-    confirmed first, then by matched words, then by name.
+    confirmed first, then by matched words, then by name. Each license competes with its fullest match only, so an
+    intact opening clause does not hide changes further on.
 
     Null and empty texts have neither licenses nor notices. Texts of any length are read whole, repeated rows all get
     the result, and existing columns of the two names are replaced.
@@ -175,6 +176,8 @@ def _best_notices(notices: DataFrame, key: list[str]) -> DataFrame:
     opened = notices.withColumn("opening", F.when(F.col("start") >= F.coalesce(reached, F.lit(0)), F.col("start")))
     notice = F.struct(*notices.drop(*key).columns)
     merit = F.struct(~F.col("confirmed"), -F.col("matched_words"), "license", -F.col("reduction"), notice)
-    chains = opened.withColumn("chain", F.max("opening").over(in_order)).groupBy(*key, "chain")
-    best = chains.agg(F.min_by(notice, merit).alias("notice"))
+    chains = opened.withColumn("chain", F.max("opening").over(in_order))
+    fullest = F.col("matched_words") == F.max("matched_words").over(Window.partitionBy(*key, "chain", "license"))
+    rivals = chains.withColumn("fullest", fullest).where("fullest")
+    best = rivals.groupBy(*key, "chain").agg(F.min_by(notice, merit).alias("notice"))
     return best.groupBy(*key).agg(F.sort_array(F.collect_list("notice")).alias("_notices"))
