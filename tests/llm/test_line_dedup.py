@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import bag, rows, table
-from tillhouse.llm import line_dedup
+from tests.support import bag, recorded_stages, rows, table
+from tillhouse.llm import line_dedup, segments
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.line_dedup import Tolerance, remove_repeated_lines
 
@@ -100,6 +100,34 @@ def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     assert sorted(found) == list(enumerate(expected))
 
 
+def test_far_fewer_rows_are_shuffled_than_the_lines_have_characters(spark):
+    texts = [prose(seed, 30 + seed) for seed in range(300)]
+    with recorded_stages(spark) as stages:
+        assert sorted(rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == list(enumerate(texts))
+    assert sum(sum(stage["shuffled"]) for stage in stages) < sum(map(len, texts)) / 10
+
+
+def test_shuffling_a_large_class_by_key_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(segments, "SLOT_LINES", 8)
+    chance, bases = random.Random(3), [prose(size, size)[:size] for size in (41, 60, 99, 140)]
+    texts = [edited(chance, chance.choice(bases), chance.randint(0, 7), "xé😀") for _ in range(80)]
+    found = rows(remove_repeated_lines(documents(spark, texts)), *RESULT)
+    assert sorted(found) == list(brute_force(texts, Tolerance()))
+
+
+def test_a_line_is_found_however_far_the_allowed_edits_move_it(spark):
+    texts = []
+    for size in (59, 399, 400, 455, 499, 500, 799, 1_000, 3_333):
+        for moved in range(3):
+            # Made-up damage: marks go in at one end, and as many characters may go out at the other.
+            line, edits = prose(len(texts), size)[:size], size // 20
+            half = edits // 2
+            changed = ["#" * edits + line, "#" * half + line[:-half], line[half:] + "#" * half][moved]
+            texts += [changed, line]
+    found = rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "n_near_repeats")
+    assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
+
+
 def test_ruler_lines_go_as_by_comparing_all_pairs(spark):
     runs = [fill * size for fill, size in zip("-=_.", (45, 70, 130, 420))]
     texts = [f"{end}{run}{end}" for run in runs for end in "+|"]
