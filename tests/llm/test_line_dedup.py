@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag, recorded_stages, rows, table
 from tillhouse.llm import line_dedup, segments
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.edit_distance import piecewise_edits, within_edits
 from tillhouse.llm.line_dedup import Tolerance, remove_repeated_lines
 
 RESULT = ("doc_id", "text", "n_lines", "n_exact_repeats", "n_near_repeats")
@@ -60,6 +60,26 @@ def test_the_banded_distance_agrees_with_levenshtein(spark, reach):
     assert set(rows(outcomes)) == {(True, True), (False, False)}
 
 
+def test_aligning_by_pieces_never_counts_too_few_edits(spark):
+    chance, pairs = random.Random(11), []
+    for _ in range(2_000):
+        alphabet = chance.choice(["ab", "abcdé😀 "])
+        one = "".join(chance.choices(alphabet, k=chance.choice([0, 1, 19, 20, 21, 90, 400])))
+        pairs.append((one, edited(chance, one, chance.randint(0, 8), alphabet), chance.randint(0, 8)))
+    found = piecewise_edits(F.col("one"), F.col("other"), F.col("limit")).alias("found")
+    outcomes = table(spark, "one string, other string, limit int", pairs)
+    proven = rows(outcomes.select(F.levenshtein("one", "other"), found, "limit").dropna())
+    assert len(proven) > 800 and all(least <= edits <= limit for least, edits, limit in proven)
+
+
+def test_aligning_by_pieces_counts_the_scattered_edits_of_a_very_long_line(spark):
+    # Made-up damage: one new mark after every thousand characters.
+    line = prose(4, 40_000)[:200_000]
+    marked = "".join(line[at : at + 1_000] + "#" for at in range(0, len(line), 1_000))
+    pair = table(spark, "one string, other string", [(line, marked)])
+    assert rows(pair.select(piecewise_edits(F.col("one"), F.col("other"), F.lit(10_000)).alias("found"))) == [(200,)]
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(2, 3), Tolerance(5, 4), Tolerance(None, 3)])
 def test_the_same_lines_go_as_by_comparing_all_pairs(without_broadcasts, tolerance):
     chance, alphabet = random.Random(tolerance.max_edits or 0), "abcé😀 "
