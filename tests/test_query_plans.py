@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import line, many_partitions, plan_of, recorded_stages, rows, settings
 from tillhouse.analytics import queries as analytics
 from tillhouse.jobs import queries as jobs
-from tillhouse.plans import facts, feed
+from tillhouse.plans import dimensions, facts, feed
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
+from tillhouse.schemas import PRODUCT_ATTRIBUTES
 from tillhouse.sources import datasets
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
@@ -63,7 +64,7 @@ def test_nothing_is_crossed_sent_to_python_or_broadcast_unchecked(plans_of, with
 @pytest.mark.parametrize(
     ("query", "most_scans", "most_shuffles"),
     [
-        # Three shuffles move lines: two lookups and the numbering. The other two move one row per product and day.
+        # Three shuffles move lines: two lookups and the numbering. Any others belong to the product history.
         (jobs.warehouse_rebuild, 7, 5),
         (reports.overview_page, 3, 1),
         (reports.customers_page, 3, 1),
@@ -77,6 +78,22 @@ def test_the_lines_are_gone_over_only_a_few_times(spark, large_dir, query, most_
     assert 0 < scans <= most_scans and shuffles <= most_shuffles
 
 
+def daily_lines(spark, products=20, days=1_000):
+    """A made-up line for each product and day. Every product is renamed halfway."""
+    day = (F.col("id") / products).cast("int")
+    return spark.range(products * days, numPartitions=4).select(
+        (F.col("id") % products).cast("string").alias("product_id"),
+        F.date_from_unix_date(day).alias("order_date"),
+        *((day < days / 2).cast("string").alias(name) for name in PRODUCT_ATTRIBUTES),
+    )
+
+
+def test_a_history_does_not_shuffle_a_row_per_product_and_day(spark):
+    with recorded_stages(spark) as stages:
+        assert len(dimensions.product_history(daily_lines(spark)).collect()) == 40
+    assert sum(sum(stage["shuffled"]) for stage in stages) < 1_000
+
+
 def test_filters_are_applied_before_a_salted_lookup(plans_of, without_broadcasts):
     with settings(without_broadcasts, {"spark.sql.shuffle.partitions": "32"}):
         fit = plans_of(analytics.discount_margin_fit, without_broadcasts)
