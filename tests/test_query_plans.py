@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import line, many_partitions, plan_of, recorded_stages, rows, settings
 from tillhouse.analytics import queries as analytics
 from tillhouse.jobs import queries as jobs
-from tillhouse.plans import dimensions, facts, feed
+from tillhouse.plans import dimensions, facts, feed, merges
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import PRODUCT_ATTRIBUTES
@@ -94,6 +94,15 @@ def test_a_history_does_not_shuffle_a_row_per_product_and_day(spark):
     assert sum(sum(stage["shuffled"]) for stage in stages) < 1_000
 
 
+def test_backdating_a_history_does_not_shuffle_the_lines(without_broadcasts):
+    lines = daily_lines(without_broadcasts)
+    stored = dimensions.product_dimension(lines.where(F.unix_date("order_date") >= 900))
+    with recorded_stages(without_broadcasts) as stages:
+        versions = rows(merges.backdate_product_history(stored, lines), "action", F.unix_date("start_date"))
+    assert Counter(versions) == {("inserted", 0): 20, ("moved_back", 500): 20}
+    assert sum(sum(stage["shuffled"]) for stage in stages) < 1_000
+
+
 def test_filters_are_applied_before_a_salted_lookup(plans_of, without_broadcasts):
     with settings(without_broadcasts, {"spark.sql.shuffle.partitions": "32"}):
         fit = plans_of(analytics.discount_margin_fit, without_broadcasts)
