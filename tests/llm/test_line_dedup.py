@@ -182,5 +182,15 @@ def test_of_thousands_of_near_copies_only_the_first_stays(without_broadcasts):
     assert rows(cleaned.where("text != ''"), "doc_id") == [(0,)]
 
 
+def test_the_near_copies_of_a_large_group_are_compared_under_few_keys(spark, monkeypatch):
+    compare, entries = line_dedup._near_repeats, []
+    monkeypatch.setattr(line_dedup, "_near_repeats", lambda given: entries.append(given.count()) or compare(given))
+    # Made-up damage: a few marks and gaps, which move the segments of each copy differently.
+    chance, line = random.Random(9), prose(9, 200)[:560]
+    texts = [line, *(edited(chance, line, 12, "#") for _ in range(300))]
+    assert rows(remove_repeated_lines(documents(spark, texts)).where("text != ''"), "doc_id") == [(0,)]
+    assert len(texts) <= sum(entries) < 3 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

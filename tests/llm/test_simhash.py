@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, stored, with_clashing_columns
-from tests.support import bag, rows, table
+from tests.support import bag, recorded_stages, rows, table
 from tillhouse.llm import golay, queries
 from tillhouse.llm.simhash import close_fingerprints, drop_near_duplicates, key_layouts, near_duplicate_groups
 from tillhouse.llm.texts import WORD
@@ -87,5 +87,14 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_the_kept_texts_are_shuffled_only_once(without_broadcasts):
+    texts = [prose(seed, 30) for seed in range(200)]
+    kept = drop_near_duplicates(documents(without_broadcasts, texts))
+    with recorded_stages(without_broadcasts) as stages:
+        assert sorted(rows(kept, "doc_id", "text")) == list(enumerate(texts))
+    # One row for each text, and one for its key.
+    assert sum(sum(stage["shuffled"]) for stage in stages) == 2 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
