@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag, recorded_stages, rows, table
 from tillhouse.llm import line_dedup, segments
-from tillhouse.llm.edit_distance import piecewise_edits, within_edits
+from tillhouse.llm.edit_distance import character_counts, fewest_edits, piecewise_edits, within_any_limit, within_edits
 from tillhouse.llm.line_dedup import Tolerance, remove_repeated_lines
 
 RESULT = ("doc_id", "text", "n_lines", "n_exact_repeats", "n_near_repeats")
@@ -60,6 +60,20 @@ def test_the_banded_distance_agrees_with_levenshtein(spark, reach):
     assert set(rows(outcomes)) == {(True, True), (False, False)}
 
 
+def test_the_shortcuts_for_similar_and_unlike_strings_agree_with_levenshtein(spark):
+    chance, pairs = random.Random(13), []
+    for _ in range(2_000):
+        alphabet = chance.choice(["ab", "etacdé😀 "])
+        one = "".join(chance.choices(alphabet, k=chance.choice([0, 1, 5, 120, 199, 200, 300, 900])))
+        pairs.append((one, edited(chance, one, chance.randint(0, 8), alphabet), chance.randint(0, 6)))
+    one, other, exact = F.col("one"), F.col("other"), F.levenshtein("one", "other")
+    bound = fewest_edits(character_counts(one), character_counts(other)).alias("bound")
+    close = within_any_limit(one, other, F.col("limit")).alias("close")
+    outcomes = rows(table(spark, "one string, other string, limit int", pairs).select(exact, "limit", bound, close))
+    assert all(least <= edits and found == (edits <= limit) for edits, limit, least, found in outcomes)
+    assert sum(least > limit for _, limit, least, _ in outcomes) > 200
+
+
 def test_aligning_by_pieces_never_counts_too_few_edits(spark):
     chance, pairs = random.Random(11), []
     for _ in range(2_000):
@@ -165,6 +179,17 @@ def test_the_lines_of_one_template_are_not_all_compared(spark):
     assert rows(cleaned.agg(F.sum("n_exact_repeats"), F.sum("n_near_repeats"))) == [(10, 0)]
 
 
+def test_lines_that_only_share_a_run_of_one_word_are_not_aligned(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "within_any_limit", lambda one, *_: F.raise_error(one).cast("boolean"))
+    monkeypatch.setattr(line_dedup, "_repeats_other", line_dedup._repeats_other.__wrapped__)
+    compare, entries = line_dedup._near_repeats, []
+    monkeypatch.setattr(line_dedup, "_near_repeats", lambda given: entries.append(given.count()) or compare(given))
+    # Made-up stuttering text.
+    texts = ["the " * 50 + f"{word} " * 50 for word in ("and", "for", "his", "not", "all", "see")]
+    assert sorted(rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == list(enumerate(texts))
+    assert entries == [0]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(1, 30_000)
     near_long = f"x{long[:90_000]}{long[90_001:]}y"
