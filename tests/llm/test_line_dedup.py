@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import bag, recorded_stages, rows, table
+from tests.support import bag, many_partitions, recorded_stages, rows, table
 from tillhouse.llm import line_dedup, segments
 from tillhouse.llm.edit_distance import character_counts, fewest_edits, piecewise_edits, within_any_limit, within_edits
 from tillhouse.llm.line_dedup import Tolerance, remove_repeated_lines
@@ -162,6 +162,19 @@ def test_a_line_is_found_however_far_the_allowed_edits_move_it(spark):
     assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
 
 
+def test_a_line_is_found_by_its_only_whole_segment_at_the_furthest_shift(spark):
+    texts = []
+    for whole in range(10):
+        for earlier in (lambda part: f"{part[:9]}#{part[9:]}", lambda part: part[:9] + part[10:]):
+            # Made-up damage: one edit in 20 of the 21 segments, where all before the whole one move it the same way.
+            line = prose(len(texts), 400)[:400]
+            parts = [line[at : at + 19] for at in range(0, 399, 19)]
+            later = (f"{part[:9]}#{part[9:]}" for part in parts[whole + 1 :])
+            texts += [line, "".join([*map(earlier, parts[:whole]), parts[whole], *later, line[-1]])]
+    found = rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "n_near_repeats")
+    assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
+
+
 def test_ruler_lines_go_as_by_comparing_all_pairs(spark):
     runs = [fill * size for fill, size in zip("-=_.", (45, 70, 130, 420))]
     texts = [f"{end}{run}{end}" for run in runs for end in "+|"]
@@ -217,5 +230,29 @@ def test_the_near_copies_of_a_large_group_are_compared_under_few_keys(spark, mon
     assert len(texts) <= sum(entries) < 3 * len(texts)
 
 
+def test_a_small_group_of_long_lines_is_aligned_in_many_tasks(spark, monkeypatch):
+    verified, tasks = line_dedup._verified, Counter()
+
+    def recorded(*sides):
+        found = verified(*sides)
+        tasks.update(rows(found.select(F.spark_partition_id().alias("task"))))
+        return found
+
+    monkeypatch.setattr(line_dedup, "_verified", recorded)
+    texts = [f"{prose(2, 500)} number {number:02} {prose(3, 500)}" for number in range(40)]
+    with many_partitions(spark):
+        assert rows(remove_repeated_lines(documents(spark, texts)).where("text != ''"), "doc_id") == [(0,)]
+    assert max(tasks.values()) < len(texts) / 3
+
+
+def test_characters_are_counted_only_in_lines_that_meet_another(spark, monkeypatch):
+    def guarded(line):
+        return F.when(line.contains(" number "), character_counts(line)).otherwise(F.raise_error(line))
+
+    monkeypatch.setattr(line_dedup, "character_counts", guarded)
+    texts = [*(prose(seed, 30) for seed in range(20)), *(f"{prose(20, 30)} number {number}" for number in range(2))]
+    assert rows(remove_repeated_lines(documents(spark, texts)).where("text = ''"), "doc_id") == [(21,)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
