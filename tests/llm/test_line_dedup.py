@@ -175,6 +175,37 @@ def test_a_line_is_found_by_its_only_whole_segment_at_the_furthest_shift(spark):
     assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
 
 
+def test_a_long_line_is_found_by_its_only_whole_segment_however_far_that_moves_back(spark):
+    texts, edits = [], 37
+    for whole in range(edits + 1):
+        # Made-up damage: gaps before the whole segment, as many new marks after it, and a changed mark in the others.
+        line, moved = prose(whole, 740)[:740], min(whole, edits - whole)
+        changed = list(line)
+        for part in set(range(edits + 1)) - {whole}:
+            at = 19 * part + 9
+            changed[at] = "" if part < moved else f"#{line[at]}" if part > edits - moved else "#"
+        texts += [line, "".join(changed)]
+    found = rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "n_near_repeats")
+    assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
+
+
+def test_the_search_takes_as_many_bytes_in_any_script_and_tells_the_scripts_apart(spark, monkeypatch):
+    search, sizes = segments._by_slot, Counter()
+
+    def recorded(stretches):
+        sizes.update(dict(rows(stretches.groupBy("tag").agg(F.sum(F.octet_length("stretch")).alias("size")))))
+        return search(stretches)
+
+    monkeypatch.setattr(segments, "_by_slot", recorded)
+    # Made-up texts: a line and a near copy, in characters of one to four bytes that agree in their last six bits.
+    line = prose(6, 500)[:500]
+    pair, scripts = (line, f"#{line[:-1]}"), (0, 0x400, 0x4E00, 0x1F600)
+    texts = ["".join(chr(script + ord(char)) for char in text) for script in scripts for text in pair]
+    found = rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "n_near_repeats")
+    assert sorted(found) == [(number, number % 2) for number in range(len(texts))]
+    assert len(sizes) == len(texts) and len(set(sizes.values())) == 1
+
+
 def test_ruler_lines_go_as_by_comparing_all_pairs(spark):
     runs = [fill * size for fill, size in zip("-=_.", (45, 70, 130, 420))]
     texts = [f"{end}{run}{end}" for run in runs for end in "+|"]
